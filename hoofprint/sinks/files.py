@@ -1,0 +1,76 @@
+"""Listing and renaming on whichever file system a path names, and all-or-nothing publishing."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a file; None for a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below `folder` that fit a pattern; none if the folder is missing."""
+        found = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return sorted(status.getPath().toString() for status in found)
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new, small file."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give `source` a name that is not taken yet."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not publish {target}. Is another job writing to the same place?")
+
+    def update(self, source: str, target: str) -> None:
+        """Make the file `source` the content of `target`, in one step even if that exists."""
+        source_path, target_path = self._path(source), self._path(target)
+        if not self._system.exists(target_path) and self._system.rename(source_path, target_path):
+            return
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(source_path, target_path, options)
+
+
+@contextmanager
+def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a folder to write to, which becomes `target` by one rename if the block ends normally.
+
+    A job that is stopped midway leaves only a folder under `unpublished`, which no reader looks at.
+    """
+    files = Files(spark, target)
+    staging = f"{posixpath.dirname(target)}/unpublished/{uuid.uuid4().hex}"
+    yield staging
+    files.rename(staging, target)
