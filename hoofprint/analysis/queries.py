@@ -9,7 +9,7 @@ from hoofprint.analysis.head_to_head import head_to_head
 from hoofprint.archive.captures import RaceStep, archived_runs, located_runs
 from hoofprint.archive.races import timed, with_furlongs, with_standing, with_type, with_venue
 from hoofprint.archive.runners import with_details, with_margins, with_odds, with_times
-from hoofprint.exchange.queries import priced
+from hoofprint.exchange.matching import priced
 from hoofprint.exchange.records import normalised_prices
 from hoofprint.racecards.races import listed_races
 from hoofprint.racecards.runners import declared_runners

@@ -9,7 +9,7 @@ from hoofprint.archive.races import located
 from hoofprint.archive.runners import with_position
 from hoofprint.functions.runner_cells import is_void
 from hoofprint.functions.sql import named
-from hoofprint.operators.rows import latest
+from hoofprint.operators.rows import first_per_key, latest
 from hoofprint.sources.tables import Tables
 
 RaceStep = Callable[[DataFrame], DataFrame]
@@ -25,7 +25,7 @@ def current_headers(headers: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once, with its position read. Copies are merged before the shuffle as well as after it."""
-    return with_position(lines).dropDuplicates(LINE_KEY)
+    return with_position(first_per_key(lines, LINE_KEY, ["line_no"]))
 
 
 def void_captures(lines: DataFrame) -> DataFrame:

@@ -26,18 +26,18 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 def with_details(lines: DataFrame) -> DataFrame:
     """Type the draw, age, ratings and prize, and add `finish_status`, `num`, `wgt`, `lbs` and `hg`."""
-    stones, pounds = trim("stones"), trim("pounds")
+    weight = f"concat({trim('stones')}, '-', {trim('pounds')})"
     return lines.withColumns(
         columns(
             finish_status=cells.finish_status("pos", "place"),
-            num=whole_number(strip(trim("cloth"), ".")),
-            draw=whole_number(strip(trim("draw"), "()")),
-            lbs=f"{whole_number(stones)} * {POUNDS_PER_STONE}L + {whole_number(pounds)}",
+            num=whole_number("cloth", wrapping="."),
+            draw=whole_number("draw", wrapping="()"),
+            lbs=f"{whole_number('stones')} * {POUNDS_PER_STONE}L + {whole_number('pounds')}",
             hg=cell("headgear"),
             prize=cells.prize_money("prize", "pos"),
-            **{name: whole_number(trim(name)) for name in ("age", "ofr", "rpr", "ts")},
+            **{name: whole_number(name) for name in ("age", "ofr", "rpr", "ts")},
         )
-    ).withColumns(columns(wgt=f"if(lbs IS NULL, NULL, concat({stones}, '-', {pounds}))", lbs="try_cast(lbs AS int)"))
+    ).withColumns(columns(wgt=f"if(lbs IS NULL, NULL, {weight})", lbs="try_cast(lbs AS int)"))
 
 
 def with_names(lines: DataFrame) -> DataFrame:

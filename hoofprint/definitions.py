@@ -17,8 +17,8 @@ SHORTHANDS = {
     "squeezed": f"trim(regexp_replace(@, '{_SPACE}+', ' ', 'g'))",
     "cleaned": rf"""squeezed(regexp_replace(
         replace(regexp_replace(@, '[,"''\x80]', '', 'g'), '\x80', ''), '\x28{_SPACE}*\x29+', '', 'g'))""",
-    "decoded": """trimmed(replace(replace(replace(replace(regexp_replace(
-        @, '&#39;|&#x27;', '''', 'g'), '&nbsp;', chr(160)), '&pound;', '£'), '&quot;', '"'), '&amp;', '&'))""",
+    "decoded": """trimmed(regexp_replace(replace(replace(replace(regexp_replace(
+        @, '&#39;|&#x27;', '''', 'g'), '&nbsp;', chr(160)), '&pound;', '£'), '&quot;', '"'), '&amp;?', '&', 'g'))""",
     "as_whole": "try_cast(regexp_extract(@, '^[0-9]{1,9}$') AS INT)",
     "as_id": "try_cast(regexp_extract(@, '^[0-9]{1,18}$') AS BIGINT)",
     "as_number": r"try_cast(regexp_extract(@, '^[0-9]+\.?[0-9]*$|^\.[0-9]+$') AS DOUBLE)",

@@ -7,7 +7,7 @@ passed in have the block columns and a `horse`, cleaned or raw.
 from pyspark.sql import DataFrame
 
 from hoofprint.archive.captures import RUN_KEY
-from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS
+from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS, normalised_prices
 from hoofprint.functions.dates import minute_of_day
 from hoofprint.functions.runner_cells import match_name
 from hoofprint.functions.sql import columns, literal, literals, named
@@ -15,6 +15,7 @@ from hoofprint.functions.text import clean
 from hoofprint.operators.fuzzy_join import similar_names
 from hoofprint.operators.rows import first_per_key
 from hoofprint.scratch import materialize, materialize_all
+from hoofprint.sources.tables import Tables
 
 MIN_SIMILARITY = 0.77
 # A record listed at another time must make up for it with a closer name.
@@ -63,6 +64,14 @@ def with_prices(runs: DataFrame, prices: DataFrame) -> DataFrame:
     return named_runs.join(chosen, NAME_IN_BLOCK, "left").drop("name")
 
 
+def priced(runs: DataFrame, tables: Tables, *kept: str) -> DataFrame:
+    """The key, block and `kept` columns of some runs, with the prices of a data folder attached."""
+    narrow_runs, prices = materialize_all(
+        runs.select(*RUN_KEY, *BLOCK, "horse", *kept), normalised_prices(tables["exchange_prices"])
+    )
+    return with_prices(narrow_runs, prices)
+
+
 def match_audit(runs: DataFrame, prices: DataFrame) -> DataFrame:
     """By region and year: how many runs got a record, why the others did not, and how many are doubtful."""
     named_runs, prices = materialize_all(

@@ -4,20 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.archive.captures import RUN_KEY, located_runs
 from hoofprint.exchange.assignment import one_to_one_prices
-from hoofprint.exchange.matching import match_audit, near_off_matches, with_prices
-from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS, block_summary, normalised_prices
+from hoofprint.exchange.matching import match_audit, near_off_matches, priced
+from hoofprint.exchange.records import PRICE_COLUMNS, block_summary, normalised_prices
 from hoofprint.exchange.store import PriceTable, read_price_cache, write_price_cache
-from hoofprint.scratch import materialize_all, scratch_folder
+from hoofprint.scratch import scratch_folder
 from hoofprint.sources.tables import Tables
 
 
-def priced(runs: DataFrame, tables: Tables, *kept: str) -> DataFrame:
-    """The key, block and `kept` columns of some runs, with the prices of the data folder attached."""
-    return with_prices(
-        *materialize_all(runs.select(*RUN_KEY, *BLOCK, "horse", *kept), normalised_prices(tables["exchange_prices"]))
-    )
-
-
 def exchange_price_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the raw exchange records into a normalised price table, and return that table."""
     table = PriceTable(spark, output or scratch_folder(spark, "prices"))

@@ -52,8 +52,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def normalised_prices(records: DataFrame, *kept: str) -> DataFrame:
     """All other records in `PRICE_SCHEMA`, followed by the `kept` columns. Repeated records stay."""
-    values = {name: round_hundredths(number(trim(source))) for name, source in AVERAGES.items()}
-    values |= {name: number(trim(source)) for name, source in EXTREMES_AND_VOLUMES.items()}
+    values = {name: round_hundredths(number(source)) for name, source in AVERAGES.items()}
+    values |= {name: number(source) for name, source in EXTREMES_AND_VOLUMES.items()}
     unnumbered = substitute("horse", r"^[^.]*\. ?")
     return (
         _screened(records)

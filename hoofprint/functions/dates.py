@@ -1,7 +1,7 @@
 """Dates and times of day. Nothing here depends on the session's time zone."""
 
 from hoofprint.functions.sql import Expr
-from hoofprint.functions.text import anchored, before, captured, first_match, non_empty, replace, substitute
+from hoofprint.functions.text import anchored, before, first_match, replace, substitute
 
 YEAR = "(?!0000)[0-9]{4}"
 ISO_DATE = YEAR + "-[0-9]{2}-[0-9]{2}"
@@ -29,7 +29,7 @@ def date_text(date_time: Expr) -> Expr:
 
 def clock_text(date_time: Expr) -> Expr:
     """The HH:MM of an ISO date-time, as written: the course's local time."""
-    return non_empty(captured(date_time, "^[^T]*T([0-9]{2}:[0-9]{2})"))
+    return first_match(date_time, "^[^T]*T([0-9]{2}:[0-9]{2})", 1)
 
 
 def day_first_time(text: Expr) -> Expr:

@@ -3,8 +3,10 @@
 Spark's casts accept texts such as '5f', 'inf' and 'NaN', so every cast here stands behind a pattern.
 """
 
+import re
+
 from hoofprint.functions.sql import Expr
-from hoofprint.functions.text import anchored, first_match, replace
+from hoofprint.functions.text import SPACE, anchored, first_match, replace
 
 WHOLE_NUMBER = "[0-9]{1,9}"
 IDENTIFIER = "[0-9]{1,18}"
@@ -15,16 +17,25 @@ FRACTIONS = {"¼": ".25", "½": ".5", "¾": ".75"}
 FRACTION = f"[{''.join(FRACTIONS)}]"
 
 
-def whole_number(text: Expr) -> Expr:
-    return f"int({first_match(text, anchored(WHOLE_NUMBER))})"
+def _alone(text: Expr, pattern: str, wrapping: str = "") -> Expr:
+    """The match of `pattern` if the text holds nothing else but padding. One search is cheaper than trimming."""
+    edge = f"[{re.escape(wrapping)}]*" if wrapping else ""
+    return first_match(text, anchored(f"{SPACE}*+{edge}({pattern}){edge}{SPACE}*"), 1)
 
 
-def identifier(text: Expr) -> Expr:
-    return f"bigint({first_match(text, anchored(IDENTIFIER))})"
+def whole_number(text: Expr, wrapping: str = "") -> Expr:
+    """A cell as an int, ignoring padding and any `wrapping` characters at its ends; null if it is none."""
+    return f"int({_alone(text, WHOLE_NUMBER, wrapping)})"
 
 
 def number(text: Expr) -> Expr:
-    return f"double({first_match(text, anchored(NUMBER))})"
+    """A cell of digits with at most one point as a double, ignoring padding; null if it is none."""
+    return f"double({_alone(text, NUMBER)})"
+
+
+def identifier(text: Expr) -> Expr:
+    """A text of digits only as a bigint, else null."""
+    return f"bigint({first_match(text, anchored(IDENTIFIER))})"
 
 
 def amount(digits: Expr) -> Expr:

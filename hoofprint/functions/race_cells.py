@@ -147,7 +147,7 @@ def official_metres(length: Expr, dist_f: Expr, region: Expr) -> Expr:
 
 def pattern(title: Expr) -> Expr:
     """'Group 1', 'Grade B' or 'Listed' from a trimmed, uncleaned title."""
-    marked = non_empty(f"initcap(trim({captured(title, PATTERN_MARKER)}))")
+    marked = f"initcap(trim({first_match(title, PATTERN_MARKER, 1)}))"
     unmarked = [
         (contains_any(title, [CUT_OFF_TITLE]), CUT_OFF_TITLE_PATTERN),
         (contains_any(f"lower({title})", LISTED_FRAGMENTS), "Listed"),
@@ -158,9 +158,9 @@ def pattern(title: Expr) -> Expr:
 def race_class(class_text: Expr, title: Expr, race_pattern: Expr) -> Expr:
     """The class that the page states, else the one its title marks or implies."""
     stated = non_empty(strip(trim(class_text), "()"))
-    mark = f"translate(lower({captured(title, CLASS_MARKER)}), {literals([CLASS_LETTERS, CLASS_NUMBERS])})"
+    mark = f"translate(lower({first_match(title, CLASS_MARKER, 1)}), {literals([CLASS_LETTERS, CLASS_NUMBERS])})"
     implied = [(contains_any(title, [PREMIER_HANDICAP]), "Class 2"), (f"{race_pattern} IS NOT NULL", "Class 1")]
-    return f"coalesce({stated}, concat('Class ', {non_empty(mark)}), {first_of(implied)})"
+    return f"coalesce({stated}, concat('Class ', {mark}), {first_of(implied)})"
 
 
 def race_name(title: Expr, gap: str = "") -> Expr:
@@ -224,7 +224,7 @@ def lengths_per_second(code: Expr, going: Expr) -> Expr:
 
 def stated_runners(ran_text: Expr) -> Expr:
     """9 from '9 ran'."""
-    return whole_number(trim(replace(ran_text, "ran")))
+    return whole_number(replace(ran_text, "ran"))
 
 
 def winning_time_text(winning_time: Expr) -> Expr:

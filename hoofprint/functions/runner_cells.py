@@ -95,7 +95,7 @@ def decimal_odds(sp: Expr) -> Expr:
 
 def prize_money(prize: Expr, pos: Expr) -> Expr:
     """4187.2 from '£4,187.20'. A disqualified runner gets nothing."""
-    return f"if({pos} = {literal(DISQUALIFIED)}, NULL, {number(substitute(trim(prize), '[,£]'))})"
+    return f"if({pos} = {literal(DISQUALIFIED)}, NULL, {number(substitute(prize, '[,£]'))})"
 
 
 def clean_name(name: Expr) -> Expr:
@@ -131,7 +131,7 @@ def owner_name(slug: Expr) -> Expr:
 def sex(colour_sex: Expr) -> Expr:
     """'G' from 'b g' or 'g'."""
     word = f"[^{SPACE}]+"
-    return non_empty(f"upper({captured(trim(colour_sex), anchored(f'(?:{word}{SPACE}+)?({word})'))})")
+    return f"upper({first_match(colour_sex, anchored(f'{SPACE}*(?:{word}{SPACE}+)?({word}){SPACE}*'), 1)})"
 
 
 def one_line_comment(comment: Expr) -> Expr:

@@ -57,9 +57,12 @@ def matches(text: Expr, pattern: str) -> Expr:
     return f"regexp_like({text}, {literal(pattern)})"
 
 
-def first_match(text: Expr, pattern: str) -> Expr:
-    """The leftmost match, null if there is none."""
-    return f"regexp_substr({text}, {literal(pattern)})"
+def first_match(text: Expr, pattern: str, group: int = 0) -> Expr:
+    """The leftmost match or a group of it, null if nothing matches.
+
+    regexp_substr() would do, but it expands to a test and a copy of the search, which nesting multiplies.
+    """
+    return f"get(regexp_extract_all({text}, {literal(pattern)}, {group}), 0)"
 
 
 def captured(text: Expr, pattern: str, group: int = 1) -> Expr:

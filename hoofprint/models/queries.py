@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoofprint.archive.captures import archived_runs, current_headers, located_runs
 from hoofprint.archive.races import timed, with_going, with_standing, with_type, with_venue, with_yards
 from hoofprint.archive.runners import with_details, with_odds
-from hoofprint.exchange.queries import priced
+from hoofprint.exchange.matching import priced
 from hoofprint.models import predictions
 from hoofprint.models.running_styles import running_styles
 from hoofprint.scratch import scratch_folder

@@ -167,16 +167,18 @@ class _Page:
             return self._read(what, element, end)
         if not isinstance(what, Rule):
             return tuple([self.take(field, element, end) for field in what.values()])
-        found = self.found[what]
-        found = found[bisect_right(found, element) : bisect_left(found, end)]
-        if what.child:
-            found = [match for match in found if self.parents[match] == element]
-        values = []
-        for match, following in zip(found, found[1:] + [end]):
-            stop = min(following, self.ends[self.parents[match]]) if what.with_siblings else self.ends[match]
-            values.append(self.take(what.take, match, stop))
+        found, values = self.found[what], []
+        for at in range(bisect_right(found, element), bisect_left(found, end)):
+            match = found[at]
+            if what.child and self.parents[match] != element:
+                continue
+            stop = self.ends[match]
+            if what.with_siblings:
+                stop = min(end, self.ends[self.parents[match]], *found[at + 1 : at + 2])
+            value = self.take(what.take, match, stop)
             if not what.every:
-                return values[0]
+                return value
+            values.append(value)
         return values if what.every else None
 
     def _read(self, what: str, element: int, end: int) -> str | list[str] | None:

@@ -27,12 +27,17 @@ PAIRS_PER_STEP = 200_000
 
 
 class _Names:
-    """Names as one array of code points."""
+    """Names as one array of code points, and each name's letters as a set of 64 bits."""
 
     def __init__(self, names: Sequence[str]):
         self.lengths = np.fromiter(map(len, names), np.int64, len(names))
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.points = np.frombuffer("".join(names).encode("utf-32-le"), np.int32)
+        # A bit stands for the first or second occurrence of one of 32 classes of character.
+        classes = np.repeat(np.arange(len(names)), self.lengths) * 32 + self.points % 32
+        counts = np.bincount(classes, minlength=32 * len(names)).reshape(-1, 32)
+        self.letters = np.packbits(np.hstack([counts > 0, counts > 1]), axis=1).view(np.uint64).ravel()
+        self.unlisted = self.lengths - np.bitwise_count(self.letters)
 
     def matrix(self, chosen: np.ndarray, width: int, filler: int) -> np.ndarray:
         distinct, repeats = np.unique(chosen, return_inverse=True)
@@ -60,13 +65,27 @@ def _score(a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.nd
     return np.where(jaro > BONUS_ABOVE, jaro + prefix * PREFIX_WEIGHT * (1 - jaro), jaro)
 
 
-def jaro_winkler(left: Sequence[str], right: Sequence[str], left_at: np.ndarray, right_at: np.ndarray) -> np.ndarray:
-    """The similarity, on code points, of the non-empty names `left[left_at[i]]` and `right[right_at[i]]`."""
+def _ceiling(a: _Names, b: _Names, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The similarity that pairs would have if all their common letters matched in order."""
+    common = np.bitwise_count(a.letters[i] & b.letters[j]) + np.minimum(a.unlisted[i], b.unlisted[j])
+    jaro = (common / a.lengths[i] + common / b.lengths[j] + 1) / 3
+    same_start = a.points[a.starts[i]] == b.points[b.starts[j]]
+    return jaro + same_start * PREFIX_LENGTH * PREFIX_WEIGHT * (1 - jaro)
+
+
+def jaro_winkler(
+    left: Sequence[str], right: Sequence[str], left_at: np.ndarray, right_at: np.ndarray, cutoff: float = 0.0
+) -> np.ndarray:
+    """The similarity, on code points, of the non-empty names `left[left_at[n]]` and `right[right_at[n]]`.
+
+    Pairs that cannot reach `cutoff`, which is most of them, are given 0 without being scored.
+    """
     a, b = _Names(left), _Names(right)
-    widths = np.maximum(a.lengths[left_at], b.lengths[right_at])
-    scores = np.zeros(len(widths))
+    hopeful = np.flatnonzero(_ceiling(a, b, left_at, right_at) >= cutoff - 1e-12)
+    widths = np.maximum(a.lengths[left_at[hopeful]], b.lengths[right_at[hopeful]])
+    scores = np.zeros(len(left_at))
     for width in np.unique(widths):
-        pairs = np.flatnonzero(widths == width)
+        pairs = hopeful[widths == width]
         i, j = left_at[pairs], right_at[pairs]
         scores[pairs] = _score(a.matrix(i, width, -1), b.matrix(j, width, -2), a.lengths[i], b.lengths[j])
     return scores
@@ -79,7 +98,7 @@ def _similar_in_tiles(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch
     row, column = np.divmod(np.arange(len(tile)) - (np.cumsum(sizes) - sizes)[tile], widths[tile])
     left_at, right_at = (np.cumsum(heights) - heights)[tile] + row, (np.cumsum(widths) - widths)[tile] + column
     names, others = tiles["names"].flatten(), tiles["others"].flatten()
-    scores = jaro_winkler(names.to_pylist(), others.field("name").to_pylist(), left_at, right_at)
+    scores = jaro_winkler(names.to_pylist(), others.field("name").to_pylist(), left_at, right_at, threshold)
     kept = scores >= threshold
     return (
         tiles.drop_columns(["names", "others"])

@@ -14,7 +14,7 @@ from hoofprint.functions.sql import Expr, columns, each, named
 from hoofprint.operators.extraction import LEAD, TEXT, TEXT_NODES, Rule, Take, extract
 from hoofprint.operators.rows import first_per_key, latest
 from hoofprint.scratch import materialize
-from hoofprint.sources.fetches import RESULT_URL
+from hoofprint.sources.fetches import RESULT_URL, fetches_for
 
 
 def _by_class(tag: str, value: str, take: Take = LEAD, **options: bool) -> Rule:
@@ -97,9 +97,7 @@ def screened_fetches(
     result_pages: DataFrame, parts: Mapping[str, Take] | None = None, races: DataFrame | None = None
 ) -> DataFrame:
     """Every fetch, or every fetch of `races`, with its `parts` as `page` and a `fault`, null if it is usable."""
-    fetches = RESULT_URL.parse(result_pages)
-    if races is not None:
-        fetches = fetches.join(races, "race_id", "left_semi")
+    fetches = fetches_for(RESULT_URL.parse(result_pages), races)
     keys = ["fetch_id", "url", "http_status", "course_id", "race_date", "race_id"]
     bodies = fetches.select(
         *keys, *named(whole="contains(body, '</main>')", body="if(url_fits AND http_status = 200, body, NULL)")

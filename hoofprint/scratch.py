@@ -38,12 +38,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stored_at(path: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` as a new Parquet table, and return that table."""
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet, so that later steps prune its columns and know its true size."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored_at(scratch_folder(rows.sparkSession, "table"), rows, partition_by)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -79,12 +79,22 @@ def successful(fetches: DataFrame, form: UrlForm) -> DataFrame:
     return form.fitting(fetches.where("http_status = 200"))
 
 
+def fetches_for(fetches: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The fetches, with parsed urls, whose key is in the one column of `wanted`; all of them if that is None.
+
+    Bodies are nearly all of a table's bytes. The urls are therefore searched first, and the range of fetch
+    ids found lets Parquet skip the other files and row groups.
+    """
+    if wanted is None:
+        return fetches
+    chosen = fetches.join(wanted, wanted.columns, "left_semi")
+    lowest, highest = chosen.selectExpr("nvl(min(fetch_id), 1)", "nvl(max(fetch_id), 0)").collect()[0]
+    return chosen.where(f"fetch_id >= {lowest}L AND fetch_id <= {highest}L")
+
+
 def current_race_fetches(fetches: DataFrame, form: UrlForm, races: DataFrame | None = None) -> DataFrame:
-    """Each race's newest successful fetch, whatever its body; only for `races`, if given."""
-    rows = successful(fetches, form)
-    if races is not None:
-        rows = rows.join(races, "race_id", "left_semi")
-    return latest(rows, ["race_id"], ["fetch_id"])
+    """Each race's newest successful fetch, whatever its body; only for the ids in `races`, if given."""
+    return latest(fetches_for(successful(fetches, form), races), ["race_id"], ["fetch_id"])
 
 
 def with_json(rows: DataFrame, text: Expr, schema: str) -> DataFrame:

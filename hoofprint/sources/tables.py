@@ -65,4 +65,6 @@ class Tables(dict[str, DataFrame]):
         """Deal out the rows of a lone file that is too small to give every core a row group."""
         cores = self.spark.sparkContext.defaultParallelism
         size = Files(self.spark, path).file_size(path)
-        return table.repartition(cores) if size is not None and size < cores * ROW_GROUP_BYTES else table
+        if size is None or size >= cores * ROW_GROUP_BYTES:
+            return table
+        return table.repartition(cores, table.columns[0])
