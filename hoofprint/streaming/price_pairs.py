@@ -1,25 +1,44 @@
 """Result captures joined with their exchange records as both land, whichever comes first."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hoofprint.archive.races import located
 from hoofprint.exchange.records import BLOCK, normalised_prices
-from hoofprint.functions.sql import named
+from hoofprint.functions.sql import Expr, columns
 from hoofprint.streaming.job import StreamJob
 
-PAIRING_WINDOW = "168 HOURS"
+PAIRING_WINDOW = timedelta(hours=168)
 # How far out of landing order the files of one folder may be read.
 DISORDER = "1 day"
 # A block's records are dealt to this many state keys, each of which also gets the block's few captures.
 SALTS = 4
 
-# Watermarks need an instant. Reading the zone-less time as UTC keeps clock changes out of the window.
-ARRIVAL = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at))"
 PAIR_SCHEMA = "capture_id bigint, line_id bigint, race_id bigint, horse string, bsp double"
 
 
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    """Add the zone-less `landed_at` in `micros`, and as the instant `at` that a watermark needs."""
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"
+    return rows.withColumns(columns(micros=micros, at=f"timestamp_micros({micros})")).withWatermark("at", DISORDER)
+
+
+def _within_window() -> list[Expr]:
+    """The exact test, and a looser range from which Spark learns when to forget a row.
+
+    Spark adds an interval in the session's calendar, where a clock change makes it an hour longer or shorter.
+    """
+    loosely = f"INTERVAL {PAIRING_WINDOW.days + 1} DAYS"
+    return [
+        f"abs(record.micros - capture.micros) <= {PAIRING_WINDOW // timedelta(microseconds=1)}",
+        f"record.at >= capture.at - {loosely}",
+        f"record.at <= capture.at + {loosely}",
+    ]
+
+
 class ResultsMeetPrices(StreamJob):
     """Each capture with the records of its block that landed within a week of it.
 
@@ -30,20 +49,13 @@ class ResultsMeetPrices(StreamJob):
     STREAMED = ("race_headers", "exchange_prices")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        captures = (
-            located(self.stream("race_headers"), self.tables["courses"])
-            .select("capture_id", "race_id", *BLOCK, *named(at=ARRIVAL, salt=f"explode(sequence(0L, {SALTS - 1}))"))
-            .withWatermark("at", DISORDER)
+        captures = located(_with_arrival(self.stream("race_headers")), self.tables["courses"]).selectExpr(
+            "capture_id", "race_id", *BLOCK, "micros", "at", f"explode(sequence(0L, {SALTS - 1})) AS salt"
         )
-        records = (
-            normalised_prices(self.stream("exchange_prices"), "landed_at")
-            .select("line_id", "horse", "bsp", *BLOCK, *named(at=ARRIVAL, salt=f"pmod(xxhash64(line_id), {SALTS})"))
-            .withWatermark("at", DISORDER)
+        records = normalised_prices(_with_arrival(self.stream("exchange_prices")), "micros", "at").selectExpr(
+            "line_id", "horse", "bsp", *BLOCK, "micros", "at", f"pmod(xxhash64(line_id), {SALTS}) AS salt"
         )
-        conditions = [f"capture.{key} = record.{key}" for key in (*BLOCK, "salt")] + [
-            f"record.at >= capture.at - INTERVAL {PAIRING_WINDOW}",
-            f"record.at <= capture.at + INTERVAL {PAIRING_WINDOW}",
-        ]
+        conditions = [f"capture.{key} = record.{key}" for key in (*BLOCK, "salt")] + _within_window()
         pairs = captures.alias("capture").join(records.alias("record"), F.expr(" AND ".join(conditions)))
         return {"pairs": self.appending(pairs.select("capture_id", "line_id", "race_id", "horse", "bsp"), "pairs")}
 
