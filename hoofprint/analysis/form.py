@@ -56,7 +56,8 @@ def condition_records(runs: DataFrame) -> DataFrame:
     records, totals = known, []
     for condition in conditions:
         amounts = {f"{condition}_runs": "count(*)", f"{condition}_wins": "count_if(won)"}
-        records = records.join(totals_before(known, ["horse_id", condition], **amounts), [*HORSE_DAY, condition], "left")
+        earlier = totals_before(known, ["horse_id", condition], **amounts)
+        records = records.join(earlier, [*HORSE_DAY, condition], "left")
         totals += amounts
     return records.select(*RUN_KEY, "horse_id", *totals)
 

@@ -65,13 +65,13 @@ def odds_band_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rates and returns at bookmakers' and exchange starting prices, by band of odds."""
     tables = Tables(spark, data_dir)
     runs = with_odds(located_runs(tables, with_type))
-    return markets.band_returns(priced(runs, tables, "race_code", "dec_odds", "won"))
+    return markets.band_returns(priced(runs, tables, "race_code", "dec_odds", "won", "bsp"))
 
 
 def market_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How horses fared whose exchange price shortened or drifted since the morning."""
     tables = Tables(spark, data_dir)
-    return markets.movers(priced(located_runs(tables), tables, "won"))
+    return markets.movers(priced(located_runs(tables), tables, "won", "bsp", "morning_wap", "ip_min", "pre_vol"))
 
 
 def speed_figures(spark: SparkSession, data_dir: str) -> DataFrame:

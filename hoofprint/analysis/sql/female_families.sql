@@ -1,6 +1,7 @@
 -- The families that dam links connect.
 WITH RECURSIVE ties(a, b) AS (
-    SELECT child, parent FROM voted_parents WHERE side = 'dam' UNION SELECT parent, child FROM voted_parents WHERE side = 'dam'
+    SELECT child, parent FROM voted_parents WHERE side = 'dam' UNION SELECT parent, child FROM voted_parents
+    WHERE side = 'dam'
 ), horses AS (
     SELECT horse_id FROM runs WHERE horse_id IS NOT NULL UNION SELECT a FROM ties
 ), relatives(horse_id, relative) AS (

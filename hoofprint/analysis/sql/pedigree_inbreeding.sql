@@ -7,5 +7,6 @@ WITH RECURSIVE walks(horse_id, side, ancestor_id, generation) AS (
 )
 SELECT horse_id, ancestor_id, min(generation) FILTER (WHERE side = 'sire') AS sire_generation,
        min(generation) FILTER (WHERE side = 'dam') AS dam_generation,
-       (count(*) FILTER (WHERE side = 'sire'))::INT AS sire_paths, (count(*) FILTER (WHERE side = 'dam'))::INT AS dam_paths
+       (count(*) FILTER (WHERE side = 'sire'))::INT AS sire_paths,
+       (count(*) FILTER (WHERE side = 'dam'))::INT AS dam_paths
 FROM walks WHERE horse_id != ancestor_id GROUP BY ALL HAVING count(DISTINCT side) = 2

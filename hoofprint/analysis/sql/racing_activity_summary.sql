@@ -7,6 +7,7 @@ WITH labelled AS (
     FROM typed_runs, range(4) AS depths(depth)
 )
 SELECT depth, region, year, race_type, count(DISTINCT race_id) AS races, count(*) AS runs,
-       count(DISTINCT horse_id) AS horses, runs / races AS mean_field, count(*) FILTER (WHERE non_finisher) AS non_finishers,
+       count(DISTINCT horse_id) AS horses, runs / races AS mean_field,
+       count(*) FILTER (WHERE non_finisher) AS non_finishers,
        count(DISTINCT race_id) FILTER (WHERE favourite_won) AS favourite_wins
 FROM labelled GROUP BY depth, region, year, race_type

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoofprint.functions.runner_cells import match_name
 from hoofprint.functions.sql import literal, literals, named
-from hoofprint.functions.text import clean, squeeze, substitute
+from hoofprint.functions.text import squeeze, substitute
 from hoofprint.operators.trigram_join import similar_by_trigrams
 from hoofprint.scratch import materialize
 
@@ -78,6 +78,6 @@ def common_phrases(runs: DataFrame, share: float = COMMON_SHARE) -> DataFrame:
 
 def name_suggestions(lines: DataFrame, prices: DataFrame, threshold: float = SUGGESTION_JACCARD) -> DataFrame:
     """For each exchange name that no raw runner line has, every archive name with nearly the same trigrams."""
-    known = lines.select("horse").distinct().select(*named(name=match_name(clean("horse")), unknown="false"))
+    known = lines.select("horse").distinct().select(*named(name=match_name("horse"), unknown="false"))
     names = known.union(prices.selectExpr("horse", "true")).groupBy("name").agg(*named(is_left="every(unknown)"))
     return similar_by_trigrams(materialize(names), threshold).toDF("exchange_name", "known_name", "jaccard")

@@ -92,7 +92,5 @@ def activity(runs: DataFrame) -> DataFrame:
             favourite_wins=f"count_if(favourite_won) {of_races}",
         )
     )
-    levels = named(**{name: f"nvl({name}, '*')" for name in ACTIVITY_LEVELS})
-    return totals.select(
-        "depth", *levels, "races", "runs", "horses", *named(mean_field="runs / races"), "non_finishers", "favourite_wins"
-    )
+    sizes = ["races", "runs", "horses", "runs / races AS mean_field"]
+    return totals.fillna("*").selectExpr("depth", *ACTIVITY_LEVELS, *sizes, "non_finishers", "favourite_wins")

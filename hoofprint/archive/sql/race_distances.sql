@@ -16,7 +16,8 @@ WITH texts AS (
                + ('0' || regexp_extract(long, '(\d+)f', 1))::DOUBLE * 201.168
                + ('0' || regexp_extract(long, '(\d+)yds', 1))::DOUBLE * 0.914, 0)
            END AS measured,
-           CASE WHEN dist_f IS NOT NULL THEN coalesce(nullif(measured, 0), round_even(dist_f * 201.168, 0)) END AS metres
+           CASE WHEN dist_f IS NOT NULL THEN coalesce(nullif(measured, 0), round_even(dist_f * 201.168, 0)) END
+               AS metres
     FROM texts
 )
 SELECT race_id, dist, dist_f,

@@ -10,7 +10,7 @@ from hoofprint.archive.races import typed_races
 from hoofprint.archive.runners import typed_runners
 from hoofprint.functions.sql import columns, named
 from hoofprint.scratch import materialize
-from hoofprint.session import concurrently
+from hoofprint.session import concurrently, shuffle_tasks
 from hoofprint.sinks.batches import Batches
 from hoofprint.sources.tables import Tables
 
@@ -79,7 +79,7 @@ def _quarantine(tables: Tables, races: DataFrame) -> DataFrame:
 def _write_table(rows: DataFrame, schema: str, path: str) -> None:
     """Ranges keep the files of a partition few, and still spread a very large partition over many tasks."""
     declared = rows.to(StructType.fromDDL(schema))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     declared.repartitionByRange(tasks, *PARTITIONS, "race_id").write.partitionBy(*PARTITIONS).parquet(path)
 
 

@@ -38,7 +38,8 @@ def _spelt_out(sql: str) -> str:
             depth += {"(": 1, ")": -1}.get(token[0], 0)
             if depth == 0:
                 break
-        sql = sql[: call.start()] + SHORTHANDS[call[1]].replace("@", sql[call.end() : token.start()]) + sql[token.end() :]
+        argument = sql[call.end() : token.start()]
+        sql = sql[: call.start()] + SHORTHANDS[call[1]].replace("@", argument) + sql[token.end() :]
     return sql
 
 

@@ -1,7 +1,7 @@
 """Attaching exchange prices to runners.
 
-Records carry no ids, so a run's *candidates* are the records of its block with a similar name. The runs
-passed in have the block columns and a `horse`, cleaned or raw.
+Records carry no ids, so a run's *candidates* are the records of its block with a similar name. Runs
+have the block columns and a `horse`, cleaned or raw; named runs have been through `with_match_name`.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,6 @@ from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS, normalised_prices
 from hoofprint.functions.dates import minute_of_day
 from hoofprint.functions.runner_cells import match_name
 from hoofprint.functions.sql import columns, literal, literals, named
-from hoofprint.functions.text import clean
 from hoofprint.operators.fuzzy_join import similar_names
 from hoofprint.operators.rows import first_per_key
 from hoofprint.scratch import materialize, materialize_all
@@ -29,7 +28,7 @@ NAME_IN_BLOCK = [*BLOCK, "name"]
 
 
 def with_match_name(runs: DataFrame) -> DataFrame:
-    return runs.withColumns(columns(name=match_name(clean("horse"))))
+    return runs.withColumns(columns(name=match_name("horse")))
 
 
 def candidates(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
@@ -53,23 +52,25 @@ def choices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def with_prices(runs: DataFrame, prices: DataFrame) -> DataFrame:
+def with_prices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `price_line_id` and the price columns of each run's first candidate, even if a later one fits better.
 
     No run is lost or repeated. Both inputs are read twice, so store them first if they are costly.
     """
-    named_runs = with_match_name(runs)
-    records = prices.selectExpr("line_id AS price_line_id", *PRICE_COLUMNS)
+    records = prices.selectExpr("line_id AS price_line_id", *(name for name in PRICE_COLUMNS if name in prices.columns))
     chosen = choices(named_runs, prices).select(*NAME_IN_BLOCK, "price_line_id").join(records, "price_line_id")
     return named_runs.join(chosen, NAME_IN_BLOCK, "left").drop("name")
 
 
-def priced(runs: DataFrame, tables: Tables, *kept: str) -> DataFrame:
-    """The key, block and `kept` columns of some runs, with the prices of a data folder attached."""
-    narrow_runs, prices = materialize_all(
-        runs.select(*RUN_KEY, *BLOCK, "horse", *kept), normalised_prices(tables["exchange_prices"])
+def priced(runs: DataFrame, tables: Tables, *wanted: str) -> DataFrame:
+    """The key and block of some runs, with the `wanted` columns of theirs and of a data folder's prices."""
+    of_price = [name for name in wanted if name in PRICE_COLUMNS]
+    of_run = [name for name in wanted if name not in PRICE_COLUMNS]
+    named_runs, prices = materialize_all(
+        with_match_name(runs).select(*RUN_KEY, *NAME_IN_BLOCK, *of_run),
+        normalised_prices(tables["exchange_prices"]).select("line_id", *BLOCK, "horse", *of_price),
     )
-    return with_prices(narrow_runs, prices)
+    return with_prices(named_runs, prices)
 
 
 def match_audit(runs: DataFrame, prices: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoofprint.archive.captures import RUN_KEY, located_runs
 from hoofprint.exchange.assignment import one_to_one_prices
 from hoofprint.exchange.matching import match_audit, near_off_matches, priced
-from hoofprint.exchange.records import PRICE_COLUMNS, block_summary, normalised_prices
+from hoofprint.exchange.records import PRICE_COLUMNS, block_summary, normalised_prices, price_documents
 from hoofprint.exchange.store import PriceTable, read_price_cache, write_price_cache
 from hoofprint.scratch import scratch_folder
 from hoofprint.sources.tables import Tables
@@ -25,10 +25,15 @@ def exchange_price_cache_reload(spark: SparkSession, data_dir: str) -> DataFrame
     return block_summary(read_price_cache(spark, cache))
 
 
+def exchange_price_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every normalised price as a JSON object."""
+    return price_documents(normalised_prices(Tables(spark, data_dir)["exchange_prices"]))
+
+
 def runner_price_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run with the prices of the first record in its block that has a similar name."""
     tables = Tables(spark, data_dir)
-    return priced(located_runs(tables), tables).select(*RUN_KEY, "price_line_id", *PRICE_COLUMNS)
+    return priced(located_runs(tables), tables, *PRICE_COLUMNS).select(*RUN_KEY, "price_line_id", *PRICE_COLUMNS)
 
 
 def price_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hoofprint.functions.dates import clock_of, day_first_time
+from hoofprint.functions.json_text import json_object
 from hoofprint.functions.numbers import number, round_hundredths
 from hoofprint.functions.sql import columns, literal, lookup, named
 from hoofprint.functions.text import anchored, before, captured, clean, non_empty, substitute, trim
@@ -73,6 +74,12 @@ def normalised_prices(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def price_documents(prices: DataFrame) -> DataFrame:
+    """Each normalised price as one JSON object, for consumers that take messages rather than tables."""
+    fields = {"date": "race_date"} | {name: name for name in ("region", "off", "horse", *PRICE_COLUMNS)}
+    return prices.select("line_id", *named(document=json_object(fields)))
+
+
 def block_summary(prices: DataFrame) -> DataFrame:
     """One row per block, with its horses in file order."""
     return prices.groupBy(*BLOCK).agg(

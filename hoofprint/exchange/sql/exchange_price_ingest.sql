@@ -1,7 +1,8 @@
 -- The readable exchange records, normalised.
 WITH records AS (
     SELECT *, upper(regexp_extract(file_name, '^([a-z]+)win\d{8}\.csv$', 1)) AS file_region,
-           try_strptime(regexp_extract(trimmed(event_dt), '^\d\d?-\d\d?-\d{4} \d\d?:\d\d?$'), '%d-%m-%Y %H:%M') AS event,
+           try_strptime(regexp_extract(trimmed(event_dt), '^\d\d?-\d\d?-\d{4} \d\d?:\d\d?$'), '%d-%m-%Y %H:%M')
+               AS event,
            cleaned(lower(split_part(selection_name, '(', 1))) AS name
     FROM exchange_prices
 )

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT coalesce(run.region, 'UNKNOWN') AS region, year(run.race_date)::INT AS year, price_line_id,
            EXISTS (SELECT 1 FROM exchange_price_ingest AS price
-                   WHERE price.region = run.region AND price.race_date = run.race_date AND price.off = run.off) AS has_block,
+                   WHERE price.region = run.region AND price.race_date = run.race_date AND price.off = run.off)
+                       AS has_block,
            chosen.run_name = chosen.record_name AS is_exact,
            EXISTS (SELECT 1 FROM price_candidates AS other
                    WHERE other.race_id = run.race_id AND other.line_no = run.line_no

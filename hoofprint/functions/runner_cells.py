@@ -8,7 +8,7 @@ from hoofprint.functions.text import (
     before,
     captured,
     cell,
-    clean,
+    clean_name,
     first_match,
     matches,
     non_empty,
@@ -98,17 +98,13 @@ def prize_money(prize: Expr, pos: Expr) -> Expr:
     return f"if({pos} = {literal(DISQUALIFIED)}, NULL, {number(substitute(prize, '[,£]'))})"
 
 
-def clean_name(name: Expr) -> Expr:
-    return non_empty(clean(name))
-
-
 def horse_name(name: Expr, country: Expr) -> Expr:
     """'Name (IRE)': a horse's name is unique only together with the country it was bred in."""
     return f"concat({clean_name(name)}, ' ', coalesce({cell(country)}, {literal(HOME_COUNTRY)}))"
 
 
 def sire_name(sire: Expr) -> Expr:
-    return horse_name(before(sire, "("), first_match(sire, r"(?s)\(.*\)"))
+    return horse_name(f"rtrim({before(sire, '(')})", first_match(sire, r"(?s)\(.*\)"))
 
 
 def dam_name(dam: Expr, country: Expr) -> Expr:
@@ -119,9 +115,9 @@ def damsire_name(damsire: Expr) -> Expr:
     return f"nullif({clean_name(strip(trim(damsire), '()'))}, {literal(UNKNOWN_DAMSIRE)})"
 
 
-def match_name(cleaned_name: Expr) -> Expr:
-    """A horse's name as it is compared with the exchange's: lower case, without the country."""
-    return non_empty(f"lower(trim({before(cleaned_name, '(')}))")
+def match_name(horse: Expr) -> Expr:
+    """A horse's name as it is compared with the exchange's: cleaned, in lower case, without the country."""
+    return non_empty(f"lower(trim({before(clean_name(horse), '(')}))")
 
 
 def owner_name(slug: Expr) -> Expr:

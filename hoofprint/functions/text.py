@@ -6,9 +6,8 @@ from collections.abc import Iterable
 from hoofprint.functions.sql import Expr, literal
 
 # Unicode's white space. Spark's own trim() knows only U+0020, and the sources pad with NBSP too.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 SPACE = r"\p{IsWhite_Space}"
 
@@ -16,6 +15,7 @@ SPACE = r"\p{IsWhite_Space}"
 JUNK_CHARACTERS = "[,\"'\x80]"
 JUNK_ESCAPE = r"\x80"
 EMPTY_PARENTHESES = rf"\({SPACE}*\)+"
+PLAIN_NAME = "[A-Za-z]++(?: [A-Za-z]++)*+"
 
 
 def strip(text: Expr, characters: str) -> Expr:
@@ -84,8 +84,13 @@ def clean(text: Expr) -> Expr:
     return squeeze(substitute(replace(substitute(text, JUNK_CHARACTERS), JUNK_ESCAPE), EMPTY_PARENTHESES))
 
 
-def clean_or_empty(text: Expr) -> Expr:
-    return f"coalesce({clean(text)}, '')"
+def clean_name(name: Expr) -> Expr:
+    """A column of names, cleaned; null where nothing is left. Most are plain, which one search establishes."""
+    return f"if({matches(name, anchored(PLAIN_NAME))}, {name}, {non_empty(clean(name))})"
+
+
+def clean_or_empty(name: Expr) -> Expr:
+    return f"coalesce({clean_name(name)}, '')"
 
 
 def title_case(text: Expr) -> Expr:

@@ -37,7 +37,7 @@ def winning_time_model(spark: SparkSession, data_dir: str, model_path: str | Non
 def exchange_price_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The expected exchange starting price of each held-out runner with odds."""
     tables = Tables(spark, data_dir)
-    runs = priced(with_odds(located_runs(tables)), tables, "dec_odds")
+    runs = priced(with_odds(located_runs(tables)), tables, "dec_odds", "bsp")
     return predictions.expected_exchange_prices(runs, HELD_OUT_FROM, model_path or scratch_folder(spark, "price-model"))
 
 

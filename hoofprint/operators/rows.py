@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoofprint.functions.sql import Expr, columns, named, struct
+from hoofprint.functions.sql import Expr, named, struct
 from hoofprint.scratch import checkpoint
 
 # An id and a few numbers per row stay below 100 MB at this count.
@@ -75,3 +75,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], serial: str, value: Expr
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for a broadcast join if their counted number allows; otherwise they are shuffled."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows for a shuffled join. Spark judges parsed or exploded rows by their files, which are far smaller."""
+    return rows.hint("merge")

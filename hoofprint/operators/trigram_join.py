@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoofprint.functions.sql import columns, literal, named
-from hoofprint.scratch import materialize
+from hoofprint.operators.rows import broadcast_if_small, never_broadcast
+from hoofprint.scratch import materialize, with_totals
 
 # Above this many trigrams a name's pairs would be too many, and single trigrams serve as its keys.
 LONG_NAME = 64
@@ -23,8 +24,9 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     """Add `grams`: each name's distinct trigrams, in one order for all names."""
     trigrams = "array_distinct(transform(sequence(1, length(name) - 2), at -> substr(name, at, 3)))"
     occurrences = names.where("length(name) >= 3").selectExpr("*", f"explode({trigrams}) AS gram")
+    uses, seen = with_totals(materialize, occurrences.groupBy("gram").agg(*named(uses="count(*)")), grams="count(*)")
     return (
-        occurrences.join(occurrences.groupBy("gram").agg(*named(uses="count(*)")), "gram")
+        occurrences.join(broadcast_if_small(uses, seen["grams"]), "gram")
         .groupBy(*names.columns)
         .agg(*named(grams="sort_array(collect_list(struct(uses, gram))).gram"))
     )
@@ -59,7 +61,7 @@ def similar_by_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     sizes = "size(a.grams) + size(b.grams)"
     needed = f"({sizes}) * {literal(threshold / (1 + threshold) - SLACK)}"
     return (
-        left.join(right, F.expr(f"a.key = b.key AND least(a.reach, b.reach) >= {needed}"))
+        left.join(never_broadcast(right), F.expr(f"a.key = b.key AND least(a.reach, b.reach) >= {needed}"))
         .select("a.name", *named(other_name="b.name", sizes=sizes, common="size(array_intersect(a.grams, b.grams))"))
         .where(f"common >= sizes * {literal(threshold / (1 + threshold) - SLACK)}")
         .distinct()

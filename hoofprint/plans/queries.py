@@ -1,7 +1,7 @@
 """Ready-made queries on the requests, dictionaries and race listings of a data folder."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from hoofprint.sources.tables import Tables
 
 # The standing backfill: daily indexes go back to 2012, year indexes to 2010.
 FIRST_DAY, LAST_DAY = date(2012, 1, 1), date(2024, 12, 31)
-BACKFILL_DAYS = tuple(FIRST_DAY + timedelta(days) for days in range((LAST_DAY - FIRST_DAY).days + 1))
+BACKFILL_DAYS = worklists.days_between(FIRST_DAY, LAST_DAY)
 BACKFILL_YEARS = range(2010, 2025)
 
 SEARCH_TERMS = ("park", "CIRCUIT", "gb", "GB", "SÃO", "'s h", "(aw)")
@@ -87,7 +87,12 @@ def worklist_by_year(
 def year_index_gaps(spark: SparkSession, data_dir: str, years: Sequence[int] = BACKFILL_YEARS) -> DataFrame:
     """Which year indexes of a backfill have landed, and how many races each lists."""
     tables = Tables(spark, data_dir)
-    return coverage.index_states(tables["index_pages"], tables["courses"], years)
+    return coverage.year_index_states(tables["index_pages"], tables["courses"], years)
+
+
+def daily_index_gaps(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    """Which daily indexes of a backfill have landed, and how many races each lists."""
+    return coverage.daily_index_states(Tables(spark, data_dir)["index_pages"], first, last)
 
 
 def results_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

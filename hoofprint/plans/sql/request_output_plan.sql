@@ -7,7 +7,9 @@ WITH named AS (
     FROM request_courses
 )
 SELECT request_id, scope_kind, scope_value, race_code,
-       concat_ws('/', scope_kind, scope_value, race_code, concat_ws('_', opening, nullif(closing, opening))) AS output_path,
-       CASE WHEN date_arg IS NOT NULL THEN dates[-1] - dates[1] + 1 ELSE coalesce(list_unique(dates), 0) END::INT AS days,
+       concat_ws('/', scope_kind, scope_value, race_code, concat_ws('_', opening, nullif(closing, opening)))
+           AS output_path,
+       CASE WHEN date_arg IS NOT NULL THEN dates[-1] - dates[1] + 1 ELSE coalesce(list_unique(dates), 0) END::INT
+           AS days,
        coalesce(named.years[-1] - named.years[1] + 1, 0) AS years, count(*)::INT AS courses
 FROM named GROUP BY ALL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.functions.sql import named
 from hoofprint.racecards import profiles, statistics
+from hoofprint.racecards.backlog import unfetched_urls
 from hoofprint.racecards.documents import read_cards
 from hoofprint.racecards.job import run_racecards
 from hoofprint.racecards.outcomes import SLOT, with_outcome, with_sources
@@ -102,6 +103,11 @@ def card_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("race_id", "race_date", "outcome", "replaced_by")
 
 
+def card_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card pages, runner feeds, statistics and horse profiles that still have to be fetched."""
+    return unfetched_urls(Tables(spark, data_dir))
+
+
 def racecards_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every landed day's document with the default settings, and list the cards in them."""
     output = output or scratch_folder(spark, "racecards")

@@ -14,6 +14,7 @@ SELECT race_id, url AS href, CASE WHEN relocated THEN 255 ELSE course_id END AS
        race ->> 'formattedTotalPrizeMoney' AS prize_winner,
        [(entry ->> 'position_no')::INT FOR entry IN json_extract(race, '$.prizes[*]')] AS prize_places,
        [(entry ->> 'prize_sterling')::DOUBLE FOR entry IN json_extract(race, '$.prizes[*]')] AS prize_amounts,
-       [split_part(path, '#', 1) || '/form' FOR path IN json_extract_string(runners, '$[*].horseUrl') IF path IS NOT NULL]
+       [split_part(path, '#', 1) || '/form'
+           FOR path IN json_extract_string(runners, '$[*].horseUrl') IF path IS NOT NULL]
            AS profile_paths
 FROM parts WHERE race IS NOT NULL AND runners IS NOT NULL AND listing IS NOT NULL

@@ -20,7 +20,8 @@ WITH newest AS (
            (false, 'chase', 'chase'), (false, 'nhf', 'nhf')
 ), split AS (
     SELECT *, json_extract(entry, feed_key) AS figures,
-           [as_whole(trimmed(half)) FOR half IN string_split(coalesce(nullif(figures ->> 'winsRuns', ''), '0-0'), '-')] AS halves
+           [as_whole(trimmed(half)) FOR half IN string_split(coalesce(nullif(figures ->> 'winsRuns', ''), '0-0'), '-')]
+               AS halves
     FROM last_entries JOIN segments ON of_horse = (role = 'horse')
 )
 SELECT race_id, role, id, segment,

@@ -1,10 +1,12 @@
 -- One flat record per horse profile.
 WITH lists AS (
     SELECT *, json_extract(state, '$.profile.previousTrainers[*]') AS trainers,
-           json_extract(state, '$.profile.previousOwners[*]') AS owners, json_extract(state, '$.profile.medical[*]') AS events
+           json_extract(state, '$.profile.previousOwners[*]') AS owners,
+           json_extract(state, '$.profile.medical[*]') AS events
     FROM profile_states
 )
-SELECT horse_id, profile, state ->> '$.profile.horseSex' AS sex, state ->> '$.profile.trainerLocation' AS trainer_location,
+SELECT horse_id, profile, state ->> '$.profile.horseSex' AS sex,
+       state ->> '$.profile.trainerLocation' AS trainer_location,
        (state ->> '$.profile.trainerLast14Days.runs')::INT AS trainer_14_runs,
        (state ->> '$.profile.trainerLast14Days.wins')::INT AS trainer_14_wins,
        [coalesce(cleaned(entry ->> 'trainerStyleName'), '') FOR entry IN trainers] AS prev_trainers,

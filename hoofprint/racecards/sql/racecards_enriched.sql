@@ -8,6 +8,7 @@ FROM card_runner_records AS runner SEMI JOIN racecards_daily USING (race_id)
 LEFT JOIN horse_profile_records USING (horse_id)
 LEFT JOIN feed_horse_stats USING (race_id, horse_id)
 LEFT JOIN feed_people_stats AS rider
-ON rider.race_id = runner.race_id AND rider.person_id = jockey_id AND rider.role = 'jockey' AND rider.segment = 'last_14'
+ON rider.race_id = runner.race_id AND rider.person_id = jockey_id AND rider.role = 'jockey'
+    AND rider.segment = 'last_14'
 LEFT JOIN feed_people_stats AS yard
 ON yard.race_id = runner.race_id AND yard.person_id = trainer_id AND yard.role = 'trainer' AND yard.segment = 'overall'

@@ -1,8 +1,10 @@
 -- The sire, dam and damsire links in every runner's pedigree cell.
 WITH cells AS (
-    SELECT race_id, line_no, regexp_extract_all(markup, '(?s)"block-pedigreeInfoFullResults"><td>(.*?)</td>', 1)[1] AS cell,
+    SELECT race_id, line_no, regexp_extract_all(markup, '(?s)"block-pedigreeInfoFullResults"><td>(.*?)</td>', 1)[1]
+               AS cell,
            regexp_extract_all(cell, '(?s)<a .*?</a>') AS anchors,
-           CASE WHEN regexp_replace(cell, '<[^>]*>', '', 'g') LIKE '%-%' THEN anchors ELSE list_prepend(NULL, anchors) END AS links
+           CASE WHEN regexp_replace(cell, '<[^>]*>', '', 'g') LIKE '%-%' THEN anchors
+               ELSE list_prepend(NULL, anchors) END AS links
     FROM page_runner_markup
 )
 SELECT race_id, line_no, decoded(regexp_extract(cell, '^[^<]*')) AS colour_sex,

@@ -1,6 +1,7 @@
 -- The cells of every runner on every current page.
 WITH parts AS (
-    SELECT *, regexp_extract_all(regexp_extract(markup, '__pos__length">[^<]*(<span>[^<]*</span>)*'), '<span>([^<]*)', 1) AS margins,
+    SELECT *, regexp_extract_all(regexp_extract(markup, '__pos__length">[^<]*(<span>[^<]*</span>)*'),
+                                 '<span>([^<]*)', 1) AS margins,
            regexp_extract(markup, '<a [^>]*"link-horseName"[^>]*>') AS horse_link,
            regexp_extract(markup, '<a [^>]*"link-jockeyName"[^>]*>') AS jockey_link,
            regexp_extract(markup, '<a [^>]*"link-trainerName"[^>]*>') AS trainer_link,

@@ -12,6 +12,7 @@ SELECT fetch_id, fetched_at, http_status, markup,
        CASE WHEN NOT fits THEN 'bad_url' WHEN http_status != 200 THEN 'http_error'
             WHEN regexp_matches(markup, '<main [^>]*data-analytics-race-date-time=') IS NOT TRUE THEN 'no_header'
             WHEN body NOT LIKE '%</main>%' THEN 'cut_off' END AS fault,
-       decoded(regexp_extract(split_part(markup, '"rp-horseTable__mainRow"', 2), '"text-horsePosition">([^<]*)', 1)) = 'VOI'
+       decoded(regexp_extract(split_part(markup, '"rp-horseTable__mainRow"', 2), '"text-horsePosition">([^<]*)',
+               1)) = 'VOI'
            AS void
 FROM split

@@ -40,7 +40,7 @@ SCHEMAS = {
 
 # Tables whose rows are parsed straight after the scan, at a cost far above that of reading them.
 COSTLY_TO_PARSE = ("result_pages", "pages", "exchange_prices")
-ROW_GROUP_BYTES = 128 << 20
+SMALL_BYTES_PER_CORE = 8 << 20
 
 
 class Tables(dict[str, DataFrame]):
@@ -65,6 +65,6 @@ class Tables(dict[str, DataFrame]):
         """Deal out the rows of a lone file that is too small to give every core a row group."""
         cores = self.spark.sparkContext.defaultParallelism
         size = Files(self.spark, path).file_size(path)
-        if size is None or size >= cores * ROW_GROUP_BYTES:
+        if size is None or size >= cores * SMALL_BYTES_PER_CORE:
             return table
         return table.repartition(cores, table.columns[0])

@@ -56,7 +56,8 @@ class CardChanges(UpsertJob):
 
     STREAMED = ("card_runners",)
     KEYS = ("race_id", "horse_id")
-    SCHEMA = "race_id bigint, horse_id bigint, versions int, jockey_id bigint, lbs int, jockey_changes int, state string"
+    SCHEMA = """race_id bigint, horse_id bigint, versions int, jockey_id bigint, lbs int, jockey_changes int,
+                state string"""
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"runners": self.upserting(self.stream("card_runners"), self._touched_races)}
