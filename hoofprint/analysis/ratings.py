@@ -138,54 +138,56 @@ def collateral_ratings(runs: DataFrame, tolerance: float = RATING_TOLERANCE) ->
             )
 
 
-def _after_year(rides: DataFrame, ratings: DataFrame, rated: int) -> DataFrame:
-    """All jockeys' ratings after a year's rides, with the number of those each had.
+def _after_year(entries: DataFrame, ratings: DataFrame, rated: int) -> DataFrame:
+    """All jockeys' ratings after a year's races, with the number of rides each had in them.
 
-    A ride's expectation is summed over lists of its race's ratings. An oversized field is cut into tiles,
-    so that no list is long and no task gets the whole race. A jockey's own rides add a half to both the
-    result and the expectation, so they cancel.
+    An entry's expectation is summed over a list of its race's ratings. An oversized field is cut into tiles,
+    so that no list is long and no task gets the whole race. Against each other, a jockey's own rides score a
+    half on average and are expected to, so they cancel.
     """
-    tile_ratings = "collect_list(if(tile = own_tile, rating, NULL)) OVER (PARTITION BY race_id, tile)"
-    expected = f"aggregate(others, 0D, (sum, other) -> sum + 1 / (1 + power(10, (other - rating) / {ELO_SCALE})))"
-    update = f"{ELO_SCALE} * sum(surprise) / (count_if(counts) + {ELO_DAMPING_RIDES})"
+    members = "collect_list(if(tile = own_tile, struct(rating, rides), NULL)) OVER (PARTITION BY race_id, tile)"
+    chance = f"other.rides / (1 + power(10, (other.rating - rating) / {ELO_SCALE}))"
+    surprise = f"(if(tile = 0, result, 0) - rides * aggregate(others, 0D, (sum, other) -> sum + {chance})) / rivals"
+    update = f"{ELO_SCALE} * sum(surprise) / (sum(counted) + {ELO_DAMPING_RIDES})"
     return (
-        rides.join(broadcast_if_small(ratings.select("jockey_id", "rating"), rated), "jockey_id", "left")
+        entries.join(broadcast_if_small(ratings.select("jockey_id", "rating"), rated), "jockey_id", "left")
         .withColumns(columns(rating=f"nvl(rating, {ELO_START})", tile="explode(sequence(0, tiles - 1))"))
-        .withColumns(columns(others=tile_ratings))
-        .selectExpr(
-            "jockey_id", "rating", "tile = 0 AS counts", f"(if(tile = 0, result, 0) - {expected}) / rivals AS surprise"
-        )
-        .union(ratings.selectExpr("jockey_id", "rating", "false", "0D"))
+        .withColumns(columns(others=members))
+        .select("jockey_id", "rating", *named(counted="if(tile = 0, rides, 0)", surprise=surprise))
+        .union(ratings.selectExpr("jockey_id", "rating", "0", "0D"))
         .groupBy("jockey_id")
-        .agg(*named(rides="count_if(counts)", rating=f"max(rating) + {update}"))
+        .agg(*named(rides="sum(counted)", rating=f"max(rating) + {update}"))
     )
 
 
-def elo_ratings(runs: DataFrame, rivals_per_tile: int = RIVALS_PER_TILE) -> DataFrame:
-    """Each jockey's Elo rating at the end of every year with rides. A year's races use its opening ratings."""
+def _elo_entries(runs: DataFrame, rivals_per_tile: int) -> DataFrame:
+    """One row per race and jockey with rivals in it. `result` counts the runs beaten, and half of those tied."""
     race = "PARTITION BY capture_id"
-    field = f"count(*) OVER ({race})"
-    places = f"OVER ({race} ORDER BY place DESC)"
-    rides = (
+    from_last = f"OVER ({race} ORDER BY place DESC)"
+    return (
         runs.dropna(subset=["jockey_id", "place"])
-        .select(
-            "race_id",
-            "jockey_id",
-            *named(
-                result=f"(rank() {places} - 1 + count(*) {places}) / 2",
-                rivals=f"{field} - count(*) OVER ({race}, jockey_id)",
-                tiles=f"ceil({field} / {rivals_per_tile})",
-                own_tile=f"(row_number() OVER ({race} ORDER BY place DESC, line_no) - 1) div {rivals_per_tile}",
-                year="year(race_date)",
-            ),
+        .withColumns(columns(result=f"(rank() {from_last} - 1 + count(*) {from_last}) / 2", year="year(race_date)"))
+        .groupBy("capture_id", "race_id", "jockey_id", "year")
+        .agg(*named(rides="count(*)", result="sum(result)"))
+        .withColumns(
+            columns(
+                rivals=f"sum(rides) OVER ({race}) - rides",
+                tiles=f"ceil(count(*) OVER ({race}) / {rivals_per_tile})",
+                own_tile=f"(row_number() OVER ({race} ORDER BY jockey_id) - 1) div {rivals_per_tile}",
+            )
         )
         .where("rivals > 0")
     )
-    rides, seen = with_totals(partial(materialize, partition_by="year"), rides, years="collect_set(year)")
-    ratings, rated = rides.selectExpr("jockey_id", "0L AS rides", "0D AS rating").limit(0), 0
+
+
+def elo_ratings(runs: DataFrame, rivals_per_tile: int = RIVALS_PER_TILE) -> DataFrame:
+    """Each jockey's Elo rating at the end of every year with rides. A year's races use its opening ratings."""
+    by_year = partial(materialize, partition_by="year")
+    entries, seen = with_totals(by_year, _elo_entries(runs, rivals_per_tile), years="collect_set(year)")
+    ratings, rated = entries.selectExpr("jockey_id", "0L AS rides", "0D AS rating").limit(0), 0
     history = [ratings.selectExpr("jockey_id", "0 AS year", "rides", "rating")]
     for year in sorted(seen["years"]):
-        updated = _after_year(rides.where(f"year = {year}"), ratings, rated)
+        updated = _after_year(entries.where(f"year = {year}"), ratings, rated)
         ratings, totals = with_totals(checkpoint, updated, jockeys="count(*)")
         rated = totals["jockeys"]
         history.append(ratings.where("rides > 0").selectExpr("jockey_id", f"{year}", "rides", "rating"))

@@ -4,8 +4,8 @@ WITH texts AS (
 ), scale AS (
     SELECT text,
            CASE WHEN regexp_full_match(text, '\d*[¼½¾]?')
-                THEN ('0' || regexp_extract(text, '\d*'))::DOUBLE + coalesce(list_position(['¼', '½', '¾'], text[-1]),
-                    0) / 4
+                THEN ('0' || regexp_extract(text, '\d*'))::DOUBLE
+                     + coalesce(MAP {'¼': 0.25, '½': 0.5, '¾': 0.75}[text[-1]], 0)
                 ELSE MAP {'lgnk': 0.4, 'nk': 0.3, 'snk': 0.2, 'hd': 0.2, 'shd': 0.1, 'sht-hd': 0.1, 'nse': 0.05,
                           'dht': 0, 'dist': 30}[text]
            END AS lengths

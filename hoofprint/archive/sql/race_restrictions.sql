@@ -8,8 +8,8 @@ SELECT race_id,
        [piece FOR piece IN pieces IF piece LIKE '%yo%'][-1] AS age_band,
        [piece FOR piece IN pieces IF piece LIKE '%-%' AND piece NOT LIKE '%yo%'][-1] AS rating_band,
        CASE WHEN name LIKE '%colts & fillies%' THEN 'C & F'
-            WHEN regexp_matches(name, 'filli?es & mares') THEN 'F & M'
-            WHEN regexp_matches(name, 'colts( & |/)geldings|\(c & g\)') THEN 'C & G'
+            WHEN regexp_matches(name, 'fillies & mares|filles & mares') THEN 'F & M'
+            WHEN regexp_matches(name, 'colts & geldings|colts/geldings|\(c & g\)') THEN 'C & G'
             WHEN name LIKE '%(mares & geldings)%' THEN 'M & G'
             WHEN name LIKE '%fillies%' THEN 'F'
             WHEN name LIKE '%mares%' THEN 'M'

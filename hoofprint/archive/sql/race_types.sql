@@ -5,9 +5,10 @@ SELECT race_id,
             WHEN obstacles ILIKE '%hurdle%' THEN 'Hurdle'
             WHEN obstacles ILIKE '%fence%' THEN 'Chase'
             WHEN regexp_matches(lower(race_name), ' hurdle|\(hurdle\)') THEN 'Hurdle'
-            WHEN regexp_matches(lower(race_name), ' chase|\(chase\)|steeple?-?chase') THEN 'Chase'
-            WHEN regexp_matches(lower(race_name), 'national hunt flat|(nh|mares|kepak|i\.n\.h\.) flat race|bumper|nhf')
-            THEN 'NH Flat'
+            WHEN regexp_matches(lower(race_name),
+                                ' chase|\(chase\)|steeplechase|steeple-chase|steeplchase|steepl-chase') THEN 'Chase'
+            WHEN regexp_matches(lower(race_name), 'national hunt flat|nh flat race|mares flat race|kepak flat race|'
+                                                  || 'i\.n\.h\. flat race|bumper|nhf') THEN 'NH Flat'
             ELSE 'Flat'
        END AS race_type,
        CASE WHEN race_type = 'Flat' THEN 'flat' WHEN race_type IS NOT NULL THEN 'jumps' END AS race_code

@@ -23,7 +23,7 @@ RELOCATED_VENUE = "Tarnwick At The Mere"
 HOST_COURSE = "Quillmere"
 HOST_COURSE_ID = 255
 
-# Units of length. Outside the imperial regions a "furlong" is a round 200 metres.
+# Units of length. Outside the imperial regions a "furlong" is 200 metres.
 METRES_PER_MILE = 1609.34
 METRES_PER_FURLONG = 201.168
 METRES_PER_YARD = 0.914
@@ -35,15 +35,14 @@ SHORT_DISTANCE = anchored(f"(?=.)(?:([0-9]+)m)?(?:([0-9]+{FRACTION}?|{FRACTION})
 FULL_DISTANCE = anchored("(?=[0-9]+[mf])(?:([0-9]+)m)?(?:([0-9]+)f)?(?:([0-9]+)yds)?")
 
 # How titles mark a race's standing. A marker includes the character on each side of it.
-CLASS_MARKER = f"[({SPACE}][Cc]lass ([0-9A-Ha-h])[){SPACE}]"
-PATTERN_MARKER = f"[({SPACE}]((?:[Gg]roup|[Gg]rade) (?:[0-9A-Ca-c]|I*))[){SPACE}]"
+CLASS_MARKER = f"[({SPACE}][Cc]lass ([0-9]|[A-Ha-h])[){SPACE}]"
+PATTERN_MARKER = f"[({SPACE}]((?:[Gg]roup|[Gg]rade) (?:[0-9]|[A-Ca-c]|I*))[){SPACE}]"
 LISTED_FRAGMENTS = ("listed race", "(listed")
 LISTED_MARKERS = ("Listed Race", "(Listed)")
 PREMIER_HANDICAP = "(premier handicap)"
 
 # The old lettered classes and the numbers that replaced them.
-CLASS_LETTERS = "abcdefgh"
-CLASS_NUMBERS = "12345667"
+CLASS_BY_LETTER = {"a": "1", "b": "2", "c": "3", "d": "4", "e": "5", "f": "6", "g": "6", "h": "7"}
 
 # One race whose title the source cuts off inside the marker, with its usual name and pattern.
 CUT_OFF_TITLE = "Forte Mile Guaranteed Minimum Value £60000 (Group"
@@ -158,9 +157,10 @@ def pattern(title: Expr) -> Expr:
 def race_class(class_text: Expr, title: Expr, race_pattern: Expr) -> Expr:
     """The class that the page states, else the one its title marks or implies."""
     stated = non_empty(strip(trim(class_text), "()"))
-    mark = f"translate(lower({first_match(title, CLASS_MARKER, 1)}), {literals([CLASS_LETTERS, CLASS_NUMBERS])})"
+    mark = f"lower({first_match(title, CLASS_MARKER, 1)})"
+    marked = f"concat('Class ', nvl({lookup(mark, CLASS_BY_LETTER)}, {mark}))"
     implied = [(contains_any(title, [PREMIER_HANDICAP]), "Class 2"), (f"{race_pattern} IS NOT NULL", "Class 1")]
-    return f"coalesce({stated}, concat('Class ', {mark}), {first_of(implied)})"
+    return f"coalesce({stated}, {marked}, {first_of(implied)})"
 
 
 def race_name(title: Expr, gap: str = "") -> Expr:

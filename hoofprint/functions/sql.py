@@ -47,6 +47,10 @@ def each(items: Expr, value: Expr) -> Expr:
     return or_empty(f"transform({items}, item -> {value})")
 
 
+def schema_of(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
 def columns(**expressions: Expr) -> dict[str, Column]:
     """Named expressions as `withColumns` takes them."""
     return {name: F.expr(expression) for name, expression in expressions.items()}

@@ -1,7 +1,8 @@
 """A Spark session suited to these jobs. The library also runs on any session passed to it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,11 +14,6 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every pass; let Spark drop the passes nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every key they have counted, which is too much for the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +25,19 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session has not chosen for itself."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """A task count for steps whose cost does not show in their bytes, which Spark would otherwise merge."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoofprint.functions.sql import columns
 from hoofprint.sinks.files import Files, publishing
 
+BATCHES_PER_SNAPSHOT = 50
+
 
 def read_parquet(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     """The rows of some folders, possibly of none."""
@@ -60,7 +63,7 @@ class KeyedTable:
     """A Parquet table in which all rows of a key are replaced together.
 
     An upsert appends only the keys it changes, and a reader takes each key from the newest batch that
-    has it. `compact` folds the batches so far into a snapshot, after which they are no longer read.
+    has it. Now and then the batches so far are folded into a snapshot, after which they are no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
@@ -77,17 +80,29 @@ class KeyedTable:
         folders = [*map(self.snapshots.folder, snapshot), *map(self.batches.folder, later)]
         return read_parquet(self.spark, f"{self.schema}, batch_no bigint", folders)
 
+    def history_of(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The history of the values that `wanted` has in a `column`. Their range lets Parquet skip other files."""
+        history = self.history()
+        if not self.batches.numbers():
+            return history
+        lowest, highest = wanted.selectExpr(f"min({column})", f"max({column})").collect()[0]
+        return history.where(F.col(column).between(lowest, highest)).join(wanted, column, "left_semi")
+
     def read(self) -> DataFrame:
         age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch_no DESC)"
         return self.history().withColumns(columns(_age=age)).where("_age = 1").drop("_age", "batch_no")
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Replace the keys that occur in `rows`. A `batch_no` that is stored already is not applied again."""
-        self._write(self.batches, self.batches.next_number() if batch_no is None else batch_no, rows)
+        number = self.batches.next_number() if batch_no is None else batch_no
+        self._write(self.batches, number, rows)
+        if number and number % BATCHES_PER_SNAPSHOT == 0:
+            self.compact()
 
     def newer(self, rows: DataFrame, version: str) -> DataFrame:
         """The `rows` whose `version` is above the stored one of their key, with that as `stored_version`."""
-        stored = self.history().groupBy(*self.keys).max(version).toDF(*self.keys, "stored_version")
+        known = self.history_of(rows, self.keys[0])
+        stored = known.groupBy(*self.keys).max(version).toDF(*self.keys, "stored_version")
         return rows.join(stored, self.keys, "left").where(f"stored_version IS NULL OR {version} > stored_version")
 
     def compact(self) -> None:

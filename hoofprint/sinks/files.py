@@ -13,9 +13,12 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self._gateway.jvm, class_name)
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -57,11 +60,11 @@ class Files:
         source_path, target_path = self._path(source), self._path(target)
         if not self._system.exists(target_path) and self._system.rename(source_path, target_path):
             return
-        hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
-        context.rename(source_path, target_path, options)
+        rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(self._system.getUri(), self._system.getConf()).rename(source_path, target_path, options)
 
 
 @contextmanager

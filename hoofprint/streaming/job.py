@@ -12,7 +12,6 @@ from hoofprint.sources.tables import SCHEMAS, Tables
 
 # A backlog is worked off in batches of this size rather than in one.
 BYTES_PER_BATCH = 256 << 30
-BATCHES_PER_SNAPSHOT = 50
 
 
 class StreamJob(ABC):
@@ -88,9 +87,7 @@ class UpsertJob(StreamJob):
             if self.table.batches.has(number):
                 # The rows are stored, but stateful operators commit only when their output is consumed.
                 batch.write.format("noop").mode("append").save()
-                return
-            self.table.upsert(changes(batch, number), number)
-            if number and number % BATCHES_PER_SNAPSHOT == 0:
-                self.table.compact()
+            else:
+                self.table.upsert(changes(batch, number), number)
 
         return rows.writeStream.outputMode("update").foreachBatch(store)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoofprint.results.fields import RACE_FIELDS, RUNNER_FIELDS
+from hoofprint.functions.sql import schema_of
 from hoofprint.results.pages import HEADER, RUNNERS, current_pages, screened_fetches
-from hoofprint.results.rows import result_rows
+from hoofprint.results.rows import ROW_TYPES, result_rows
 from hoofprint.scratch import materialize
 from hoofprint.sinks.batches import Batches
 from hoofprint.streaming.job import UpsertJob
@@ -21,9 +21,7 @@ class ResultIngest(UpsertJob):
 
     STREAMED = ("result_pages",)
     KEYS = ("race_id",)
-    SCHEMA = "line_no int, fetch_id bigint, " + ", ".join(
-        f"{field.column} {field.type}" for field in (RACE_FIELDS | RUNNER_FIELDS).values()
-    )
+    SCHEMA = schema_of(ROW_TYPES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"results": self.upserting(self.stream("result_pages"), self._newer_races)}

@@ -1,10 +1,6 @@
-"""Running totals. Spark's state store remembers what has been counted, so a batch costs only its own rows.
+"""Running totals. Spark's state store remembers what has been counted, so a batch costs only its own rows."""
 
-A repeat may come at any time, so that state has no watermark; on a cluster keep it in RocksDB, as
-`hoofprint.session.RECOMMENDED_CONFIG` does.
-"""
-
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoofprint.archive.captures import LINE_KEY, current_headers
 from hoofprint.archive.races import with_region
@@ -13,12 +9,28 @@ from hoofprint.exchange.records import normalised_prices, rejected_records
 from hoofprint.functions.runner_cells import is_void
 from hoofprint.functions.sql import named
 from hoofprint.scratch import materialize
+from hoofprint.session import defaults
 from hoofprint.streaming.job import UpsertJob
 
 ON_TIME_DAYS = 2
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class RunningTotal(UpsertJob):
+    """A repeat may come at any time, so no watermark bounds the state. It is kept off the heap, in RocksDB."""
+
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
+        with defaults(self.spark, STATE_ON_DISK):
+            return super().start(interval)
+
 
-class CourseDayCounts(UpsertJob):
+class CourseDayCounts(RunningTotal):
     """Captures and distinct races per course and day, and how late they landed."""
 
     STREAMED = ("race_headers",)
@@ -46,7 +58,7 @@ class CourseDayCounts(UpsertJob):
         return {"counts": self.upserting(with_region(counts, self.tables["courses"]))}
 
 
-class HourlyTurnover(UpsertJob):
+class HourlyTurnover(RunningTotal):
     """The amounts traded on the exchange per region and hour of racing. Repeated records count once."""
 
     STREAMED = ("exchange_prices",)
@@ -77,7 +89,7 @@ class HourlyTurnover(UpsertJob):
         }
 
 
-class HorseRecords(UpsertJob):
+class HorseRecords(RunningTotal):
     """Each horse's career record and latest result, from the lines of the captures that are current at start."""
 
     STREAMED = ("runner_lines",)

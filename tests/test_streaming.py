@@ -7,14 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hoofprint.session import RECOMMENDED_CONFIG
 from hoofprint.sinks.batches import KeyedTable
 from hoofprint.sources.tables import SCHEMAS, Tables
-from hoofprint.streaming import job as stream_job
 from hoofprint.streaming.card_changes import CardChanges
 from hoofprint.streaming.price_pairs import ResultsMeetPrices
 from hoofprint.streaming.result_ingest import ResultIngest
-from hoofprint.streaming.totals import CourseDayCounts, HorseRecords, HourlyTurnover
+from hoofprint.streaming.totals import STATE_ON_DISK, CourseDayCounts, HorseRecords, HourlyTurnover
 from tests import builders
 from tests.builders import DAY, NOON, fetch, header, line, price, result_page, runner_rows, runners_feed
 from tests.comparison import tuples
@@ -73,22 +71,20 @@ def test_a_stop_after_storing_a_batch_counts_nothing_twice(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(KeyedTable, "upsert", store_then_stop)
         site.deliver(race_headers=[header(1, 10), header(2, 11, course_id="404")])
-    monkeypatch.setattr(stream_job, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr("hoofprint.sinks.batches.BATCHES_PER_SNAPSHOT", 1)
     job = site.deliver(race_headers=[header(3, 10, landed_at=NOON + timedelta(days=900)), header(4, 12)])
     assert tuples(job.result()) == [("255", DAY, "GB", 3, 2, 1, 900), ("404", DAY, None, 1, 1, 0, 0)]
     assert job.table.snapshots.numbers() == [1]
 
 
-def test_turnover_counts_a_repeated_record_once_with_the_recommended_state_store(spark, tmp_path):
-    session = spark.newSession()
-    for key, value in RECOMMENDED_CONFIG.items():
-        if key.startswith("spark.sql.streaming."):
-            session.conf.set(key, value)
-    site = Site(session, tmp_path, HourlyTurnover)
+def test_turnover_counts_a_repeated_record_once_and_keeps_its_state_on_disk(spark, tmp_path):
+    site = Site(spark, tmp_path, HourlyTurnover)
     site.deliver(exchange_prices=[price(1, "A", pptradedvol="10"), price(2, None), price(3, "B", event_dt="never")])
     job = site.deliver(exchange_prices=[price(4, " a ", pptradedvol="10.0"), price(5, "B", bsp="1.5", iptradedvol="3")])
     assert tuples(job.result()) == [("GB", DAY, 14, 2, 10.0, 3.0, 1.5)]
-    assert tuples(session.read.parquet(f"{job.output}/quarantine"), "line_id", "reason") == [(3, "bad_event_time")]
+    assert tuples(spark.read.parquet(f"{job.output}/quarantine"), "line_id", "reason") == [(3, "bad_event_time")]
+    assert list(tmp_path.glob("output/checkpoints/turnover/state/**/*.changelog"))
+    assert not any(spark.conf.get(key, None) for key in STATE_ON_DISK)
 
 
 def test_a_horses_latest_result_is_not_the_last_to_arrive(spark, tmp_path):
