@@ -17,22 +17,17 @@ FORM_FIGURE = """CASE WHEN place BETWEEN 1 AND 9 THEN string(place) WHEN place I
                       ELSE nvl(left(pos, 1), '?') END"""
 
 HORSE_DAY = ["horse_id", "race_date"]
-DAY_ORDER = "off, race_id, line_no"
 OF_DAY = "PARTITION BY horse_id, race_date"
+THROUGH_DAY = f"OVER ({OF_DAY} ORDER BY off, race_id, line_no)"
 OVER_DAYS = "PARTITION BY horse_id ORDER BY race_date"
 
 
 def form_history(runs: DataFrame) -> DataFrame:
     """Each run with the horse's number of earlier runs, the days since the last, and its last six figures."""
-    known = runs.where("horse_id IS NOT NULL")
+    figures = runs.select(*RUN_KEY, *HORSE_DAY, "off", *named(figure=FORM_FIGURE))
+    known = materialize(figures.where("horse_id IS NOT NULL"))
     days = (
-        known.withColumns(
-            columns(
-                figure=FORM_FIGURE,
-                day_runs=f"count(*) OVER ({OF_DAY})",
-                turn=f"row_number() OVER ({OF_DAY} ORDER BY {DAY_ORDER})",
-            )
-        )
+        known.withColumns(columns(day_runs=f"count(*) OVER ({OF_DAY})", turn=f"row_number() {THROUGH_DAY}"))
         .where(f"turn > day_runs - {FORM_LENGTH}")
         .groupBy(*HORSE_DAY, "day_runs")
         .agg(*named(figures="concat_ws('', sort_array(collect_list(struct(turn, figure))).figure)"))
@@ -67,11 +62,10 @@ def trainer_spells(runs: DataFrame) -> DataFrame:
 
     Runs are first cut into stretches within each day. The days then say how many spells came before them.
     """
-    in_day = f"OVER ({OF_DAY} ORDER BY {DAY_ORDER})"
     stretches = materialize(
         runs.dropna(subset=["horse_id", "trainer_id"])
-        .withColumns(columns(moved=f"trainer_id != lag(trainer_id) {in_day}"))
-        .withColumns(columns(moves=f"count_if(moved) {in_day}"))
+        .withColumns(columns(moved=f"trainer_id != lag(trainer_id) {THROUGH_DAY}"))
+        .withColumns(columns(moves=f"count_if(moved) {THROUGH_DAY}"))
         .groupBy(*HORSE_DAY, "moves", "trainer_id")
         .agg(*named(runs="count(*)", wins="count_if(won)"))
     )

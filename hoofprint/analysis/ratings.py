@@ -28,7 +28,7 @@ ELO_SCALE = 400
 ELO_DAMPING_RIDES = 20
 RIVALS_PER_TILE = 256
 
-FEWEST_ROWS_PER_TASK = 50_000
+FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -37,7 +37,7 @@ def _cached_by_race(entries: DataFrame, *order: str) -> Iterator[DataFrame]:
     """Store entries, and keep them in memory by race, so that a pass with broadcast ratings needs no sort."""
     stored, seen = with_totals(materialize, entries, rows="count(*)")
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, seen["rows"] // FEWEST_ROWS_PER_TASK), seen["rows"] // MOST_ROWS_PER_TASK)
+    tasks = max(2, min(cores, seen["rows"] // FEWEST_ROWS_PER_TASK), seen["rows"] // MOST_ROWS_PER_TASK)
     cached = stored.repartition(tasks, "race_id").sortWithinPartitions("race_id", *order).persist()
     try:
         yield cached

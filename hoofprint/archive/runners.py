@@ -25,7 +25,7 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 
 def with_details(lines: DataFrame) -> DataFrame:
-    """Type the draw, age, ratings and prize, and add `finish_status`, `num`, `wgt`, `lbs` and `hg`."""
+    """Type the draw, age, ratings and prize, and add `finish_status`, `num`, `wgt`, `lbs`, `hg` and `prize_text`."""
     weight = f"concat({trim('stones')}, '-', {trim('pounds')})"
     return lines.withColumns(
         columns(
@@ -35,6 +35,7 @@ def with_details(lines: DataFrame) -> DataFrame:
             lbs=f"{whole_number('stones')} * {POUNDS_PER_STONE}L + {whole_number('pounds')}",
             hg=cell("headgear"),
             prize=cells.prize_money("prize", "pos"),
+            prize_text=cells.prize_text("prize", "pos"),
             **{name: whole_number(name) for name in ("age", "ofr", "rpr", "ts")},
         )
     ).withColumns(columns(wgt=f"if(lbs IS NULL, NULL, {weight})", lbs="try_cast(lbs AS int)"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from hoofprint.archive.captures import LINE_KEY, current_headers, distinct_lines, void_captures, with_line_count
 from hoofprint.archive.races import typed_races
 from hoofprint.archive.runners import typed_runners
+from hoofprint.functions.runner_cells import sex
 from hoofprint.functions.sql import columns, named
 from hoofprint.scratch import materialize
 from hoofprint.session import concurrently, shuffle_tasks
@@ -76,39 +77,48 @@ def _quarantine(tables: Tables, races: DataFrame) -> DataFrame:
     )
 
 
+def _sharded_races(tables: Tables, shards: int) -> DataFrame:
+    """The typed current headers that are not void, each with the `shard` in which it and its runners are written.
+
+    Shards are equal ranges of races in partition order, so a small partition gets one file and a huge one many.
+    """
+    lines = tables["runner_lines"]
+    headers = with_line_count(current_headers(tables["race_headers"]), lines)
+    races = typed_races(headers.join(void_captures(lines), "capture_id", "left_anti"), tables["courses"])
+    kept = StructType.fromDDL(f"{RACE_SCHEMA}, distance string, line_count int")
+    stored = materialize(races.withColumns(columns(year="year(race_date)")).to(kept))
+    ranges = stored.repartitionByRange(shards, *PARTITIONS, "race_id")
+    return materialize(ranges.withColumns(columns(shard="spark_partition_id()")))
+
+
 def _write_table(rows: DataFrame, schema: str, path: str) -> None:
-    """Ranges keep the files of a partition few, and still spread a very large partition over many tasks."""
-    declared = rows.to(StructType.fromDDL(schema))
-    tasks = shuffle_tasks(rows.sparkSession)
-    declared.repartitionByRange(tasks, *PARTITIONS, "race_id").write.partitionBy(*PARTITIONS).parquet(path)
+    rows.to(StructType.fromDDL(schema)).write.partitionBy(*PARTITIONS).parquet(path)
+
+
+def _unreadable_cells(races: DataFrame, lines: DataFrame) -> DataFrame:
+    sexes = lines.where(f"{sex('colour_sex')} IS NULL").join(races, "capture_id")
+    return (
+        sexes.select("race_id", "line_no", *named(cell="'colour_sex'", text="colour_sex"))
+        .distinct()
+        .unionByName(unreadable_distances(races), allowMissingColumns=True)
+    )
 
 
 def build_typed_tables(tables: Tables, path: str) -> TypedArchive:
     """Type every race that has runs, and every run. Both tables are published together as a new build."""
     spark, lines = tables.spark, tables["runner_lines"]
-    headers = with_line_count(current_headers(tables["race_headers"]), lines)
-    races = materialize(
-        typed_races(headers.join(void_captures(lines), "capture_id", "left_anti"), tables["courses"]).withColumns(
-            columns(year="year(race_date)")
-        )
-    )
-    race_facts = races.select("capture_id", "race_id", "race_date", "winning_secs", "lps", *PARTITIONS)
-    runners = materialize(
-        typed_runners(distinct_lines(lines).join(race_facts, "capture_id")).to(
-            StructType.fromDDL(f"{RUNNER_SCHEMA}, colour_sex string")
-        )
-    )
-    unreadable = (
-        runners.where("sex IS NULL")
-        .select("race_id", "line_no", *named(cell="'colour_sex'", text="colour_sex"))
-        .unionByName(unreadable_distances(races), allowMissingColumns=True)
-    )
+    shards = shuffle_tasks(spark)
+    headers = _sharded_races(tables, shards)
+    races = headers.where("line_count > 0").repartitionById(shards, "shard")
+    # One shuffle serves both the window over a race's lines and the layout of the files.
+    runs = distinct_lines(lines).join(headers, "capture_id").repartitionById(shards, "shard")
+    runners = typed_runners(runs, result_key="shard, capture_id")
     with Batches(spark, path, "build").publishing() as folder:
         concurrently(
             spark,
-            lambda: _write_table(races.where("line_count > 0"), RACE_SCHEMA, f"{folder}/races"),
             lambda: _write_table(runners, RUNNER_SCHEMA, f"{folder}/runners"),
-            lambda: _quarantine(tables, races).write.parquet(f"{folder}/quarantine"),
-            lambda: unreadable.write.parquet(f"{folder}/unreadable_cells"),
+            lambda: _write_table(races, RACE_SCHEMA, f"{folder}/races"),
+            lambda: _quarantine(tables, headers).write.parquet(f"{folder}/quarantine"),
+            lambda: _unreadable_cells(headers, lines).write.parquet(f"{folder}/unreadable_cells"),
         )
     return TypedArchive.newest(spark, path)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from hoofprint.functions.dates import clock_of, day_first_time
 from hoofprint.functions.json_text import json_object
-from hoofprint.functions.numbers import number, round_hundredths
-from hoofprint.functions.sql import columns, literal, lookup, named
-from hoofprint.functions.text import anchored, before, captured, clean, non_empty, substitute, trim
+from hoofprint.functions.numbers import number, number_text, round_hundredths
+from hoofprint.functions.sql import columns, literal, lookup, named, schema_of
+from hoofprint.functions.text import anchored, before, captured, clean_name, non_empty, substitute, trim
 from hoofprint.operators.rows import evaluated_once
 
 FILE_NAME = anchored(r"([a-z]+)win([0-9]{2})([0-9]{2})([0-9]{4})\.csv")
@@ -33,9 +33,10 @@ PRICE_COLUMNS = [*AVERAGES, *EXTREMES_AND_VOLUMES]
 # All that a record says about its race. Races at different courses can share a block.
 BLOCK = ["region", "race_date", "off"]
 
-PRICE_SCHEMA = "line_id bigint, race_date date, region string, off string, horse string, " + ", ".join(
-    f"{name} double" for name in PRICE_COLUMNS
-)
+PRICE_KEYS = {"line_id": "bigint", "race_date": "date", "region": "string", "off": "string", "horse": "string"}
+PRICE_TYPES = PRICE_KEYS | dict.fromkeys(PRICE_COLUMNS, "double")
+PRICE_SCHEMA = schema_of(PRICE_TYPES)
+PRICES_AS_WRITTEN = schema_of(PRICE_TYPES | dict.fromkeys(EXTREMES_AND_VOLUMES, "string"))
 
 
 def _screened(records: DataFrame) -> DataFrame:
@@ -51,15 +52,20 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return _screened(records).where("reason IS NOT NULL").drop("file_region", "event_time")
 
 
-def normalised_prices(records: DataFrame, *kept: str) -> DataFrame:
-    """All other records in `PRICE_SCHEMA`, followed by the `kept` columns. Repeated records stay."""
+def normalised_prices(records: DataFrame, *kept: str, as_written: bool = False) -> DataFrame:
+    """All other records in `PRICE_SCHEMA`, followed by the `kept` columns. Repeated records stay.
+
+    With `as_written`, extremes and volumes are checked but stay text, spelt as the exchange spelt them.
+    """
+    unrounded = number_text if as_written else number
     values = {name: round_hundredths(number(source)) for name, source in AVERAGES.items()}
-    values |= {name: number(source) for name, source in EXTREMES_AND_VOLUMES.items()}
+    values |= {name: unrounded(source) for name, source in EXTREMES_AND_VOLUMES.items()}
     unnumbered = substitute("horse", r"^[^.]*\. ?")
     return (
         _screened(records)
         .where("reason IS NULL")
-        .withColumns(columns(horse=clean(f"lower({before('selection_name', '(')})")))
+        .withColumns(columns(horse=f"lower(trim({before('selection_name', '(')}))"))
+        .withColumns(columns(horse=clean_name("horse")))
         .select(
             "line_id",
             *named(

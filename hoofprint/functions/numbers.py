@@ -28,9 +28,13 @@ def whole_number(text: Expr, wrapping: str = "") -> Expr:
     return f"int({_alone(text, WHOLE_NUMBER, wrapping)})"
 
 
+def number_text(text: Expr) -> Expr:
+    """A cell of digits with at most one point, without its padding; null if it is anything else."""
+    return _alone(text, NUMBER)
+
+
 def number(text: Expr) -> Expr:
-    """A cell of digits with at most one point as a double, ignoring padding; null if it is none."""
-    return f"double({_alone(text, NUMBER)})"
+    return f"double({number_text(text)})"
 
 
 def identifier(text: Expr) -> Expr:

@@ -1,6 +1,6 @@
 """What the cells of a runner's line say: position, margins, names, weight, odds, prize and comment."""
 
-from hoofprint.functions.numbers import FRACTION, NUMBER, amount, mixed_amount, number, round_hundredths
+from hoofprint.functions.numbers import FRACTION, NUMBER, amount, mixed_amount, number_text, round_hundredths
 from hoofprint.functions.sql import Expr, literal, literals, lookup
 from hoofprint.functions.text import (
     SPACE,
@@ -93,9 +93,13 @@ def decimal_odds(sp: Expr) -> Expr:
     return f"coalesce({fractional}, if(lower({odds}) IN ({literals(EVENS)}), 2D, NULL))"
 
 
+def prize_text(prize: Expr, pos: Expr) -> Expr:
+    """'4187.20' from '£4,187.20'. A disqualified runner gets nothing."""
+    return f"if({pos} = {literal(DISQUALIFIED)}, NULL, {number_text(substitute(prize, '[,£]'))})"
+
+
 def prize_money(prize: Expr, pos: Expr) -> Expr:
-    """4187.2 from '£4,187.20'. A disqualified runner gets nothing."""
-    return f"if({pos} = {literal(DISQUALIFIED)}, NULL, {number(substitute(prize, '[,£]'))})"
+    return f"double({prize_text(prize, pos)})"
 
 
 def horse_name(name: Expr, country: Expr) -> Expr:

@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoofprint.functions.sql import Expr, named, struct
-from hoofprint.scratch import checkpoint
+from hoofprint.functions.sql import Expr, literals, named, struct
+from hoofprint.scratch import checkpoint, materialize, with_totals
 
 # An id and a few numbers per row stay below 100 MB at this count.
 BROADCAST_ROWS = 1_000_000
-STRETCH_BITS = 18
+# The most rows of one key that a window is given.
+WINDOW_ROWS = 1 << 18
+
+
+def _over(keys: Sequence[str], order: Sequence[Expr]) -> Expr:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Expr]) -> DataFrame:
     """The first row of each key. Spark applies the limit before the shuffle too, so a hot key stays small."""
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    return rows.selectExpr("*", f"row_number() {_over(keys, order)} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Expr]) -> DataFrame:
@@ -33,40 +37,48 @@ def evaluated_once(rows: DataFrame, **expressions: Expr) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct(**expressions)}))")
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 by a total `order`, separately for each non-null value of `within`.
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 by a total `order`.
 
-    row_number() would pull a whole group through one task. Here the rows are sorted into ranges, and
-    only the sizes of a group's pieces meet in a window.
+    row_number() would pull them through one task. Here they are sorted into ranges and counted within
+    each, and only the size of each range is collected.
     """
     placed = checkpoint(
-        rows.orderBy(*within, *order).selectExpr(
-            "*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _slot"
-        )
-    )
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
-    shifts = (
-        placed.groupBy(*within, "_piece")
-        .agg(*named(_size="count(*)", _last="max(_slot)"))
-        .selectExpr(*within, "_piece", f"sum(_size) OVER ({group} ORDER BY _piece) - _last AS _shift")
+        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _slot")
     )
-    return placed.join(shifts, [*within, "_piece"]).select(*rows.columns, *named(**{name: "_slot + _shift"}))
+    shifts, counted = {}, 0
+    for number, size, last_slot in sorted(placed.groupBy("_range").agg(F.count("*"), F.max("_slot")).collect()):
+        counted += size
+        shifts[number] = counted - last_slot
+    by_range = literals(shifts.get(number, 0) for number in range(max(shifts, default=0) + 1))
+    return placed.select(*rows.columns, *named(**{name: f"_slot + array({by_range})[_range]"}))
+
+
+def number_within(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows of each non-null key from 1. Keys too large for a window are numbered range by range."""
+    hot, seen = with_totals(materialize, rows.groupBy(*keys).count().where(f"count > {WINDOW_ROWS}"), keys="count(*)")
+    by_window = named(**{name: f"bigint(row_number() {_over(keys, order)})"})
+    if not seen["keys"]:
+        return rows.select("*", *by_window)
+    overall = number_rows(rows.join(hot, list(keys), "left_semi"), "_overall", [*keys, *order])
+    starts = materialize(overall.groupBy(*keys).agg(*named(_start="min(_overall)")))
+    by_range = overall.join(starts, list(keys)).select(*rows.columns, *named(**{name: "_overall - _start + 1"}))
+    return by_range.unionByName(rows.join(hot, list(keys), "left_anti").select("*", *by_window))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], serial: str, value: Expr) -> DataFrame:
-    """Add `previous`: `value` in the key's row with the next lower `serial`, a unique integer; else null.
+    """Add `previous`: the non-null `value` of the key's row with the next lower `serial`, a unique integer.
 
     lag() would pull a whole key through one task. Here it works within stretches of serials, and only the
     last row of each stretch is handed on to the next.
     """
-    key_list = ", ".join(keys)
-    stretches = rows.selectExpr("*", f"shiftright({serial}, {STRETCH_BITS}) AS _stretch")
+    stretches = rows.selectExpr("*", f"{serial} div {WINDOW_ROWS} AS _stretch")
     handed_on = (
         stretches.groupBy(*keys, "_stretch")
         .agg(*named(_last=f"max_by({value}, {serial})"))
-        .selectExpr(*keys, "_stretch", f"lag(_last) OVER (PARTITION BY {key_list} ORDER BY _stretch) AS _handed_on")
+        .selectExpr(*keys, "_stretch", f"lag(_last) {_over(keys, ['_stretch'])} AS _handed_on")
     )
-    within = f"lag({value}) OVER (PARTITION BY {key_list}, _stretch ORDER BY {serial})"
+    within = f"lag({value}) {_over([*keys, '_stretch'], [serial])}"
     return stretches.join(handed_on, [*keys, "_stretch"]).selectExpr(
         *rows.columns, f"coalesce({within}, _handed_on) AS previous"
     )

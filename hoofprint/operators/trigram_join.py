@@ -3,7 +3,8 @@
 It uses prefix and position filtering (Xiao et al., "Efficient similarity joins for near duplicate
 detection", 2008). With every name's trigrams sorted rarest first, the first two trigrams that similar names
 have in common lie near the front of both. Names are joined on such pairs of rare trigrams, which few
-dissimilar names share, and every candidate is then verified.
+dissimilar names share. A 64-bit summary of each name rejects most of those inside the join, and the rest
+are verified.
 """
 
 import math
@@ -11,41 +12,50 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoofprint.functions.sql import columns, literal, named
-from hoofprint.operators.rows import broadcast_if_small, never_broadcast
+from hoofprint.functions.sql import Expr, literal, named
+from hoofprint.operators.rows import broadcast_if_small, evaluated_once, never_broadcast
 from hoofprint.scratch import materialize, with_totals
 
 # Above this many trigrams a name's pairs would be too many, and single trigrams serve as its keys.
 LONG_NAME = 64
+# The filters use a threshold that is lower by this much, so that rounding never costs a pair.
 SLACK = 1e-9
 
 
+def _trigrams(name: Expr) -> Expr:
+    return f"array_distinct(regexp_extract_all({name}, '(?s)(?=(...)).', 1))"
+
+
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Add `grams`: each name's distinct trigrams, in one order for all names."""
-    trigrams = "array_distinct(transform(sequence(1, length(name) - 2), at -> substr(name, at, 3)))"
-    occurrences = names.where("length(name) >= 3").selectExpr("*", f"explode({trigrams}) AS gram")
+    """Add each name's trigrams as `grams`, in one order for all names, and hashed into the bits of `summary`."""
+    occurrences = names.selectExpr("*", f"explode({_trigrams('name')}) AS gram")
     uses, seen = with_totals(materialize, occurrences.groupBy("gram").agg(*named(uses="count(*)")), grams="count(*)")
+    grams = "sort_array(collect_list(struct(uses, gram))).gram"
     return (
         occurrences.join(broadcast_if_small(uses, seen["grams"]), "gram")
         .groupBy(*names.columns)
-        .agg(*named(grams="sort_array(collect_list(struct(uses, gram))).gram"))
+        .agg(*named(grams=grams, size="int(count(*))", summary="bit_or(shiftleft(1L, hash(gram) & 63))"))
     )
 
 
 def _keyed(names: DataFrame, threshold: float) -> DataFrame:
-    """One row per join key of a name, with the overlap it can `reach` if the key is its first common one."""
-    front = f"size(grams) - int(ceil(size(grams) * {literal(threshold - SLACK)}))"
-    single = f"size(grams) * {literal(threshold - SLACK)} <= 1 OR size(grams) >= {math.floor(LONG_NAME * threshold)}"
-    seconds = f"""filter(
-        sequence(first, if(size(grams) > {LONG_NAME}, first, least({front} + 1, size(grams) - 1))),
-        second -> second > first OR {single})"""
+    """One row per join key of a name, with the overlap it can `reach` if the key is its first common one.
+
+    A key is the trigrams at two positions, or a single one where the positions are equal. Those are needed
+    by names for which one common trigram may do, and by all that could pair with a long name.
+    """
+    front = f"size - int(ceil(size * {literal(threshold)}))"
+    needs_singles = f"size * {literal(threshold)} <= 1 OR size >= {math.floor(LONG_NAME * threshold)}"
+    last = f"if(size > {LONG_NAME}, first, least({front} + 1, size - 1))"
     return (
-        names.selectExpr("name", "grams", f"explode(sequence(0, {front})) AS first")
-        .selectExpr("*", f"explode({seconds}) AS second")
+        names.selectExpr("*", f"explode(sequence(0, {front})) AS first")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS second")
+        .where(f"second > first OR {needs_singles}")
         .select(
             "name",
-            "grams",
-            *named(key="concat(grams[first], grams[second])", reach="size(grams) - second + int(second > first)"),
+            "size",
+            "summary",
+            *named(key="xxhash64(grams[first], grams[second])", reach="size - second + int(second > first)"),
         )
     )
 
@@ -55,16 +65,20 @@ def similar_by_trigrams(names: DataFrame, threshold: float) -> DataFrame:
 
     Returns `name`, `other_name` and `jaccard`. Names of fewer than three characters pair with nothing.
     """
+    lenient = threshold - SLACK
     ordered = materialize(_rarest_first(names.select("name", "is_left")))
-    left = _keyed(ordered.where("is_left"), threshold).alias("a")
-    right = _keyed(ordered.where("NOT is_left"), threshold).alias("b")
-    sizes = "size(a.grams) + size(b.grams)"
-    needed = f"({sizes}) * {literal(threshold / (1 + threshold) - SLACK)}"
-    return (
-        left.join(never_broadcast(right), F.expr(f"a.key = b.key AND least(a.reach, b.reach) >= {needed}"))
-        .select("a.name", *named(other_name="b.name", sizes=sizes, common="size(array_intersect(a.grams, b.grams))"))
-        .where(f"common >= sizes * {literal(threshold / (1 + threshold) - SLACK)}")
+    left = _keyed(ordered.where("is_left"), lenient).alias("a")
+    right = _keyed(ordered.where("NOT is_left"), lenient).alias("b")
+    # Every bit in which two summaries differ stands for a trigram that only one of the names has.
+    possible = "least(a.reach, b.reach, (a.size + b.size - bit_count(a.summary ^ b.summary)) div 2)"
+    needed = f"(a.size + b.size) * {literal(lenient / (1 + lenient))}"
+    candidates = (
+        left.join(never_broadcast(right), F.expr(f"a.key = b.key AND {possible} >= {needed}"))
+        .select("a.name", *named(other_name="b.name", sizes="a.size + b.size"))
         .distinct()
-        .withColumns(columns(jaccard="common / (sizes - common)"))
-        .select("name", "other_name", "jaccard")
+    )
+    return (
+        evaluated_once(candidates, common=f"size(array_intersect({_trigrams('name')}, {_trigrams('other_name')}))")
+        .select("name", "other_name", *named(jaccard="common / (sizes - common)"))
+        .where(f"jaccard >= {literal(threshold)}")
     )

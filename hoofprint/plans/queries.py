@@ -78,10 +78,9 @@ def worklist_by_year(
 
     def worklist(code: str) -> DataFrame:
         saved = worklists.saved_worklist(spark, f"{path}/{code}", partial(_urls_by_year, tables, code, years))
-        return saved.selectExpr("*", f"{literal(code)} AS race_code")
+        return worklists.numbered(saved).selectExpr(f"{literal(code)} AS race_code", "*")
 
-    both = concurrently(spark, *(partial(worklist, code) for code in RACE_CODES))
-    return worklists.numbered(reduce(DataFrame.union, both), "race_code")
+    return reduce(DataFrame.union, concurrently(spark, *(partial(worklist, code) for code in RACE_CODES)))
 
 
 def year_index_gaps(spark: SparkSession, data_dir: str, years: Sequence[int] = BACKFILL_YEARS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Where the cells stand in a result page, and which fetch of a page counts.
 
 A fetch is *usable* if its url is a result url and it brought a whole page with a race header. A race's
-*current page* is its newest usable fetch. Pages are reduced to their cells before anything is shuffled.
+*current page* is its newest usable fetch. Pages are reduced to their cells before that one is chosen.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from hoofprint.functions.sql import Expr, columns, each, named
 from hoofprint.operators.extraction import LEAD, TEXT, TEXT_NODES, Rule, Take, extract
 from hoofprint.operators.rows import first_per_key, latest
 from hoofprint.scratch import materialize
-from hoofprint.sources.fetches import RESULT_URL, fetches_for
+from hoofprint.sources.fetches import RESULT_URL, narrowed
 
 
 def _by_class(tag: str, value: str, take: Take = LEAD, **options: bool) -> Rule:
@@ -96,8 +96,11 @@ IS_VOID = is_void("get(page.runners, 0).pos")
 def screened_fetches(
     result_pages: DataFrame, parts: Mapping[str, Take] | None = None, races: DataFrame | None = None
 ) -> DataFrame:
-    """Every fetch, or every fetch of `races`, with its `parts` as `page` and a `fault`, null if it is usable."""
-    fetches = fetches_for(RESULT_URL.parse(result_pages), races)
+    """Every fetch with its `parts` as `page` and a `fault`, null if it is usable.
+
+    If `races` is given, the fetches of other races may be left out.
+    """
+    fetches = narrowed(RESULT_URL.parse(result_pages), races)
     keys = ["fetch_id", "url", "http_status", "course_id", "race_date", "race_id"]
     bodies = fetches.select(
         *keys, *named(whole="contains(body, '</main>')", body="if(url_fits AND http_status = 200, body, NULL)")

@@ -79,22 +79,26 @@ def successful(fetches: DataFrame, form: UrlForm) -> DataFrame:
     return form.fitting(fetches.where("http_status = 200"))
 
 
-def fetches_for(fetches: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """The fetches, with parsed urls, whose key is in the one column of `wanted`; all of them if that is None.
+def narrowed(fetches: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Fetches, with parsed urls, cut down towards those whose key is in the one column of `wanted`.
 
-    Bodies are nearly all of a table's bytes. The urls are therefore searched first, and the range of fetch
-    ids found lets Parquet skip the other files and row groups.
+    Bodies are nearly all of a table's bytes, so the urls are searched first. The range of fetch ids found lets
+    Parquet skip other files. If most fetches are wanted the rest stay too, which spares the bodies a shuffle.
     """
     if wanted is None:
         return fetches
-    chosen = fetches.join(wanted, wanted.columns, "left_semi")
-    lowest, highest = chosen.selectExpr("nvl(min(fetch_id), 1)", "nvl(max(fetch_id), 0)").collect()[0]
-    return chosen.where(f"fetch_id >= {lowest}L AND fetch_id <= {highest}L")
+    marked = fetches.join(wanted.selectExpr("*", "true AS is_wanted").distinct(), wanted.columns, "left")
+    wanted_id = "if(is_wanted, fetch_id, NULL)"
+    lowest, highest, mostly_wanted = marked.selectExpr(
+        f"nvl(min({wanted_id}), 1)", f"nvl(max({wanted_id}), 0)", "2 * count(is_wanted) > count(*)"
+    ).collect()[0]
+    in_range = fetches.where(f"fetch_id >= {lowest}L AND fetch_id <= {highest}L")
+    return in_range if mostly_wanted else in_range.join(wanted, wanted.columns, "left_semi")
 
 
 def current_race_fetches(fetches: DataFrame, form: UrlForm, races: DataFrame | None = None) -> DataFrame:
-    """Each race's newest successful fetch, whatever its body; only for the ids in `races`, if given."""
-    return latest(fetches_for(successful(fetches, form), races), ["race_id"], ["fetch_id"])
+    """Each race's newest successful fetch, whatever its body. Races not in `races`, if given, may be left out."""
+    return latest(narrowed(successful(fetches, form), races), ["race_id"], ["fetch_id"])
 
 
 def with_json(rows: DataFrame, text: Expr, schema: str) -> DataFrame:

@@ -36,7 +36,7 @@ ARROW_TYPES = {
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as tuples, or as dicts whose missing keys are null."""
-    fields = {name: ARROW_TYPES[kind] for name, kind in (field.split() for field in schema.split(","))}
+    fields = {name.strip("`"): ARROW_TYPES[kind] for name, kind in (field.split() for field in schema.split(","))}
     return pa.Table.from_pylist(
         [row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows], pa.schema(fields)
     )

@@ -4,7 +4,7 @@ import pytest
 
 from hoofprint.operators.extraction import LEAD, TEXT_NODES, Rule, apply_rules, extract
 from hoofprint.results import pages
-from hoofprint.sources.fetches import RESULT_URL, fetches_for, with_json
+from hoofprint.sources.fetches import RESULT_URL, narrowed, with_json
 from hoofprint.sources.tables import FETCH, Tables
 from tests.builders import fetch, frame, result_page, result_path, runner_rows, write_tables
 from tests.comparison import records, tuples
@@ -109,7 +109,7 @@ def test_a_url_fits_as_a_whole_or_not_at_all(spark):
 def test_the_fetch_ids_of_wanted_races_reach_the_parquet_scan(spark, tmp_path, capsys):
     data = write_tables(tmp_path, result_pages=[fetch(number, result_path(number % 7), "") for number in range(20)])
     wanted = frame(spark, "race_id bigint", [(6,)])
-    chosen = fetches_for(RESULT_URL.parse(Tables(spark, data)["result_pages"]), wanted)
+    chosen = narrowed(RESULT_URL.parse(Tables(spark, data)["result_pages"]), wanted)
     chosen.explain("formatted")
     assert "GreaterThanOrEqual(fetch_id,6), LessThanOrEqual(fetch_id,13)" in capsys.readouterr().out
     assert tuples(chosen, "fetch_id") == [(6,), (13,)]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from hoofprint.operators import graph
-from hoofprint.operators.rows import BROADCAST_ROWS, broadcast_if_small, number_rows, with_previous
+from hoofprint.operators.rows import BROADCAST_ROWS, broadcast_if_small, number_rows, number_within, with_previous
 from tests.builders import frame
 from tests.comparison import tuples
 
@@ -19,11 +19,12 @@ def uncoalesced(spark):
     return session
 
 
-def test_numbering_continues_across_the_pieces_of_a_hot_group(uncoalesced):
+def test_numbering_continues_across_the_pieces_of_a_hot_group(uncoalesced, monkeypatch):
+    monkeypatch.setattr("hoofprint.operators.rows.WINDOW_ROWS", 10)
     groups = {"hot": range(0, 900, 3), "one": [5], "two": [1, 2]}
     rows = [(group, value) for group, values in groups.items() for value in values]
     table = frame(uncoalesced, "kind string, value int", random.Random(1).sample(rows, len(rows)))
-    assert tuples(number_rows(table, "seq", ["value"], ["kind"])) == [
+    assert tuples(number_within(table, "seq", ["kind"], ["value"])) == [
         (group, value, seq) for group, values in groups.items() for seq, value in enumerate(values, start=1)
     ]
     assert tuples(number_rows(table, "seq", ["kind", "value"])) == [(*row, n) for n, row in enumerate(rows, start=1)]

@@ -48,7 +48,7 @@ def test_tiling_a_crowded_block_neither_loses_nor_repeats_a_pair(spark, names_pe
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
 def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold):
     long_text = "".join(random.Random(3).choices("abcdefghijklmnop", k=130))
-    names = sorted({*random_names(260, "abé", 9, 4), *(long_text[:length] for length in range(20, 130, 7))})
+    names = sorted({*random_names(260, "a𝄞é", 9, 4), *(long_text[:length] for length in range(20, 130, 7))})
     grams = {name: {name[at : at + 3] for at in range(len(name) - 2)} for name in names}
     expected = [
         (a, b, jaccard)
