@@ -21,7 +21,7 @@ BASE_RATING = 100
 LONGEST_MARGIN = 30
 # The weight that pulls a lightly raced horse towards the average.
 SHRINKAGE = 2
-RATING_TOLERANCE = 1e-6
+RATING_TOLERANCE = 1e-7
 
 ELO_START = 1500
 ELO_SCALE = 400

@@ -1,5 +1,7 @@
 """Running styles, found by clustering horses on how their in-running comments begin."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -10,11 +12,13 @@ from hoofprint.functions.sql import columns, named
 from hoofprint.functions.text import before, squeeze
 from hoofprint.operators.rows import number_rows
 from hoofprint.scratch import materialize, with_totals
+from hoofprint.session import concurrently
 
 STYLES = 4
 FEWEST_COMMENTS = 5
 TYPICAL_OPENINGS = 5
-SEED = 7
+# A single start can merge two styles and split a third, so the best of several is kept.
+SEEDS = (1, 2, 3)
 # Each opening has a dimension of its own up to this many; beyond that the rarest share them.
 MOST_DIMENSIONS = 1 << 16
 
@@ -72,7 +76,9 @@ def running_styles(runs: DataFrame, report_path: str) -> DataFrame:
     counts = materialize(_opening_counts(runs)).where("opening != ''")
     profiles, seen = with_totals(materialize, _profiles(counts), horses="count(*)")
     if seen["horses"]:
-        clustered = KMeans(k=STYLES, seed=SEED, predictionCol="cluster").fit(profiles).transform(profiles)
+        fits = [partial(KMeans(k=STYLES, seed=seed, predictionCol="cluster").fit, profiles) for seed in SEEDS]
+        best = min(concurrently(runs.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+        clustered = best.transform(profiles)
     else:
         clustered = profiles.withColumns(columns(cluster="0"))
     styles = clustered.select("horse_id", "comments", "cluster")

@@ -1,5 +1,9 @@
 """Running totals. Spark's state store remembers what has been counted, so a batch costs only its own rows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoofprint.archive.captures import LINE_KEY, current_headers
@@ -13,6 +17,7 @@ from hoofprint.session import defaults
 from hoofprint.streaming.job import UpsertJob
 
 ON_TIME_DAYS = 2
+COUNTED_CELLS = ("horse_id", "pos", "won", "rpr")
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +27,20 @@ STATE_ON_DISK = {
 }
 
 
+def first_sights(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each row of a stream the first time it, or a copy with the same `keys`, arrives.
+
+    A stream's dropDuplicates() shuffles every row, which would send a flood of copies to one task. So each
+    task first merges the copies among its own rows.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates(keys)
+
+
 class RunningTotal(UpsertJob):
     """A repeat may come at any time, so no watermark bounds the state. It is kept off the heap, in RocksDB."""
 
@@ -42,7 +61,7 @@ class CourseDayCounts(RunningTotal):
         headers = self.stream("race_headers")
         captures = headers.select(*self.KEYS, *named(delay="datediff(date(landed_at), race_date)"))
         # A stream cannot count distinct values, so the first sight of each race is counted instead.
-        new_races = headers.select(*self.KEYS, "race_id").dropDuplicates()
+        new_races = first_sights(headers.select(*self.KEYS, "race_id"))
         counts = (
             captures.unionByName(new_races, allowMissingColumns=True)
             .groupBy(*self.KEYS)
@@ -69,10 +88,7 @@ class HourlyTurnover(RunningTotal):
     def writers(self) -> dict[str, DataStreamWriter]:
         records = self.stream("exchange_prices")
         turnover = (
-            normalised_prices(records)
-            .where("horse IS NOT NULL")
-            .drop("line_id")
-            .dropDuplicates()
+            first_sights(normalised_prices(records).where("horse IS NOT NULL").drop("line_id"))
             .groupBy("region", "race_date", *named(off_hour="int(left(off, 2))"))
             .agg(
                 *named(
@@ -102,10 +118,8 @@ class HorseRecords(RunningTotal):
         lines = self.stream("runner_lines").where(f"horse_id IS NOT NULL AND NOT {is_void('pos')}")
         last = "max(struct(race_date, race_id, line_no, pos))"
         records = (
-            with_details(with_position(lines))
-            .select(*LINE_KEY, "horse_id", "pos", "won", "rpr")
+            first_sights(with_details(with_position(lines)).select(*LINE_KEY, *COUNTED_CELLS), LINE_KEY)
             .join(races, "capture_id")
-            .dropDuplicates(LINE_KEY)
             .groupBy("horse_id")
             .agg(
                 *named(
