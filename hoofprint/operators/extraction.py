@@ -6,9 +6,9 @@ Arrow pass finds the elements and returns their raw text. All interpretation hap
 
 import re
 import sys
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
 
@@ -33,12 +33,15 @@ RAW_TEXT_TAGS = ("script", "style")
 # Start tags that end an open element whose end tag HTML lets authors leave out.
 IMPLIED_ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
+# A tag after its name. A quote opens a value only after '=', and the end of the text ends any markup, which
+# keeps the search linear on broken pages. A script or style is one piece of markup up to its end tag.
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+(?:>|\Z)"""
 _RAW_TEXT = "|".join(rf"(?i:{tag})(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/(?i:{tag})[\s/>]))*+" for tag in RAW_TEXT_TAGS)
-_MARKUP = re.compile(rf"(<(?:{_RAW_TEXT}|/?[A-Za-z]{_TAG_REST}|!--.*?(?:-->|\Z)|[!?][^>]*+>?))", re.DOTALL)
+_MARKUP = re.compile(rf"(<(?:/[a-z]++>|{_RAW_TEXT}|/?[A-Za-z]{_TAG_REST}|!--.*?(?:-->|\Z)|[!?][^>]*+>?))", re.DOTALL)
 _TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({_TAG_REST})(?<=>)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/>\Z""")
+# In an attribute an entity needs its ';', so that '?a=1&copy=2' survives.
 _CLOSED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 _REMEMBERED_TAGS = 100_000
 _DOCUMENT = -1
@@ -98,88 +101,116 @@ def _arrow_type(take: Take) -> pa.DataType:
     return pa.struct({name: _arrow_type(field) for name, field in take.items()})
 
 
-class _Tags(dict):
-    """Markup as (name, is end tag, holds content, attributes, matching rules, raw text).
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes of a tag; of a repeated name the first counts."""
+    found = {name.lower(): "".join(spellings) for name, *spellings in reversed(_ATTRIBUTE.findall(text))}
+    if "&" not in text:
+        return found
+    return {name: _CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), value) for name, value in found.items()}
 
-    Pages of one site repeat most of their tags, so each spelling is read once and remembered.
-    """
+
+@dataclass(slots=True)
+class _Tag:
+    """A piece of markup. Comments, declarations and cut-off tags have no name."""
+
+    name: str = ""
+    is_end: bool = False
+    is_empty: bool = False
+    attributes: Mapping[str, str] | None = None
+    rules: Sequence[Rule] = ()
+    raw_text: str = ""
+
+
+class _Tags(dict[str, _Tag]):
+    """Tags by their spelling. Pages of one site repeat most of them, so each is read once and remembered."""
 
     def __init__(self, take: Take):
         self.rules = defaultdict(set)
         for rule in _rules_in(take):
             self.rules[rule.tag.lower()].add(rule)
 
-    def __missing__(self, markup: str) -> tuple:
-        tag = _TAG.match(markup)
-        if tag is None:
-            return None, False, False, None, (), ""
-        name, attributes = tag[2].lower(), {}
-        for key, *spellings in _ATTRIBUTE.findall(tag[3]):
-            attributes.setdefault(key.lower(), _CLOSED_ENTITY.sub(lambda found: unescape(found[0]), "".join(spellings)))
-        holds = name not in VOID_TAGS and not (tag[3].endswith("/>") and _SELF_CLOSING.search(tag[3]))
+    def __missing__(self, markup: str) -> _Tag:
+        parts = _TAG.match(markup)
+        if parts is None:
+            return _Tag()
+        name, rest = parts[2].lower(), parts[3]
+        attributes = _attributes(rest)
+        is_empty = name in VOID_TAGS or (rest.endswith("/>") and bool(_SELF_CLOSING.search(rest)))
         rules = [rule for key in (name, "*") for rule in self.rules.get(key, ()) if rule.accepts(attributes)]
-        read = name, bool(tag[1]), holds, attributes, rules, markup[tag.end() :]
+        tag = _Tag(name, bool(parts[1]), is_empty, attributes, rules, markup[parts.end() :])
         if len(self) < _REMEMBERED_TAGS and name not in RAW_TEXT_TAGS:
-            self[markup] = read
-        return read
+            self[markup] = tag
+        return tag
 
 
 class _Page:
-    """A page cut into tags and the texts after them. An element is the position of its start tag."""
+    """A page cut into tags and the text after each. An element is known by the position of its start tag.
+
+    `ends` gives the position at which an element ends, `parents` the element that surrounds a position,
+    and `found` the elements that each rule matches.
+    """
 
     def __init__(self, html: str, tags: _Tags):
         pieces = _MARKUP.split(html)
         self.tags = [tags[markup] for markup in pieces[1::2]]
-        self.texts = texts = pieces[2::2]
-        self.ends = ends = [len(texts)] * (len(texts) + 1)
-        self.parents = parents = [_DOCUMENT] * len(texts)
-        self.found = found = defaultdict(list)
-        elements, names, last = [_DOCUMENT], [""], _DOCUMENT
-        for position, (name, is_end, holds, _, rules, raw_text) in enumerate(self.tags):
-            if name is None:
-                if last != _DOCUMENT:
-                    texts[last], texts[position] = texts[last] + texts[position], ""
-                continue
-            last = position
-            if is_end:
-                still_open = names[-1] == name or name in names
+        self.texts = pieces[2::2]
+        self.ends = [len(self.tags)] * (len(self.tags) + 1)
+        self.parents = [_DOCUMENT] * len(self.tags)
+        self.found = defaultdict(list)
+        self._nest()
+
+    def _nest(self) -> None:
+        texts, ends, parents, found = self.texts, self.ends, self.parents, self.found
+        open_elements, open_names, last_tag = [_DOCUMENT], [""], None
+        for position, tag in enumerate(self.tags):
+            name = tag.name
+            if tag.is_end:
+                still_open = open_names[-1] == name or name in open_names
                 while still_open:
-                    ends[elements.pop()] = position
-                    still_open = names.pop() != name
-                parents[position] = elements[-1]
-                continue
-            while names[-1] in IMPLIED_ENDS.get(name, ()):
-                names.pop()
-                ends[elements.pop()] = position
-            parents[position] = elements[-1]
-            for rule in rules:
-                found[rule].append(position)
-            if raw_text:
-                texts[position] = raw_text.replace("&", "&amp;")
-            if holds:
-                elements.append(position)
-                names.append(name)
-            else:
-                ends[position] = position
+                    ends[open_elements.pop()] = position
+                    still_open = open_names.pop() != name
+                parents[position], last_tag = open_elements[-1], position
+            elif name:
+                while name in IMPLIED_ENDS and open_names[-1] in IMPLIED_ENDS[name]:
+                    open_names.pop()
+                    ends[open_elements.pop()] = position
+                parents[position], last_tag = open_elements[-1], position
+                for rule in tag.rules:
+                    found[rule].append(position)
+                if tag.raw_text:
+                    texts[position] = tag.raw_text.replace("&", "&amp;")
+                if tag.is_empty:
+                    ends[position] = position
+                else:
+                    open_elements.append(position)
+                    open_names.append(name)
+            elif last_tag is not None:
+                # A comment does not interrupt the text around it.
+                texts[last_tag], texts[position] = texts[last_tag] + texts[position], ""
 
     def take(self, what: Take, element: int, end: int):
-        if isinstance(what, str):
+        if type(what) is Rule:
+            return self._matches(what, element, end)
+        if type(what) is str:
             return self._read(what, element, end)
-        if not isinstance(what, Rule):
-            return tuple([self.take(field, element, end) for field in what.values()])
-        found, values = self.found[what], []
-        for at in range(bisect_right(found, element), bisect_left(found, end)):
+        return tuple([self.take(field, element, end) for field in what.values()])
+
+    def _matches(self, rule: Rule, element: int, end: int):
+        found, values = self.found[rule], []
+        for at in range(bisect_right(found, element), len(found)):
             match = found[at]
-            if what.child and self.parents[match] != element:
+            if match >= end:
+                break
+            if rule.child and self.parents[match] != element:
                 continue
             stop = self.ends[match]
-            if what.with_siblings:
+            if rule.with_siblings:
                 stop = min(end, self.ends[self.parents[match]], *found[at + 1 : at + 2])
-            value = self.take(what.take, match, stop)
-            if not what.every:
+            value = self.take(rule.take, match, stop)
+            if not rule.every:
                 return value
             values.append(value)
-        return values if what.every else None
+        return values if rule.every else None
 
     def _read(self, what: str, element: int, end: int) -> str | list[str] | None:
         if what == LEAD:
@@ -187,10 +218,10 @@ class _Page:
         if what == TEXT:
             return "".join(map(unescape, self.texts[element:end])).strip(WHITE_SPACE)
         if what == TEXT_NODES:
-            after_child = (at for at in range(element + 1, end) if self.tags[at][1] or not self.tags[at][2])
+            after_child = (at for at in range(element + 1, end) if self.tags[at].is_end or self.tags[at].is_empty)
             direct = [element, *(at for at in after_child if self.parents[at] == element)]
             return [unescape(self.texts[at]).strip(WHITE_SPACE) for at in direct if self.texts[at] and at < end]
-        value = self.tags[element][3].get(what[1:].lower())
+        value = self.tags[element].attributes.get(what[1:].lower())
         return value and value.strip(WHITE_SPACE)
 
 

@@ -94,7 +94,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Replace the keys that occur in `rows`. A `batch_no` that is stored already is not applied again."""
-        number = self.batches.next_number() if batch_no is None else batch_no
+        number = max(self.batches.next_number(), self.snapshots.next_number()) if batch_no is None else batch_no
         self._write(self.batches, number, rows)
         if number and number % BATCHES_PER_SNAPSHOT == 0:
             self.compact()

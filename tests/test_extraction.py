@@ -1,5 +1,8 @@
 """Extraction from HTML and JSON. The broken markup and bodies are made up for the test."""
 
+import random
+from html.parser import HTMLParser
+
 import pytest
 
 from hoofprint.operators.extraction import LEAD, TEXT_NODES, Rule, apply_rules, extract
@@ -33,6 +36,40 @@ def test_text_follows_nesting_and_survives_broken_markup(spark):
     assert extracted(spark, Rule("div", "class", contains="ad", every=True), expected) == expected
 
 
+class DivTexts(HTMLParser):
+    """The text inside every div, by the standard library's parser and a stack of open elements."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.open, self.divs = [], []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag != "br":
+            self.open.append((tag, []))
+        if tag == "div":
+            self.divs.append(self.open[-1][1])
+
+    def handle_endtag(self, tag):
+        if tag in dict(self.open):
+            while self.open.pop()[0] != tag:
+                pass
+
+    def handle_data(self, data):
+        for _, texts in self.open:
+            texts.append(data)
+
+
+def test_random_tag_soup_is_read_like_the_standard_parser_reads_it(spark):
+    pieces = ["<div>", "<DIV id='a>b'>", "</div>", "</Div >", "<span x=1>", "</span>", "<b>", "</b>", "<br>", "<div/>"]
+    pieces += ["<!-- <div> -->", "<script>a<b && '</div>&lt;'</script>", "one ", "\xa0two", "&amp;", "&#233;", " 1 < 2"]
+    chance = random.Random(1)
+    documents = ["".join(chance.choices(pieces, k=25)) for _ in range(400)]
+    expected = {html: ["".join(texts).strip() for texts in DivTexts(html).divs] for html in documents}
+    assert extracted(spark, Rule("div", every=True), documents) == expected
+
+
 def test_rules_nest_and_take_leads_nodes_and_attributes(spark):
     html = '<ul id="a&amp;b"> one <!-- c -->two <li>x<i>y</i><li>z</li> three <br> four</ul><a href="?a=1&copy=2">'
     parts = {
