@@ -44,6 +44,7 @@ _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/>\Z""")
 # In an attribute an entity needs its ';', so that '?a=1&copy=2' survives.
 _CLOSED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 _REMEMBERED_TAGS = 100_000
+# The element that stands for the whole page. It begins before the first tag and has the last entry in `ends`.
 _DOCUMENT = -1
 
 

@@ -16,6 +16,7 @@ from hoofprint.racecards.settings import CardSettings
 from hoofprint.scratch import materialize, scratch_folder
 from hoofprint.sources.tables import Tables
 
+TRACEABLE = CardSettings(source_details=True)
 EVERYTHING = CardSettings(profiles=True, statistics=True)
 ESSENTIALS = CardSettings(groups=("core", "performance", "weight"))
 
@@ -109,9 +110,9 @@ def card_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def racecards_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every landed day's document with the default settings, and list the cards in them."""
+    """Write every landed day's document without profiles or statistics, and list the cards in them."""
     output = output or scratch_folder(spark, "racecards")
-    run_racecards(Tables(spark, data_dir), output)
+    run_racecards(Tables(spark, data_dir), output, settings=TRACEABLE)
     return (
         read_cards(spark, output, CARD_OVERVIEW)
         .withColumnRenamed("date", "race_date")

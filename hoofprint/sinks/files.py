@@ -67,13 +67,18 @@ class Files:
         contexts.getFileContext(self._system.getUri(), self._system.getConf()).rename(source_path, target_path, options)
 
 
+def staging_folder(parent: str) -> str:
+    """A new path below `parent` that no reader looks at."""
+    return posixpath.join(parent, "unpublished", uuid.uuid4().hex)
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a folder to write to, which becomes `target` by one rename if the block ends normally.
 
-    A job that is stopped midway leaves only a folder under `unpublished`, which no reader looks at.
+    A job that is stopped midway leaves only a folder under `unpublished`.
     """
     files = Files(spark, target)
-    staging = f"{posixpath.dirname(target)}/unpublished/{uuid.uuid4().hex}"
+    staging = staging_folder(posixpath.dirname(target.rstrip("/")))
     yield staging
     files.rename(staging, target)
