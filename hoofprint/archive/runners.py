@@ -15,12 +15,8 @@ POUNDS_PER_STONE = 14
 
 def with_position(lines: DataFrame) -> DataFrame:
     """Trim `pos`, and add `place`, `won` and `non_finisher`. A disqualified runner did finish."""
-    return (
-        lines.withColumns(columns(pos=cell("pos")))
-        .withColumns(columns(place=whole_number("pos")))
-        .withColumns(
-            columns(won="place <=> 1", non_finisher=f"place IS NULL AND NOT pos <=> {literal(cells.DISQUALIFIED)}")
-        )
+    return lines.withColumns(columns(pos=cell("pos"), place=whole_number("pos"))).withColumns(
+        columns(won="place <=> 1", non_finisher=f"place IS NULL AND NOT pos <=> {literal(cells.DISQUALIFIED)}")
     )
 
 

@@ -52,7 +52,8 @@ COMMENT_EDITS = {"  ": "", ",": " -", "\n": " ", "\r": ""}
 
 
 def is_void(pos: Expr) -> Expr:
-    return f"({trim(pos)} <=> {literal(VOID)})"
+    """Tested on every line of the archive, so a cheap search comes before the trim."""
+    return f"(contains({pos}, {literal(VOID)}) AND {trim(pos)} <=> {literal(VOID)})"
 
 
 def finish_status(pos: Expr, place: Expr) -> Expr:

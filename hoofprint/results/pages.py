@@ -101,7 +101,7 @@ def screened_fetches(
     If `races` is given, the fetches of other races may be left out.
     """
     fetches = narrowed(RESULT_URL.parse(result_pages), races)
-    keys = ["fetch_id", "url", "http_status", "course_id", "race_date", "race_id"]
+    keys = ["fetch_id", "url", "fetched_at", "http_status", "course_id", "race_date", "race_id"]
     bodies = fetches.select(
         *keys, *named(whole="contains(body, '</main>')", body="if(url_fits AND http_status = 200, body, NULL)")
     )

@@ -7,13 +7,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.archive.captures import RUN_KEY
+from hoofprint.archive.captures import RUN_KEY, with_line_count
 from hoofprint.exchange.records import PRICE_COLUMNS
+from hoofprint.files import publishing
 from hoofprint.functions.sql import columns, literal
 from hoofprint.operators.extraction import Rule, Take, apply_rules
 from hoofprint.plans.queries import BACKFILL_YEARS, FIRST_DAY, LAST_DAY
 from hoofprint.plans.requests import ResultsRequest
 from hoofprint.results import pages
+from hoofprint.results.captures import new_captures
 from hoofprint.results.fields import FIELDS, PRICE_FIELDS, ResultsSettings
 from hoofprint.results.job import DEFAULT_SETTINGS, run_results
 from hoofprint.results.output import ResultsOutput
@@ -138,6 +140,18 @@ def page_column_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.column_alignment(Tables(spark, data_dir)["result_pages"])
 
 
+def pages_into_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the landed pages that the archive lacks as its two tables of raw cells, and list the new captures."""
+    output = output or scratch_folder(spark, "captures")
+    with publishing(spark, output) as folder:
+        headers, lines = new_captures(Tables(spark, data_dir))
+        headers.write.parquet(f"{folder}/race_headers.parquet")
+        lines.write.parquet(f"{folder}/runner_lines.parquet")
+    written = Tables(spark, output)
+    captures = with_line_count(written["race_headers"], written["runner_lines"])
+    return captures.select("capture_id", "race_id", "race_date", "course_id", "line_count")
+
+
 def web_page_rule_extraction(
     spark: SparkSession, data_dir: str, rules: Mapping[str, Rule] = WEB_PAGE_RULES
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoofprint.files import Files, publishing
 from hoofprint.functions.sql import columns
-from hoofprint.sinks.files import Files, publishing
 
 BATCHES_PER_SNAPSHOT = 50
 

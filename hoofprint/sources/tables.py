@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.sinks.files import Files
+from hoofprint.files import Files
 
 # One landed HTTP response. A higher fetch_id is newer.
 FETCH = "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string"

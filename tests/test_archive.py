@@ -1,14 +1,15 @@
 """The stored tables of the archive, and the plans that read it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from hoofprint.analysis import markets, people
 from hoofprint.analysis.queries import trainer_rolling_form
 from hoofprint.archive.amendments import RunnerTable
 from hoofprint.archive.queries import finishing_times, race_distances
 from hoofprint.archive.typed_tables import TypedArchive, build_typed_tables
+from hoofprint.results.captures import new_captures
 from hoofprint.sources.tables import SCHEMAS, Tables
-from tests.builders import frame, header, line, write_tables
+from tests.builders import NOON, frame, header, line, result_page, runner_rows, write_tables
 from tests.comparison import assert_same_rows, defined, records, tuples
 
 
@@ -69,6 +70,19 @@ def test_only_a_newer_capture_replaces_a_stored_race(spark, tmp_path):
     assert stored.table.batches.numbers() == [1, 2]
 
 
+def test_a_page_becomes_a_capture_once_and_only_if_it_is_newer(spark, tmp_path):
+    pages = [result_page(race, race, runner_rows("1", f"Winner {race}")) for race in (10, 11, 12)]
+    archived = [header(70, 10), header(71, 11, landed_at=NOON - timedelta(days=1))]
+    tables = Tables(spark, write_tables(tmp_path, race_headers=archived, result_pages=pages))
+    headers, lines = new_captures(tables)
+    assert tuples(headers.join(lines, "capture_id"), "capture_id", "race_id", "going", "horse") == [
+        (83, 11, "Soft", "Winner 11"),
+        (84, 12, "Soft", "Winner 12"),
+    ]
+    tables["race_headers"] = tables["race_headers"].union(headers)
+    assert all(rows.isEmpty() for rows in new_captures(tables))
+
+
 def test_a_report_reads_only_its_columns_and_thins_copies_before_the_shuffle(spark, awkward, capsys):
     plan = plan_of(trainer_rolling_form(spark, awkward), capsys)
     assert "struct<capture_id:bigint,line_no:int,pos:string,trainer_id:bigint>" in plan
