@@ -3,7 +3,7 @@
 Each function takes and returns the text of a Spark SQL expression, so the rules run inside the JVM
 and fit `selectExpr`, `where`, `F.expr` and `spark.sql` alike:
 
-    lines.selectExpr(decimal_odds("sp") + " AS dec_odds")
+    lines.selectExpr(decimal_odds(starting_price("sp")) + " AS dec_odds")
 
 A typed result row nests several hundred function calls. As text they reach the JVM in one call per
 column; as `Column` objects each would cost a dozen, which adds seconds to every job and micro-batch.

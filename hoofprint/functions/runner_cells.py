@@ -87,7 +87,7 @@ def is_favourite(sp: Expr) -> Expr:
 
 
 def decimal_odds(sp: Expr) -> Expr:
-    """3.75 from '11/4F', to two decimals; null if the text is no price."""
+    """3.75 from the `starting_price` '11/4F', to two decimals; null if the text is no price."""
     odds = substitute(sp, FAVOURITE_MARK)
     winnings, stake = (amount(captured(odds, FRACTIONAL_ODDS, group)) for group in (1, 2))
     fractional = round_hundredths(f"try_divide({winnings}, {stake}) + 1")

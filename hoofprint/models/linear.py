@@ -15,6 +15,8 @@ from hoofprint.scratch import materialize
 RIDGE = 1e-3
 CONVERGED = 1e-4
 CATEGORY_BUCKETS = 512
+# No sound feature is further than this from its centre, and a corrupt cell must not swamp the others.
+FEATURE_LIMIT = 60
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,10 @@ class LinearModel:
     categories: Sequence[str] = ()
 
     def examples(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        features = {name: f"nvl(double({value}), 0)" for name, value in self.features.items()}
+        features = {
+            name: f"greatest(-{FEATURE_LIMIT}, least({FEATURE_LIMIT}, nvl(double({value}), 0)))"
+            for name, value in self.features.items()
+        }
         return rows.select(*kept, "race_date", *self.categories, *named(label=f"double({self.label})", **features))
 
     def fit(self, examples: DataFrame, path: str) -> None:

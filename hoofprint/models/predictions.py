@@ -20,6 +20,7 @@ USUAL_ODDS = 10
 USUAL_YARDS = 2200
 USUAL_YARDS_PER_SECOND = 17
 
+FAINTEST_CHANCE = 1e-6
 LOWEST_PRICE, HIGHEST_PRICE = 1.01, 1000.0
 
 GOINGS = {
@@ -129,7 +130,8 @@ def _with_records(runs: DataFrame) -> DataFrame:
 def win_chances(runs: DataFrame, from_day: date, model_path: str) -> DataFrame:
     """Each runner's chance of winning, from what is known before the race except the odds. A race's add up to 1."""
     scored = WIN_MODEL.predictions(_with_records(runs), [*RUN_KEY, "won"], from_day, model_path)
-    return scored.select(*RUN_KEY, "won", *named(win_chance=f"prediction / sum(prediction) {RACE}"))
+    chance = f"greatest(prediction, {literal(FAINTEST_CHANCE)})"
+    return scored.select(*RUN_KEY, "won", *named(win_chance=f"{chance} / sum({chance}) {RACE}"))
 
 
 def non_completion_risks(runs: DataFrame, from_day: date, model_path: str) -> DataFrame:
