@@ -45,15 +45,20 @@ class SiteSpread:
         return math.floor(self.min_sites / factor), math.ceil(self.min_sites * factor)
 
 
-def _survey(docs: DataFrame, rule: SiteSpread) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The boilerplate lines, the occurrences of all lines that might have been, and the hot ones among them."""
-    lines = materialize(
-        docs.select("doc_id", *key(), *named(site=f"xxhash64({rule.site})", lines=_LINES))
-        .selectExpr("doc_id", *KEY, "site", "posexplode(lines) AS (position, line)")
-        .withColumn("line", F.expr(r"btrim(line, ' \t\r')"))
+def _hashed_lines(docs: DataFrame, site: Expr) -> DataFrame:
+    """Generated code would hash the whole text again for each of its lines, unless a generator hands over the key."""
+    origin = F.struct("doc_id", *key(), *named(site=f"xxhash64({site})"))
+    return (
+        docs.select("text", F.inline(F.array(origin)))
+        .selectExpr("*", rf"posexplode(transform({_LINES}, line -> btrim(line, ' \t\r'))) AS (position, line)")
         .where("line != ''")
         .selectExpr("doc_id", *KEY, "site", "position", "unhex(md5(line)) AS line_hash")
     )
+
+
+def _survey(docs: DataFrame, rule: SiteSpread) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The boilerplate lines, the occurrences of all lines that might have been, and the hot ones among them."""
+    lines = materialize(_hashed_lines(docs, rule.site))
     lowest, highest = rule.doubtful()
     estimate = f"hll_sketch_estimate(hll_sketch_agg(site, {rule.sketch_bits}))"
     spread = lines.groupBy("line_hash").agg(*named(count="count(*)", estimate=estimate))
