@@ -1,66 +1,87 @@
 """Learning from the past and scoring what follows, by way of a saved model."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from hoofprint.functions.sql import Expr, literal, named
-from hoofprint.scratch import materialize
+from hoofprint.functions.sql import Expr, columns, literal, named
+from hoofprint.scratch import materialize, with_totals
+
+log = logging.getLogger(__name__)
 
 RIDGE = 1e-3
 CONVERGED = 1e-4
-CATEGORY_BUCKETS = 512
-# No sound feature is further than this from its centre, and a corrupt cell must not swamp the others.
-FEATURE_LIMIT = 60
+
+
+def within(value: Expr, bounds: tuple[float, float]) -> Expr:
+    """`value`, or null if it lies outside the bounds."""
+    return f"if({value} >= {literal(bounds[0])} AND {value} <= {literal(bounds[1])}, {value}, NULL)"
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """A generalised linear model whose label and features are SQL over the rows it is given.
 
-    Features should be centred, because a missing one counts as 0. The values of `categories` columns are
-    hashed, so an unseen value needs no special care. Fitting takes a handful of passes at any scale.
+    Features should be centred, because a missing one counts as 0. `plausible` bounds some columns and the `label`;
+    a value beyond them counts as missing and is reported. Every value of a `categories` column has an effect of
+    its own, and an unseen one has none. Fitting takes a handful of passes, and Spark refuses it with an error
+    beyond 4,096 effects and features.
     """
 
     family: str
     label: Expr
     features: Mapping[str, Expr]
+    plausible: Mapping[str, tuple[float, float]]
     categories: Sequence[str] = ()
 
     def examples(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        features = {
-            name: f"greatest(-{FEATURE_LIMIT}, least({FEATURE_LIMIT}, nvl(double({value}), 0)))"
-            for name, value in self.features.items()
-        }
-        return rows.select(*kept, "race_date", *self.categories, *named(label=f"double({self.label})", **features))
+        """The `kept` columns as they are, the label and features, and the names of the `implausible` values."""
+        screened = {name: within(name, bounds) for name, bounds in self.plausible.items()}
+        faults = ", ".join(f"if({name} <=> {value}, NULL, {literal(name)})" for name, value in screened.items())
+        features = {name: f"nvl(double({value}), 0)" for name, value in self.features.items()}
+        # Spark ML takes neither null nor the empty text as the name of a category.
+        categories = {name: f"concat('=', nvl(string({name}), ''))" for name in self.categories}
+        return (
+            rows.withColumns(columns(label=f"double({self.label})", kept=f"struct({', '.join(kept)})"))
+            .withColumns(columns(implausible=f"array_compact(array({faults}))", **screened))
+            .select("kept.*", "race_date", "implausible", "label", *named(**categories, **features))
+        )
 
     def fit(self, examples: DataFrame, path: str) -> None:
         """Learn from the examples that have a label, and save the model at `path`."""
         stages, inputs = [], list(self.features)
-        if self.categories:
-            stages.append(FeatureHasher(numFeatures=CATEGORY_BUCKETS, inputCols=self.categories, outputCol="hashed"))
-            inputs.append("hashed")
+        for name in self.categories:
+            stages.append(StringIndexer(inputCol=name, outputCol=f"{name}_number", handleInvalid="keep"))
+            stages.append(OneHotEncoder(inputCol=f"{name}_number", outputCol=f"{name}_effect"))
+            inputs.append(f"{name}_effect")
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
         stages.append(GeneralizedLinearRegression(family=self.family, regParam=RIDGE, tol=CONVERGED))
         labelled = examples.where("label IS NOT NULL").unionByName(self._prior(examples), allowMissingColumns=True)
         Pipeline(stages=stages).fit(labelled).save(path)
 
     def predictions(self, rows: DataFrame, kept: Sequence[str], from_day: date, path: str) -> DataFrame:
-        """Fit on the rows before `from_day`, and give the others a `prediction` from the reloaded model."""
-        examples = materialize(self.examples(rows, kept))
+        """Fit on the rows before `from_day`, and give the others a `prediction` from the reloaded model.
+
+        Rows with implausible values, if there are any, are listed in `<path>/implausible`.
+        """
+        examples, seen = with_totals(materialize, self.examples(rows, kept), odd="count_if(size(implausible) > 0)")
         self.fit(examples.where(f"race_date < {literal(from_day)}"), path)
+        if seen["odd"]:
+            examples.where("size(implausible) > 0").select(*kept, "implausible").write.parquet(f"{path}/implausible")
+            log.warning("%d rows have implausible values, which count as missing; see %s.", seen["odd"], path)
         return score(examples.where(f"race_date >= {literal(from_day)}"), path).select(*kept, "prediction")
 
     def _prior(self, examples: DataFrame) -> DataFrame:
         """Two featureless examples, which keep a fit defined on a history that is empty or all alike."""
         labels = "0D, 1D" if self.family == "binomial" else "-0.01D, 0.01D"
-        features = ", ".join(f"0D AS {name}" for name in self.features)
-        return examples.sparkSession.sql(f"SELECT explode(array({labels})) AS label, {features}")
+        blanks = [*(f"0D AS {name}" for name in self.features), *(f"'=' AS {name}" for name in self.categories)]
+        return examples.sparkSession.sql(f"SELECT explode(array({labels})) AS label, {', '.join(blanks)}")
 
 
 def score(examples: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hoofprint.archive.captures import RUN_KEY
 from hoofprint.functions.race_cells import CODE_BY_TYPE, GOINGS_BY_SURFACE
 from hoofprint.functions.sql import Expr, columns, literal, named
-from hoofprint.models.linear import LinearModel
+from hoofprint.models.linear import LinearModel, within
 from hoofprint.operators.history import totals_before
 from hoofprint.scratch import materialize
 
@@ -20,6 +20,18 @@ USUAL_ODDS = 10
 USUAL_YARDS = 2200
 USUAL_YARDS_PER_SECOND = 17
 
+# No real race or runner has a value outside these bounds.
+PLAUSIBLE = {
+    "ofr": (0, 250),
+    "rpr": (0, 250),
+    "lbs": (70, 210),
+    "age": (1, 25),
+    "draw": (0, 60),
+    "dec_odds": (1, 10_001),
+    "dist_f": (1, 50),
+    "dist_y": (200, 11_000),
+}
+
 FAINTEST_CHANCE = 1e-6
 LOWEST_PRICE, HIGHEST_PRICE = 1.01, 1000.0
 
@@ -43,6 +55,10 @@ def _clipped(value: Expr, lowest: float, highest: float) -> Expr:
     return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
+def _plausible(*names: str) -> dict[str, tuple[float, float]]:
+    return {name: PLAUSIBLE[name] for name in names}
+
+
 def _against_field(value: Expr) -> Expr:
     return f"({value}) - avg({value}) {RACE}"
 
@@ -63,6 +79,7 @@ WIN_MODEL = LinearModel(
             for who, padding in PADDING_RUNS.items()
         },
     },
+    _plausible("ofr", "rpr", "lbs", "age", "draw"),
 )
 
 NON_COMPLETION_MODEL = LinearModel(
@@ -77,12 +94,13 @@ NON_COMPLETION_MODEL = LinearModel(
         "log_odds": f"ln(dec_odds / {USUAL_ODDS})",
         **{f"relative_{name}": _against_field(name) for name in ("ofr", "lbs", "age")},
     },
+    _plausible("ofr", "lbs", "age", "dec_odds", "dist_f"),
 )
 
-# The label is the pace against the usual one. Mistimed races are clipped, so that they cannot drag the fit.
+# The label is the pace against the usual one. A race that is far off it was mistimed, and teaches nothing.
 WINNING_TIME_MODEL = LinearModel(
     "gaussian",
-    _clipped(f"ln(winning_secs * {USUAL_YARDS_PER_SECOND} / dist_y)", -0.5, 0.5),
+    f"ln(winning_secs * {USUAL_YARDS_PER_SECOND} / dist_y)",
     {
         "log_distance": f"ln(dist_y / {USUAL_YARDS})",
         "log_distance_squared": f"power(ln(dist_y / {USUAL_YARDS}), 2)",
@@ -90,19 +108,21 @@ WINNING_TIME_MODEL = LinearModel(
         **JUMPS_TYPES,
         **GOINGS,
     },
+    _plausible("dist_y") | {"label": (-0.5, 0.5)},
     categories=["course_id"],
 )
 
-# The label is the exchange's premium over the bookmakers' odds.
+# The label is the exchange's premium over the bookmakers' odds. One far from usual is another horse's price.
 EXCHANGE_PRICE_MODEL = LinearModel(
     "gaussian",
-    f"if(bsp > 1, {_clipped('ln(bsp / dec_odds)', -1.0, 1.5)}, NULL)",
+    "if(bsp > 1, ln(bsp / dec_odds), NULL)",
     {
         "log_odds": f"ln(dec_odds / {USUAL_ODDS})",
         "log_odds_squared": f"power(ln(dec_odds / {USUAL_ODDS}), 2)",
         "log_field": f"ln({FIELD_SIZE} / {USUAL_FIELD})",
         "log_overround": f"ln(sum(1 / dec_odds) {RACE})",
     },
+    _plausible("dec_odds") | {"label": (-1.0, 1.5)},
 )
 
 
@@ -122,7 +142,8 @@ def _with_records(runs: DataFrame) -> DataFrame:
     for who in PADDING_RUNS:
         amounts = {f"{who}_runs": "count(*)", f"{who}_merit": "sum(merit)"}
         if who == "horse":
-            amounts |= {"rating_sum": "sum(rpr)", "ratings": "count(rpr)"}
+            rating = within("rpr", PLAUSIBLE["rpr"])
+            amounts |= {"rating_sum": f"sum({rating})", "ratings": f"count({rating})"}
         enriched = enriched.join(totals_before(known, [f"{who}_id"], **amounts), [f"{who}_id", "race_date"], "left")
     return enriched
 
@@ -145,7 +166,7 @@ def expected_winning_times(races: DataFrame, from_day: date, model_path: str) ->
     """The winning time to expect of each race with a distance, whether or not it was timed."""
     kept = ["race_id", "winning_secs", "dist_y"]
     scored = WINNING_TIME_MODEL.predictions(races.where("dist_y > 0"), kept, from_day, model_path)
-    predicted = f"exp({_clipped('prediction', -1.0, 1.0)}) * dist_y / {USUAL_YARDS_PER_SECOND}"
+    predicted = f"exp(prediction) * dist_y / {USUAL_YARDS_PER_SECOND}"
     return scored.select("race_id", "winning_secs", *named(predicted_secs=predicted))
 
 

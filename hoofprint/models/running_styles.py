@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from hoofprint.functions.sql import columns, named
 from hoofprint.functions.text import before, squeeze
 from hoofprint.operators.rows import number_rows
+from hoofprint.operators.skew import hot_keys, salted_join
 from hoofprint.scratch import materialize, with_totals
 from hoofprint.session import concurrently
 
@@ -19,8 +20,6 @@ FEWEST_COMMENTS = 5
 TYPICAL_OPENINGS = 5
 # A single start can merge two styles and split a third, so the best of several is kept.
 SEEDS = (1, 2, 3)
-# Each opening has a dimension of its own up to this many; beyond that the rarest share them.
-MOST_DIMENSIONS = 1 << 16
 
 
 def _opening_counts(runs: DataFrame) -> DataFrame:
@@ -31,23 +30,18 @@ def _opening_counts(runs: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
+def opening_profiles(counts: DataFrame) -> DataFrame:
     """Each horse with enough comments, and the share of each opening among them as a sparse vector."""
     vocabulary, seen = with_totals(
-        materialize, counts.groupBy("opening").agg(*named(rarity="-sum(uses)")), openings="count(*)"
-    )
-    size = max(1, min(seen["openings"], MOST_DIMENSIONS))
-    own = size // 2
-    dimensions = number_rows(vocabulary, "rank", ["rarity", "opening"]).selectExpr(
-        "opening", f"int(if(rank <= {size}, rank - 1, {own} + rank % {size - own})) AS dimension"
+        materialize, counts.groupBy("opening").count(), openings="count(*)", total="sum(count)"
     )
+    size = max(1, seen["openings"])
+    dimensions = number_rows(vocabulary, "rank", ["opening"]).selectExpr("opening", "int(rank - 1) AS dimension")
     # Spark has no SQL constructor for a sparse vector, but reads one from the JSON of its four fields.
     vector = f"""to_json(named_struct('features', named_struct(
         'type', 0, 'size', {size}, 'indices', used.dimension, 'values', transform(used.uses, n -> n / comments))))"""
     return (
-        counts.join(dimensions, "opening")
-        .groupBy("horse_id", "dimension")
-        .agg(*named(uses="sum(uses)"))
+        salted_join(counts, dimensions, ["opening"], ["horse_id"], hot=hot_keys(vocabulary, ["opening"], seen["total"]))
         .groupBy("horse_id")
         .agg(*named(comments="sum(uses)", used="sort_array(collect_list(struct(dimension, uses)))"))
         .where(f"comments >= {FEWEST_COMMENTS}")
@@ -74,7 +68,7 @@ def _describe(styles: DataFrame, counts: DataFrame) -> DataFrame:
 def running_styles(runs: DataFrame, report_path: str) -> DataFrame:
     """Each horse's k-means cluster, from runs with raw comments. The clusters are described at `report_path`."""
     counts = materialize(_opening_counts(runs)).where("opening != ''")
-    profiles, seen = with_totals(materialize, _profiles(counts), horses="count(*)")
+    profiles, seen = with_totals(materialize, opening_profiles(counts), horses="count(*)")
     if seen["horses"]:
         fits = [partial(KMeans(k=STYLES, seed=seed, predictionCol="cluster").fit, profiles) for seed in SEEDS]
         best = min(concurrently(runs.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
