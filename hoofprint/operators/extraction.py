@@ -163,17 +163,19 @@ class _Page:
     def _nest(self) -> None:
         texts, ends, parents, found = self.texts, self.ends, self.parents, self.found
         open_elements, open_names, last_tag = [_DOCUMENT], [""], None
+        open_counts = defaultdict(int)
         for position, tag in enumerate(self.tags):
             name = tag.name
             if tag.is_end:
-                still_open = open_names[-1] == name or name in open_names
+                still_open = open_counts[name]
                 while still_open:
+                    open_counts[open_names[-1]] -= 1
                     ends[open_elements.pop()] = position
                     still_open = open_names.pop() != name
                 parents[position], last_tag = open_elements[-1], position
             elif name:
                 while name in IMPLIED_ENDS and open_names[-1] in IMPLIED_ENDS[name]:
-                    open_names.pop()
+                    open_counts[open_names.pop()] -= 1
                     ends[open_elements.pop()] = position
                 parents[position], last_tag = open_elements[-1], position
                 for rule in tag.rules:
@@ -185,6 +187,7 @@ class _Page:
                 else:
                     open_elements.append(position)
                     open_names.append(name)
+                    open_counts[name] += 1
             elif last_tag is not None:
                 # A comment does not interrupt the text around it.
                 texts[last_tag], texts[position] = texts[last_tag] + texts[position], ""
