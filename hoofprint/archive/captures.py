@@ -38,8 +38,14 @@ def void_captures(lines: DataFrame) -> DataFrame:
 
 
 def runs_of(races: DataFrame, lines: DataFrame) -> DataFrame:
-    """The runs of some current headers, each with all columns of its race."""
-    return distinct_lines(lines).join(races.join(void_captures(lines), "capture_id", "left_anti"), "capture_id")
+    """The runs of some current headers, each with all columns of its race.
+
+    The lines are read once. After their copies are merged, one shuffle by capture serves to drop void captures,
+    to join the header, and for any later window over a capture.
+    """
+    void = f"first({is_void('pos')}) OVER (PARTITION BY capture_id ORDER BY line_no)"
+    sound = distinct_lines(lines).selectExpr("*", f"{void} AS _void").where("NOT _void").drop("_void")
+    return sound.join(races, "capture_id")
 
 
 def archived_runs(tables: Tables, *race_steps: RaceStep) -> DataFrame:

@@ -10,15 +10,17 @@ from hoofprint.functions.dates import clock_text
 from hoofprint.functions.sql import columns, literal
 from hoofprint.functions.text import cell, trim
 from hoofprint.operators.rows import evaluated_once
+from hoofprint.sources.origin import Origin
 
 
 def with_venue(headers: DataFrame) -> DataFrame:
     """Add `off`, and correct `course` and `course_id` for a relocated meeting."""
-    relocated = f"contains(lower(course), {literal(cells.RELOCATED_VENUE.lower())})"
+    origin = Origin.of(headers.sparkSession)
+    relocated = f"contains(lower(course), {literal(origin.relocated_venue.lower())})"
     return headers.withColumns(
         columns(
-            course_id=f"if({relocated}, {literal(str(cells.HOST_COURSE_ID))}, course_id)",
-            course=f"if({relocated}, {literal(cells.HOST_COURSE)}, {cell('course')})",
+            course_id=f"if({relocated}, {literal(str(origin.host_course_id))}, course_id)",
+            course=f"if({relocated}, {literal(origin.host_course)}, {cell('course')})",
             course_detail=cell("course_detail"),
             off=clock_text("race_time"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hoofprint.functions import runner_cells as cells
 from hoofprint.functions.numbers import round_hundredths, whole_number
-from hoofprint.functions.sql import columns, literal
+from hoofprint.functions.sql import Expr, columns, literal
 from hoofprint.functions.text import cell, strip, trim
 
 POUNDS_PER_STONE = 14
@@ -72,26 +72,32 @@ def with_comment(lines: DataFrame) -> DataFrame:
     return lines.withColumns(columns(comment_text=cells.one_line_comment("comment_text")))
 
 
-def with_margins(lines: DataFrame, result_key: str = "capture_id") -> DataFrame:
+def _bare_total(margin_total: Expr) -> Expr:
+    return strip(trim(margin_total), "[]")
+
+
+def shares_total(margin: Expr, margin_total: Expr) -> Expr:
+    """Whether two raw cells are those of a dead heat without a total of its own."""
+    return f"({_bare_total(margin_total)} IS NULL AND {trim(margin)} <=> {literal(cells.DEAD_HEAT)})"
+
+
+def with_margins(lines: DataFrame, result_key: str | None = "capture_id") -> DataFrame:
     """Add the lengths behind the horse in front, `btn`, and behind the winner, `ovr_btn`.
 
-    A dead heat without a total of its own shares that of the line before, even an unknown one; the struct
-    keeps such a null from being skipped. Needs all distinct lines of each `result_key`.
+    A dead heat without a total of its own shares that of the line before, even an unknown one. The two cells that
+    count are looked up among all distinct lines of each `result_key`; without one, they are in `leading_cells`.
     """
-    own_total = f"if(margin_total IS NULL, btn, {cells.lengths('margin_total')})"
-    shares_total = f"margin_total IS NULL AND margin = {literal(cells.DEAD_HEAT)}"
-    carried = f"""last_value(if({shares_total}, NULL, struct({own_total} AS lengths))) IGNORE NULLS
-                  OVER (PARTITION BY {result_key} ORDER BY line_no ROWS UNBOUNDED PRECEDING)"""
+    if result_key:
+        own_cells = f"if({shares_total('margin', 'margin_total')}, NULL, array(margin, margin_total))"
+        so_far = f"OVER (PARTITION BY {result_key} ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+        lines = lines.withColumns(columns(leading_cells=f"last_value({own_cells}) IGNORE NULLS {so_far}"))
+    total_text = f"coalesce({_bare_total('get(leading_cells, 1)')}, {trim('get(leading_cells, 0)')})"
+    total = f"if(leading_cells IS NULL, 0, {cells.lengths('total_text')})"
+    lengths = {"btn": cells.lengths("margin"), "ovr_btn": total}
     return (
-        lines.withColumns(columns(margin=trim("margin"), margin_total=strip(trim("margin_total"), "[]")))
-        .withColumns(columns(btn=cells.lengths("margin")))
-        .withColumns(columns(ovr_btn=carried))
-        .withColumns(
-            columns(
-                btn="if(non_finisher, NULL, btn)",
-                ovr_btn="CASE WHEN non_finisher THEN NULL WHEN ovr_btn IS NULL THEN 0 ELSE ovr_btn.lengths END",
-            )
-        )
+        lines.withColumns(columns(margin=trim("margin"), total_text=total_text))
+        .withColumns(columns(**{name: f"if(non_finisher, NULL, {value})" for name, value in lengths.items()}))
+        .drop("leading_cells", "total_text")
     )
 
 
@@ -104,7 +110,7 @@ def with_times(runs: DataFrame) -> DataFrame:
     )
 
 
-def typed_runners(runs: DataFrame, result_key: str = "capture_id") -> DataFrame:
+def typed_runners(runs: DataFrame, result_key: str | None = "capture_id") -> DataFrame:
     """Add every typed runner column to lines that carry their race's `winning_secs` and `lps`."""
     return (
         with_margins(runs, result_key)

@@ -15,10 +15,13 @@ from hoofprint.plans.requests import ResultsRequest
 from hoofprint.racecards.job import run_racecards
 from hoofprint.racecards.settings import CardSettings
 from hoofprint.reports import available_queries
+from hoofprint.results.captures import archive_new_pages
 from hoofprint.results.fields import ResultsSettings
 from hoofprint.results.job import run_results
 from hoofprint.session import build_session
+from hoofprint.settings import user_settings
 from hoofprint.sources.dictionaries import read_courses
+from hoofprint.sources.origin import configure_origin
 from hoofprint.sources.tables import Tables
 from hoofprint.streaming.card_changes import CardChanges
 from hoofprint.streaming.price_pairs import ResultsMeetPrices
@@ -59,6 +62,10 @@ def _prices(tables: Tables, args: argparse.Namespace) -> None:
     print(f"{table.prices().count()} prices stored, {table.quarantine().count()} records in quarantine")
 
 
+def _capture(tables: Tables, args: argparse.Namespace) -> None:
+    print(f"{archive_new_pages(tables)} captures added to the archive")
+
+
 def _archive(tables: Tables, args: argparse.Namespace) -> None:
     print(build_typed_tables(tables, args.output).folder)
 
@@ -101,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(run=run)
         options.add_argument("--data", required=True, help="the folder with the source tables")
+        options.add_argument("--origin", default=user_settings("origin"), help="a TOML file with the host and the like")
         if name != "query":
             options.add_argument("--dictionaries", help="a folder with courses.json and regions.json to use instead")
         if writes:
@@ -115,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("-c", "--course", help="a course id")
     results.add_argument("-t", "--type", help="flat or jumps")
     results.add_argument("--clean", action="store_true", help="start this request afresh")
-    results.add_argument("--settings", help="a TOML file that chooses the fields")
+    results.add_argument("--settings", default=user_settings("results"), help="a TOML file that chooses the fields")
     results.add_argument("--price-table", help="take prices from this output of the prices command")
 
     racecards = command("racecards", _racecards, "Write one JSON document of racecards per day.")
@@ -125,11 +133,12 @@ def _parser() -> argparse.ArgumentParser:
     when.add_argument("--all-days", action="store_true", help="every day that has landed")
     racecards.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; today")
     racecards.add_argument("--region", help="a region code")
-    racecards.add_argument("--settings", help="a TOML file that chooses sources and field groups")
+    racecards.add_argument("--settings", default=user_settings("racecards"), help="a TOML file of sources and fields")
 
     prices = command("prices", _prices, "Load new exchange records into the normalised price table.")
     prices.add_argument("--csv-folder", help="load the daily CSV files in this folder instead of the raw table")
 
+    command("capture", _capture, "Add newly landed result pages to the data folder's archive.", writes=False)
     command("archive", _archive, "Build the typed race and runner tables from the archive of raw cells.")
 
     stream = command("stream", _stream, "Keep a table current as files land.")
@@ -152,6 +161,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     tables = Tables(spark or build_session(), args.data)
     try:
+        configure_origin(tables.spark, args.origin)
         if getattr(args, "dictionaries", None):
             tables["courses"] = read_courses(tables.spark, args.dictionaries)
         args.run(tables, args)

@@ -6,7 +6,7 @@ from hoofprint.archive.captures import RUN_KEY, located_runs
 from hoofprint.exchange.assignment import one_to_one_prices
 from hoofprint.exchange.matching import match_audit, near_off_matches, priced
 from hoofprint.exchange.records import PRICE_COLUMNS, block_summary, normalised_prices, price_documents
-from hoofprint.exchange.store import PriceTable, read_price_cache, write_price_cache
+from hoofprint.exchange.store import PriceTable, quarantine_cache_rows, read_price_cache, write_price_cache
 from hoofprint.scratch import scratch_folder
 from hoofprint.sources.tables import Tables
 
@@ -18,10 +18,11 @@ def exchange_price_ingest(spark: SparkSession, data_dir: str, output: str | None
     return table.prices()
 
 
-def exchange_price_cache_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_price_cache_reload(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Cache the normalised prices as CSV, and rebuild each race's block in file order from the cache alone."""
     cache = scratch_folder(spark, "price-cache")
     write_price_cache(normalised_prices(Tables(spark, data_dir)["exchange_prices"]), cache)
+    quarantine_cache_rows(spark, cache, quarantine or scratch_folder(spark, "damaged-prices"))
     return block_summary(read_price_cache(spark, cache))
 
 

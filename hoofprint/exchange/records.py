@@ -1,6 +1,8 @@
 """From raw records of the daily files to normalised prices."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.functions.dates import clock_of, day_first_time
 from hoofprint.functions.json_text import json_object
@@ -8,8 +10,7 @@ from hoofprint.functions.numbers import number, number_text, round_hundredths
 from hoofprint.functions.sql import columns, literal, lookup, named, schema_of
 from hoofprint.functions.text import anchored, before, captured, clean_name, non_empty, substitute, trim
 from hoofprint.operators.rows import evaluated_once
-
-FILE_NAME = anchored(r"([a-z]+)win([0-9]{2})([0-9]{2})([0-9]{4})\.csv")
+from hoofprint.sources.origin import Origin
 
 # The regions that have a daily file, and those that the course dictionary calls otherwise.
 FILE_REGIONS = ("uk", "ire", "usa", "aus", "fr", "uae")
@@ -39,10 +40,14 @@ PRICE_SCHEMA = schema_of(PRICE_TYPES)
 PRICES_AS_WRITTEN = schema_of(PRICE_TYPES | dict.fromkeys(EXTREMES_AND_VOLUMES, "string"))
 
 
+def file_name_pattern(spark: SparkSession) -> str:
+    """The name of a daily file, with its region, day, month and year as groups."""
+    return anchored(re.escape(Origin.of(spark).price_file_prefix) + r"([a-z]+)win([0-9]{2})([0-9]{2})([0-9]{4})\.csv")
+
+
 def _screened(records: DataFrame) -> DataFrame:
-    screened = evaluated_once(
-        records, file_region=f"upper({captured('file_name', FILE_NAME)})", event_time=day_first_time(trim("event_dt"))
-    )
+    region = captured("file_name", file_name_pattern(records.sparkSession))
+    screened = evaluated_once(records, file_region=f"upper({region})", event_time=day_first_time(trim("event_dt")))
     reason = "CASE WHEN file_region = '' THEN 'bad_file_name' WHEN event_time IS NULL THEN 'bad_event_time' END"
     return screened.withColumns(columns(reason=reason))
 

@@ -18,11 +18,6 @@ from hoofprint.functions.text import (
     trim,
 )
 
-# Meetings that the sources list under one name although they were run at another course.
-RELOCATED_VENUE = "Tarnwick At The Mere"
-HOST_COURSE = "Quillmere"
-HOST_COURSE_ID = 255
-
 # Units of length. Outside the imperial regions a "furlong" is 200 metres.
 METRES_PER_MILE = 1609.34
 METRES_PER_FURLONG = 201.168
@@ -44,11 +39,6 @@ PREMIER_HANDICAP = "(premier handicap)"
 # The old lettered classes and the numbers that replaced them.
 CLASS_BY_LETTER = {"a": "1", "b": "2", "c": "3", "d": "4", "e": "5", "f": "6", "g": "6", "h": "7"}
 
-# One race whose title the source cuts off inside the marker, with its usual name and pattern.
-CUT_OFF_TITLE = "Forte Mile Guaranteed Minimum Value £60000 (Group"
-CUT_OFF_TITLE_NAME = "Sandown Mile"
-CUT_OFF_TITLE_PATTERN = "Group 2"
-
 # Evidence for a race's type, strongest first: its length, its obstacles, then words in its name.
 SHORTEST_JUMPS_FURLONGS = 12
 TYPE_BY_OBSTACLE = {"Hurdle": ("hurdle",), "Chase": ("fence",)}
@@ -147,10 +137,7 @@ def official_metres(length: Expr, dist_f: Expr, region: Expr) -> Expr:
 def pattern(title: Expr) -> Expr:
     """'Group 1', 'Grade B' or 'Listed' from a trimmed, uncleaned title."""
     marked = f"initcap(trim({first_match(title, PATTERN_MARKER, 1)}))"
-    unmarked = [
-        (contains_any(title, [CUT_OFF_TITLE]), CUT_OFF_TITLE_PATTERN),
-        (contains_any(f"lower({title})", LISTED_FRAGMENTS), "Listed"),
-    ]
+    unmarked = [(contains_any(f"lower({title})", LISTED_FRAGMENTS), "Listed")]
     return f"coalesce({marked}, {first_of(unmarked)})"
 
 
@@ -172,8 +159,7 @@ def race_name(title: Expr, gap: str = "") -> Expr:
     unlisted = title
     for listed in LISTED_MARKERS:
         unlisted = replace(unlisted, listed)
-    known = first_of([(contains_any(title, [CUT_OFF_TITLE]), CUT_OFF_TITLE_NAME)])
-    return non_empty(clean(f"coalesce({known}, replace({title}, {marker}, {literal(gap)}), {unlisted})"))
+    return non_empty(clean(f"coalesce(replace({title}, {marker}, {literal(gap)}), {unlisted})"))
 
 
 def _hits(text: Expr, fragments_by_label: dict[str, tuple[str, ...]]) -> list[tuple[Expr, str]]:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from hoofprint.functions.sql import columns, literal, named
 from hoofprint.racecards.races import listed_races, page_details
 from hoofprint.scratch import materialize
-from hoofprint.sources.fetches import CARD_PAGE_URL, CARD_RUNNERS_URL, CARD_STATS_URL, HOST, PROFILE_URL, UrlForm
+from hoofprint.sources.fetches import CARD_PAGE_URL, CARD_RUNNERS_URL, CARD_STATS_URL, PROFILE_URL, UrlForm
+from hoofprint.sources.origin import Origin
 from hoofprint.sources.tables import Tables
 
 RACE_SOURCES = {"card_pages": CARD_PAGE_URL, "card_runners": CARD_RUNNERS_URL, "card_stats": CARD_STATS_URL}
@@ -24,12 +25,13 @@ def unfetched_urls(tables: Tables) -> DataFrame:
 
     Every listed race wants its page, runners and statistics; every horse on a card page wants its profile.
     """
+    origin = Origin.of(tables.spark)
     races = materialize(listed_races(tables["meeting_feeds"]).select("race_id", "race_date", "venue_id", "course_key"))
     profiles = page_details(tables["card_pages"]).where("page_ok").selectExpr("explode(profile_paths) AS path")
-    horses = PROFILE_URL.fitting(profiles.select(*named(url=f"concat({literal(HOST)}, path)")))
+    horses = PROFILE_URL.fitting(profiles.select(*named(url=f"concat({literal(origin.host)}, path)")))
     sources = [_wanted_and_tried(horses, tables, "horse_profiles", PROFILE_URL, "horse_id")]
     for source, form in RACE_SOURCES.items():
-        wanted = races.withColumns(columns(url=form.build(course_id="venue_id", slug="course_key")))
+        wanted = races.withColumns(columns(url=form.build(origin, course_id="venue_id", slug="course_key")))
         sources.append(_wanted_and_tried(wanted, tables, source, form, "race_id"))
     return (
         reduce(DataFrame.unionByName, sources)

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 from hoofprint.functions.sql import columns, named
 from hoofprint.results.pages import HEADER, RUNNERS, current_pages, header_cells, runner_cells, screened_fetches
 from hoofprint.scratch import materialize
-from hoofprint.sources.tables import SCHEMAS, Tables
+from hoofprint.sources.fetches import RESULT_URL, successful
+from hoofprint.sources.tables import ARCHIVE_TABLES, SCHEMAS, Tables
 
 
 def new_captures(tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -14,17 +15,36 @@ def new_captures(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
     A current page becomes a capture if it was fetched after all that the archive has of its race, so once
     these rows are appended, the same pages give none. Capture ids go on above the archive's, in fetch order.
+    Only the pages of races with such a later fetch are read.
     """
     archive, result_pages = tables["race_headers"], tables["result_pages"]
     highest = archive.selectExpr("nvl(max(capture_id), 0)").first()[0]
     archived_until = archive.groupBy("race_id").agg(*named(archived_at="max(landed_at)"))
-    pages = materialize(
-        current_pages(screened_fetches(result_pages, HEADER | RUNNERS))
-        .join(archived_until, "race_id", "left")
-        .where("archived_at IS NULL OR fetched_at > archived_at")
-        .withColumns(columns(capture_id=f"{highest}L + 1 + fetch_id", landed_at="fetched_at"))
-    )
+
+    def unarchived(fetches: DataFrame) -> DataFrame:
+        return fetches.join(archived_until, "race_id", "left").where("archived_at IS NULL OR fetched_at > archived_at")
+
+    last_fetched = successful(result_pages, RESULT_URL).groupBy("race_id").agg(*named(fetched_at="max(fetched_at)"))
+    fetches = screened_fetches(result_pages, HEADER | RUNNERS, unarchived(last_fetched).select("race_id"))
+    new_cells = columns(capture_id=f"{highest}L + 1 + fetch_id", landed_at="fetched_at")
+    pages = materialize(unarchived(current_pages(fetches)).withColumns(new_cells))
     return (
         header_cells(pages).to(StructType.fromDDL(SCHEMAS["race_headers"])),
         runner_cells(pages).to(StructType.fromDDL(SCHEMAS["runner_lines"])),
     )
+
+
+def write_captures(captures: tuple[DataFrame, DataFrame], folder: str) -> None:
+    for name, rows in zip(ARCHIVE_TABLES, captures):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+
+
+def archive_new_pages(tables: Tables) -> int:
+    """Add the `new_captures` to the data folder's archive, both tables in one step, and return their number."""
+    captures = new_captures(tables)
+    if count := captures[0].count():
+        with tables.added_captures().publishing() as folder:
+            write_captures(captures, folder)
+        for name in ARCHIVE_TABLES:
+            tables.reopened(name)
+    return count

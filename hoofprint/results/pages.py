@@ -8,9 +8,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from hoofprint.archive.runners import shares_total
 from hoofprint.functions.numbers import identifier
 from hoofprint.functions.runner_cells import is_void
-from hoofprint.functions.sql import Expr, columns, each, named
+from hoofprint.functions.sql import Expr, columns, each, named, struct
 from hoofprint.operators.extraction import LEAD, TEXT, TEXT_NODES, Rule, Take, extract
 from hoofprint.operators.rows import first_per_key, latest
 from hoofprint.scratch import materialize
@@ -128,6 +129,10 @@ def _linked_id(href: Expr) -> Expr:
     return identifier(_href_segment(href, 3))
 
 
+def _shares_total(runner: Expr) -> Expr:
+    return shares_total(f"get({runner}.margins, 0)", f"get({runner}.margins, 1)")
+
+
 def header_cells(pages: DataFrame) -> DataFrame:
     """Add the cells of `HEADER`, named as in the `race_headers` table."""
     return pages.withColumns(
@@ -141,17 +146,26 @@ def header_cells(pages: DataFrame) -> DataFrame:
 
 
 def runner_cells(pages: DataFrame) -> DataFrame:
-    """One row per runner with the cells of `RUNNERS`, named as in the `runner_lines` table."""
-    # The prize list stands apart from the table and starts with a label.
-    with_prizes = "transform(page.runners, (runner, at) -> struct(runner, get(page.prizes, at + 1) AS prize))"
+    """One row per runner with the cells of `RUNNERS`, named as in the `runner_lines` table.
+
+    `leading_cells` are the margins that give a runner's total, which in a dead heat may be an earlier runner's.
+    """
+    earlier = f"filter(slice(page.runners, 1, at), other -> NOT {_shares_total('other')})"
+    line = struct(
+        runner="runner",
+        # The prize list stands apart from the table and starts with a label.
+        prize="get(page.prizes, at + 1)",
+        leader=f"if({_shares_total('runner')}, try_element_at({earlier}, -1), runner)",
+    )
     # Only a cell with a dash, as in 'Sire - Dam (Damsire)', starts with a sire.
     sire_at = "if(contains(runner.pedigree.text, '-'), 0, -1)"
     links = {name: f"runner.{name}" for name in PROFILE_LINKS} | {
         name: f"get(runner.pedigree.links, {sire_at} + {step})" for step, name in enumerate(("sire", "dam", "damsire"))
     }
+    lines = f"transform(page.runners, (runner, at) -> {line})"
     race_columns = [name for name in pages.columns if name != "page"]
     return (
-        pages.selectExpr(*race_columns, f"posexplode({with_prizes}) AS (position, line)")
+        pages.selectExpr(*race_columns, f"posexplode({lines}) AS (position, line)")
         .selectExpr(*race_columns, "position + 1 AS line_no", "line.*")
         .withColumns(
             columns(
@@ -163,10 +177,11 @@ def runner_cells(pages: DataFrame) -> DataFrame:
                 dam_country=f"{links['dam']}.country",
                 margin="get(runner.margins, 0)",
                 margin_total="get(runner.margins, 1)",
+                leading_cells="if(leader IS NULL, NULL, nvl(leader.margins, array()))",
                 headgear="concat(runner.headgear.code, nvl(get(runner.headgear.notes, 1), ''))",
             )
         )
-        .drop("runner")
+        .drop("runner", "leader")
     )
 
 

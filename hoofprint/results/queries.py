@@ -15,7 +15,7 @@ from hoofprint.operators.extraction import Rule, Take, apply_rules
 from hoofprint.plans.queries import BACKFILL_YEARS, FIRST_DAY, LAST_DAY
 from hoofprint.plans.requests import ResultsRequest
 from hoofprint.results import pages
-from hoofprint.results.captures import new_captures
+from hoofprint.results.captures import new_captures, write_captures
 from hoofprint.results.fields import FIELDS, PRICE_FIELDS, ResultsSettings
 from hoofprint.results.job import DEFAULT_SETTINGS, run_results
 from hoofprint.results.output import ResultsOutput
@@ -141,12 +141,13 @@ def page_column_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_into_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the landed pages that the archive lacks as its two tables of raw cells, and list the new captures."""
+    """Write the landed pages that the archive lacks as its two tables of raw cells, and list the new captures.
+
+    This leaves the data folder as it is. `archive_new_pages` adds the same captures to it.
+    """
     output = output or scratch_folder(spark, "captures")
     with publishing(spark, output) as folder:
-        headers, lines = new_captures(Tables(spark, data_dir))
-        headers.write.parquet(f"{folder}/race_headers.parquet")
-        lines.write.parquet(f"{folder}/runner_lines.parquet")
+        write_captures(new_captures(Tables(spark, data_dir)), folder)
     written = Tables(spark, output)
     captures = with_line_count(written["race_headers"], written["runner_lines"])
     return captures.select("capture_id", "race_id", "race_date", "course_id", "line_count")

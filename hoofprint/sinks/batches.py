@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from hoofprint.files import Files, publishing
 from hoofprint.functions.sql import columns
+from hoofprint.operators.ranges import covering_ranges
 
 BATCHES_PER_SNAPSHOT = 50
 
@@ -63,7 +64,7 @@ class KeyedTable:
     """A Parquet table in which all rows of a key are replaced together.
 
     An upsert appends only the keys it changes, and a reader takes each key from the newest batch that
-    has it. Now and then the batches so far are folded into a snapshot, after which they are no longer read.
+    has it. Now and then the batches so far are folded into a snapshot in key order, and are then no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
@@ -80,13 +81,18 @@ class KeyedTable:
         folders = [*map(self.snapshots.folder, snapshot), *map(self.batches.folder, later)]
         return read_parquet(self.spark, f"{self.schema}, batch_no bigint", folders)
 
+    def batch(self, number: int) -> DataFrame:
+        """The rows that one upsert brought."""
+        return read_parquet(self.spark, self.schema, [self.batches.folder(number)])
+
     def history_of(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The history of the values that `wanted` has in a `column`. Their range lets Parquet skip other files."""
+        """The history of the values that `wanted` has in a `column`. Their ranges let Parquet skip other files."""
         history = self.history()
         if not self.batches.numbers():
             return history
-        lowest, highest = wanted.selectExpr(f"min({column})", f"max({column})").collect()[0]
-        return history.where(F.col(column).between(lowest, highest)).join(wanted, column, "left_semi")
+        covered, _ = covering_ranges(wanted, column)
+        values = wanted.selectExpr(f"{column} AS _wanted").distinct()
+        return history.where(covered).join(values, F.expr(f"{column} <=> _wanted"), "left_semi")
 
     def read(self) -> DataFrame:
         age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch_no DESC)"
@@ -107,7 +113,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         for newest in self.batches.numbers()[-1:]:
-            self._write(self.snapshots, newest, self.read())
+            self._write(self.snapshots, newest, self.read().orderBy(*self.keys))
 
     def _write(self, target: Batches, number: int, rows: DataFrame) -> None:
         if target.has(number):

@@ -1,18 +1,21 @@
 """Landed HTTP responses: what their urls identify, and the JSON in their bodies."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoofprint.functions.dates import ISO_DATE
 from hoofprint.functions.numbers import IDENTIFIER
 from hoofprint.functions.sql import Expr, columns, literal, struct
 from hoofprint.functions.text import anchored, captured, matches
-from hoofprint.operators.rows import evaluated_once, latest
-
-HOST = "https://turf.example"
+from hoofprint.operators.ranges import covering_ranges
+from hoofprint.operators.rows import BROADCAST_ROWS, evaluated_once, latest
+from hoofprint.scratch import checkpoint
+from hoofprint.sources.origin import Origin
 
 # The values that urls carry, with their pattern and type.
 URL_PARTS = {
@@ -33,20 +36,20 @@ class UrlForm:
 
     template: str
 
-    def _pieces(self) -> list[tuple[str, str | None]]:
-        return [(text, part) for text, part, _, _ in Formatter().parse(HOST + self.template)]
+    def _pieces(self, origin: Origin) -> list[tuple[str, str | None]]:
+        return [(origin.host, None), *((text, part) for text, part, _, _ in Formatter().parse(self.template))]
 
-    def build(self, **values: Expr) -> Expr:
+    def build(self, origin: Origin, **values: Expr) -> Expr:
         """The url for the given values; a part left out is taken from the column of its name."""
         pieces = [
             f"{literal(text)}, string({values.get(part, part)})" if part else literal(text)
-            for text, part in self._pieces()
+            for text, part in self._pieces(origin)
         ]
         return f"concat({', '.join(pieces)})"
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add `url_fits` and a column for each part of `url`, null unless the whole url fits."""
-        pieces = self._pieces()
+        pieces = self._pieces(Origin.of(rows.sparkSession))
         parts = [part for _, part in pieces if part]
         pattern = anchored("".join(re.escape(text) + (f"({URL_PARTS[p][0]})" if p else "") for text, p in pieces))
         values = {
@@ -82,23 +85,27 @@ def successful(fetches: DataFrame, form: UrlForm) -> DataFrame:
 def narrowed(fetches: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """Fetches, with parsed urls, cut down towards those whose key is in the one column of `wanted`.
 
-    Bodies are nearly all of a table's bytes, so the urls are searched first. The range of fetch ids found lets
-    Parquet skip other files. If most fetches are wanted the rest stay too, which spares the bodies a shuffle.
+    Bodies are nearly all of a table's bytes, so the urls are searched first, and tight ranges of the fetch ids
+    found let Parquet skip other files. Bodies are never shuffled: if the ids are too many to broadcast, the other
+    fetches inside those ranges stay.
     """
     if wanted is None:
         return fetches
-    marked = fetches.join(wanted.selectExpr("*", "true AS is_wanted").distinct(), wanted.columns, "left")
-    wanted_id = "if(is_wanted, fetch_id, NULL)"
-    lowest, highest, mostly_wanted = marked.selectExpr(
-        f"nvl(min({wanted_id}), 1)", f"nvl(max({wanted_id}), 0)", "2 * count(is_wanted) > count(*)"
-    ).collect()[0]
-    in_range = fetches.where(f"fetch_id >= {lowest}L AND fetch_id <= {highest}L")
-    return in_range if mostly_wanted else in_range.join(wanted, wanted.columns, "left_semi")
-
-
-def current_race_fetches(fetches: DataFrame, form: UrlForm, races: DataFrame | None = None) -> DataFrame:
-    """Each race's newest successful fetch, whatever its body. Races not in `races`, if given, may be left out."""
-    return latest(narrowed(successful(fetches, form), races), ["race_id"], ["fetch_id"])
+    ids = checkpoint(fetches.join(wanted, wanted.columns, "left_semi").select("fetch_id"))
+    covered, count = covering_ranges(ids, "fetch_id")
+    in_range = fetches.where(covered)
+    return in_range.join(F.broadcast(ids), "fetch_id", "left_semi") if count <= BROADCAST_ROWS else in_range
+
+
+def current_race_fetches(
+    fetches: DataFrame, form: UrlForm, read: Callable[[DataFrame], DataFrame], races: DataFrame | None = None
+) -> DataFrame:
+    """What `read` makes of each race's newest successful fetch, whatever its body.
+
+    `read` keeps every row with its `race_id` and `fetch_id`. It comes first, so that no body is shuffled. Races
+    not in `races`, if given, may be left out.
+    """
+    return latest(read(narrowed(successful(fetches, form), races)), ["race_id"], ["fetch_id"])
 
 
 def with_json(rows: DataFrame, text: Expr, schema: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.files import Files
+from hoofprint.sinks.batches import Batches
 
 # One landed HTTP response. A higher fetch_id is newer.
 FETCH = "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string"
@@ -38,9 +38,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Tables whose rows are parsed straight after the scan, at a cost far above that of reading them.
-COSTLY_TO_PARSE = ("result_pages", "pages", "exchange_prices")
-SMALL_BYTES_PER_CORE = 8 << 20
+# The archive grows by batches of both its tables, each below `<folder>/captures`.
+ARCHIVE_TABLES = ("race_headers", "runner_lines")
 
 
 class Tables(dict[str, DataFrame]):
@@ -54,17 +53,16 @@ class Tables(dict[str, DataFrame]):
         super().__init__(given)
         self.spark = spark
         self.folder = folder
+        self._given = given
 
     def __missing__(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        self[name] = self._spread(table, path) if name in COSTLY_TO_PARSE else table
+        added = self.added_captures().parts(f"{name}.parquet") if name in ARCHIVE_TABLES else []
+        self[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet", *added)
         return self[name]
 
-    def _spread(self, table: DataFrame, path: str) -> DataFrame:
-        """Deal out the rows of a lone file that is too small to give every core a row group."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Files(self.spark, path).file_size(path)
-        if size is None or size >= cores * SMALL_BYTES_PER_CORE:
-            return table
-        return table.repartition(cores, table.columns[0])
+    def added_captures(self) -> Batches:
+        return Batches(self.spark, f"{self.folder}/captures")
+
+    def reopened(self, name: str) -> DataFrame:
+        """A table with the files that it has now. A DataFrame keeps to those it found when it was opened."""
+        return self._given[name] if name in self._given else self.__missing__(name)

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.sources.fetches import HOST
+from hoofprint.sources.origin import Origin
 from hoofprint.sources.tables import SCHEMAS
 
+HOST = Origin().host
 DAY = date(2024, 5, 3)
 NOON = datetime(2024, 5, 3, 12)
 

@@ -30,7 +30,7 @@ EXAMPLES = {
         "Cup grade II Trial": "Grade Ii",
         "Cup (Listed Race)": "Listed",
         "Group 1 Cup": None,
-        "Forte Mile Guaranteed Minimum Value £60000 (Group": "Group 2",
+        "Long Mile Guaranteed (Group": None,
     },
     race_cells.race_class: {
         ("(Class 5)", "Cup (Class D)", None): "Class 5",
@@ -45,7 +45,7 @@ EXAMPLES = {
         "Cup (Group 2) (Class 1)": "Cup (Group 2)",
         "Mares' Cup (Listed Race)": "Mares Cup",
         "(Listed)": None,
-        "Forte Mile Guaranteed Minimum Value £60000 (Group": "Sandown Mile",
+        "Long Mile Guaranteed (Group": "Long Mile Guaranteed (Group",
     },
     race_cells.race_type: {
         (5.0, "8 hurdles", "A Hurdle"): "Flat",

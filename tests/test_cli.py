@@ -1,10 +1,14 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
+from hoofprint.analysis.queries import horse_form_history
 from hoofprint.cli import main
+from hoofprint.results.output import ResultsOutput
 from tests import builders
 from tests.builders import DAY, write_tables
+from tests.comparison import tuples
 
 
 def test_results_take_prices_loaded_from_a_folder_of_files(spark, tmp_path, capsys):
@@ -59,3 +63,51 @@ def test_a_query_is_written_as_parquet(spark, awkward, tmp_path):
 def test_a_refused_request_ends_with_status_two(spark, tmp_path, capsys):
     assert main(f"results --data {write_tables(tmp_path)} --output {tmp_path}/out -y 2020".split(), spark) == 2
     assert "needs a type" in capsys.readouterr().err
+
+
+def test_both_jobs_run_on_another_host_with_the_users_own_settings(spark, tmp_path, monkeypatch):
+    def moved(fetch: dict) -> dict:
+        return fetch | {"url": fetch["url"].replace(builders.HOST, "https://gallops.example")}
+
+    course_info = '{"z": 1.0, "a": 2.50}'
+    card = builders.card_page(1, DAY, "Old Heath", "14:00")
+    card["body"] = card["body"].replace('{"shape": "oval", "bends": [1, {"x": null}]}', course_info)
+    mistyped = {"horseUid": 4, "daysSinceLastRun": "12", "weightCarriedLbs": 126.0, "silkImagePath": "4"}
+    write_tables(
+        tmp_path / "data",
+        index_pages=[moved(builders.daily_index(builders.result_path(10)))],
+        result_pages=[moved(builders.result_page(1, 10, builders.runner_rows("1", "Fast One")))],
+        exchange_prices=[builders.price(1, "Fast One", file_name="dailyukwin03052024.csv")],
+        meeting_feeds=[moved(builders.meetings_feed(1, DAY, {"GB": [1]}))],
+        card_pages=[moved(card)],
+        card_runners=[moved(builders.runners_feed(1, 1, mistyped))],
+    )
+    monkeypatch.chdir(tmp_path)
+    Path("settings").mkdir()
+    Path("settings/user_results.toml").write_text("exchange_prices = true\n[fields.mine]\nbsp = true\nhorse = true\n")
+    Path("settings/user_origin.toml").write_text(
+        'host = "https://gallops.example"\nsilk_images = "https://caps.example/"\n'
+        'price_file_prefix = "daily"\nrelocated_venue = "Old Heath"\nhost_course = "New Heath"\n'
+    )
+    own, folders = spark.newSession(), f"--data {tmp_path}/data --output {tmp_path}/out"
+
+    for options in ("", "--clean"):
+        assert main(f"results {folders} -d 2024/05/03 -c 255 {options}".split(), own) == 0
+    request = tmp_path / "out/course/255/all/2024_05_03"
+    assert tuples(ResultsOutput.current(own, str(request)).csv()) == [("2.50", "Fast One (IRE)")]
+    assert (request / "CURRENT").read_text() == (request / "generation-000001/SUPERSEDED").read_text()
+
+    assert main(f"racecards {folders} --all-days".split(), own) == 0
+    document = (tmp_path / "out/days/2024-05-03.json").read_text()
+    (runner,) = json.loads(document)["GB"]["New Heath"]["14:00"]["runners"]
+    assert (runner["last_run"], runner["lbs"], runner["silk_url"]) == (12, 126, "https://caps.example/4.svg")
+    assert course_info in document
+
+
+def test_a_report_shows_a_freshly_captured_page(spark, tmp_path, capsys):
+    page = builders.result_page(1, 10, builders.runner_rows("1", "Fast One"))
+    data = write_tables(tmp_path, result_pages=[page], race_headers=[], runner_lines=[])
+    for added in (1, 0):
+        assert main(["capture", "--data", data], spark) == 0
+        assert capsys.readouterr().out.startswith(f"{added} captures")
+    assert tuples(horse_form_history(spark, data), "race_id", "horse_id") == [(10, 9_000_000_001)]

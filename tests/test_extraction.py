@@ -148,7 +148,8 @@ def test_the_fetch_ids_of_wanted_races_reach_the_parquet_scan(spark, tmp_path, c
     wanted = frame(spark, "race_id bigint", [(6,)])
     chosen = narrowed(RESULT_URL.parse(Tables(spark, data)["result_pages"]), wanted)
     chosen.explain("formatted")
-    assert "GreaterThanOrEqual(fetch_id,6), LessThanOrEqual(fetch_id,13)" in capsys.readouterr().out
+    ranges = (f"And(GreaterThanOrEqual(fetch_id,{number}),LessThanOrEqual(fetch_id,{number}))" for number in (6, 13))
+    assert f"Or({','.join(ranges)})" in capsys.readouterr().out
     assert tuples(chosen, "fetch_id") == [(6,), (13,)]
 
 

@@ -10,9 +10,8 @@ from hoofprint.plans.courses import catalogue
 from hoofprint.plans.requests import expanded, validated
 from hoofprint.plans.worklists import numbered, saved_worklist, urls_by_year
 from hoofprint.sources.dictionaries import read_courses, read_dictionaries
-from hoofprint.sources.fetches import HOST
 from hoofprint.sources.tables import FETCH, SCHEMAS
-from tests.builders import COURSES, fetch, frame, result_path
+from tests.builders import COURSES, HOST, fetch, frame, result_path
 from tests.comparison import records, tuples
 
 BAD_DATES = ["2023/02/29", "1986/12/31", "2025/01/01", "2024-05-01", " 2024/5/1"]
