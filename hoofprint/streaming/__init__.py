@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 Sources arrive months late and are amended years later, so no job drops a row for being late, and no result
-depends on how the rows were batched.
+depends on how the rows were batched. The one job that has to forget, in `price_pairs`, quarantines late rows.
 """

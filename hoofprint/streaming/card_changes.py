@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from hoofprint.functions.sql import named
 from hoofprint.operators.rows import latest, with_previous
 from hoofprint.racecards.runners import with_runners
-from hoofprint.sinks.batches import KeyedTable
 from hoofprint.sources.fetches import CARD_RUNNERS_URL, successful
 from hoofprint.streaming.job import UpsertJob
 
@@ -63,7 +62,6 @@ class CardChanges(UpsertJob):
         return {"runners": self.upserting(self.stream("card_runners"), self._touched_races)}
 
     def _touched_races(self, batch: DataFrame, number: int) -> DataFrame:
-        versions = KeyedTable(self.spark, f"{self.output}/versions", ["fetch_id"], ENTRY_SCHEMA)
+        versions = self.facts("versions", ["fetch_id"], ENTRY_SCHEMA)
         versions.upsert(version_entries(batch), number)
-        arrived = versions.history().where(f"batch_no = {number}").select("race_id")
-        return runner_states(versions.history_of(arrived, "race_id"))
+        return runner_states(versions.history_of(versions.batch(number), "race_id"))

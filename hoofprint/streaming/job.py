@@ -1,7 +1,7 @@
 """What all streaming jobs share: the landing folder, checkpoints, triggers and idempotent writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -73,7 +73,17 @@ class UpsertJob(StreamJob):
 
     def __init__(self, tables: Tables, landing: str, output: str):
         super().__init__(tables, landing, output)
-        self.table = KeyedTable(self.spark, f"{output}/table", self.KEYS, self.SCHEMA)
+        self.table = self.facts("table", self.KEYS, self.SCHEMA)
+        self._held: list[DataFrame] = []
+
+    def facts(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
+        """A table of the job's own, below its output."""
+        return KeyedTable(self.spark, f"{self.output}/{name}", keys, schema)
+
+    def held(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once for the current batch. They leave no file, and lost parts are computed again."""
+        self._held.append(rows.persist())
+        return rows
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -87,7 +97,11 @@ class UpsertJob(StreamJob):
             if self.table.batches.has(number):
                 # The rows are stored, but stateful operators commit only when their output is consumed.
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            try:
                 self.table.upsert(changes(batch, number), number)
+            finally:
+                while self._held:
+                    self._held.pop().unpersist()
 
         return rows.writeStream.outputMode("update").foreachBatch(store)

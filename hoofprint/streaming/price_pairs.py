@@ -1,5 +1,6 @@
 """Result captures joined with their exchange records as both land, whichever comes first."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,22 +9,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hoofprint.archive.races import located
 from hoofprint.exchange.records import BLOCK, normalised_prices
+from hoofprint.files import Files
 from hoofprint.functions.sql import Expr, columns
+from hoofprint.sinks.batches import Batches
+from hoofprint.sources.tables import Tables
 from hoofprint.streaming.job import StreamJob
 
 PAIRING_WINDOW = timedelta(hours=168)
 # How far out of landing order the files of one folder may be read.
-DISORDER = "1 day"
+DISORDER = timedelta(days=1)
+MICROSECOND = timedelta(microseconds=1)
 # A block's records are dealt to this many state keys, each of which also gets the block's few captures.
 SALTS = 4
 
+MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"
 PAIR_SCHEMA = "capture_id bigint, line_id bigint, race_id bigint, horse string, bsp double"
+LATE_SCHEMA = "source string, capture_id bigint, line_id bigint, landed_at timestamp_ntz"
 
 
-def _with_arrival(rows: DataFrame) -> DataFrame:
+def _with_arrival(rows: DataFrame, disorder: timedelta) -> DataFrame:
     """Add the zone-less `landed_at` in `micros`, and as the instant `at` that a watermark needs."""
-    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"
-    return rows.withColumns(columns(micros=micros, at=f"timestamp_micros({micros})")).withWatermark("at", DISORDER)
+    stamped = rows.withColumns(columns(micros=MICROS, at=f"timestamp_micros({MICROS})"))
+    # Spark drops what is exactly as late as its delay, so that is a little longer than the one promised.
+    return stamped.withWatermark("at", f"{int(disorder.total_seconds()) + 2} seconds")
 
 
 def _within_window() -> list[Expr]:
@@ -33,7 +41,7 @@ def _within_window() -> list[Expr]:
     """
     loosely = f"INTERVAL {PAIRING_WINDOW.days + 1} DAYS"
     return [
-        f"abs(record.micros - capture.micros) <= {PAIRING_WINDOW // timedelta(microseconds=1)}",
+        f"abs(record.micros - capture.micros) <= {PAIRING_WINDOW // MICROSECOND}",
         f"record.at >= capture.at - {loosely}",
         f"record.at <= capture.at + {loosely}",
     ]
@@ -42,22 +50,58 @@ def _within_window() -> list[Expr]:
 class ResultsMeetPrices(StreamJob):
     """Each capture with the records of its block that landed within a week of it.
 
-    Both folders must be filled in landing order. The watermark then lets Spark forget every row that can
-    no longer find a partner, so the state holds about a week of each.
+    Both folders should be filled in landing order. The watermark then lets Spark forget every row that can
+    no longer find a partner, so the state holds about a week of each. A row that is read more than `disorder`
+    behind both folders may miss partners that are forgotten. It is listed in the `quarantine`.
     """
 
     STREAMED = ("race_headers", "exchange_prices")
 
+    def __init__(self, tables: Tables, landing: str, output: str, disorder: timedelta = DISORDER):
+        super().__init__(tables, landing, output)
+        self.disorder = disorder
+        self.batches = Batches(self.spark, f"{output}/pairs")
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        captures = located(_with_arrival(self.stream("race_headers")), self.tables["courses"]).selectExpr(
+        headers, prices = map(self.stream, self.STREAMED)
+        captures = located(_with_arrival(headers, self.disorder), self.tables["courses"]).selectExpr(
             "capture_id", "race_id", *BLOCK, "micros", "at", f"explode(sequence(0L, {SALTS - 1})) AS salt"
         )
-        records = normalised_prices(_with_arrival(self.stream("exchange_prices")), "micros", "at").selectExpr(
+        records = normalised_prices(_with_arrival(prices, self.disorder), "micros", "at").selectExpr(
             "line_id", "horse", "bsp", *BLOCK, "micros", "at", f"pmod(xxhash64(line_id), {SALTS}) AS salt"
         )
         conditions = [f"capture.{key} = record.{key}" for key in (*BLOCK, "salt")] + _within_window()
         pairs = captures.alias("capture").join(records.alias("record"), F.expr(" AND ".join(conditions)))
-        return {"pairs": self.appending(pairs.select("capture_id", "line_id", "race_id", "horse", "bsp"), "pairs")}
+        # Every row also goes past the join, so that the late ones are seen in the batch that drops them.
+        rows = pairs.select("capture_id", "line_id", "race_id", "horse", "bsp")
+        for source, arrivals, key in zip(self.STREAMED, (headers, prices), ("capture_id", "line_id")):
+            rows = rows.unionByName(arrivals.selectExpr(f"'{source}' AS source", key, "landed_at"), True)
+        return {"pairs": rows.writeStream.foreachBatch(self._store)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(PAIR_SCHEMA).parquet(f"{self.output}/pairs")
+        return self.batches.read("pairs", PAIR_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        """The captures and records that came too late to be sure of all their partners."""
+        return self.batches.read("late", LATE_SCHEMA)
+
+    def _store(self, batch: DataFrame, number: int) -> None:
+        """Publish a batch's pairs and late rows, with the `newest` landing time of each source so far."""
+        if self.batches.has(number):
+            # The join commits its state only when its output is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
+        files = Files(self.spark, self.output)
+        newest = json.loads(files.read_text(f"{self.batches.folder(number - 1)}/newest.json")) if number else {}
+        arrivals = batch.persist().where("landed_at IS NOT NULL").withColumns(columns(micros=MICROS))
+        try:
+            with self.batches.publishing(number) as folder:
+                batch.where("source IS NULL").write.parquet(f"{folder}/pairs")
+                if len(newest) == len(self.STREAMED):
+                    horizon = min(newest.values()) - self.disorder // MICROSECOND
+                    arrivals.where(f"micros < {horizon}").write.parquet(f"{folder}/late")
+                for source, micros in arrivals.groupBy("source").max("micros").collect():
+                    newest[source] = max(micros, newest.get(source, micros))
+                files.write_text(f"{folder}/newest.json", json.dumps(newest))
+        finally:
+            batch.unpersist()

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from hoofprint.functions.sql import schema_of
 from hoofprint.results.pages import HEADER, RUNNERS, current_pages, screened_fetches
 from hoofprint.results.rows import ROW_TYPES, result_rows
-from hoofprint.scratch import materialize
 from hoofprint.sinks.batches import Batches
 from hoofprint.streaming.job import UpsertJob
 
@@ -37,7 +36,7 @@ class ResultIngest(UpsertJob):
         return Batches(self.spark, f"{self.output}/quarantine")
 
     def _newer_races(self, batch: DataFrame, number: int) -> DataFrame:
-        fetches = materialize(screened_fetches(batch, HEADER | RUNNERS))
+        fetches = self.held(screened_fetches(batch, HEADER | RUNNERS))
         unusable = fetches.where("fault IS NOT NULL").selectExpr("fetch_id", "url", "fault AS reason")
         self._unusable().write_once(number, "fetches", unusable)
         pages = self.table.newer(current_pages(fetches), "fetch_id")

@@ -1,125 +1,118 @@
-"""Running totals. Spark's state store remembers what has been counted, so a batch costs only its own rows."""
+"""Running totals.
 
-from collections.abc import Iterator
+A repeat or an amendment may come years later, so no watermark could bound a state store. Instead each job keeps
+a table of the few facts it needs, and a batch works out afresh just the totals that it touches.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from hoofprint.archive.captures import LINE_KEY, current_headers
+from hoofprint.archive.captures import LINE_KEY, current_headers, distinct_lines
 from hoofprint.archive.races import with_region
-from hoofprint.archive.runners import with_details, with_position
-from hoofprint.exchange.records import normalised_prices, rejected_records
+from hoofprint.archive.runners import with_details
+from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS, normalised_prices, rejected_records
 from hoofprint.functions.runner_cells import is_void
 from hoofprint.functions.sql import named
-from hoofprint.scratch import materialize
-from hoofprint.session import defaults
+from hoofprint.operators.rows import first_per_key
 from hoofprint.streaming.job import UpsertJob
 
 ON_TIME_DAYS = 2
-COUNTED_CELLS = ("horse_id", "pos", "won", "rpr")
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-def first_sights(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Each row of a stream the first time it, or a copy with the same `keys`, arrives.
-
-    A stream's dropDuplicates() shuffles every row, which would send a flood of copies to one task. So each
-    task first merges the copies among its own rows.
-    """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates(keys)
-
-
-class RunningTotal(UpsertJob):
-    """A repeat may come at any time, so no watermark bounds the state. It is kept off the heap, in RocksDB."""
-
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        with defaults(self.spark, STATE_ON_DISK):
-            return super().start(interval)
-
-
-class CourseDayCounts(RunningTotal):
+class CourseDayCounts(UpsertJob):
     """Captures and distinct races per course and day, and how late they landed."""
 
     STREAMED = ("race_headers",)
     KEYS = ("course_id", "race_date")
     SCHEMA = """course_id string, race_date date, region string, captures bigint, races bigint,
                 late_captures bigint, max_delay_days int"""
+    ARRIVALS = "race_date date, course_id string, race_id bigint, arrival int, captures bigint, late bigint, delay int"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        headers = self.stream("race_headers")
-        captures = headers.select(*self.KEYS, *named(delay="datediff(date(landed_at), race_date)"))
-        # A stream cannot count distinct values, so the first sight of each race is counted instead.
-        new_races = first_sights(headers.select(*self.KEYS, "race_id"))
-        counts = (
-            captures.unionByName(new_races, allowMissingColumns=True)
-            .groupBy(*self.KEYS)
-            .agg(
-                *named(
-                    captures="count(delay)",
-                    races="count(race_id)",
-                    late_captures=f"count_if(delay > {ON_TIME_DAYS})",
-                    max_delay_days="max(delay)",
-                )
-            )
+        return {"counts": self.upserting(self.stream("race_headers"), self._touched_days)}
+
+    def _touched_days(self, batch: DataFrame, number: int) -> DataFrame:
+        delay = "datediff(date(landed_at), race_date)"
+        arrived = batch.groupBy(*self.KEYS, "race_id").agg(
+            *named(captures=f"count({delay})", late=f"count_if({delay} > {ON_TIME_DAYS})", delay=f"max({delay})")
         )
-        return {"counts": self.upserting(with_region(counts, self.tables["courses"]))}
+        arrivals = self.facts("arrivals", ["race_date", "course_id", "race_id", "arrival"], self.ARRIVALS)
+        arrivals.upsert(arrived.selectExpr("*", f"{number} AS arrival"), number)
+        totals = named(
+            captures="sum(captures)",
+            races="count(DISTINCT race_id)",
+            late_captures="sum(late)",
+            max_delay_days="max(delay)",
+        )
+        counts = arrivals.history_of(arrivals.batch(number), "race_date").groupBy(*self.KEYS).agg(*totals)
+        return with_region(counts, self.tables["courses"])
 
 
-class HourlyTurnover(RunningTotal):
+class HourlyTurnover(UpsertJob):
     """The amounts traded on the exchange per region and hour of racing. Repeated records count once."""
 
     STREAMED = ("exchange_prices",)
     KEYS = ("region", "race_date", "off_hour")
     SCHEMA = """region string, race_date date, off_hour int, selections bigint, pre_vol double, ip_vol double,
                 min_bsp double"""
+    SELECTIONS = "race_date date, digest binary, region string, off_hour int, pre_vol double, ip_vol double, bsp double"
 
     def writers(self) -> dict[str, DataStreamWriter]:
         records = self.stream("exchange_prices")
-        turnover = (
-            first_sights(normalised_prices(records).where("horse IS NOT NULL").drop("line_id"))
-            .groupBy("region", "race_date", *named(off_hour="int(left(off, 2))"))
-            .agg(
-                *named(
-                    selections="count(*)",
-                    pre_vol="sum(nvl(pre_vol, 0))",
-                    ip_vol="sum(nvl(ip_vol, 0))",
-                    min_bsp="min(bsp)",
-                )
-            )
-        )
         return {
-            "turnover": self.upserting(turnover),
+            "turnover": self.upserting(records, self._touched_days),
             "quarantine": self.appending(rejected_records(records), "quarantine"),
         }
 
+    def _touched_days(self, batch: DataFrame, number: int) -> DataFrame:
+        digest = f"unhex(md5(to_json(struct({', '.join([*BLOCK, 'horse', *PRICE_COLUMNS])}))))"
+        prices = normalised_prices(batch).where("horse IS NOT NULL")
+        arrived = prices.select(
+            "race_date", "region", "pre_vol", "ip_vol", "bsp", *named(digest=digest, off_hour="int(left(off, 2))")
+        )
+        selections = self.facts("selections", ["race_date", "digest"], self.SELECTIONS)
+        selections.upsert(arrived.distinct(), number)
+        totals = named(
+            selections="count(*)", pre_vol="sum(nvl(pre_vol, 0))", ip_vol="sum(nvl(ip_vol, 0))", min_bsp="min(bsp)"
+        )
+        of_those_days = selections.history_of(selections.batch(number), "race_date").drop("batch_no")
+        return of_those_days.distinct().groupBy(*self.KEYS).agg(*totals)
+
 
-class HorseRecords(RunningTotal):
-    """Each horse's career record and latest result, from the lines of the captures that are current at start."""
+class HorseRecords(UpsertJob):
+    """Each horse's career record and latest result, from the lines of the current captures.
+
+    The lines of all captures are kept, and every batch reads the headers anew. So an amended race counts once,
+    and a line that came before its header counts from the first batch after that has arrived.
+    """
 
     STREAMED = ("runner_lines",)
     KEYS = ("horse_id",)
     SCHEMA = """horse_id bigint, runs bigint, wins bigint, best_rpr int, last_date date, last_race_id bigint,
                 last_pos string"""
+    LINES = "capture_id bigint, line_no int, horse_id bigint, pos string, won boolean, rpr int"
+    RACES = "race_id bigint, capture_id bigint, race_date date, stored_version bigint"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        races = materialize(current_headers(self.tables["race_headers"]).select("capture_id", "race_id", "race_date"))
-        lines = self.stream("runner_lines").where(f"horse_id IS NOT NULL AND NOT {is_void('pos')}")
+        return {"records": self.upserting(self.stream("runner_lines"), self._touched_horses)}
+
+    def result(self) -> DataFrame:
+        """A horse whose runs were all amended away is stored without `runs`."""
+        return self.table.read().where("runs IS NOT NULL")
+
+    def _touched_horses(self, batch: DataFrame, number: int) -> DataFrame:
+        lines, races = self.facts("lines", LINE_KEY, self.LINES), self.facts("races", ["race_id"], self.RACES)
+        counted = batch.where(f"horse_id IS NOT NULL AND NOT {is_void('pos')}")
+        lines.upsert(with_details(distinct_lines(counted)), number)
+        races.upsert(races.newer(current_headers(self.tables.reopened("race_headers")), "capture_id"), number)
+
+        swapped = races.batch(number).selectExpr("explode(array(capture_id, stored_version)) AS capture_id").dropna()
+        touched = lines.batch(number).unionByName(lines.history_of(swapped, "capture_id").drop("batch_no"))
+        horses = self.held(touched.select("horse_id").distinct())
         last = "max(struct(race_date, race_id, line_no, pos))"
         records = (
-            first_sights(with_details(with_position(lines)).select(*LINE_KEY, *COUNTED_CELLS), LINE_KEY)
-            .join(races, "capture_id")
+            first_per_key(lines.history_of(horses, "horse_id"), LINE_KEY, ["batch_no"])
+            .join(races.read(), "capture_id")
             .groupBy("horse_id")
             .agg(
                 *named(
@@ -132,4 +125,4 @@ class HorseRecords(RunningTotal):
                 )
             )
         )
-        return {"records": self.upserting(records)}
+        return horses.join(records, "horse_id", "left")

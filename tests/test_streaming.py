@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from hoofprint.sources.tables import SCHEMAS, Tables
 from hoofprint.streaming.card_changes import CardChanges
 from hoofprint.streaming.price_pairs import ResultsMeetPrices
 from hoofprint.streaming.result_ingest import ResultIngest
-from hoofprint.streaming.totals import STATE_ON_DISK, CourseDayCounts, HorseRecords, HourlyTurnover
+from hoofprint.streaming.totals import CourseDayCounts, HorseRecords, HourlyTurnover
 from tests import builders
 from tests.builders import DAY, NOON, fetch, header, line, price, result_page, runner_rows, runners_feed
 from tests.comparison import tuples
@@ -45,9 +46,16 @@ class Site:
         return job
 
 
+def left_behind(spark) -> set:
+    """The session's scratch tables and cached data."""
+    scratch = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*")
+    return {*scratch, *spark.sparkContext._jsc.getPersistentRDDs().keySet()}
+
+
 def test_result_pages_replace_their_race_whatever_order_they_come_in(spark, tmp_path):
     two, void = (runner_rows("1", "A"), runner_rows("2", "B")), runner_rows("VOI", "A")
     site = Site(spark, tmp_path, ResultIngest)
+    before = left_behind(spark)
     site.deliver(result_pages=[result_page(1, 10, *two), result_page(5, 11, void), result_page(2, 12, *two)])
     job = site.deliver(
         result_pages=[
@@ -60,6 +68,7 @@ def test_result_pages_replace_their_race_whatever_order_they_come_in(spark, tmp_
     assert tuples(job.result(), "race_id", "fetch_id", "horse") == expected
     assert tuples(job.quarantine(), "fetch_id", "reason") == [(7, "http_error")]
     assert site.deliver().table.batches.numbers() == [0, 1]
+    assert left_behind(spark) <= before
 
 
 def test_a_stop_after_storing_a_batch_counts_nothing_twice(spark, tmp_path, monkeypatch):
@@ -77,14 +86,13 @@ def test_a_stop_after_storing_a_batch_counts_nothing_twice(spark, tmp_path, monk
     assert job.table.snapshots.numbers() == [1]
 
 
-def test_turnover_counts_a_repeated_record_once_and_keeps_its_state_on_disk(spark, tmp_path):
+def test_turnover_counts_a_repeated_record_once_without_a_state_store(spark, tmp_path):
     site = Site(spark, tmp_path, HourlyTurnover)
     site.deliver(exchange_prices=[price(1, "A", pptradedvol="10"), price(2, None), price(3, "B", event_dt="never")])
     job = site.deliver(exchange_prices=[price(4, " a ", pptradedvol="10.0"), price(5, "B", bsp="1.5", iptradedvol="3")])
     assert tuples(job.result()) == [("GB", DAY, 14, 2, 10.0, 3.0, 1.5)]
     assert tuples(spark.read.parquet(f"{job.output}/quarantine"), "line_id", "reason") == [(3, "bad_event_time")]
-    assert list(tmp_path.glob("output/checkpoints/turnover/state/**/*.changelog"))
-    assert not any(spark.conf.get(key, None) for key in STATE_ON_DISK)
+    assert not list(tmp_path.glob("output/checkpoints/turnover/state/*"))
 
 
 def test_a_horses_latest_result_is_not_the_last_to_arrive(spark, tmp_path):
@@ -96,6 +104,16 @@ def test_a_horses_latest_result_is_not_the_last_to_arrive(spark, tmp_path):
     assert tuples(job.result()) == [(7, 2, 1, 95, DAY, 10, None)]
 
 
+def test_amended_races_count_once_and_lines_may_precede_their_header(spark, tmp_path):
+    site = Site(spark, tmp_path, HorseRecords, race_headers=[header(1, 10)])
+    job = site.deliver(runner_lines=[line(1, 1, horse_id=7), line(1, 2, horse_id=8), line(3, 1, horse_id=9)])
+    assert tuples(job.result(), "horse_id", "runs", "wins") == [(7, 1, 1), (8, 1, 0)]
+
+    builders.write_tables(tmp_path / "data", race_headers=[header(1, 10), header(2, 10), header(3, 11)])
+    job = site.deliver(runner_lines=[line(2, 1, horse_id=7, pos="DSQ")])
+    assert tuples(job.result(), "horse_id", "runs", "wins") == [(7, 1, 0), (9, 1, 1)]
+
+
 def test_a_late_version_of_a_card_takes_its_place_in_fetch_order(spark, tmp_path):
     def ridden(horse, jockey, **more):
         return {"horseUid": horse, "jockeyUid": jockey, **more}
@@ -137,3 +155,13 @@ def test_captures_and_records_pair_within_a_week_and_are_then_forgotten(spark, t
     query.awaitTermination()
     assert tuples(job.result(), "capture_id", "line_id") == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)]
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) > 0
+    assert job.quarantine().isEmpty()
+
+
+def test_a_record_too_late_to_pair_is_quarantined(spark, tmp_path):
+    site = Site(spark, tmp_path, ResultsMeetPrices)
+    site.deliver(race_headers=[header(1, 10)], exchange_prices=[price(1, "A")])
+    late = [price(hours, "B", landed_at=NOON - timedelta(hours=hours)) for hours in (24, 48)]
+    job = site.deliver(exchange_prices=late)
+    assert tuples(job.result(), "capture_id", "line_id") == [(1, 1), (1, 24)]
+    assert tuples(job.quarantine(), "source", "line_id") == [("exchange_prices", 48)]
