@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_SIZE = 1 << 20
+# Spark's batches suit narrow rows. With whole texts, a task spends much of its time growing buffers for them.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_SIZE),
+}
 
 
 def arrow_schema(columns: str) -> pa.Schema:

@@ -16,7 +16,7 @@ from hoofprint.llm.simhash import near_duplicate_groups
 from hoofprint.llm.text_classifier import train_classifier
 from hoofprint.llm.unigrams import single_spaced, train_unigrams
 from hoofprint.llm.vocabulary import Vocabulary
-from hoofprint.llm.warc_reader import catalogue, read_archives
+from hoofprint.llm.warc_reader import catalogue
 from hoofprint.llm.warc_writer import ArchiveLayout, write_archives
 from hoofprint.scratch import scratch_folder
 
@@ -38,8 +38,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives in segments of 16 KiB, read those back, and list what each page became."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder, ArchiveLayout(segment_bytes=1 << 14))
-    listed = catalogue(read_archives(spark, folder))
-    return listed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return catalogue(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

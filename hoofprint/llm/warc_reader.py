@@ -4,7 +4,7 @@ Records in one piece are decoded in the task that reads them. Only segments are
 id of their first record, sorted by number and streamed past a check of their sequence and total length.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from itertools import groupby, repeat
 from operator import itemgetter
@@ -13,16 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.functions.sql import columns, named
-from hoofprint.llm.batches import SLICE_SIZE, arrow_schema, sliced
+from hoofprint.llm.batches import SLICE_SIZE, SMALL_BATCHES, arrow_schema, sliced
 from hoofprint.llm.warc_records import Record, digest, parsed, payload_of
 from hoofprint.operators.skew import salted_join
 from hoofprint.scratch import materialize
+from hoofprint.session import defaults
 
 RECORD = """
     record_id string, record_type string, page_id bigint, url string, date string, refers_to_record string,
-    fields map<string, string>, http_head string, payload binary, payload_digest string, segments int,
-    status string, file string"""
-_SEGMENT = "origin string, number bigint, fields map<string, string>, block binary, fault string, file string"
+    fields map<string, string>, http_head string, payload binary, payload_bytes bigint, payload_digest string,
+    segments int, status string, file string"""
+CONTENTS = ("fields", "http_head", "payload")
+# A scan gives decoded records and raw segments. Only the latter have an origin.
+_SCANNED = f"{RECORD}, origin string, number bigint, block binary, fault string"
 
 # Spark streams a gzip file only as lines. Every record has this letter in its date, so with it as the end of a
 # line, no line is much longer than a record.
@@ -44,11 +47,11 @@ def _rows(batches: Iterable[pa.RecordBatch], heavy: str) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _batches(rows: Iterable[dict], heavy: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += len(row[heavy] or b"") + _ROW_BYTES
+        size += len(row.get("payload") or row.get("block") or b"") + _ROW_BYTES
         if size >= SLICE_SIZE:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
@@ -62,15 +65,17 @@ def _origin(record: Record) -> str | None:
     return None
 
 
-def _stored(batches: Iterable[pa.RecordBatch], segmented: bool) -> Iterator[tuple[Record, str]]:
-    """The segments or the other records of a task's files, each checked against its block digest."""
+def _stored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Record, str]]:
+    """Every record of a task's files as it is stored, with its file."""
     for file, rows in groupby(_rows(batches, "piece"), itemgetter(0)):
         pieces = (_LINE_END.encode() + piece if number else piece for number, (_, piece) in enumerate(rows))
-        for record in parsed(pieces):
-            if bool(_origin(record)) == segmented:
-                if not record.fault and record.contradicts("warc-block-digest", digest(record.block)):
-                    record = record._replace(fault="digest_mismatch")
-                yield record, file
+        yield from zip(parsed(pieces), repeat(file))
+
+
+def _checked(record: Record) -> Record:
+    if not record.fault and record.contradicts("warc-block-digest", digest(record.block)):
+        return record._replace(fault="digest_mismatch")
+    return record
 
 
 def _decoded(record: Record, file: str, segments: int = 1) -> dict:
@@ -93,6 +98,7 @@ def _decoded(record: Record, file: str, segments: int = 1) -> dict:
         "fields": fields,
         "http_head": head,
         "payload": payload,
+        "payload_bytes": None if payload is None else len(payload),
         "payload_digest": payload_digest,
         "segments": segments,
         "status": fault or "ok",
@@ -123,21 +129,39 @@ def _reassembled(segments: Iterable[tuple]) -> Iterator[dict]:
     return repeat(_decoded(Record(records[0].fields, block, fault), first_file, len(parts)), max(copies, 1))
 
 
-def _decode_whole(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _batches((_decoded(*found) for found in _stored(batches, segmented=False)), "payload", schema)
+def _scan(wanted: Collection[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is `wanted` of `segments`, `whole` records and the `contents` of those."""
+    left_out = {} if "contents" in wanted else dict.fromkeys(CONTENTS)
 
+    def rows() -> Iterator[dict]:
+        for record, file in _stored(batches):
+            origin = _origin(record)
+            if origin and "segments" in wanted:
+                number = record.number("warc-segment-number")
+                yield {"origin": origin, "number": number, "file": file, **_checked(record)._asdict()}
+            elif not origin and "whole" in wanted:
+                yield _decoded(_checked(record), file) | left_out
+
+    return _batches(rows(), schema)
 
-def _list_segments(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        {"origin": _origin(record), "number": record.number("warc-segment-number"), **record._asdict(), "file": file}
-        for record, file in _stored(batches, segmented=True)
-    )
-    return _batches(rows, "block", schema)
 
+def _scanned(spark: SparkSession, path: str, *wanted: str) -> DataFrame:
+    return _pieces(spark, path).mapInArrow(partial(_scan, wanted, arrow_schema(_SCANNED)), _SCANNED)
 
-def _decode_segments(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _reassemble(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     origins = groupby(_rows(batches, "block"), itemgetter(0))
-    return _batches((record for _, segments in origins for record in _reassembled(segments)), "payload", schema)
+    return _batches((record for _, segments in origins for record in _reassembled(segments)), schema)
+
+
+def _records(whole: DataFrame, segments: DataFrame) -> DataFrame:
+    reassembled = (
+        segments.select("origin", "number", "fields", "block", "fault", "file")
+        .repartition("origin")
+        .sortWithinPartitions("origin", "number", "fault", "file")
+        .mapInArrow(partial(_reassemble, arrow_schema(RECORD)), RECORD)
+    )
+    return whole.select(*reassembled.columns).union(reassembled)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -151,25 +175,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Compressed files are streamed, and a broken gzip stream fails the job. A plain file is read in one piece, so
     it has to fit in memory, as does every payload. Files are scanned twice, which costs less than a shuffle.
     """
-    pieces, schema = _pieces(spark, path), arrow_schema(RECORD)
-    reassembled = (
-        pieces.mapInArrow(partial(_list_segments, arrow_schema(_SEGMENT)), _SEGMENT)
-        .repartition("origin")
-        .sortWithinPartitions("origin", "number", "fault", "file")
-        .mapInArrow(partial(_decode_segments, schema), RECORD)
-    )
-    return pieces.mapInArrow(partial(_decode_whole, schema), RECORD).union(reassembled)
+    return _records(_scanned(spark, path, "whole", "contents"), _scanned(spark, path, "segments"))
 
 
-def catalogue(records: DataFrame) -> DataFrame:
-    """The records without their contents, each with the `payload_bytes` and `payload_digest` of its full payload.
+def catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of `read_archives` without their `CONTENTS`, from a single scan that decodes and checks them all.
 
-    A revisit takes both from the record that it refers to, and that record's page id as `refers_to`. If no sound
-    record has that id, its status is `missing_original`.
+    A revisit takes `payload_bytes` and `payload_digest` from the record that it refers to, and that record's page
+    id as `refers_to`. If no sound record has that id, its status is `missing_original`.
     """
-    narrow = materialize(
-        records.withColumns(columns(payload_bytes="bigint(length(payload))")).drop("fields", "http_head", "payload")
-    )
+    with defaults(spark, SMALL_BATCHES):
+        scanned = materialize(_scanned(spark, path, "whole", "segments"))
+        records = _records(scanned.where("origin IS NULL"), scanned.where("origin IS NOT NULL"))
+        narrow = materialize(records.drop(*CONTENTS))
     originals = (
         narrow.where("payload_digest IS NOT NULL")
         .groupBy(*named(refers_to_record="record_id"))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 
 from hoofprint.files import Files, publishing
 from hoofprint.functions.sql import columns, named
-from hoofprint.llm.batches import sliced
+from hoofprint.llm.batches import SMALL_BATCHES, sliced
 from hoofprint.llm.warc_records import chunked, serialised
 from hoofprint.operators.skew import hot_keys, salted_join
 from hoofprint.scratch import materialize, with_totals
+from hoofprint.session import defaults
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -118,7 +119,8 @@ def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
                 payload="binary(nvl(string(html), ''))",
             )
         )
-        .withColumns(columns(digest=_base32("sha1(payload)")))
+        .withColumns(columns(digest="sha1(payload)"))
+        .withColumns(columns(digest=_base32("digest")))
         .withColumns(columns(name="md5(to_json(struct(page_id, url, digest)))"))
     )
     narrow = materialize(rows.where(f"length(payload) >= {min_revisit_bytes}").drop("payload"))
@@ -146,7 +148,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     lines = _planned(pages, layout.min_revisit_bytes).mapInArrow(partial(_lines, date, layout), "line binary")
     files = Files(spark, folder)
-    with publishing(spark, folder) as staging:
+    with publishing(spark, folder) as staging, defaults(spark, SMALL_BATCHES):
         written = f"{staging}-parts"
         writer = lines.selectExpr("string(line)").write.option("maxRecordsPerFile", layout.records_per_file)
         writer.text(written, compression="none", lineSep="\0")

@@ -68,7 +68,7 @@ def test_equal_payloads_revisit_the_largest_id(spark, tmp_path):
 
     def listed(name: str, pages, layout: ArchiveLayout) -> Counter:
         write_archives(pages, str(tmp_path / name), layout)
-        found = catalogue(read_archives(spark, str(tmp_path / name)))
+        found = catalogue(spark, str(tmp_path / name))
         return bag(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
     def expected(rows: list[tuple], newest: dict) -> Counter:
@@ -117,7 +117,7 @@ def test_segments_are_found_in_any_file_and_faults_are_named(spark, tmp_path):
         "cut": ("truncated", None),
         None: ("malformed", None),
     }
-    assert bag(catalogue(records), "record_id", "status")["orphan", "missing_original"] == 1
+    assert bag(catalogue(spark, str(tmp_path)), "record_id", "status")["orphan", "missing_original"] == 1
 
 
 @given(st.binary(), st.integers(1, 20))
