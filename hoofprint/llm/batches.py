@@ -15,6 +15,7 @@ SLICE_SIZE = 1 << 20
 # Spark's batches suit narrow rows. With whole texts, a task spends much of its time growing buffers for them.
 SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_SIZE),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
 }
 
 
