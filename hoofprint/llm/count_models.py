@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hoofprint.functions.sql import columns, named
-from hoofprint.llm.batches import lists_of, map_column, offsets_of, owners_of, sliced
+from hoofprint.llm.batches import SMALL_BATCHES, lists_of, map_column, offsets_of, run_starts, sliced
 from hoofprint.llm.documents import text
 from hoofprint.operators.skew import hot_keys, salted_join
 from hoofprint.scratch import materialize, with_totals
+from hoofprint.session import defaults
 
 KeysOf = Callable[[pa.Array], pa.ListArray]
 
@@ -33,7 +34,8 @@ COUNTS_IN_TASK = 1 << 20
 class CountModel:
     """`counts` has each `key` of the training texts with its `count`; they add up to `total`.
 
-    `weigh` takes distinct keys, seen in training or not, and returns each `key` with its weights.
+    `keys_of` gives every text at least one key. `weigh` takes distinct keys, seen in training or not, and returns
+    each `key` with its weights.
     """
 
     keys_of: KeysOf
@@ -42,6 +44,15 @@ class CountModel:
     weigh: Callable[[DataFrame], DataFrame]
 
 
+def _counted(keys: pa.Array) -> pa.Table:
+    """Integers are counted by sorting, which is several times faster than hashing them."""
+    if not pa.types.is_integer(keys.type):
+        return pa.table(pc.value_counts(keys).flatten(), ["key", "count"])
+    ordered = np.sort(keys.to_numpy())
+    starts = run_starts(ordered)
+    return pa.table([ordered[starts], np.diff(starts, append=len(ordered))], ["key", "count"])
+
+
 def _added_up(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("count", "sum")])
     return sums.select(["key", "count_sum"]).rename_columns(["key", "count"])
@@ -53,7 +64,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> tuple[DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in sliced(batches, "text"):
-            waiting.append(pa.table(pc.value_counts(keys_of(batch["text"]).flatten()).flatten(), ["key", "count"]))
+            waiting.append(_counted(keys_of(batch["text"]).flatten()))
             if sum(map(len, waiting)) > COUNTS_IN_TASK:
                 waiting = [_added_up(waiting)]
                 if len(waiting[0]) > COUNTS_IN_TASK // 2:
@@ -63,7 +74,8 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> tuple[DataFra
 
     partial_counts = docs.select(text()).mapInArrow(count, f"key {key_type}, count bigint")
     counts = partial_counts.groupBy("key").agg(*named(count="sum(count)"))
-    counts, seen = with_totals(materialize, counts, total="nvl(sum(count), 0)", distinct="count(*)")
+    with defaults(docs.sparkSession, SMALL_BATCHES):
+        counts, seen = with_totals(materialize, counts, total="nvl(sum(count), 0)", distinct="count(*)")
     return counts, seen["total"], seen["distinct"]
 
 
@@ -79,17 +91,15 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
 
 def _look_up(keys: pa.ListArray, common: pd.DataFrame) -> list:
     """For each text, its sum of every weight over the common keys, and then the list of its other keys."""
-    values = keys.flatten()
-    coded = values.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    rows = common.index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
-    owners = owners_of(offsets_of(keys.value_lengths().to_numpy()))
-
-    weights = np.zeros((common.shape[1], len(rows)))
-    weights[:, rows >= 0] = common.to_numpy()[rows[rows >= 0]].T
-    rare = np.flatnonzero((rows < 0)[codes])
-    rare_keys = lists_of(values.take(rare), np.searchsorted(owners[rare], np.arange(len(keys) + 1)))
-    return [*(np.bincount(owners, weight[codes], len(keys)) for weight in weights), rare_keys]
+    values, offsets = keys.flatten(), offsets_of(keys.value_lengths().to_numpy())
+    if pa.types.is_integer(values.type):
+        rows = common.index.get_indexer(values.to_numpy())
+    else:
+        coded = values.dictionary_encode()
+        rows = common.index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
+    rare = np.flatnonzero(rows < 0)
+    sums = [np.add.reduceat(np.append(common[name], 0.0)[rows], offsets[:-1]) for name in common]
+    return [*sums, lists_of(values.take(rare), np.searchsorted(rare, offsets))]
 
 
 def _rare_sums(rare: DataFrame, model: CountModel) -> DataFrame:
@@ -117,7 +127,8 @@ def sum_weights(docs: DataFrame, *models: CountModel, common_keys: int = COMMON_
         key_type = model.counts.schema["key"].dataType.simpleString()
         added += [*(f"{name} double" for name in names), f"keys_{number} array<{key_type}>"]
     looked_up = map_column(docs.select("doc_id", text()), "text", look_up, ", ".join(added))
-    stored = materialize(looked_up.selectExpr("*", "monotonically_increasing_id() AS row"))
+    with defaults(docs.sparkSession, SMALL_BATCHES):
+        stored = materialize(looked_up.selectExpr("*", "monotonically_increasing_id() AS row"))
 
     scored = stored
     for number, (model, names) in enumerate(zip(models, weight_names)):
