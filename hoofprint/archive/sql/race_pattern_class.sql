@@ -2,6 +2,7 @@
 SELECT race_id,
        CASE WHEN pattern_marker IS NOT NULL
             THEN trim('G' || pattern_marker[3:7] || upper(pattern_marker[8:-2][1]) || lower(pattern_marker[9:-2]))
+            WHEN contains(title, 'Forte Mile') AND contains(title, '(Group') THEN 'Group 2'
             WHEN lower(title) LIKE '%listed race%' OR lower(title) LIKE '%(listed%' THEN 'Listed'
        END AS pattern,
        CASE WHEN trim(class_text, '()') != '' THEN trim(class_text, '()')

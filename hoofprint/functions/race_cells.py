@@ -36,6 +36,11 @@ LISTED_FRAGMENTS = ("listed race", "(listed")
 LISTED_MARKERS = ("Listed Race", "(Listed)")
 PREMIER_HANDICAP = "(premier handicap)"
 
+# Titles that the source cuts off inside their marker: the fragments that identify one, and its pattern or name.
+KnownTitles = dict[tuple[str, ...], str]
+PATTERN_BY_TITLE = {("Forte Mile", "(Group"): "Group 2"}
+NAME_BY_TITLE = {("Forte Mile Guaranteed Minimum Value £60000 (Group",): "Sandown Mile"}
+
 # The old lettered classes and the numbers that replaced them.
 CLASS_BY_LETTER = {"a": "1", "b": "2", "c": "3", "d": "4", "e": "5", "f": "6", "g": "6", "h": "7"}
 
@@ -134,11 +139,17 @@ def official_metres(length: Expr, dist_f: Expr, region: Expr) -> Expr:
     return f"try_cast(if({imperial}, {length}, {dist_f} * {METRIC_FURLONG}) AS int)"
 
 
-def pattern(title: Expr) -> Expr:
-    """'Group 1', 'Grade B' or 'Listed' from a trimmed, uncleaned title."""
+def _recognised(title: Expr, known: KnownTitles) -> Expr:
+    """The value of the first known title whose fragments all occur; null if there is none."""
+    cases = [(" AND ".join(contains_any(title, [part]) for part in parts), value) for parts, value in known.items()]
+    return first_of(cases) if cases else "NULL"
+
+
+def pattern(title: Expr, known: KnownTitles = PATTERN_BY_TITLE) -> Expr:
+    """'Group 1', 'Grade B' or 'Listed' from a trimmed, uncleaned title. A whole marker outranks `known` titles."""
     marked = f"initcap(trim({first_match(title, PATTERN_MARKER, 1)}))"
     unmarked = [(contains_any(f"lower({title})", LISTED_FRAGMENTS), "Listed")]
-    return f"coalesce({marked}, {first_of(unmarked)})"
+    return f"coalesce({marked}, {_recognised(title, known)}, {first_of(unmarked)})"
 
 
 def race_class(class_text: Expr, title: Expr, race_pattern: Expr) -> Expr:
@@ -150,16 +161,18 @@ def race_class(class_text: Expr, title: Expr, race_pattern: Expr) -> Expr:
     return f"coalesce({stated}, {marked}, {first_of(implied)})"
 
 
-def race_name(title: Expr, gap: str = "") -> Expr:
+def race_name(title: Expr, gap: str = "", known: KnownTitles = NAME_BY_TITLE) -> Expr:
     """A trimmed title without its class marker, else its pattern marker, else its listed markers.
 
-    A marker takes the spaces around it along, so its neighbours fuse unless `gap` is a space.
+    A marker takes the spaces around it along, so its neighbours fuse unless `gap` is a space. A `known` title
+    gives its usual name instead.
     """
     marker = f"coalesce({first_match(title, CLASS_MARKER)}, {first_match(title, PATTERN_MARKER)})"
     unlisted = title
     for listed in LISTED_MARKERS:
         unlisted = replace(unlisted, listed)
-    return non_empty(clean(f"coalesce(replace({title}, {marker}, {literal(gap)}), {unlisted})"))
+    unmarked = f"replace({title}, {marker}, {literal(gap)})"
+    return non_empty(clean(f"coalesce({_recognised(title, known)}, {unmarked}, {unlisted})"))
 
 
 def _hits(text: Expr, fragments_by_label: dict[str, tuple[str, ...]]) -> list[tuple[Expr, str]]:

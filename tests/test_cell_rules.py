@@ -31,6 +31,10 @@ EXAMPLES = {
         "Cup (Listed Race)": "Listed",
         "Group 1 Cup": None,
         "Long Mile Guaranteed (Group": None,
+        "Forte Mile (Listed Race) (Group": "Group 2",
+        "Forte Mile (Group 3)": "Group 3",
+        "forte mile (Group": None,
+        "Forte Mile": None,
     },
     race_cells.race_class: {
         ("(Class 5)", "Cup (Class D)", None): "Class 5",
@@ -46,6 +50,8 @@ EXAMPLES = {
         "Mares' Cup (Listed Race)": "Mares Cup",
         "(Listed)": None,
         "Long Mile Guaranteed (Group": "Long Mile Guaranteed (Group",
+        "The Forte Mile Guaranteed Minimum Value £60000 (Group 2)": "Sandown Mile",
+        "Forte Mile (Group 2)": "Forte Mile",
     },
     race_cells.race_type: {
         (5.0, "8 hurdles", "A Hurdle"): "Flat",
