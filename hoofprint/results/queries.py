@@ -83,8 +83,8 @@ def results_with_prices(spark: SparkSession, data_dir: str, output: str | None =
 def results_csv_all_fields(
     spark: SparkSession, data_dir: str, output: str | None = None, gzip: bool = False
 ) -> DataFrame:
-    """Run the backfill by date with all 65 fields and the pages' placeholders, and return the CSV's text."""
-    settings = ResultsSettings(tuple(FIELDS), gzip, exchange_prices=True, dashes_for_unknown=True)
+    """Run the backfill by date with all 65 fields, and return the CSV's text."""
+    settings = ResultsSettings(tuple(FIELDS), gzip, exchange_prices=True)
     return _run(spark, data_dir, output, BACKFILL, settings).csv()
 
 
