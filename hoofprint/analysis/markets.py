@@ -6,6 +6,7 @@ from hoofprint.archive.captures import RUN_KEY
 from hoofprint.functions.sql import columns, first_of, named
 
 ODDS_BANDS = (1, 2, 3, 5, 8, 13, 21, 51)
+MARKET_RANK = "if(dec_odds IS NULL, NULL, rank() OVER (PARTITION BY capture_id ORDER BY dec_odds NULLS LAST))"
 
 # A price has moved if it changed by a quarter since the morning. Hundredths keep the comparison exact.
 MOVEMENT = """CASE WHEN 4 * rint(100 * bsp) <= 3 * rint(100 * morning_wap) THEN 'shortened'
@@ -19,7 +20,7 @@ def market_shares(runs: DataFrame) -> DataFrame:
     return runs.withColumns(
         columns(
             overround=f"if(every(dec_odds IS NOT NULL) OVER ({race}), sum(1 / dec_odds) OVER ({race}), NULL)",
-            market_rank=f"if(dec_odds IS NULL, NULL, rank() OVER ({race} ORDER BY dec_odds NULLS LAST))",
+            market_rank=MARKET_RANK,
         )
     ).select(*RUN_KEY, "dec_odds", "overround", *named(fair_chance="1 / dec_odds / overround"), "market_rank")
 

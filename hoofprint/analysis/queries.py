@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.analysis import breeding, declarations, form, markets, people, ratings, summaries, tracks
+from hoofprint.analysis import betting, breeding, declarations, form, markets, people, ratings, summaries, tracks
 from hoofprint.analysis.head_to_head import head_to_head
 from hoofprint.archive.captures import RaceStep, archived_runs, located_runs
 from hoofprint.archive.races import timed, with_furlongs, with_standing, with_type, with_venue
@@ -68,6 +68,13 @@ def odds_band_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.band_returns(priced(runs, tables, "race_code", "dec_odds", "won", "bsp"))
 
 
+def betting_system_backtest(
+    spark: SparkSession, data_dir: str, plan: betting.BettingPlan = betting.BettingPlan()
+) -> DataFrame:
+    """The daily profit, balance and drawdown of some betting systems, by default favourites and last-time winners."""
+    return betting.backtest(betting.candidates(Tables(spark, data_dir)), plan)
+
+
 def market_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How horses fared whose exchange price shortened or drifted since the morning."""
     tables = Tables(spark, data_dir)
