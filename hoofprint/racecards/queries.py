@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.functions.sql import named
-from hoofprint.racecards import profiles, statistics
+from hoofprint.racecards import drift, profiles, statistics
 from hoofprint.racecards.backlog import unfetched_urls
 from hoofprint.racecards.documents import read_cards
 from hoofprint.racecards.job import run_racecards
@@ -170,3 +170,8 @@ def racecards_full_document(spark: SparkSession, data_dir: str, output: str | No
     run_racecards(Tables(spark, data_dir), output, settings=EVERYTHING)
     place = "date date, region string, course string, off_time string, race_id bigint"
     return read_cards(spark, output, place).withColumnRenamed("date", "race_date")
+
+
+def feed_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the five card feeds with the JSON types it arrives in, to show new, lost and mistyped ones."""
+    return drift.field_types(drift.feed_documents(Tables(spark, data_dir)))
