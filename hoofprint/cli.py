@@ -18,6 +18,7 @@ from hoofprint.reports import available_queries
 from hoofprint.results.captures import archive_new_pages
 from hoofprint.results.fields import ResultsSettings
 from hoofprint.results.job import run_results
+from hoofprint.results.queue import run_queue
 from hoofprint.session import build_session
 from hoofprint.settings import user_settings
 from hoofprint.sources.dictionaries import read_courses
@@ -46,6 +47,11 @@ def _results(tables: Tables, args: argparse.Namespace) -> None:
     print(f"{output.folder}/run-*/csv")
 
 
+def _queue(tables: Tables, args: argparse.Namespace) -> None:
+    catalogue = run_queue(tables, tables["job_requests"], args.output)
+    print(f"{catalogue.outputs().count()} outputs in the catalogue, {catalogue.rejected().count()} requests refused")
+
+
 def _racecards(tables: Tables, args: argparse.Namespace) -> None:
     settings = CardSettings.load(args.settings)
     days = None if args.all_days else settings.days_from(args.run_date, day=args.day, days=args.days)
@@ -126,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--settings", default=user_settings("results"), help="a TOML file that chooses the fields")
     results.add_argument("--price-table", help="take prices from this output of the prices command")
 
+    command("queue", _queue, "Run all requests of the table job_requests together, and publish a catalogue.")
+
     racecards = command("racecards", _racecards, "Write one JSON document of racecards per day.")
     when = racecards.add_mutually_exclusive_group(required=True)
     when.add_argument("--day", type=int, metavar="N", help="only the Nth day; 1 is the run date")

@@ -19,6 +19,7 @@ from hoofprint.results.captures import new_captures, write_captures
 from hoofprint.results.fields import FIELDS, PRICE_FIELDS, ResultsSettings
 from hoofprint.results.job import DEFAULT_SETTINGS, run_results
 from hoofprint.results.output import ResultsOutput
+from hoofprint.results.queue import run_queue
 from hoofprint.scratch import scratch_folder
 from hoofprint.session import concurrently
 from hoofprint.sources.tables import Tables
@@ -111,6 +112,13 @@ def results_clean_rerun(spark: SparkSession, data_dir: str, first_run_on: date =
     return reduce(DataFrame.union, labelled).select("scope_kind", "scope_value", *RUN_KEY, "fetch_id", "horse", "pos")
 
 
+def results_request_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all submitted requests together, and return what the catalogue says about each output."""
+    tables = Tables(spark, data_dir)
+    catalogue = run_queue(tables, tables["job_requests"], output or scratch_folder(spark, "results"))
+    return catalogue.outputs().drop("folder", "files")
+
+
 def result_page_triage(spark: SparkSession, data_dir: str, refetch_list: str | None = None) -> DataFrame:
     """A verdict on every landed result fetch. The urls to fetch again are written to `refetch_list`."""
     verdicts = pages.triage(Tables(spark, data_dir)["result_pages"])
