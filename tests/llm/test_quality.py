@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hoofprint.llm.documents import read_table
 from hoofprint.llm.quality import FAULTS, URL_HOST, URL_PATH, drop_low_quality, quality_report
 from hoofprint.llm.site_priors import with_site_rates
 from hoofprint.llm.text_classifier import TextClassifier, Weights, train_classifier
@@ -81,3 +82,15 @@ def test_site_rates_are_the_posterior_means_of_the_nested_model(spark):
         covariance = shared[np.ix_(others, others)] + scatter.documents * np.eye(len(others))
         expected = scatter.mean + shared[row, others] @ np.linalg.solve(covariance, values[others] - scatter.mean)
         assert found[row] == pytest.approx(expected)
+
+
+def test_held_out_toxic_and_junk_documents_go_and_clean_ones_stay(spark, samples):
+    docs, labels = (read_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 4 = 0"
+    report = quality_report(docs, train_classifier(docs, labels.where(f"NOT {held_out}"), FAULTS))
+    kind = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'junk' ELSE 'clean' END"
+    judged = report.join(labels.where(held_out), "doc_id").selectExpr(f"{kind} AS kind", "int(keep) AS keep")
+    kept = dict(judged.groupBy("kind").avg("keep").collect())
+    assert kept["toxic"] < 0.1
+    assert kept["junk"] < 0.03
+    assert kept["clean"] > 0.99
