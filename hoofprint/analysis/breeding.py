@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from hoofprint.functions.sql import columns, named
 from hoofprint.operators import graph
-from hoofprint.scratch import materialize
+from hoofprint.operators.skew import hot_keys, salted_join
+from hoofprint.scratch import materialize, with_totals
 
 SIRE, DAM = 1, 2
 INBREEDING_GENERATIONS = 5
@@ -63,8 +64,10 @@ def dam_families(runs: DataFrame) -> DataFrame:
     families = members.groupBy("component").agg(
         *named(family_id="min(node)", family_size="count(*)", family_wins="sum(wins)")
     )
+    families, seen = with_totals(materialize, families, total="sum(family_size)")
+    large = hot_keys(families.selectExpr("component", "family_size AS count"), ["component"], seen["total"])
     return (
-        members.join(materialize(families), "component")
+        salted_join(members, families, ["component"], ["node"], hot=large)
         .withColumns(columns(horse_id="node"))
         .select("horse_id", "family_id", "family_size", "family_wins")
     )

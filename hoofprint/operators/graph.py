@@ -1,10 +1,11 @@
-"""Walks along links from a `node` to its `parent`. Links may form loops."""
+"""Walks along links from a `node` to its `parent`. Links may form loops, and one parent may have most of them."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hoofprint.functions.sql import each, named
+from hoofprint.functions.sql import named
+from hoofprint.operators.skew import hot_keys, salted_join
 from hoofprint.scratch import materialize, with_totals
 
 STRIDE = 4
@@ -13,21 +14,16 @@ STRIDE = 4
 def chains(links: DataFrame, longest: int) -> DataFrame:
     """Every chain of 1 to `longest` links, as `node`, `ancestor`, `steps` and the `flag` of its first link.
 
-    Meant for nodes with very few parents each, so that a node has few chains.
+    Meant for nodes with very few parents each, so that a node has few chains. Chains grow at the child's end,
+    where the hot keys are the same on every step: the parents with very many children.
     """
-    families = materialize(links.groupBy("node").agg(*named(links="collect_list(struct(flag, parent))")))
-    parents = families.selectExpr("node AS open_end", "links.parent AS parents")
-    found = families.selectExpr("node", "inline(links)").selectExpr(
-        "node", "flag", "parent AS ancestor", "1 AS steps", "parent AS open_end"
-    )
-    for steps in range(2, longest + 1):
-        # A chain that has been extended rides along under its own node, which spreads such rows evenly.
-        kept = "array(struct(ancestor, steps, node AS open_end))"
-        longer = each(
-            f"if(steps = {steps - 1}, parents, NULL)", f"struct(item AS ancestor, {steps} AS steps, item AS open_end)"
-        )
-        found = found.join(parents, "open_end", "left").selectExpr("node", "flag", f"inline(concat({kept}, {longer}))")
-    return found.drop("open_end")
+    links, seen = with_totals(materialize, links.select("node", "flag", "parent"), total="count(*)")
+    hot = hot_keys(links.groupBy("parent").count(), ["parent"], seen["total"])
+    found = direct = links.selectExpr("node", "flag", "parent AS ancestor", "1 AS steps")
+    for _ in range(longest - 1):
+        above = found.selectExpr("node AS parent", "ancestor", "steps + 1 AS steps")
+        found = direct.unionByName(salted_join(links, above, ["parent"], ["node"], hot=hot).drop("parent"))
+    return found
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
@@ -46,7 +42,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     onward = stride.selectExpr("node AS ancestor", "ancestor AS further", "steps AS more")
     layers = [stride]
     while not (frontier := layers[-1].where(f"steps = {STRIDE * len(layers)}")).isEmpty():
-        reached = frontier.join(onward, "ancestor").selectExpr(
+        reached = salted_join(frontier, onward, ["ancestor"], ["node"]).selectExpr(
             "node", "further AS ancestor", "steps + more AS steps", "flag"
         )
         known = reduce(DataFrame.union, layers)
@@ -66,7 +62,7 @@ def components(links: DataFrame) -> DataFrame:
     state = materialize(links.select("node", *named(jump="parent", lowest=lowest, component=lowest)))
     while True:
         ahead = state.selectExpr("node AS jump", "jump AS next_jump", "lowest AS lowest_ahead")
-        doubled = state.join(ahead, "jump").select(
+        doubled = salted_join(state, ahead, ["jump"], ["node"]).select(
             "node",
             *named(
                 moved="next_jump != jump",

@@ -60,6 +60,15 @@ def test_ancestors_of_a_deep_pedigree_with_loops(spark):
     assert tuples(graph.ancestors(frame(spark, "node bigint, flag int, parent bigint", links))) == sorted(expected)
 
 
+def test_a_parent_of_most_nodes_is_sliced_without_losing_or_repeating_a_link(spark):
+    line, foals = [(node, 1, node + 1) for node in range(6)], range(100, 400)
+    links = frame(spark, "node bigint, flag int, parent bigint", [*line, (6, 1, 6), *((foal, 2, 0) for foal in foals)])
+    assert "_slice" in graph.chains(links, 2)._jdf.queryExecution().optimizedPlan().toString()
+    expected = [(foal, ancestor, ancestor + 1, 2) for foal in foals for ancestor in range(7)]
+    assert tuples(graph.ancestors(links).where("node >= 100")) == expected
+    assert tuples(graph.components(links).groupBy("component").count(), "count") == [(307,)]
+
+
 @pytest.mark.parametrize("with_loops", [False, True])
 def test_components_of_long_chains_and_loops(spark, with_loops):
     ids = iter(random.Random(3).sample(range(1000), 1000))
