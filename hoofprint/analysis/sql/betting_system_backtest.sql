@@ -3,7 +3,8 @@ WITH selections AS (
     SELECT 'favourite' AS system_name, race_id, line_no FROM race_market_shares WHERE market_rank = 1
     UNION ALL SELECT 'last_time_winner', race_id, line_no FROM horse_form_history WHERE form LIKE '%1'
 ), outcomes AS (
-    SELECT race_id, line_no, race_date, won, count(*) FILTER (WHERE won) OVER (PARTITION BY race_id) AS winners FROM runs
+    SELECT race_id, line_no, race_date, won, count(*) FILTER (WHERE won) OVER (PARTITION BY race_id) AS winners
+    FROM runs
 ), races AS (
     SELECT system_name, race_date, race_id, count(*) AS backed, count(*) FILTER (WHERE won) AS landed,
            sum(CASE WHEN won THEN round(100 * bsp)::BIGINT // winners ELSE 0 END - 100) AS net

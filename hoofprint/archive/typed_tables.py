@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from hoofprint.archive.captures import LINE_KEY, current_headers, distinct_lines, void_captures, with_line_count
 from hoofprint.archive.races import typed_races
 from hoofprint.archive.runners import typed_runners
+from hoofprint.errors import InvalidRequest
 from hoofprint.functions.runner_cells import sex
 from hoofprint.functions.sql import columns, named
 from hoofprint.scratch import materialize
@@ -44,6 +45,8 @@ class TypedArchive:
     @classmethod
     def newest(cls, spark: SparkSession, path: str) -> "TypedArchive":
         builds = Batches(spark, path, "build")
+        if not builds.numbers():
+            raise InvalidRequest(f"No typed tables have been built below {path}.")
         return cls(spark, builds.folder(builds.next_number() - 1))
 
     def races(self) -> DataFrame:

@@ -7,14 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.archive.typed_tables import build_typed_tables
+from hoofprint.archive.typed_tables import TypedArchive, build_typed_tables
 from hoofprint.errors import InvalidDictionary, InvalidRequest, InvalidSettings
 from hoofprint.exchange.store import PriceTable
 from hoofprint.plans.courses import search
 from hoofprint.plans.requests import ResultsRequest
 from hoofprint.racecards.job import run_racecards
 from hoofprint.racecards.settings import CardSettings
-from hoofprint.reports import available_queries
+from hoofprint.reports import ON_TYPED_RUNS, available_queries
 from hoofprint.results.captures import archive_new_pages
 from hoofprint.results.fields import ResultsSettings
 from hoofprint.results.job import run_results
@@ -86,7 +86,12 @@ def _stream(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
-    result = available_queries()[args.name](tables.spark, tables.folder)
+    if not args.typed_tables:
+        result = available_queries()[args.name](tables.spark, tables.folder)
+    elif args.name in ON_TYPED_RUNS:
+        result = ON_TYPED_RUNS[args.name](TypedArchive.newest(tables.spark, args.typed_tables).runs())
+    else:
+        raise InvalidRequest(f"Only these queries run on typed tables: {', '.join(ON_TYPED_RUNS)}.")
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -156,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "Run a ready-made query or report.", writes=False)
     query.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--typed-tables", help="read this output of the archive command instead of the raw cells")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
 
     for name, run in (("courses", _courses), ("regions", _regions)):

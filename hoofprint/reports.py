@@ -5,7 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoofprint.analysis import breeding, form, markets, people, tracks
 from hoofprint.analysis import queries as analysis
+from hoofprint.analysis.head_to_head import head_to_head
 from hoofprint.archive import queries as archive
 from hoofprint.exchange import queries as exchange
 from hoofprint.models import queries as models
@@ -13,6 +15,23 @@ from hoofprint.plans import queries as plans
 from hoofprint.racecards import queries as racecards
 from hoofprint.results import queries as results
 
+# The queries that need nothing but typed runs. On a stored build they skip the merging and parsing of raw cells.
+ON_TYPED_RUNS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "horse_form_history": form.form_history,
+    "horse_condition_records": form.condition_records,
+    "horse_trainer_spells": form.trainer_spells,
+    "horse_head_to_head": head_to_head,
+    "trainer_rolling_form": people.rolling_trainer_form,
+    "season_leaderboards": people.leaderboards,
+    "race_market_shares": markets.market_shares,
+    "draw_bias": tracks.stall_bias,
+    "racing_activity_summary": tracks.activity,
+    "sire_progeny_records": breeding.progeny_records,
+    "pedigree_ancestors": breeding.known_ancestors,
+    "pedigree_inbreeding": breeding.inbreeding,
+    "female_families": breeding.dam_families,
+}
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of a `queries` module. Each takes a session and a data folder."""

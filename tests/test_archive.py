@@ -1,16 +1,18 @@
 """The stored tables of the archive, and the plans that read it."""
 
 from datetime import date, timedelta
+from functools import partial
 
-from hoofprint.analysis import markets, people
 from hoofprint.analysis.queries import trainer_rolling_form
 from hoofprint.archive.amendments import RunnerTable
 from hoofprint.archive.queries import finishing_times, race_distances
 from hoofprint.archive.typed_tables import TypedArchive, build_typed_tables
+from hoofprint.cli import main
+from hoofprint.reports import ON_TYPED_RUNS
 from hoofprint.results.captures import new_captures
 from hoofprint.sources.tables import SCHEMAS, Tables
 from tests.builders import NOON, frame, header, line, result_page, runner_rows, write_tables
-from tests.comparison import assert_same_rows, defined, records, tuples
+from tests.comparison import assert_same_rows, computed_together, defined, records, tuples
 
 
 def plan_of(rows, capsys) -> str:
@@ -42,9 +44,16 @@ def test_typed_tables_keep_faulty_rows_apart_and_can_be_built_again(spark, tmp_p
 
 
 def test_reports_run_on_the_stored_tables_too(spark, awkward, tmp_path):
-    runs = build_typed_tables(Tables(spark, awkward), str(tmp_path)).runs()
-    assert_same_rows(records(people.leaderboards(runs)), defined("season_leaderboards", awkward))
-    assert_same_rows(records(markets.market_shares(runs)), defined("race_market_shares", awkward))
+    options = f"--data {awkward} --typed-tables {tmp_path}/typed --output {tmp_path}/report".split()
+    assert main(["query", "race_market_shares", *options], spark) == 2
+
+    runs = build_typed_tables(Tables(spark, awkward), f"{tmp_path}/typed").runs()
+    for name, rows in computed_together({name: partial(query, runs) for name, query in ON_TYPED_RUNS.items()}).items():
+        assert_same_rows(rows.result(), defined(name, awkward))
+
+    assert main(["query", "race_names", *options], spark) == 2
+    assert main(["query", "race_market_shares", *options], spark) == 0
+    assert_same_rows(records(spark.read.parquet(f"{tmp_path}/report")), defined("race_market_shares", awkward))
 
 
 def test_unreadable_distances_are_reported(spark, tmp_path):
