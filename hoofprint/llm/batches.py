@@ -25,7 +25,7 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
-        return sum(map(_sizes, values.flatten()))
+        return sum(_sizes(field) for field in values.flatten() if not pa.types.is_primitive(field.type))
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()
 

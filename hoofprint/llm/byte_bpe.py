@@ -8,31 +8,30 @@ seams, and every chunk then encodes the pieces between its two.
 A pre-token longer than the overlap leaves no seam. From the last seam before it, the text is read as one chunk.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoofprint.functions.sql import named
-from hoofprint.llm.batches import lists_of, map_column, offsets_of
+from hoofprint.functions.sql import named, struct
+from hoofprint.llm.batches import lists_of, map_column, offsets_of, owners_of
 from hoofprint.llm.documents import text
+from hoofprint.llm.pre_tokens import pre_tokenise
 from hoofprint.llm.vocabulary import Vocabulary
 from hoofprint.scratch import materialize
 from hoofprint.session import shuffle_tasks
 
-# The split pattern that the vocabularies were trained with.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A boundary this near a chunk's end may depend on what was cut off, as in "'l" before another "l".
 LOOKAHEAD = 3
+# The most bytes of pieces whose ids a task keeps from one batch to the next.
+REMEMBERED_BYTES = 1 << 21
 
 _CUT = "cut array<struct<start: int, text: string>>"
-_SCANNED = "text string, lengths array<int>, head array<int>, tail array<int>"
+_SCANNED = "text string, head array<int>, tail array<int>"
 _IDS = "token_ids array<int>"
 
 
@@ -48,18 +47,33 @@ class Chunking:
             raise ValueError(f"The overlap must be over {LOOKAHEAD} characters and at most the stride.")
 
 
-def _pre_tokens(contents: Iterable[str]) -> list[list[str]]:
-    return list(map(regex.compile(PATTERN).findall, contents))
+class _Encoder:
+    """Turns lists of pieces into lists of ids. Common pieces come up early, so it remembers the first it meets."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-def _encode_pieces(vocabulary: Vocabulary, chunks: list[list[str]]) -> list[pa.ListArray]:
-    encoded = vocabulary.encode_pieces(pa.array(list(chain.from_iterable(chunks)), pa.string()))
-    piece_offsets = offsets_of([len(pieces) for pieces in chunks])
-    return [lists_of(encoded.flatten(), offsets_of(encoded.value_lengths().to_numpy())[piece_offsets])]
+    def __call__(self, chunks: pa.ListArray) -> pa.ListArray:
+        coded = chunks.flatten().dictionary_encode()
+        # Looked up this way round, only the batch's few distinct pieces need a hash table.
+        met_again = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._vocabulary.encode_pieces(new)])
+        if self._pieces.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+
+        encoded = ids.take(places[coded.indices.to_numpy()])
+        piece_offsets = offsets_of(chunks.value_lengths().to_numpy())
+        return lists_of(encoded.flatten(), offsets_of(encoded.value_lengths().to_numpy())[piece_offsets])
 
 
 def _encode_single_chunks(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    return map_column(rows, "text", lambda texts: _encode_pieces(vocabulary, _pre_tokens(texts.to_pylist())), _IDS)
+    encoder = _Encoder(vocabulary)
+    return map_column(rows, "text", lambda texts: [encoder(pre_tokenise(texts))], _IDS)
 
 
 def _cut(chunking: Chunking, texts: pa.Array) -> list:
@@ -70,16 +84,30 @@ def _cut(chunking: Chunking, texts: pa.Array) -> list:
     return [list(map(chunks_of, texts.to_pylist()))]
 
 
+class _PlacedPieces:
+    """The `pieces` of some chunks, each with its chunk among the `owners` and its character in that among `starts`."""
+
+    def __init__(self, texts: pa.Array):
+        chunks = pre_tokenise(texts)
+        self._offsets = offsets_of(chunks.value_lengths().to_numpy())
+        self.pieces, self.owners = chunks.flatten(), owners_of(self._offsets)
+        passed = offsets_of(pc.utf8_length(self.pieces).to_numpy())
+        self.starts = passed[:-1] - passed[self._offsets[self.owners]]
+
+    def by_chunk(self, values: pa.Array, wanted: np.ndarray) -> pa.ListArray:
+        """For each chunk, the values of its wanted pieces."""
+        return lists_of(values.filter(wanted), offsets_of(wanted)[self._offsets])
+
+
 def _find_boundaries(chunking: Chunking, texts: pa.Array) -> list:
-    """Each chunk again, the lengths of its pieces, and the boundaries in its overlaps from each overlap's start."""
-    lengths = [list(map(len, pieces)) for pieces in _pre_tokens(texts.to_pylist())]
-    boundaries = list(map(offsets_of, lengths))
+    """Each chunk again, and where pieces start in its two overlaps, counted from each overlap's start."""
+    placed = _PlacedPieces(texts)
 
-    def in_overlap(start: int) -> list[np.ndarray]:
-        last = start + chunking.overlap - LOOKAHEAD
-        return [(found[(found >= start) & (found <= last)] - start).astype(np.int32) for found in boundaries]
+    def in_overlap(start: int) -> pa.ListArray:
+        places = placed.starts - start
+        return placed.by_chunk(pa.array(places, pa.int32()), (places >= 0) & (places <= chunking.overlap - LOOKAHEAD))
 
-    return [texts, lengths, in_overlap(0), in_overlap(chunking.stride)]
+    return [texts, in_overlap(0), in_overlap(chunking.stride)]
 
 
 def _seams(chunks: DataFrame) -> DataFrame:
@@ -102,14 +130,12 @@ def _seams(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _encode_between_seams(vocabulary: Vocabulary, chunks: pa.StructArray) -> list[pa.ListArray]:
-    def pieces_of(chunk: dict) -> list[str]:
-        boundaries = offsets_of(chunk["lengths"])
-        begin, stop = chunk["seams"]
-        kept = boundaries[(boundaries >= begin) & (boundaries <= stop)]
-        return [chunk["text"][start:end] for start, end in pairwise(kept.tolist())]
-
-    return _encode_pieces(vocabulary, list(map(pieces_of, chunks.to_pylist())))
+def _encode_between_seams(encoder: _Encoder, chunks: pa.StructArray) -> list[pa.ListArray]:
+    """Cutting a chunk again costs less than storing and shuffling its pieces would."""
+    texts, begins, stops = chunks.flatten()
+    placed = _PlacedPieces(texts)
+    begins, stops = (seams.to_numpy()[placed.owners] for seams in (begins, stops))
+    return [encoder(placed.by_chunk(placed.pieces, (placed.starts >= begins) & (placed.starts < stops)))]
 
 
 def _encode_in_chunks(rows: DataFrame, vocabulary: Vocabulary, chunking: Chunking) -> DataFrame:
@@ -122,11 +148,10 @@ def _encode_in_chunks(rows: DataFrame, vocabulary: Vocabulary, chunking: Chunkin
     chunks = materialize(map_column(cut, "text", partial(_find_boundaries, chunking), _SCANNED))
     seams = _seams(chunks)
 
-    stitched = chunks.join(seams.where("NOT stranded"), ["row", "start"]).selectExpr(
-        "row", "start", "struct(text, lengths, array(begin - start, nvl(stop - start, length(text))) AS seams) AS chunk"
-    )
+    chunk = struct(text="text", begin="begin - start", stop="nvl(stop - start, length(text))")
+    stitched = chunks.join(seams.where("NOT stranded"), ["row", "start"]).select("row", "start", *named(chunk=chunk))
     remainders = rows.join(seams.where("stranded"), "row").selectExpr("row", "start", "substr(text, begin + 1) AS text")
-    parts = map_column(stitched, "chunk", partial(_encode_between_seams, vocabulary), _IDS).union(
+    parts = map_column(stitched, "chunk", partial(_encode_between_seams, _Encoder(vocabulary)), _IDS).union(
         _encode_single_chunks(remainders, vocabulary)
     )
     in_order = "flatten(sort_array(collect_list(struct(start, token_ids))).token_ids)"

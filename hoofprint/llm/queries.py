@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.functions.sql import Expr, literal
 from hoofprint.llm import byte_bpe, personal_data, secret_scan
+from hoofprint.llm.batches import SMALL_BATCHES
 from hoofprint.llm.boilerplate import boilerplate_report
 from hoofprint.llm.context_trees import code_lengths, train_context_trees
 from hoofprint.llm.decontamination import contamination_report
@@ -18,7 +19,8 @@ from hoofprint.llm.unigrams import single_spaced, train_unigrams
 from hoofprint.llm.vocabulary import Vocabulary
 from hoofprint.llm.warc_reader import catalogue
 from hoofprint.llm.warc_writer import ArchiveLayout, write_archives
-from hoofprint.scratch import scratch_folder
+from hoofprint.scratch import materialize, scratch_folder
+from hoofprint.session import defaults
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +98,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.load()
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
-        "*",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
-    )
-    decoded = byte_bpe.decode(encoded, vocabulary)
-    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    # Spelling the ids as JSON spares the JVM one string for each of them.
+    spelt = "replace(btrim(to_json(token_ids), '[]'), ',', ' ')"
+    with defaults(spark, SMALL_BATCHES):
+        encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
+            "*", "bigint(size(token_ids)) AS n_tokens", f"sha2({spelt}, 256) AS ids_sha256"
+        )
+        decoded = byte_bpe.decode(encoded, vocabulary).selectExpr("*", "sha2(decoded, 256) AS decoded_sha256")
+        return materialize(decoded.drop("decoded"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoofprint.llm.byte_bpe import PATTERN, Chunking, decode, encode
+from hoofprint.llm.byte_bpe import Chunking, decode, encode
+from hoofprint.llm.pre_tokens import PATTERN, pre_tokenise
 from hoofprint.llm.vocabulary import Vocabulary
 from tests.llm.corpora import bag, documents, prose
 
@@ -30,7 +31,14 @@ def library_encoder(name: str = ENGLISH):
 
 
 def own_ids(text: str, name: str = ENGLISH) -> list[int]:
-    return vocabulary(name).encode_pieces(pa.array(regex.findall(PATTERN, text), pa.string())).flatten().to_pylist()
+    return vocabulary(name).encode_pieces(pre_tokenise(pa.array([text])).flatten()).flatten().to_pylist()
+
+
+@settings(max_examples=600, deadline=None)
+@given(st.lists(st.text() | st.text("'srevlmdt  \n\xa01.é😀") | st.text("'l "), max_size=6), st.integers(0, 2))
+def test_texts_cut_together_give_the_matches_of_the_pattern(texts, skipped):
+    pieces = pre_tokenise(pa.array(texts, pa.string())[skipped:])
+    assert pieces.to_pylist() == [regex.findall(PATTERN, text) for text in texts[skipped:]]
 
 
 @settings(max_examples=150, deadline=None)
@@ -59,6 +67,15 @@ def test_chunks_are_stitched_to_the_ids_of_one_pass(spark, chunking):
     assert found == Counter((n, tuple(library_encoder()(text or "")), (text or "").encode()) for n, text in rows)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2000])
+def test_ids_do_not_depend_on_what_a_task_remembers(spark, monkeypatch, remembered_bytes):
+    monkeypatch.setattr("hoofprint.llm.byte_bpe.REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr("hoofprint.llm.batches.SLICE_SIZE", 500)
+    texts = [prose(seed % 20, 60) for seed in range(90)]
+    encoded = encode(documents(spark, [*enumerate(texts)]), vocabulary(ENGLISH))
+    assert dict(encoded.collect()) == dict(enumerate(map(library_encoder(), texts)))
+
+
 def test_decoding_gives_raw_bytes_or_null(spark):
     half_a_character = library_encoder()("語")[:1]
     lists = [half_a_character, [], None, [1, None], [1, 50_256], [-1]]
