@@ -52,14 +52,18 @@ def choices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def chosen_prices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each matched run name of a block with the `price_line_id` and the price columns of its first candidate."""
+    records = prices.selectExpr("line_id AS price_line_id", *(name for name in PRICE_COLUMNS if name in prices.columns))
+    return choices(named_runs, prices).select(*NAME_IN_BLOCK, "price_line_id").join(records, "price_line_id")
+
+
 def with_prices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `price_line_id` and the price columns of each run's first candidate, even if a later one fits better.
 
     No run is lost or repeated. Both inputs are read twice, so store them first if they are costly.
     """
-    records = prices.selectExpr("line_id AS price_line_id", *(name for name in PRICE_COLUMNS if name in prices.columns))
-    chosen = choices(named_runs, prices).select(*NAME_IN_BLOCK, "price_line_id").join(records, "price_line_id")
-    return named_runs.join(chosen, NAME_IN_BLOCK, "left").drop("name")
+    return named_runs.join(chosen_prices(named_runs, prices), NAME_IN_BLOCK, "left").drop("name")
 
 
 def priced(runs: DataFrame, tables: Tables, *wanted: str) -> DataFrame:

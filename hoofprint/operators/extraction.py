@@ -61,7 +61,8 @@ class Rule:
     - a mapping from field names to any of these, which gives a struct
 
     The first match is taken, null if there is none, or a list of `every` match. `child` looks only directly
-    inside. `with_siblings` stretches a match over what follows it in its parent, up to the next match.
+    inside. `with_siblings` stretches a match over what follows it in its parent, up to the next match. A rule
+    that is not `wanted` matches nothing, so that a job can save its cost and keep the type of the result.
     """
 
     tag: str
@@ -72,6 +73,7 @@ class Rule:
     every: bool = False
     child: bool = False
     with_siblings: bool = False
+    wanted: bool = True
 
     def accepts(self, attributes: Mapping[str, str]) -> bool:
         if self.attribute is None:
@@ -84,10 +86,10 @@ Take = str | Rule | Mapping[str, "Take"]
 
 
 def _rules_in(take: Take) -> Iterator[Rule]:
-    if isinstance(take, Rule):
+    if isinstance(take, Rule) and take.wanted:
         yield take
         yield from _rules_in(take.take)
-    elif not isinstance(take, str):
+    elif isinstance(take, Mapping):
         for field in take.values():
             yield from _rules_in(field)
 

@@ -4,7 +4,8 @@ A fetch is *usable* if its url is a result url and it brought a whole page with
 *current page* is its newest usable fetch. Pages are reduced to their cells before that one is chosen.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -81,9 +82,17 @@ RUNNER_STRUCTURES = {
     **{name: _by_selector("a", selector, LINK) for name, selector in PROFILE_LINKS.items()},
 }
 
+
+def runners_without(skipped: Collection[str] = ()) -> dict[str, Take]:
+    """The cells of a page's runners, of which the `skipped` ones are left unread as if the page lacked them."""
+    rules = RUNNER_TEXTS | RUNNER_STRUCTURES
+    cells = {name: replace(rule, wanted=name not in skipped) for name, rule in rules.items()}
+    return {"prizes": _by_selector("div", "text-prizeMoney", TEXT_NODES), **_runners(cells)}
+
+
 # The parts of a page that a job can ask for; they can be combined with `|`.
 HEADER = {**HEADER_TEXTS, "race_info": RACE_INFO}
-RUNNERS = {"prizes": _by_selector("div", "text-prizeMoney", TEXT_NODES), **_runners(RUNNER_TEXTS | RUNNER_STRUCTURES)}
+RUNNERS = runners_without()
 POSITIONS = _runners({"pos": RUNNER_TEXTS["pos"]})
 PAGE_WIDE_LISTS = {
     **{name: _by_selector("a", selector, "@href", every=True) for name, selector in PROFILE_LINKS.items()},

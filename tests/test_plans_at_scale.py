@@ -9,8 +9,9 @@ import pytest
 from hoofprint.archive.queries import finishing_times
 from hoofprint.operators.extraction import Rule, extract
 from hoofprint.racecards import queries as racecards
+from hoofprint.results.fields import RUNNER_FIELDS, ResultsSettings
 from hoofprint.results.pages import HEADER, RUNNERS, screened_fetches
-from hoofprint.results.rows import result_rows
+from hoofprint.results.rows import parts_for, result_rows
 from hoofprint.sources.fetches import RESULT_URL, narrowed
 from hoofprint.sources.tables import FETCH, Tables
 from tests.builders import arrow_table, fetch, frame, result_path
@@ -56,6 +57,25 @@ def test_the_runners_of_a_page_are_not_shuffled(large, samples):
     assert not carrying(rows, "Exchange", "line_no")
 
 
+def test_a_request_reads_only_the_cells_of_its_fields(spark, samples):
+    tables = Tables(spark, str(samples / "sf0.001"))
+
+    def spelt(fields: list[str]) -> dict[str, list]:
+        pages = screened_fetches(tables["result_pages"], parts_for(fields)).where("fault IS NULL")
+        texts = map(ResultsSettings().spelling, fields)
+        rows = sorted(result_rows(pages, tables["courses"]).selectExpr("fetch_id", "line_no", *texts).collect())
+        return {name: [row[place] for row in rows] for place, name in enumerate(fields, start=2)}
+
+    # No two fields of one cell are a multiple of six apart but for the sex, so each must ask for its cells itself.
+    others = [name for name in RUNNER_FIELDS if name != "sex"]
+    in_full = spelt(list(RUNNER_FIELDS))
+    for fields in (["sex"], *(others[start::6] for start in range(6))):
+        assert spelt(fields) == {name: in_full[name] for name in fields}
+
+    runners = screened_fetches(tables["result_pages"], parts_for(["age"])).selectExpr("inline(page.runners)")
+    assert runners.selectExpr("count(age) > 0", "count(comment_text) + count(pedigree)").first() == (True, 0)
+
+
 def test_a_late_amendment_does_not_widen_the_scan(large, tmp_path):
     for year in range(10):
         ids = range(100 * year, 100 * year + 100)
