@@ -1,8 +1,8 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, also where they are disguised.
 
-A chain of transducers rewrites the text: look-alike characters become ASCII, invisible ones go, spelt digits
-become digits and "at" and "dot" become signs. Each notes where it changed the length. The same detectors then
-run on the rewritten text, and their spans are traced back through the chain to the characters of the source.
+A chain of transducers rewrites the text: escaped and look-alike characters become ASCII, invisible ones go, spelt
+digits become digits and "at" and "dot" become signs. Each notes where it changed the length. The same detectors
+then run on the rewritten text, and their spans are traced back through the chain to the characters of the source.
 """
 
 import re
@@ -10,6 +10,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from html import unescape
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -26,6 +27,11 @@ DIGIT_WORDS = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# How numbers are read aloud in English, as in "double oh seven".
+SPOKEN_ZERO = "oh"
+REPEATS = {"double": 2, "triple": 3}
+# Common endings of domains.
+ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "eu", "uk", "de", "fr", "es")
 # Cyrillic and Greek letters, dashes and full stops that Unicode does not fold, with the ASCII they resemble.
 LOOK_ALIKES = (
     ("асеһіјорѕху", "acehijopsxy"),
@@ -142,28 +148,40 @@ def _homoglyphs() -> Transducer:
 def _spelt_digits() -> Transducer:
     """A digit for each digit's name. What separates two names goes, so that they make one number."""
     values = {word: str(digit) for words in DIGIT_WORDS for digit, word in enumerate(words.split())}
-    word = "|".join(values)
-    return Transducer(re.compile(rf"\b({word})\b(?:[ ,-]{{1,3}}(?=(?:{word})\b))?"), lambda match: values[match[1]])
+    values[SPOKEN_ZERO] = "0"
+    name = rf"(?:({'|'.join(REPEATS)})[ -])?({'|'.join(values)})\b"
+    pattern = re.compile(rf"\b{name}(?:[ ,-]{{1,3}}(?={name}))?")
+    return Transducer(pattern, lambda match: REPEATS.get(match[1], 1) * values[match[2]])
 
 
 def _transducers() -> list[Callable[[str], tuple[str, Alignment]]]:
-    """A bare "at" is common prose, so it counts only in capitals among small letters, or before a disguised dot."""
+    """The more a disguise looks like prose, the more must speak for it.
+
+    A bare "at" counts only in capitals among small letters, or before a disguised dot. A spaced full stop or a bare
+    "point" counts only between the first label of a domain and one of the `ENDINGS`, the stop also between digits.
+    """
 
     def bracketed(words: str) -> str:
-        return rf" ?[\[({{<] ?(?:{words}) ?[\])}}>] ?"
+        return rf" {{0,3}}+[\[({{<] ?(?:{words}) ?[\])}}>] {{0,3}}"
 
-    dot = "(?: dot |" + bracketed(r"dot|punkt|point|punto|\.") + ")"
+    dot = "(?: dot |_dot_|-dot-|" + bracketed(r"dot|punkt|point|punto|\.") + ")"
+    ending = rf"(?:{'|'.join(ENDINGS)})\b"
     return [
+        Transducer(re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period);"), lambda ref: unescape(ref[0])),
+        _replacing("%40", "@"),
         _homoglyphs(),
-        _replacing(r"[\u00ad\u200b-\u200f\u2060\ufeff]", ""),
+        _replacing(r"[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]", ""),
         _replacing(r" AT (?<=[a-z0-9] AT )(?=[a-z0-9])", "@"),
         _lowered,
         _spelt_digits(),
         _replacing(r"plus(?<!\wplus) ?(?=[0-9])", "+"),
         _replacing(bracketed("at|arobase|arroba|@"), "@"),
-        _replacing(r" @ (?=[a-z])", "@"),
-        _replacing(rf" at (?!the |an? |[0-9]+\b)(?=(?:[a-z0-9-]++\.)*+[a-z0-9-]++{dot}[a-z])", "@"),
+        _replacing(r" (?:@|arobase|arroba) (?=[a-z])", "@"),
+        _replacing(r"([_-])at\1(?!(?:the|an?)\1)(?=[a-z0-9.-]{1,63}\1dot\1[a-z])", "@"),
+        _replacing(rf" at (?!the |an? |[0-9]+\b)(?=(?:[a-z0-9-]++\.)*+[a-z0-9-]++(?:{dot}[a-z]| punkt {ending}))", "@"),
         _replacing(dot, "."),
+        Transducer(re.compile(rf"(@[a-z0-9-]++) (?:\.|punkt|point|punto) (?={ending})"), lambda label: f"{label[1]}."),
+        _replacing(r" \. (?<=[0-9] \. )(?=[0-9])", "."),
     ]
 
 

@@ -52,12 +52,24 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "аnn@exаmple.cоm"),
         ("email", "an\u200bn@exam\u00adple.com"),
+        ("email", "a\u0336n\u0336n\u0336@example.com"),
+        ("email", "ann  [at]  example  [dot]  com"),
+        ("email", "ann_at_example_dot_com"),
+        ("email", "ann-lee-at-my-example-dot-org"),
+        ("email", "ann @ example . com"),
+        ("email", "&#97;nn&#64;example&#x2E;co&#109;"),
+        ("email", "ann%40example.com"),
+        ("email", "ann at example punkt de"),
+        ("email", "ann arobase example point fr"),
+        ("email", "ann arroba example punto es"),
+        ("ip", "192 . 0 . 2 . 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "١٩٢.٠.٢.٧"),
         ("card", "Four one one one 1111 1111 one-one-one-one"),
         ("card", "𝟒𝟏𝟏𝟏–1111–1111–1111"),
         ("phone", "plus one five five five zero one zero zero one nine nine"),
+        ("phone", "plus one triple five oh one double oh one double-nine"),
         ("phone", "+vier neun 30 fünf fünf fünf 0199"),
     ],
 )
@@ -72,15 +84,17 @@ def test_a_disguise_is_traced_back_to_its_exact_characters(kind, disguised):
         "Look at example.com, or meet at one dot of the map.",
         "We laughed at the dot com years. LOOK AT THIS.NOW",
         "One, two, three, four. Version 1.2.3 of 300.1.1.1 cost 4111 1111 1111 1112.",
+        "See /look-at-the-dot-com-years, a polka-dot-dress, value_at_risk and 5%40 &#1114112; &#0;.",
+        "It was at some point de facto law. Le point de vue, el punto es claro . Come at noon . De nada.",
         prose(1, 3000),
     ],
-    ids=range(4),
+    ids=range(6),
 )
 def test_ordinary_text_is_left_alone(text):
     assert SCAN(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", " ", "a.", "@a", "+1 ", " at a", "one "])
+@pytest.mark.parametrize("unit", ["a", "7", "1.", " ", "a.", "@a", "+1 ", " at a", "one ", "-at", "&#", "1 . ", "oh "])
 def test_time_is_linear_in_hostile_runs(unit):
     started = time.process_time()
     SCAN(unit * 100_000)
