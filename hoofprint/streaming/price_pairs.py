@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hoofprint.archive.races import located
+from hoofprint.errors import InvalidRequest
 from hoofprint.exchange.records import BLOCK, normalised_prices
-from hoofprint.files import Files
+from hoofprint.files import Files, staging_folder
 from hoofprint.functions.sql import Expr, columns
 from hoofprint.sinks.batches import Batches
 from hoofprint.sources.tables import Tables
@@ -19,7 +20,6 @@ PAIRING_WINDOW = timedelta(hours=168)
 # How far out of landing order the files of one folder may be read.
 DISORDER = timedelta(days=1)
 MICROSECOND = timedelta(microseconds=1)
-# A block's records are dealt to this many state keys, each of which also gets the block's few captures.
 SALTS = 4
 
 MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"
@@ -53,22 +53,28 @@ class ResultsMeetPrices(StreamJob):
     Both folders should be filled in landing order. The watermark then lets Spark forget every row that can
     no longer find a partner, so the state holds about a week of each. A row that is read more than `disorder`
     behind both folders may miss partners that are forgotten. It is listed in the `quarantine`.
+
+    A block's records are dealt to `salts` state keys, each of which also gets the block's few captures. A stream
+    cannot split a hot key by itself, so raise that for crowded blocks. An output keeps the number it began with.
     """
 
     STREAMED = ("race_headers", "exchange_prices")
 
-    def __init__(self, tables: Tables, landing: str, output: str, disorder: timedelta = DISORDER):
+    def __init__(self, tables: Tables, landing: str, output: str, disorder: timedelta = DISORDER, salts: int = SALTS):
         super().__init__(tables, landing, output)
-        self.disorder = disorder
+        if salts < 1:
+            raise InvalidRequest("A block needs at least one state key.")
+        self.disorder, self.salts = disorder, salts
         self.batches = Batches(self.spark, f"{output}/pairs")
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        self._keep_to_salts()
         headers, prices = map(self.stream, self.STREAMED)
         captures = located(_with_arrival(headers, self.disorder), self.tables["courses"]).selectExpr(
-            "capture_id", "race_id", *BLOCK, "micros", "at", f"explode(sequence(0L, {SALTS - 1})) AS salt"
+            "capture_id", "race_id", *BLOCK, "micros", "at", f"explode(sequence(0L, {self.salts - 1})) AS salt"
         )
         records = normalised_prices(_with_arrival(prices, self.disorder), "micros", "at").selectExpr(
-            "line_id", "horse", "bsp", *BLOCK, "micros", "at", f"pmod(xxhash64(line_id), {SALTS}) AS salt"
+            "line_id", "horse", "bsp", *BLOCK, "micros", "at", f"pmod(xxhash64(line_id), {self.salts}) AS salt"
         )
         conditions = [f"capture.{key} = record.{key}" for key in (*BLOCK, "salt")] + _within_window()
         pairs = captures.alias("capture").join(records.alias("record"), F.expr(" AND ".join(conditions)))
@@ -85,6 +91,16 @@ class ResultsMeetPrices(StreamJob):
         """The captures and records that came too late to be sure of all their partners."""
         return self.batches.read("late", LATE_SCHEMA)
 
+    def _keep_to_salts(self) -> None:
+        """With another number, new rows would miss their partners in the state."""
+        files, path = Files(self.spark, self.output), f"{self.output}/SALTS"
+        if not files.exists(path):
+            draft = staging_folder(self.output)
+            files.write_text(draft, str(self.salts))
+            files.update(draft, path)
+        if (began_with := files.read_text(path)) != str(self.salts):
+            raise InvalidRequest(f"{self.output} was started with {began_with} salts. Use a new output folder.")
+
     def _store(self, batch: DataFrame, number: int) -> None:
         """Publish a batch's pairs and late rows, with the `newest` landing time of each source so far."""
         if self.batches.has(number):

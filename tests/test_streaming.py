@@ -2,12 +2,14 @@
 
 import os
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hoofprint.errors import InvalidRequest
 from hoofprint.sinks.batches import KeyedTable
 from hoofprint.sources.tables import SCHEMAS, Tables
 from hoofprint.streaming.card_changes import CardChanges
@@ -71,6 +73,14 @@ def test_result_pages_replace_their_race_whatever_order_they_come_in(spark, tmp_
     assert left_behind(spark) <= before
 
 
+def test_scratch_stays_flat_over_twenty_batches(spark, tmp_path):
+    site, before = Site(spark, tmp_path, ResultIngest), left_behind(spark)
+    for number in range(20):
+        job = site.deliver(result_pages=[result_page(number, 10 + number % 2, runner_rows("1", "A"))])
+        assert left_behind(spark) <= before
+    assert tuples(job.result(), "race_id", "fetch_id") == [(10, 18), (11, 19)]
+
+
 def test_a_stop_after_storing_a_batch_counts_nothing_twice(spark, tmp_path, monkeypatch):
     def store_then_stop(self, rows, number, upsert=KeyedTable.upsert):
         upsert(self, rows, number)
@@ -165,3 +175,12 @@ def test_a_record_too_late_to_pair_is_quarantined(spark, tmp_path):
     job = site.deliver(exchange_prices=late)
     assert tuples(job.result(), "capture_id", "line_id") == [(1, 1), (1, 24)]
     assert tuples(job.quarantine(), "source", "line_id") == [("exchange_prices", 48)]
+
+
+def test_a_crowded_block_can_be_split_further_but_not_on_a_restart(spark, tmp_path):
+    site = Site(spark, tmp_path, partial(ResultsMeetPrices, salts=64))
+    job = site.deliver(race_headers=[header(1, 10)], exchange_prices=[price(number, "A") for number in range(300)])
+    assert sorted(tuples(job.result(), "capture_id", "line_id")) == [(1, number) for number in range(300)]
+    site.job_type = ResultsMeetPrices
+    with pytest.raises(InvalidRequest, match="64 salts"):
+        site.deliver()
