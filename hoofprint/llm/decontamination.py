@@ -1,143 +1,175 @@
 """Finding benchmark passages in training documents by spaced seeds, even where words were substituted.
 
-A mask such as 111010111 hashes the words under its ones and ignores the others. The masks are chosen so that,
-wherever the substitutions of a passage fall, one of them fits between. The seed hashes of documents and benchmark
-items are joined, and the words around each hit are compared.
-
-A Bloom filter of bounded size keeps nearly all seeds of the corpus out of that join. It never hides a hit; a
-benchmark too large for it only lets more seeds through.
+One pass over the corpus cuts out the stretches around the seeds that the benchmark may have. The different windows of
+those stretches are joined with the benchmark's by their seeds, and each hit is verified once, word by word.
+
+Benchmarks are full of shared phrases, and such a phrase would pair every text that has it with every item that has it.
+So a window with a crowded seed is joined by its complete masks instead, which take in the words around the phrase and
+hit only true overlaps. Either way a window of a document meets a bounded number of *passages*: single windows of the
+benchmark, or all those that agree under a complete mask. That settles which documents are contaminated. Only the
+reports go on to name items, once for all stretches that hold the same passages in the same places.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from hoofprint.functions.sql import named
+from hoofprint.functions.sql import columns, each, named
 from hoofprint.llm.batches import lists_of, map_column, offsets_of
 from hoofprint.llm.documents import KEY, key, text, without
-from hoofprint.llm.words import WordHasher, Words, scrambled
+from hoofprint.llm.spaced_seeds import SpacedSeeds, bloom_filter, passing, running_seeds, window_seeds
+from hoofprint.llm.words import WordHasher, Words
+from hoofprint.operators.rows import first_per_key
 from hoofprint.operators.skew import salted_join
 from hoofprint.scratch import materialize, with_totals
 
-FILTER_BITS_PER_SEED = 256
-# The filter is probed at a seed shifted right by each of these.
-PROBE_SHIFTS = (0, 15, 30)
+SEED = ["seed", "mask"]
 
-_SEEDS = "array<struct<seed: bigint, positions: array<int>>>"
-_EXCERPTS = f"array<struct<words: array<bigint>, starts: array<int>, ends: array<int>, seeds: {_SEEDS}>>"
-_OVERLAP = "struct<start: int, end: int, matched_words: int, substituted_words: int, item_words: int>"
+_EXCERPTS = "array<struct<words: array<bigint>, starts: array<int>, ends: array<int>, sizes: array<int>>>"
+_OVERLAP = "struct<first_word: int, last_word: int, matched_words: int, substituted_words: int, item_words: int>"
 
 
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """A document overlaps an item if `window` words in a row agree but for at most `substitutions` of them.
+class BenchmarkIndex(NamedTuple):
+    """The `items` with their words, the `entries` from a seed to a window and its passage, and the windows' sizes.
 
-    A shorter item has to occur whole and unchanged. One shorter than every mask is too common a phrase to look for.
-    The filter takes at most 2 ** `filter_bits` bits, and its size does not change the result.
+    The filter holds the seeds of all windows, and the complement of each crowded one.
     """
 
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
-    filter_bits: int = 29
-
-    def __post_init__(self):
-        placings = [
-            {shift + offset for offset, sign in enumerate(mask) if sign == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for substituted in combinations(range(self.window), self.substitutions):
-            if not any(placing.isdisjoint(substituted) for placing in placings):
-                raise ValueError(f"These masks miss a passage with substitutions at {substituted}.")
-
-
-def _seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """The seed that starts at each word. Every mask has factors of its own, so seeds of different masks differ."""
-    count = max(len(hashes) - len(mask) + 1, 0)
-    factors = scrambled(np.arange(len(mask), dtype=np.uint64) + np.uint64(int(mask, 2) * 256 % 2**63)) | 1
-    seeds = np.zeros(count, np.uint64)
-    for offset, sign in enumerate(mask):
-        if sign == "1":
-            seeds += hashes[offset : offset + count] * factors[offset]
-    return seeds
-
-
-def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    """The positions of the seeds that the filter may hold."""
-    positions = np.arange(len(seeds))
-    for shift in PROBE_SHIFTS:
-        bits = (seeds >> shift).view(np.int64) & (64 * len(bloom) - 1)
-        present = np.flatnonzero((bloom[bits >> 6] >> (bits & 63)) & 1)
-        positions, seeds = positions[present], seeds[present]
-    return positions
-
-
-def _seeds_within_texts(words: Words, rule: SpacedSeeds, bloom: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """The text, position and signed hash of each seed that passes the filter, in order of position."""
-    found = []
-    for mask in rule.masks:
-        seeds = _seed_hashes(words.hashes, mask)
-        positions = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom)
-        owners = np.searchsorted(words.word_offsets, positions, "right") - 1
-        fitting = positions + len(mask) <= words.word_offsets[owners + 1]
-        found.append(np.stack([owners, positions, seeds[positions].view(np.int64)])[:, fitting])
-    found = np.hstack(found)
-    return tuple(found[:, np.argsort(found[1], kind="stable")])
+    rule: SpacedSeeds
+    items: DataFrame
+    entries: DataFrame
+    sizes: list[int]
+    bloom: Broadcast
 
 
-def _by_seed(seeds: np.ndarray, positions: np.ndarray) -> list[tuple[int, list[int]]]:
-    """Each seed once, so that two repetitive texts meet in the join once and not in every pair of places."""
-    places = defaultdict(list)
-    for seed, position in zip(seeds.tolist(), positions.tolist()):
-        places[seed].append(position)
-    return list(places.items())
+def _windows(rows: DataFrame, *kept: str) -> DataFrame:
+    """Every run of `words` that has one of its row's `sizes`, with its `position` and its hash as `window`."""
+    sized = rows.selectExpr(*kept, "words", "explode(sizes) AS size").where("size BETWEEN 1 AND size(words)")
+    runs = "transform(sequence(1, size(words) - size + 1), at -> slice(words, at, size))"
+    windows = sized.selectExpr(*kept, f"posexplode({runs}) AS (position, words)")
+    return windows.withColumns(columns(window="xxhash64(words)"))
 
 
-def _index_items(hasher: WordHasher, rule: SpacedSeeds, texts: pa.Array) -> list:
+def _with_seeds(windows: DataFrame, seeds_of: Callable[[pa.ListArray], np.ndarray]) -> DataFrame:
+    """One row for each different window and each of its seeds."""
+
+    def seed_lists(words: pa.ListArray) -> list:
+        found = seeds_of(words)
+        numbers, *seeds = found[:, np.argsort(found[0], kind="stable")]
+        offsets = np.searchsorted(numbers, np.arange(len(words) + 1))
+        return [words, lists_of(pa.StructArray.from_arrays(seeds, SEED), offsets)]
+
+    added = "words array<bigint>, seeds array<struct<seed: bigint, mask: bigint>>"
+    seeded = map_column(windows.select("window", "words").distinct(), "words", seed_lists, added)
+    return seeded.selectExpr("window", "words", "inline(seeds)")
+
+
+def _hashed_words(hasher: WordHasher, texts: pa.Array) -> list:
     words = hasher(texts)
-    owners, positions, seeds = _seeds_within_texts(words, rule, None)
-    positions = positions - words.word_offsets[owners]
-    stretches = pairwise(np.searchsorted(owners, np.arange(len(texts) + 1)))
-    indexed = [_by_seed(seeds[start:end], positions[start:end]) for start, end in stretches]
-    return [lists_of(words.hashes.view(np.int64), words.word_offsets), indexed]
+    return [lists_of(words.hashes.view(np.int64), words.word_offsets)]
+
 
+def index_benchmark(benchmark: DataFrame, rule: SpacedSeeds) -> BenchmarkIndex:
+    items = benchmark.select("item_id", text()).distinct().selectExpr("*", "xxhash64(item_id, text) AS item")
+    items = map_column(items, "text", partial(_hashed_words, WordHasher()), "words array<bigint>")
+    sized = items.where("size(words) > 0").withColumns(columns(sizes=f"array(least(size(words), {rule.window}))"))
+    items, of_items = with_totals(materialize, sized, sizes="array_join(collect_set(string(sizes[0])), ' ')")
+
+    placed = materialize(_with_seeds(_windows(items), partial(window_seeds, masks_of=rule.placings)))
+    crowded = placed.groupBy(*SEED).count().where(f"count > {rule.crowd}")
+    complete = _with_seeds(placed.join(crowded, SEED, "left_semi"), partial(window_seeds, masks_of=rule.complete_masks))
+    entries = (
+        placed.join(crowded, SEED, "left_anti")
+        .withColumns(columns(passage="window"))
+        .unionByName(complete.withColumns(columns(passage="xxhash64(seed, mask)")))
+    )
+    entries, of_entries = with_totals(materialize, entries, seeds="approx_count_distinct(seed)")
+    known = entries.select("seed").union(crowded.selectExpr("explode(array(seed, ~seed))"))
+    bloom = benchmark.sparkSession.sparkContext.broadcast(bloom_filter(known, of_entries["seeds"], rule.filter_bits))
+    return BenchmarkIndex(rule, items, entries, sorted(map(int, of_items["sizes"].split())), bloom)
+
+
+def _possible_hits(words: Words, masks: list[tuple[int, str]], bloom: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, position and size of window of each seed that passes the filter, in order of position."""
+    found = [np.empty((3, 0), np.int64)]
+    for size, mask in masks:
+        positions = passing(running_seeds(words.hashes.view(np.int64), mask), bloom)
+        owners = np.searchsorted(words.word_offsets, positions, "right") - 1
+        fitting = positions + len(mask) <= words.word_offsets[owners + 1]
+        found.append(np.stack([owners, positions, np.full(len(owners), size)])[:, fitting])
+    found = np.hstack(found)
+    return tuple(found[:, np.argsort(found[1], kind="stable")])
 
-def _cut_excerpts(hasher: WordHasher, rule: SpacedSeeds, bloom: Broadcast, texts: pa.Array) -> list:
+
+def _cut_excerpts(hasher: WordHasher, masks: list[tuple[int, str]], bloom: Broadcast, texts: pa.Array) -> list:
     """For each text, the stretches around its possible hits. They hold every window that holds such a hit."""
-    words = hasher(texts)
-    owners, positions, seeds = _seeds_within_texts(words, rule, bloom.value)
-    opening = (np.diff(owners, prepend=-1) != 0) | (np.diff(positions, prepend=0) > 2 * rule.window)
+    words, reach = hasher(texts), max((size for size, _ in masks), default=0)
+    owners, positions, sizes = _possible_hits(words, masks, bloom.value)
+    opening = (np.diff(owners, prepend=-1) != 0) | (np.diff(positions, prepend=0) > 2 * reach)
     excerpts = [[] for _ in range(len(texts))]
     for first, after in pairwise([*np.flatnonzero(opening), len(positions)]):
         owner = owners[first]
-        start = max(positions[first] - rule.window, words.word_offsets[owner])
-        end = min(positions[after - 1] + rule.window, words.word_offsets[owner + 1])
+        start = max(positions[first] - reach, words.word_offsets[owner])
+        end = min(positions[after - 1] + reach, words.word_offsets[owner + 1])
         edges = [(edge[start:end] - words.text_offsets[owner]).tolist() for edge in (words.starts, words.ends)]
-        hits = _by_seed(seeds[first:after], positions[first:after] - start)
-        excerpts[owner].append((words.hashes[start:end].view(np.int64), *edges, hits))
+        excerpts[owner].append((words.hashes[start:end].view(np.int64), *edges, np.unique(sizes[first:after]).tolist()))
     return [excerpts]
 
 
-def _bloom_filter(seeds: DataFrame, count: int, most_bits: int) -> np.ndarray:
-    """The filter's 64-bit words. They are set on the cluster, and the driver gets at most one row for each."""
-    bits = 1 << max(min((count * FILTER_BITS_PER_SEED).bit_length(), most_bits), 6)
-    probes = ", ".join(f"shiftrightunsigned(seed, {shift}) & {bits - 1}L" for shift in PROBE_SHIFTS)
-    filled = (
-        seeds.selectExpr(f"explode(array({probes})) AS bit")
-        .groupBy(*named(word="int(bit div 64)"))
-        .agg(*named(bits="bit_or(shiftleft(1L, int(bit % 64)))"))
-        .toArrow()
+def excerpts_of(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The stretches of all documents that may overlap the benchmark, stored and numbered as `excerpt`."""
+    masks = [(size, mask) for size in index.sizes for mask in index.rule.masks_for(size)]
+    cut = partial(_cut_excerpts, WordHasher(), masks, index.bloom)
+    return materialize(
+        map_column(docs.select("doc_id", *key(), text()), "text", cut, f"excerpts {_EXCERPTS}")
+        .selectExpr("doc_id", *KEY, "inline(excerpts)")
+        .selectExpr("*", "monotonically_increasing_id() AS excerpt")
     )
-    bloom = np.zeros(bits // 64, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bloom
+
+
+def _probes(rule: SpacedSeeds, bloom: Broadcast, windows: pa.ListArray) -> np.ndarray:
+    """The seeds that pass the filter, with those of the complete masks for a window that may have a crowded one."""
+    placed = window_seeds(windows, rule.placings)
+    crowded = np.unique(placed[0, passing(~placed[1], bloom.value)])
+    complete = window_seeds(windows.take(crowded), rule.complete_masks)
+    complete[0] = crowded[complete[0]]
+    found = np.hstack([placed, complete])
+    return found[:, passing(found[1], bloom.value)]
+
+
+def candidates(excerpts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Each different `window` with each `passage` that shares a seed with it, and which of their words are `equal`."""
+    probes = materialize(_with_seeds(_windows(excerpts), partial(_probes, index.rule, index.bloom)))
+    one_each = first_per_key(index.entries, [*SEED, "passage"], ["window"])
+    passages = one_each.selectExpr(*SEED, "passage", "words AS theirs")
+    hits = salted_join(probes, passages, SEED, ["window"]).drop(*SEED).distinct()
+    return hits.selectExpr("window", "passage", "zip_with(words, theirs, (word, other) -> word = other) AS equal")
+
+
+def _overlapping_windows(excerpts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Each place in an excerpt whose window overlaps the benchmark, with the passages as its `matches`."""
+    verified = candidates(excerpts, index).where(index.rule.tolerates("equal"))
+    matches = "sort_array(collect_list(struct(passage, xxhash64(equal) AS agreement)))"
+    by_window = verified.groupBy("window").agg(*named(matches=matches))
+    places = _windows(excerpts, "excerpt", *KEY).drop("words")
+    return salted_join(places, by_window, ["window"], ["excerpt", "position"])
+
+
+def _stretches(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The excerpts that overlap, from their first such window on. Those of one `kind` overlap every item alike."""
+    excerpts = excerpts_of(docs, index)
+    gathered = named(first="min(position)", evidence="sort_array(collect_list(struct(position, matches)))")
+    overlapping = excerpts.join(_overlapping_windows(excerpts, index).groupBy("excerpt").agg(*gathered), "excerpt")
+    from_first = {name: f"slice({name}, first + 1, size({name}))" for name in ("words", "starts", "ends")}
+    moved = each("evidence", "struct(item.position - first AS position, item.matches AS matches)")
+    stretches = overlapping.select("doc_id", *KEY, "excerpt", *named(**from_first, evidence=moved))
+    return materialize(stretches.withColumns(columns(kind="xxhash64(evidence)")))
 
 
 def _agreement(equal: np.ndarray, window: int, needed: int) -> tuple[np.ndarray, int]:
@@ -151,10 +183,10 @@ def _agreement(equal: np.ndarray, window: int, needed: int) -> tuple[np.ndarray,
 
 
 def _best_overlap(rule: SpacedSeeds, pair: dict) -> tuple | None:
-    """Lay the item along the excerpt in each way that a hit suggests, and keep the first that matches most."""
+    """Lay the item along the stretch in each way that a hit suggests, and keep the first that matches most."""
     ours, theirs = np.array(pair["words"]), np.array(pair["item_words"])
     window = min(rule.window, len(theirs))
-    needed = window - rule.substitutions if window == rule.window else window
+    needed = window - rule.tolerated(window)
     suggested = np.zeros(len(ours) + len(theirs), bool)
     for hit in pair["hits"]:
         positions = np.array(hit["positions"]) + len(theirs)
@@ -168,38 +200,38 @@ def _best_overlap(rule: SpacedSeeds, pair: dict) -> tuple | None:
             matched, substituted = _agreement(ours[start:end] == theirs[start - shift : end - shift], window, needed)
             if len(matched) > most:
                 most = len(matched)
-                span = pair["starts"][start + matched[0]], pair["ends"][start + matched[-1]]
-                best = (*span, most, substituted, len(theirs))
+                best = (start + matched[0], start + matched[-1], most, substituted, len(theirs))
     return best
 
 
-def _verify(rule: SpacedSeeds, pairs: pa.Array) -> list:
+def _measure(rule: SpacedSeeds, pairs: pa.Array) -> list:
     return [[_best_overlap(rule, pair.as_py()) for pair in pairs]]
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds) -> DataFrame:
-    items = benchmark.select("item_id", text()).distinct().selectExpr("*", "xxhash64(item_id, text) AS item")
-    items = map_column(items, "text", partial(_index_items, WordHasher(), rule), f"words array<bigint>, seeds {_SEEDS}")
-    items, seen = with_totals(materialize, items, seeds="nvl(sum(size(seeds)), 0)")
-    item_seeds = items.selectExpr("item", "inline(seeds) AS (seed, item_positions)")
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, seen["seeds"], rule.filter_bits))
-
-    cut = partial(_cut_excerpts, WordHasher(), rule, bloom)
-    excerpts = materialize(
-        map_column(docs.select("doc_id", *key(), text()), "text", cut, f"excerpts {_EXCERPTS}")
-        .selectExpr("doc_id", *KEY, "inline(excerpts)")
-        .selectExpr("*", "monotonically_increasing_id() AS excerpt")
+def _item_overlaps(stretches: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """One row for each kind of stretch and each item that it overlaps."""
+    kinds = first_per_key(stretches.select("kind", "excerpt", "words", "evidence"), ["kind"], ["excerpt"])
+    ours = (
+        kinds.selectExpr("kind", "inline(evidence)")
+        .selectExpr("kind", "position", "explode(matches.passage) AS passage")
+        .groupBy("kind", "passage")
+        .agg(*named(positions="collect_list(position)"))
+    )
+    theirs = (
+        _windows(index.items, "item")
+        .join(index.entries.select("window", "passage").distinct(), "window")
+        .groupBy("item", "passage")
+        .agg(*named(item_positions="collect_list(position)"))
     )
-    hits = salted_join(excerpts.selectExpr("excerpt", "inline(seeds)"), item_seeds, ["seed"], ["excerpt"])
-    places = "collect_list(struct(positions, item_positions))"
-    pairs = materialize(hits.groupBy("excerpt", "item").agg(*named(hits=places)))
+    hits = named(hits="collect_set(struct(positions, item_positions))")
+    pairs = materialize(ours.join(theirs, "passage").groupBy("kind", "item").agg(*hits))
     compared = (
-        salted_join(pairs, items.selectExpr("item", "item_id", "words AS item_words"), ["item"], ["excerpt"])
-        .join(excerpts, "excerpt")
-        .selectExpr("doc_id", *KEY, "item", "item_id", "struct(words, starts, ends, item_words, hits) AS pair")
+        salted_join(pairs, index.items.selectExpr("item", "item_id", "words AS item_words"), ["item"], ["kind"])
+        .join(kinds, "kind")
+        .selectExpr("kind", "item", "item_id", "struct(words, item_words, hits) AS pair")
     )
-    verified = map_column(compared, "pair", partial(_verify, rule), f"overlap {_OVERLAP}")
-    return verified.where("overlap IS NOT NULL").selectExpr("* EXCEPT (overlap)", "overlap.*")
+    measured = map_column(compared, "pair", partial(_measure, index.rule), f"overlap {_OVERLAP}")
+    return measured.where("overlap IS NOT NULL").selectExpr("* EXCEPT (overlap)", "overlap.*")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -209,17 +241,38 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds
     best alignment, the first if several tie, and `item_words` is the item's length. Case and punctuation do not
     matter. Null and empty texts overlap nothing, a repeated item counts once, and a null `item_id` is carried along.
     """
-    return _overlaps(docs, benchmark, rule).drop(*KEY, "item")
+    index = index_benchmark(benchmark, rule)
+    stretches = _stretches(docs, index)
+    return salted_join(stretches, _item_overlaps(stretches, index), ["kind"], ["excerpt"]).select(
+        "doc_id",
+        "item_id",
+        *named(start="starts[first_word]", end="ends[last_word]"),
+        "matched_words",
+        "substituted_words",
+        "item_words",
+    )
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """For every document, whether it is `contaminated`, and by how many items; see `benchmark_overlaps`.
 
     `item_id` is the item with the most `matched_words`, the smallest if several tie, and null for a clean
-    document. Against an empty benchmark all documents are clean.
+    document. Against an empty benchmark all documents are clean. Items are counted once for all documents that
+    have the same kinds of stretches.
     """
-    worst = "min(struct(-matched_words AS lack, item_id))"
-    found = _overlaps(docs, benchmark, rule).groupBy(*KEY).agg(*named(n_items="count(DISTINCT item)", worst=worst))
+    index = index_benchmark(benchmark, rule)
+    stretches = _stretches(docs, index)
+    cases = materialize(stretches.groupBy(*KEY).agg(*named(kinds="sort_array(collect_set(kind))")))
+    findings = (
+        cases.select("kinds")
+        .distinct()
+        .selectExpr("xxhash64(kinds) AS case_id", "kinds")
+        .selectExpr("case_id", "explode(kinds) AS kind")
+        .join(_item_overlaps(stretches, index), "kind")
+        .groupBy("case_id")
+        .agg(*named(n_items="count(DISTINCT item)", worst="min(struct(-matched_words AS lack, item_id))"))
+    )
+    found = salted_join(cases.selectExpr(*KEY, "xxhash64(kinds) AS case_id"), findings, ["case_id"], KEY)
     return (
         docs.select("doc_id", *key())
         .join(found, KEY, "left")
@@ -234,5 +287,6 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeed
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The documents that have no `benchmark_overlaps`."""
-    return without(docs, materialize(_overlaps(docs, benchmark, rule).select(*KEY).distinct()))
+    """The documents that have no `benchmark_overlaps`. This pairs no document with an item."""
+    index = index_benchmark(benchmark, rule)
+    return without(docs, materialize(_overlapping_windows(excerpts_of(docs, index), index).select(*KEY).distinct()))

@@ -5,7 +5,9 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from hoofprint.llm.decontamination import SpacedSeeds, benchmark_overlaps, contamination_report, drop_contaminated
+from hoofprint.llm import decontamination
+from hoofprint.llm.decontamination import benchmark_overlaps, contamination_report, drop_contaminated
+from hoofprint.llm.spaced_seeds import SpacedSeeds
 from hoofprint.llm.words import WordHasher
 from tests.llm.corpora import assert_documents_intact, bag, documents, prose, with_clashing_columns
 
@@ -17,8 +19,8 @@ def benchmark_of(spark, items: list[tuple]):
 def overlap(text: str, item: str) -> bool:
     ours, theirs = (re.findall(r"\w+", content.lower()) for content in (text, item))
     size = min(13, len(theirs))
-    return size >= 7 and any(
-        sum(a != b for a, b in zip(ours[i : i + size], theirs[j : j + size])) <= (2 if size == 13 else 0)
+    return size > 0 and any(
+        sum(a != b for a, b in zip(ours[i : i + size], theirs[j : j + size])) <= (size >= 7) + (size == 13)
         for i in range(len(ours) - size + 1)
         for j in range(len(theirs) - size + 1)
     )
@@ -32,22 +34,22 @@ def test_words_ignore_case_and_punctuation():
     assert len(WordHasher()(pa.array(["", "..."])).hashes) == 0
 
 
-@pytest.mark.parametrize("rule", [SpacedSeeds(), SpacedSeeds(filter_bits=6)])
-def test_overlaps_agree_with_brute_force_even_with_a_full_filter(spark, rule):
+@pytest.mark.parametrize("rule", [SpacedSeeds(), SpacedSeeds(filter_bits=6), SpacedSeeds(crowd=0)])
+def test_overlaps_agree_with_brute_force_even_with_a_full_filter_or_all_seeds_crowded(spark, rule):
     chance = random.Random(11)
-    items = [(number, prose(number, length)) for number, length in enumerate([6, 7, 12, 13, 14, 18, 25])]
-    items.append((7, "na " * 15))
+    items = [(number, prose(number, length)) for number, length in enumerate([*range(2, 15), 18, 25])]
+    items.append((99, "na " * 15))
     rows = []
-    for number in range(250):
+    for number in range(480):
         words = items[number % len(items)][1].split()[chance.randint(0, 1) :]
-        for place in chance.sample(range(len(words)), chance.randint(0, 4)):
+        for place in chance.sample(range(len(words)), chance.randint(0, min(4, len(words)))):
             words[place] = "swapped"
         rows.append((number, " ".join([prose(100 + number, number % 4), *words, prose(900 + number, number % 3)])))
 
     found = benchmark_overlaps(documents(spark, rows), benchmark_of(spark, items), rule)
     expected = {(doc_id, item_id) for doc_id, text in rows for item_id, item in items if overlap(text, item)}
     assert set(bag(found, "doc_id", "item_id")) == expected
-    assert 50 < len(expected) < 200
+    assert 100 < len(expected) < 400
 
 
 def test_odd_rows_are_reported_and_dropped(spark):
@@ -74,6 +76,44 @@ def test_odd_rows_are_reported_and_dropped(spark):
     assert_documents_intact(kept, docs)
 
 
+def test_short_items_are_found_too(spark):
+    twelve = "How many bones does the hand of a grown human being have"
+    items = [(1, "Who wrote the novel Moby Dick?"), (2, twelve), (3, "Zyzzyva")]
+    texts = ["Quiz: who wrote the novel Moby Dick", "who wrote the novel Moby Duck", twelve.replace("hand", "foot")]
+    texts += [twelve.replace("hand", "foot").replace("human", "robot"), "A zyzzyva is a weevil."]
+    report = contamination_report(documents(spark, enumerate(texts)), benchmark_of(spark, items))
+    expected = [(0, 1, 6), (1, None, 0), (2, 2, 11), (3, None, 0), (4, 3, 1)]
+    assert bag(report, "doc_id", "item_id", "matched_words") == Counter(expected)
+
+
+def test_a_shared_opening_does_not_pair_every_document_with_every_item(spark):
+    def question(name: str) -> str:
+        return "which of the following statements is true " + " ".join(f"{name}x{place}" for place in range(9))
+
+    items = [(number, question(f"item{number}")) for number in range(2000)]
+    rows = [(number, question(f"text{number}")) for number in range(2000)]
+    # Only the crowded opening and the words beyond two substitutions tell this one's item.
+    rows.append((2000, question("item7").replace("item7x0", "a").replace("item7x1", "b").partition(" item7x6")[0]))
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    index = decontamination.index_benchmark(benchmark, SpacedSeeds())
+    assert decontamination.candidates(decontamination.excerpts_of(docs, index), index).count() < 100
+    assert [item_id for item_id, item in items if overlap(rows[-1][1], item)] == [7]
+    assert bag(contamination_report(docs, benchmark).where("contaminated")) == {(2000, True, 1, 7, 11): 1}
+
+
+def test_documents_that_quote_a_long_template_are_measured_once(spark, monkeypatch):
+    def counted(*arguments, measure=decontamination._item_overlaps):
+        overlaps = measure(*arguments)
+        assert overlaps.count() == 300
+        return overlaps
+
+    template = prose(5, 15)
+    items, rows = ([(n, f"{template} {side}{n}a {side}{n}b {side}{n}c") for n in range(300)] for side in "qd")
+    monkeypatch.setattr(decontamination, "_item_overlaps", counted)
+    report = contamination_report(documents(spark, rows), benchmark_of(spark, items))
+    assert bag(report, "n_items", "item_id", "matched_words") == {(300, 0, 15): 300}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     report = contamination_report(documents(spark, [(1, prose(1, 50))]), benchmark_of(spark, []))
     assert bag(report) == {(1, False, 0, None, 0): 1}
