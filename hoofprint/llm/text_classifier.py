@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,18 +14,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoofprint.functions.sql import Expr, named
+from hoofprint.functions.sql import Expr, columns, named, struct
 from hoofprint.llm.batches import lists_of, map_column, owners_of, run_starts
 from hoofprint.llm.documents import text
 from hoofprint.llm.words import CAPITAL, DIGIT, LINE_END, SPACE, STOP, SYMBOL, WordHasher, Words
 from hoofprint.operators.rows import broadcast_if_small, first_per_key
+from hoofprint.operators.skew import salted_join
 from hoofprint.scratch import materialize, with_totals
 from hoofprint.session import concurrently
 
 MAX_LABELLED = 50_000
-# The words offered to each regression. A cue stands in at least so many faulty examples, and mostly in those.
-CUE_WORDS = 4096
+# Every word is a cue that stands in at least so many faulty examples, and mostly in those.
 CUE_EXAMPLES = 4
+# The most cues whose weights are sent to every task that scores. More are joined with the documents' words.
+BROADCAST_CUES = 1 << 20
 EXAMPLES_PER_TASK = 25_000
 
 # A word is known by this many bits of its hash, which leaves room beside it for the number of its text.
@@ -106,15 +108,13 @@ def _examples(docs: DataFrame, labels: DataFrame, faults: Mapping[str, Expr], mo
     return first_per_key(described, ["doc_id"], ["xxhash64(shape, words)"])
 
 
-def _cues(examples: DataFrame, faults: list[str]) -> list[int]:
-    """For each fault, the words that stand in most of its examples among those that seldom stand in others."""
+def _cues(examples: DataFrame, faults: list[str]) -> np.ndarray:
+    """All words that stand in several examples of a fault and seldom in others, in order."""
     sides = {"no": 0, "yes": 1}
     counts = {f"{side}_{name}": f"count_if({name} = {label})" for name in faults for side, label in sides.items()}
-    telling = {name: f"yes_{name} >= greatest({CUE_EXAMPLES}, 3 * no_{name})" for name in faults}
+    telling = [f"yes_{name} >= greatest({CUE_EXAMPLES}, 3 * no_{name})" for name in faults]
     counted = examples.selectExpr(*faults, "explode(words) AS word").groupBy("word").agg(*named(**counts))
-    counted = materialize(counted.where(" OR ".join(telling.values())))
-    best = (counted.where(telling[name]).orderBy(F.desc(f"yes_{name}"), "word").limit(CUE_WORDS) for name in faults)
-    return sorted({row.word for rows in best for row in rows.collect()})
+    return np.sort(counted.where(" OR ".join(telling)).select("word").toArrow()["word"].to_numpy())
 
 
 def _vectors(examples: DataFrame, cues: pd.Index) -> DataFrame:
@@ -147,7 +147,8 @@ def train_classifier(
     """Fit a regression for each fault, on a sample of at most `max_labelled` labelled documents.
 
     `faults` names conditions on the columns of `labels`, which also has `doc_id`. A null condition says nothing,
-    and several labels of one id vote, a tie counting as faulty. An id counts once, however many rows have it.
+    and several labels of one id vote, a tie counting as faulty. An id counts once, however many rows have it. The
+    model has a weight for every cue in the sample, however many those are.
     """
     classes = {name: f"nvl(min({name}) < max({name}), false)" for name in faults}
     examples, seen = with_totals(materialize, _examples(docs, labels, faults, max_labelled), rows="count(*)", **classes)
@@ -164,19 +165,36 @@ def train_classifier(
     return TextClassifier(cues, dict.fromkeys(faults) | dict(zip(learnable, fitted)))
 
 
-def with_log_odds(rows: DataFrame, classifier: TextClassifier) -> DataFrame:
-    """Replace the non-null `text` by a column for each fault with its log odds, null if it has no weights."""
-    hasher = WordHasher()
+def _log_odds(hasher: WordHasher, classifier: TextClassifier, with_words: bool, texts: pa.Array) -> list:
+    shape, word_texts, words = _features(hasher(texts))
+    cues = classifier.cues.get_indexer(words)
+    cue_texts, cues = word_texts[cues >= 0], cues[cues >= 0]
+    odds = [
+        weights.intercept + shape @ weights.shape + np.bincount(cue_texts, weights.cues[cues], len(texts))
+        if weights
+        else [None] * len(texts)
+        for weights in classifier.faults.values()
+    ]
+    return [*odds, lists_of(words, np.searchsorted(word_texts, np.arange(len(texts) + 1)))] if with_words else odds
 
-    def log_odds(texts: pa.Array) -> list:
-        shape, word_texts, words = _features(hasher(texts))
-        cues = classifier.cues.get_indexer(words)
-        cue_texts, cues = word_texts[cues >= 0], cues[cues >= 0]
-        return [
-            weights.intercept + shape @ weights.shape + np.bincount(cue_texts, weights.cues[cues], len(texts))
-            if weights
-            else [None] * len(texts)
-            for weights in classifier.faults.values()
-        ]
 
-    return map_column(rows, "text", log_odds, ", ".join(f"{name} double" for name in classifier.faults))
+def with_log_odds(rows: DataFrame, classifier: TextClassifier, broadcast_cues: int = BROADCAST_CUES) -> DataFrame:
+    """Replace the non-null `text` by a column for each fault with its log odds, null if it has no weights.
+
+    With more than `broadcast_cues` cues, tasks score only the shape and a join adds the cues, to the same result.
+    """
+    added = ", ".join(f"{name} double" for name in classifier.faults)
+    if len(classifier.cues) <= broadcast_cues:
+        return map_column(rows, "text", partial(_log_odds, WordHasher(), classifier, False), added)
+
+    learnt = {name: weights for name, weights in classifier.faults.items() if weights}
+    cueless = {name: replace(weights, cues=np.empty(0)) for name, weights in learnt.items()}
+    by_shape = partial(_log_odds, WordHasher(), TextClassifier(classifier.cues[:0], classifier.faults | cueless), True)
+    scored = map_column(rows, "text", by_shape, f"{added}, _words array<bigint>")
+    scored = materialize(scored.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    table = pa.table({"_word": classifier.cues.to_numpy(), **{name: weights.cues for name, weights in learnt.items()}})
+    words = scored.selectExpr("_row", "explode(_words) AS _word")
+    met = salted_join(words, materialize(rows.sparkSession.createDataFrame(table)), ["_word"], ["_row"])
+    sums = met.groupBy("_row").agg(*named(_cues=struct(**{name: f"sum({name})" for name in learnt})))
+    totals = columns(**{name: f"{name} + nvl(_cues.{name}, 0)" for name in learnt})
+    return scored.drop("_words").join(sums, "_row", "left").withColumns(totals).drop("_row", "_cues")

@@ -1,15 +1,21 @@
 """The junk and the abuse in these documents are made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from hoofprint.llm.documents import read_table
 from hoofprint.llm.quality import FAULTS, URL_HOST, URL_PATH, drop_low_quality, quality_report
 from hoofprint.llm.site_priors import with_site_rates
-from hoofprint.llm.text_classifier import TextClassifier, Weights, train_classifier
+from hoofprint.llm.text_classifier import TextClassifier, Weights, train_classifier, with_log_odds
+from hoofprint.llm.words import STOPS, WordHasher
 from tests.llm.corpora import assert_documents_intact, bag, documents, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -43,6 +49,81 @@ def test_unlabelled_documents_are_judged_like_the_labelled_ones(spark):
     assert_documents_intact(kept, docs)
 
 
+def plain_shape(text: str) -> list[float]:
+    words, ended = re.findall(r"[^\W_]+", text.lower()), text + "\n"
+    sorts = (str.isupper, str.isdigit, " ".__eq__, "\n".__eq__, STOPS.__contains__, "!|".__contains__)
+    count, pairs = max(len(words), 1), list(pairwise(words))
+    return [
+        *(sum(map(is_of_sort, ended)) / len(ended) for is_of_sort in sorts),
+        math.log1p(len(words)),
+        (len(words) + 1) ** -0.5,
+        math.log1p(sum(map(len, words)) / count),
+        sum(len(word) <= 3 for word in words) / count,
+        (len(words) - len(set(words))) / count,
+        (len(pairs) - len(set(pairs))) / count,
+        (max(Counter(words).values(), default=1) - 1) / count,
+    ]
+
+
+def plain_site_rates(values: np.ndarray, hosts: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """Match quadratic forms of the values to their expectations, then predict each row's site from all other rows."""
+    levels = [hosts[:, None] == hosts, (hosts[:, None] == hosts) & (paths[:, None] == paths), np.eye(len(values))]
+    averages = [same / same.sum(axis=1) for same in (np.ones_like(levels[2]), *levels)]
+    forms = [finer - coarser for coarser, finer in pairwise(averages)]
+    expectations = [[np.trace(form @ level) for level in levels] for form in forms]
+    variances = np.linalg.solve(expectations, [values @ form @ values for form in forms])
+    assert variances.min() > 0 and variances[2] > 0.01
+    precision = np.linalg.inv(sum(variance * level for variance, level in zip(variances, levels)))
+    return values - precision @ (values - values.mean()) / precision.diagonal()
+
+
+def test_decisions_agree_with_plain_arithmetic_from_the_text_on(spark):
+    def log_odds(rate):
+        return np.log(rate / (1 - rate))
+
+    chance, rows = random.Random(8), []
+    for number in range(280):
+        text, quality, toxic = example(number)
+        site = chance.choice([0, 1] if toxic else range(18) if quality else [3, 4])
+        rows.append((number, text, *map(str, divmod(site, 3))))
+    labels = [(number, *example(number)[1:]) for number in range(140)]
+    docs = documents(spark, rows)
+    classifier = train_classifier(docs, spark.createDataFrame(labels, LABELS), FAULTS)
+    report = quality_report(docs, classifier).orderBy("doc_id").toPandas()
+
+    _, texts, hosts, paths = map(np.array, zip(*rows))
+    words, cues = [set(re.findall(r"[^\W_]+", text.lower())) for text in texts], set()
+    for faulty in ([not quality for _, quality, _ in labels], [toxic for *_, toxic in labels]):
+        no, yes = (Counter(word for own, bad in zip(words, faulty) if bad == side for word in own) for side in (0, 1))
+        cues |= {word for word, count in yes.items() if count >= max(4, 3 * no[word])}
+    cues = sorted(cues, key=lambda word, hasher=WordHasher(): hasher(pa.array([word])).hashes[0])
+    assert len(cues) == len(classifier.cues)
+
+    keep, present = True, np.array([[cue in own for cue in cues] for own in words])
+    for fault, weights in classifier.faults.items():
+        odds = weights.intercept + np.array(list(map(plain_shape, texts))) @ weights.shape + present @ weights.cues
+        by_text = 1 / (1 + np.exp(-odds))
+        odds += log_odds(plain_site_rates(by_text, hosts, paths).clip(0.001, 0.999)) - log_odds(by_text.mean())
+        assert report[f"{fault}_probability"].to_numpy() == pytest.approx(1 / (1 + np.exp(-odds)))
+        keep &= odds <= 0
+    assert report["keep"].tolist() == keep.tolist()
+
+
+def test_every_telling_word_reaches_the_model_and_may_be_joined(spark):
+    # Each of 6,000 words stands in four toxic examples. One vote each way makes an example toxic.
+    abuse = [" ".join(f"slur{word}" for word in range(start, 6000, 30)) for start in range(30)]
+    texts = abuse * 4 + [" ".join(f"kind{n}x{word}" for word in range(200)) for n in range(120)]
+    labels = [(n, 1, toxic) for n in range(len(texts)) for toxic in {0, int(n < 120)}]
+    docs = documents(spark, enumerate(texts))
+    classifier = train_classifier(docs, spark.createDataFrame(labels, LABELS), FAULTS)
+    assert len(classifier.cues) == len(classifier.faults["toxic"].cues) == 6000
+
+    weights = Weights(-1.0, classifier.faults["toxic"].shape, np.arange(6000) / 1e6)
+    weighty = TextClassifier(classifier.cues, classifier.faults | {"toxic": weights})
+    sent, joined = (sorted(with_log_odds(docs.select("doc_id", "text"), weighty, most).collect()) for most in (6000, 9))
+    assert [tuple(row) for row in joined] == [(row.doc_id, None, pytest.approx(row.toxic)) for row in sent]
+
+
 def test_labels_of_one_class_reject_nothing(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     classifier = train_classifier(docs, spark.createDataFrame([(1, 0, None)], LABELS), FAULTS)
