@@ -5,12 +5,13 @@ n * ((difference of means)^2 + (difference of deviations)^2), and finer segments
 |x - y|^2 = |x|^2 + |y|^2 - 2 x.y, a lower bound on the distance is an upper bound on the inner product. A pair
 is dropped at the first resolution that shows it cannot reach the query's k-th best score so far.
 
-Queries and candidates meet block by block. A task holds one block of queries and streams candidates past it,
-so neither side is broadcast, and only k rows per query leave the task.
+Queries and candidates meet block by block. A task holds one block of queries, as large as its memory allows, and
+streams candidates past it, so neither side is broadcast, and only k rows per query leave the task.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,14 +23,20 @@ from hoofprint.functions.sql import named
 from hoofprint.scratch import materialize, with_totals
 
 METRICS = ("inner_product", "euclidean")
-QUERY_BLOCK_ROWS = 4096
+# The candidates are shuffled once for each block of queries.
+QUERY_BLOCK_BYTES = 1 << 26
+QUERY_BLOCK_ROWS = 1 << 18
 CANDIDATE_BLOCK_ROWS = 1 << 17
+# The candidates and the queries that meet in one vectorised step.
 STEP_ROWS = 512
+STEP_QUERIES = 1024
 # Each resolution has this many times the segments of the one before, and segments at least this long.
 REFINEMENT = 4
 # Above this share of surviving pairs, one matrix product is faster than picking the pairs out.
 DENSE_SHARE = 1 / 64
 ROUNDING_SLACK = 1e-9
+# Whole vectors whose squared lengths add up to less than this have exact scores in doubles.
+EXACT_IN_DOUBLES = 2.0**52
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -51,34 +58,43 @@ def _resolutions(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 class BlockSearch:
-    """The best k candidates seen so far for each of a block of queries. A higher score is better."""
+    """The best k candidates seen so far for each of a block of queries. A higher score is better.
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, metric: str):
+    For `whole` vectors, a score too long for a double has what was rounded off as its remainder.
+    """
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, metric: str, whole: bool = False):
         self.query_ids = query_ids
+        self.whole = whole
         self.levels = _resolutions(queries)
         self.squares = (queries**2).sum(axis=1)
         self.euclidean = metric == "euclidean"
         self.scores = np.full((len(queries), k), -np.inf)
+        self.remainders = np.zeros((len(queries), k))
         self.ids = np.zeros((len(queries), k), np.int64)
         self.candidates_seen = 0
         self.pairs_surviving = 0
 
-    def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Take in more candidates. The first steps are short, as there is nothing to prune against yet."""
-        while len(ids):
-            step = min(STEP_ROWS, self.candidates_seen + self.scores.shape[1])
-            self._admit(*self._contenders(ids[:step], vectors[:step]))
-            self.candidates_seen += len(ids[:step])
-            ids, vectors = ids[step:], vectors[step:]
-
-    def _contenders(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, candidate id and exact score of every pair that passes all resolutions."""
-        lengths = self.squares[:, None] + (vectors**2).sum(axis=1)
+    def offer(self, ids: np.ndarray, vectors: np.ndarray, levels: list[np.ndarray] | None = None) -> None:
+        """Take in more candidates, with their resolutions if another search has worked those out.
+
+        The first steps are short, as there is nothing to prune against yet.
+        """
+        levels, start = levels or _resolutions(vectors), 0
+        while start < len(ids):
+            step = slice(start, start + min(STEP_ROWS, self.candidates_seen + self.scores.shape[1]))
+            self._admit(*self._contenders(ids[step], [level[step] for level in levels]))
+            self.candidates_seen += len(ids[step])
+            start = step.stop
+
+    def _contenders(self, ids: np.ndarray, levels: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The query, candidate id, score and remainder of every pair that passes all resolutions."""
+        lengths = self.squares[:, None] + (levels[-1] ** 2).sum(axis=1)
         to_beat = self.scores[:, -1:]
         needed = ((to_beat + lengths) / 2 if self.euclidean else to_beat) - ROUNDING_SLACK * lengths
         alive = self.query_ids[:, None] != ids
         products = np.zeros(alive.shape)
-        for ours, theirs in zip(self.levels, _resolutions(vectors)):
+        for ours, theirs in zip(self.levels, levels):
             surviving = np.count_nonzero(alive)
             if surviving > DENSE_SHARE * alive.size:
                 products = ours @ theirs.T
@@ -89,27 +105,39 @@ class BlockSearch:
             alive &= products >= needed
         self.pairs_surviving += surviving
         rows, columns = np.nonzero(alive)
-        exact = products[rows, columns]
-        return rows, ids[columns], 2 * exact - lengths[rows, columns] if self.euclidean else exact
-
-    def _admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        last_scores, last_ids = self.scores[rows, -1], self.ids[rows, -1]
-        better = (scores > last_scores) | ((scores == last_scores) & (ids < last_ids))
+        products, lengths = products[rows, columns], lengths[rows, columns]
+        scores, remainders = 2 * products - lengths if self.euclidean else products, np.zeros(len(rows))
+        for pair in np.flatnonzero(self.whole & (lengths >= EXACT_IN_DOUBLES)):
+            scores[pair], remainders[pair] = self._whole_score(self.levels[-1][rows[pair]], levels[-1][columns[pair]])
+        return rows, ids[columns], scores, remainders
+
+    def _whole_score(self, query: np.ndarray, vector: np.ndarray) -> tuple[float, float]:
+        pairs = zip(map(int, query), map(int, vector))
+        score = sum(-((a - b) ** 2) if self.euclidean else a * b for a, b in pairs)
+        return float(score), float(score - int(float(score)))
+
+    def _admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, remainders: np.ndarray) -> None:
+        held = (self.ids, self.scores, self.remainders)
+        last_ids, last_scores, last_remainders = (values[rows, -1] for values in held)
+        lead = np.where(scores == last_scores, remainders - last_remainders, scores - last_scores)
+        better = (lead > 0) | ((lead == 0) & (ids < last_ids))
         touched, k = np.unique(rows[better]), self.scores.shape[1]
         rows = np.concatenate([np.repeat(touched, k), rows[better]])
-        ids = np.concatenate([self.ids[touched].ravel(), ids[better]])
-        scores = np.concatenate([self.scores[touched].ravel(), scores[better]])
-        order = np.lexsort((ids, -scores, rows))
+        ids, scores, remainders = merged = [
+            np.concatenate([old[touched].ravel(), new[better]]) for old, new in zip(held, (ids, scores, remainders))
+        ]
+        order = np.lexsort((ids, -remainders, -scores, rows))
         best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
-        self.ids[touched], self.scores[touched] = ids[best], scores[best]
+        for old, new in zip(held, merged):
+            old[touched] = new[best]
 
     def found(self) -> pa.RecordBatch:
         rows, places = np.nonzero(self.scores > -np.inf)
-        columns = [self.query_ids[rows], self.ids[rows, places], self.scores[rows, places]]
-        return pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+        values = (held[rows, places] for held in (self.ids, self.scores, self.remainders))
+        return pa.record_batch([self.query_ids[rows], *values], names=["query_id", "vec_id", "score", "remainder"])
 
 
-def _by_dimension(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     dimensions = pc.list_value_length(batch["embedding"])
     for dimension in pc.unique(dimensions).to_pylist():
         alike = batch.filter(pc.equal(dimensions, dimension))
@@ -117,18 +145,18 @@ def _by_dimension(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.nd
         yield dimension, alike["vec_id"].to_numpy(), vectors
 
 
-def _search_tile(k: int, metric: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search one tile, whose queries come before its candidates."""
-    queries, searches = [], {}
+def _search_tile(start: Callable[..., BlockSearch], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search one tile, whose queries come before its candidates. A candidate's statistics serve all its queries."""
+    searches = defaultdict(list)
     for batch in batches:
-        queries.append(batch.filter(batch["is_query"]))
+        for dimension, ids, vectors in _by_dimension(batch.filter(batch["is_query"])):
+            steps = (slice(first, first + STEP_QUERIES) for first in range(0, len(ids), STEP_QUERIES))
+            searches[dimension] += (start(ids[step], vectors[step]) for step in steps)
         for dimension, ids, vectors in _by_dimension(batch.filter(pc.invert(batch["is_query"]))):
-            searches = searches or {
-                size: BlockSearch(*block, k, metric) for size, *block in _by_dimension(pa.Table.from_batches(queries))
-            }
-            if dimension in searches:
-                searches[dimension].offer(ids, vectors)
-    yield from (search.found() for search in searches.values())
+            levels = _resolutions(vectors)
+            for search in searches[dimension]:
+                search.offer(ids, vectors, levels)
+    yield from (search.found() for alike in searches.values() for search in alike)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -143,12 +171,14 @@ def top_k(
     metric: str = "inner_product",
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
+    whole: bool = False,
 ) -> DataFrame:
     """Each query's k best candidates, or all if there are fewer, as `query_id`, `rank`, `vec_id` and `score`.
 
     Both inputs have an integer `vec_id` and an `embedding`; other columns are ignored. The score is the inner
     product, highest first, or the squared Euclidean distance, lowest first. Ties go to the smaller id. Scores
-    are doubles, and so exact for whole numbers up to 2 ** 53.
+    are doubles, unless all components are `whole` numbers that doubles hold. Scores are then exact 64-bit integers;
+    one that needs more bits is null, and still ranked by its first 106.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A query meets the
     candidates of its own dimension, except those with its id. A repeated candidate is listed as often as it
@@ -157,8 +187,8 @@ def top_k(
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive and the metric one of {METRICS}.")
     distinct = _usable(queries).groupBy("vec_id").agg(*named(embedding="max(embedding)"))
-    queries, seen = with_totals(materialize, distinct, rows="count(*)")
-    query_blocks = max(1, math.ceil(seen["rows"] / query_block_rows))
+    queries, seen = with_totals(materialize, distinct, rows="count(*)", bytes="nvl(sum(8 * size(embedding)), 0)")
+    query_blocks = math.ceil(max(1, seen["rows"] / query_block_rows, seen["bytes"] / QUERY_BLOCK_BYTES))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     candidate_blocks = math.ceil(max(candidates.count() / candidate_block_rows, cores / query_blocks))
     tiles = query_blocks * candidate_blocks
@@ -171,15 +201,17 @@ def top_k(
     candidate_rows = _usable(candidates).selectExpr(
         "*", "false AS is_query", f"explode(sequence({first_tile}, {tiles - 1}, {candidate_blocks})) AS tile"
     )
+    search = partial(_search_tile, partial(BlockSearch, k=k, metric=metric, whole=whole))
     found = (
         query_rows.union(candidate_rows)
         .repartitionById(tiles, "tile")
         .sortWithinPartitions("is_query", ascending=False)
-        .mapInArrow(partial(_search_tile, k, metric), "query_id bigint, vec_id bigint, score double")
+        .mapInArrow(search, "query_id bigint, vec_id bigint, score double, remainder double")
     )
+    score = "if(abs(score) < pow(2, 63), bigint(score) + bigint(remainder), NULL)" if whole else "score"
     return found.selectExpr(
         "query_id",
-        "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
+        "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, remainder DESC, vec_id) AS rank",
         "vec_id",
-        "greatest(0D - score, 0D) AS score" if metric == "euclidean" else "score",
+        f"if(score < 0, -{score}, 0) AS score" if metric == "euclidean" else f"{score} AS score",
     ).where(f"rank <= {k}")

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from hoofprint.llm.queries import nearest_embeddings
 from hoofprint.llm.search import BlockSearch, segment_statistics, top_k
 from tests.comparison import tuples
 from tests.llm.corpora import with_clashing_columns
@@ -39,6 +40,19 @@ def test_many_tiles_agree_with_brute_force(spark, metric):
     assert tuples(found) == by_brute_force(queries, usable, 7, metric)
 
 
+def test_quantised_scores_are_exact_however_large_the_components(spark, tmp_path):
+    chance = random.Random(6)
+    entries = [2.0**21, -(2.0**21), 2.0**25, 2.0**30, 1 / 64, -0.01, 0.3, 0.0]
+    rows = [(number, chance.choices(entries, k=3)) for number in range(4, 200)]
+    rows += [(0, [2.0**21, 1 / 64]), (1, [2.0**21, 0.0]), (2, [2.0**21, 1 / 64])]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = [(number, [math.floor(64 * entry) for entry in vector]) for number, vector in rows]
+    exact = by_brute_force({number: vector for number, vector in whole if number % 20 == 0}, whole, 20, "inner_product")
+    assert exact[:2] == [(0, 1, 2, 2**54 + 1), (0, 2, 1, 2**54)]
+    expected = [(*place, score if abs(score) < 2**63 else None) for *place, score in exact]
+    assert tuples(nearest_embeddings(spark, str(tmp_path))) == expected != exact
+
+
 def test_bounds_tighten_and_never_pass_the_distance():
     x, y = np.random.default_rng(3).normal(size=(2, 500, 64))
     bounds = [((segment_statistics(x, n) - segment_statistics(y, n)) ** 2).sum(axis=1) for n in (1, 4, 16)]
