@@ -24,22 +24,37 @@ RECORD = """
     fields map<string, string>, http_head string, payload binary, payload_bytes bigint, payload_digest string,
     segments int, status string, file string"""
 CONTENTS = ("fields", "http_head", "payload")
-# A scan gives decoded records and raw segments. Only the latter have an origin.
+# A scan gives decoded records, which have a status, raw segments, which have an origin, and the bare files it opened.
 _SCANNED = f"{RECORD}, origin string, number bigint, block binary, fault string"
+_COMPRESSED, _PLAIN = "*.warc.gz", "*.warc"
 
-# Spark streams a gzip file only as lines. Every record has this letter in its date, so with it as the end of a
-# line, no line is much longer than a record.
-_LINE_END = "Z"
+# Spark streams a file only as lines. With the middle of a blank line as their end, none is longer than a record. And
+# since the unfinished line of a broken gzip stream is lost, what arrives of it never looks like a complete file.
+_LINE_END = "\n\r"
 # What a row is taken to weigh besides its block or payload.
 _ROW_BYTES = 1024
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of each `file` as consecutive rows of one task, less the `_LINE_END` between each two."""
-    compressed = spark.read.text(path, lineSep=_LINE_END, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
-    lines = compressed.selectExpr("_metadata.file_path AS file", "binary(value) AS piece")
-    return lines.union(plain.select("path", "content"))
+    lines = partial(spark.read.load, path, "text", lineSep=_LINE_END, recursiveFileLookup=True)
+    pieces = named(file="_metadata.file_path", piece="binary(value)")
+    compressed = lines(pathGlobFilter=_COMPRESSED, ignoreCorruptFiles=True).select(*pieces)
+    # Spark deals a plain file out to several tasks. A sort, which can spill, lines its pieces up again.
+    plain = (
+        lines(pathGlobFilter=_PLAIN, ignoreCorruptFiles=False)
+        .select(*pieces, *named(split="_metadata.file_block_start", place="monotonically_increasing_id()"))
+        .repartition("file")
+        .sortWithinPartitions("file", "split", "place")
+    )
+    return compressed.union(plain.select("file", "piece"))
+
+
+def _unopened(path: str, scanned: DataFrame) -> DataFrame:
+    """A truncated record for each compressed file that broke before its first line."""
+    files = scanned.sparkSession.read.load(path, "binaryFile", pathGlobFilter=_COMPRESSED, recursiveFileLookup=True)
+    listed = files.where("length > 0").select(*named(file="_metadata.file_path", segments="1", status="'truncated'"))
+    return listed.join(scanned.where("status IS NULL AND origin IS NULL").select("file"), "file", "left_anti")
 
 
 def _rows(batches: Iterable[pa.RecordBatch], heavy: str) -> Iterator[tuple]:
@@ -65,11 +80,11 @@ def _origin(record: Record) -> str | None:
     return None
 
 
-def _stored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Record, str]]:
-    """Every record of a task's files as it is stored, with its file."""
+def _stored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[Record]]]:
+    """Each of a task's files with its records as they are stored."""
     for file, rows in groupby(_rows(batches, "piece"), itemgetter(0)):
         pieces = (_LINE_END.encode() + piece if number else piece for number, (_, piece) in enumerate(rows))
-        yield from zip(parsed(pieces), repeat(file))
+        yield file, parsed(pieces)
 
 
 def _checked(record: Record) -> Record:
@@ -134,13 +149,15 @@ def _scan(wanted: Collection[str], schema: pa.Schema, batches: Iterator[pa.Recor
     left_out = {} if "contents" in wanted else dict.fromkeys(CONTENTS)
 
     def rows() -> Iterator[dict]:
-        for record, file in _stored(batches):
-            origin = _origin(record)
-            if origin and "segments" in wanted:
-                number = record.number("warc-segment-number")
-                yield {"origin": origin, "number": number, "file": file, **_checked(record)._asdict()}
-            elif not origin and "whole" in wanted:
-                yield _decoded(_checked(record), file) | left_out
+        for file, records in _stored(batches):
+            yield {"file": file}
+            for record in records:
+                origin = _origin(record)
+                if origin and "segments" in wanted:
+                    number = record.number("warc-segment-number")
+                    yield {"origin": origin, "number": number, "file": file, **_checked(record)._asdict()}
+                elif not origin and "whole" in wanted:
+                    yield _decoded(_checked(record), file) | left_out
 
     return _batches(rows(), schema)
 
@@ -154,14 +171,17 @@ def _reassemble(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterato
     return _batches((record for _, segments in origins for record in _reassembled(segments)), schema)
 
 
-def _records(whole: DataFrame, segments: DataFrame) -> DataFrame:
+def _records(path: str, whole: DataFrame, segments: DataFrame) -> DataFrame:
+    """All records, from a scan of the `whole` ones and a stored scan of the `segments`."""
     reassembled = (
-        segments.select("origin", "number", "fields", "block", "fault", "file")
+        segments.where("origin IS NOT NULL")
+        .select("origin", "number", "fields", "block", "fault", "file")
         .repartition("origin")
         .sortWithinPartitions("origin", "number", "fault", "file")
         .mapInArrow(partial(_reassemble, arrow_schema(RECORD)), RECORD)
     )
-    return whole.select(*reassembled.columns).union(reassembled)
+    records = whole.where("status IS NOT NULL").select(*reassembled.columns).union(reassembled)
+    return records.unionByName(_unopened(path, segments), allowMissingColumns=True)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -172,10 +192,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     none. A damaged record has no payload, and in place of `ok` one of these as its `status`: `malformed`,
     `truncated`, `missing_segment`, `conflicting_segments`, `length_mismatch`, `bad_chunking`, `digest_mismatch`.
 
-    Compressed files are streamed, and a broken gzip stream fails the job. A plain file is read in one piece, so
-    it has to fit in memory, as does every payload. Files are scanned twice, which costs less than a shuffle.
+    A file that breaks off, or whose gzip stream cannot be read on, keeps its records up to there and has one more
+    that is `truncated`. All files are streamed, so only a payload has to fit in memory. They are scanned twice,
+    which costs less than shuffling the payloads.
     """
-    return _records(_scanned(spark, path, "whole", "contents"), _scanned(spark, path, "segments"))
+    return _records(path, _scanned(spark, path, "whole", "contents"), materialize(_scanned(spark, path, "segments")))
 
 
 def catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -186,8 +207,7 @@ def catalogue(spark: SparkSession, path: str) -> DataFrame:
     """
     with defaults(spark, SMALL_BATCHES):
         scanned = materialize(_scanned(spark, path, "whole", "segments"))
-        records = _records(scanned.where("origin IS NULL"), scanned.where("origin IS NOT NULL"))
-        narrow = materialize(records.drop(*CONTENTS))
+        narrow = materialize(_records(path, scanned, scanned).drop(*CONTENTS))
     originals = (
         narrow.where("payload_digest IS NOT NULL")
         .groupBy(*named(refers_to_record="record_id"))

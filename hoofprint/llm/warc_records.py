@@ -61,8 +61,8 @@ class _Pieces(io.RawIOBase):
         return self._current.readinto(target)
 
 
-def _record_from(stream: io.BufferedReader) -> Record:
-    """The record whose version line has just been read."""
+def _record_from(stream: io.BufferedReader) -> list[Record]:
+    """The record whose version line has just been read, and a truncated one if the file breaks off right after it."""
     fields, name = {}, None
     while (line := stream.readline().decode(errors="replace")).strip():
         if line[0] in " \t" and name:
@@ -73,14 +73,17 @@ def _record_from(stream: io.BufferedReader) -> Record:
             fields[name] = value.strip(" \t\r\n")
     missing = Record(fields, b"").number("content-length")
     if missing is None or missing < 0:
-        return Record(fields, b"", "malformed" if line else "truncated")
+        return [Record(fields, b"", "malformed" if line else "truncated")]
 
     # A damaged length must not be trusted with an allocation.
     parts = []
     while missing and (part := stream.read(min(missing, 1 << 24))):
         parts.append(part)
         missing -= len(part)
-    return Record(fields, b"".join(parts), None if stream.read(4) == CRLF * 2 else "truncated")
+    record, ending = Record(fields, b"".join(parts)), stream.read(4)
+    if missing or not (CRLF * 2).startswith(ending):
+        return [record._replace(fault="truncated")]
+    return [record] if ending == CRLF * 2 else [record, Record({}, b"", "truncated")]
 
 
 def parsed(pieces: Iterable[bytes]) -> Iterator[Record]:
@@ -88,9 +91,9 @@ def parsed(pieces: Iterable[bytes]) -> Iterator[Record]:
     stream, astray = io.BufferedReader(_Pieces(pieces), 1 << 16), False
     for line in stream:
         if _VERSION.fullmatch(line):
-            record = _record_from(stream)
-            astray = record.fault is not None
-            yield record
+            records = _record_from(stream)
+            astray = records[-1].fault is not None
+            yield from records
         elif line.strip() and not astray:
             astray = True
             yield Record({}, b"", "malformed")

@@ -120,6 +120,33 @@ def test_segments_are_found_in_any_file_and_faults_are_named(spark, tmp_path):
     assert bag(catalogue(spark, str(tmp_path)), "record_id", "status")["orphan", "missing_original"] == 1
 
 
+def test_a_cut_gzip_file_keeps_its_earlier_records_and_is_named(spark, tmp_path):
+    bodies = [b"HTTP/1.1 200 OK\r\n\r\n" + random.Random(number).randbytes(500) for number in range(3)]
+    members = [gzip.compress(record(body, Type="response", Record_ID=number)) for number, body in enumerate(bodies)]
+    whole, two = b"".join(members), len(members[0] + members[1])
+    cuts = {"sound": None, "start": 5, "header": two + 30, "block": two + 450, "checksum": -3}
+    for name, end in cuts.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(whole[:end])
+    (tmp_path / "junk.warc.gz").write_bytes(b"not compressed at all")
+
+    sound_records = {"sound": 3, "header": 2, "block": 2, "checksum": 3}
+    expected = {(name, "ok"): count for name, count in sound_records.items()}
+    expected |= {(name, "truncated"): 1 for name in [*cuts, "junk"][1:]}
+    for read in (read_archives, catalogue):
+        found = read(spark, str(tmp_path)).selectExpr("regexp_extract(file, '([a-z]+).warc.gz')", "status")
+        assert bag(found) == expected
+
+
+def test_a_plain_file_is_streamed_in_order_however_it_is_split(spark, tmp_path):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    payloads = [bytes(random.Random(number).choices(b"\r\nx\xff", k=40 * number)) for number in range(40)]
+    stored = (serialised({"WARC-Type": "resource", "WARC-Page-ID": n}, payload) for n, payload in enumerate(payloads))
+    (tmp_path / "large.warc").write_bytes(b"".join(stored))
+    found = bag(read_archives(splitting, str(tmp_path)), "page_id", "payload", "status")
+    assert found == Counter((number, payload, "ok") for number, payload in enumerate(payloads))
+
+
 @given(st.binary(), st.integers(1, 20))
 def test_framing_and_records_invert(payload, size):
     assert unchunked(chunked(payload, size)) == payload
