@@ -37,8 +37,8 @@ CHARACTER_CLASSES = (
 # What looks random but is no secret: UUIDs, integrity hashes, data urls, placeholders and alphabets.
 ALLOWED = (
     r"(?i)\b[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\b",
-    r"\b(?:md5|sha1|sha256|sha384|sha512)[-:][0-9A-Za-z+/]",
-    r";base64,[0-9A-Za-z+/]",
+    r"\b(?:md5|sha1|sha256|sha384|sha512)[-:](?:[0-9a-f]{32,128}\b|[0-9A-Za-z+/]{1,86})",
+    r";base64,[0-9A-Za-z+/]+",
     r"(?i)example|placeholder|changeme|x{8}",
     r"(?i)abcdefghij|0123456789",
 )
@@ -49,6 +49,7 @@ PLAIN_KINDS = ("assign", "access", "hex")
 _ASSIGNMENT = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([a-z0-9+/_.=-]+)""")
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f][0-9a-f]{23,}")
+_TOKEN = re.compile(r"[0-9A-Za-z]+|.")
 
 
 def _known_forms(content: str) -> Iterator[Span]:
@@ -89,28 +90,37 @@ def _looks_random(candidate: str, rule: CharacterClass) -> bool:
     return any(bits >= rule.min_bits and switches >= rule.min_switches for bits, switches in windows)
 
 
-def _is_allowed(content: str, run: re.Match, allowed: Sequence[re.Pattern]) -> bool:
+def _without_allowed(content: str, run: re.Match, allowed: Sequence[re.Pattern]) -> str:
+    """A run with spaces in place of its allowed tokens."""
     start, end = run.span()
-    nearby = (match for pattern in allowed for match in pattern.finditer(content, max(start - CONTEXT, 0), end))
-    return any(match.end() > start for match in nearby)
+    marks = bytearray(end - start)
+    for match in (match for pattern in allowed for match in pattern.finditer(content, max(start - CONTEXT, 0), end)):
+        first, after = (max(edge - start, 0) for edge in match.span())
+        marks[first:after] = b"\1" * (after - first)
+    if 1 not in marks:
+        return run[0]
+    return _TOKEN.sub(lambda token: " " * len(token[0]) if 1 in marks[slice(*token.span())] else token[0], run[0])
 
 
 def _scan(
     any_run: re.Pattern, runs: dict[CharacterClass, re.Pattern], allowed: Sequence[re.Pattern], content: str
 ) -> list[Span]:
+    remainders = ((run.start(), _without_allowed(content, run, allowed)) for run in any_run.finditer(content))
     random_strings = (
-        Span(rule.kind, *candidate.span(), plain=False)
-        for run in any_run.finditer(content)
-        if not _is_allowed(content, run, allowed)
+        Span(rule.kind, start + candidate.start(), start + candidate.end(), plain=False)
+        for start, remainder in remainders
         for rule, pattern in runs.items()
-        for candidate in pattern.finditer(content, *run.span())
+        for candidate in pattern.finditer(remainder)
         if _looks_random(candidate[0], rule)
     )
     return combined(_known_forms(content), random_strings, [*PLAIN_KINDS, *(rule.kind for rule in runs)])
 
 
 def secret_scanner(classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allowed: Sequence[str] = ALLOWED) -> Scanner:
-    """`allowed` are regular expressions. One that matches into a run of key characters clears the whole run."""
+    """`allowed` are regular expressions.
+
+    A match clears the tokens, runs of letters and digits, that it reaches into. The rest of a path is still scanned.
+    """
 
     def run_of(characters: str, shortest: int) -> re.Pattern:
         return re.compile(rf"(?<![{characters}])[{characters}]{{{shortest},}}")

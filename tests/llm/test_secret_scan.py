@@ -77,6 +77,16 @@ def test_words_and_allowed_strings_are_left_alone(text):
     assert SCAN(text) == []
 
 
+@pytest.mark.parametrize(
+    "allowed", ["https://h.org/example/", "6f1c9b7e-3a52-4d08-b9e4-7c2d5a81f036/", "my_placeholder_", "CHANGEME-"]
+)
+def test_a_key_beside_an_allowed_token_is_found(allowed):
+    key = made_up_key(4, length=33)
+    for text in (allowed + key, f"{key}/{allowed}"):
+        (span,) = SCAN(text)
+        assert key in text[span.start : span.end]
+
+
 def test_the_allow_list_clears_added_spans_only():
     key, digest = made_up_key(4), made_up_key(5, "0123456789abcdef")
     assert [span.kind for span in SCAN(f"{key} {digest}")] == ["entropy_base64", "hex"]
