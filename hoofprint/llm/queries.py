@@ -4,21 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoofprint.functions.sql import Expr, literal
+from hoofprint.functions.sql import Expr, literal, literals, named
 from hoofprint.llm import byte_bpe, personal_data, secret_scan
+from hoofprint.llm.alignment import align, with_link_statistics
 from hoofprint.llm.batches import SMALL_BATCHES
 from hoofprint.llm.boilerplate import boilerplate_report
 from hoofprint.llm.context_trees import code_lengths, train_context_trees
 from hoofprint.llm.decontamination import contamination_report
 from hoofprint.llm.documents import read_table
+from hoofprint.llm.mixing import cycled_weights, mixture_report
 from hoofprint.llm.quality import FAULTS, quality_report
 from hoofprint.llm.search import top_k
 from hoofprint.llm.simhash import near_duplicate_groups
 from hoofprint.llm.text_classifier import train_classifier
+from hoofprint.llm.tokenizer_files import TokenizerFile
 from hoofprint.llm.unigrams import single_spaced, train_unigrams
 from hoofprint.llm.vocabulary import Vocabulary
 from hoofprint.llm.warc_reader import catalogue
 from hoofprint.llm.warc_writer import ArchiveLayout, write_archives
+from hoofprint.llm.whitening import finite_vectors, fit_whitening, identity_error, whiten
 from hoofprint.scratch import materialize, scratch_folder
 from hoofprint.session import defaults
 
@@ -29,11 +33,13 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth id, the 20 highest inner products with all other vectors, quantised to 64ths."""
+    """For every twentieth id, the 20 highest inner products with all other vectors, quantised to 64ths.
+
+    Scores are exact. One that needs more than 64 bits keeps its rank, and is null.
+    """
     quantised = "transform(embedding, x -> if(abs(x) < 1e15, floor(64 * double(x)), 64 * double(x)))"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{quantised} AS embedding")
-    found = top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
-    return found.selectExpr("query_id", "rank", "vec_id", "try_cast(score AS bigint) AS score")
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20, whole=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +120,53 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every document shares 11 of 13 words in a row with a benchmark item."""
+    """Whether every document shares 11 of 13 words in a row with a benchmark item, or quotes a shorter one."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes of every document. Sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixture_report(docs, cycled_weights(docs, [5, 2, 1]))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual the links are."""
+    tokenizers = map(TokenizerFile.load, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    summary = named(
+        n_a="bigint(size(a_ids))", n_b="bigint(size(b_ids))", groups_sha256="if(groups = '', '', sha2(groups, 256))"
+    )
+    with defaults(spark, SMALL_BATCHES):
+        aligned = align(read_table(spark, data_dir, "documents"), *tokenizers)
+        scored = with_link_statistics(aligned.select("doc_id", *summary, "n_groups", "pairs", "occurrences"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def _deviation(vectors: DataFrame, count: int) -> Expr:
+    """The squared length of `count` times a whole-numbered `embedding` less the sum of all, null beyond 64 bits."""
+    entries = vectors.selectExpr("posexplode(embedding) AS (place, x)")
+    totals = entries.groupBy("place").agg(*named(total="if(max(abs(x)) < 9e15, try_sum(try_cast(x AS bigint)), NULL)"))
+    sums = ", ".join("NULL" if total is None else f"{total}L" for _, total in sorted(totals.collect()))
+    offset = f"try_subtract(try_multiply({count}L, try_cast(x AS bigint)), total)"
+    offsets = f"zip_with(embedding, CAST(array({sums}) AS array<bigint>), (x, total) -> {offset})"
+    return f"aggregate({offsets}, 0L, (so_far, offset) -> try_add(so_far, try_multiply(offset, offset)))"
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's coordinates on the eight leading components, one row each.
+
+    Entries are quantised to 1024ths and moved far from zero first. `deviation` is n squared times the squared
+    distance from the mean, exact, and null if that needs more than 64 bits.
+    """
+    quantised = "transform(embedding, c -> if(abs(c) < 1e15, floor(1024 * double(c)), 1024 * double(c)) + 100000)"
+    finite = finite_vectors(read_table(spark, data_dir, "embeddings"))
+    vectors = materialize(finite.select("vec_id", *named(embedding=quantised)))
+    whitening = fit_whitening(vectors, components=8)
+    count, fitted = whitening.moments.count, finite_vectors(vectors, len(whitening.moments.mean))
+    whitened = materialize(whiten(fitted.select("*", *named(deviation=_deviation(fitted, count))), whitening))
+    return whitened.selectExpr("*", "posexplode(embedding) AS (place, whitened)").select(
+        "vec_id",
+        *named(component="place + 1", n=f"{count}L", deviation="deviation", whitened="whitened"),
+        *named(explained=f"double(array({literals(whitening.explained.tolist())})[place])"),
+        *named(identity_error=literal(identity_error(whitened))),
+    )

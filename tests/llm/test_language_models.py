@@ -1,20 +1,22 @@
 import math
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
 from hoofprint.llm.context_trees import code_lengths, train_context_trees
+from hoofprint.llm.queries import language_model_scores
 from hoofprint.llm.unigrams import train_unigrams
 from tests.llm.corpora import documents, prose
 
 DEPTH = 3
 
 
-def decisions(text: str | None) -> list[tuple[str, bytes, int]]:
+def decisions(text: str | None, depth: int) -> list[tuple[str, bytes, int]]:
     """The prefix of the byte, the context with the newest byte first, and the bit of each decision."""
-    padded = b"\xff" * DEPTH + (text or "").encode() + b"\xff"
-    spelt = [(f"{padded[at]:08b}", padded[at - DEPTH : at][::-1]) for at in range(DEPTH, len(padded))]
+    padded = b"\xff" * depth + (text or "").encode() + b"\xff"
+    spelt = [(f"{padded[at]:08b}", padded[at - depth : at][::-1]) for at in range(depth, len(padded))]
     return [(bits[:place], context, int(bits[place])) for bits, context in spelt for place in range(8)]
 
 
@@ -22,7 +24,7 @@ def log_weighted(seen: Counter, depth: int = 0) -> float:
     """The recursive definition, over counts of (context, bit)."""
     zeros, ones = (sum(count for (_, bit), count in seen.items() if bit == value) for value in (0, 1))
     estimate = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
-    if depth == DEPTH:
+    if all(len(context) == depth for context, _ in seen):
         return estimate
     children = defaultdict(Counter)
     for (context, bit), count in seen.items():
@@ -31,9 +33,9 @@ def log_weighted(seen: Counter, depth: int = 0) -> float:
     return max(estimate, split) + math.log((1 + math.exp(-abs(estimate - split))) / 2)
 
 
-def plain_code_length(training: list[str | None]):
+def plain_code_length(training: list[str | None], depth: int = DEPTH):
     trees = defaultdict(Counter)
-    for prefix, context, bit in (decision for text in training for decision in decisions(text)):
+    for prefix, context, bit in (decision for text in training for decision in decisions(text, depth)):
         trees[prefix][context, bit] += 1
     before = {prefix: log_weighted(tree) for prefix, tree in trees.items()}
 
@@ -41,7 +43,7 @@ def plain_code_length(training: list[str | None]):
     def bits(prefix: str, context: bytes, bit: int) -> float:
         return (before.get(prefix, 0) - log_weighted(trees[prefix] + Counter([(context, bit)]))) / math.log(2)
 
-    return lambda text: sum(bits(*decision) for decision in decisions(text))
+    return lambda text: sum(bits(*decision) for decision in decisions(text, depth))
 
 
 def tokens(text: str | None) -> list[bytes | None]:
@@ -86,6 +88,16 @@ def test_scores_follow_the_definitions_however_much_is_broadcast(spark, training
         assert (row.n_tokens, row.n_known, row.unigram_log10) == pytest.approx(unigram_score(text), rel=1e-10)
 
 
+def test_the_query_follows_the_definition_at_its_own_depth_on_spaced_words(spark, training, tmp_path):
+    texts = [*training, " The  ABRACADABRA\n語 sat", "a cab sat"] * 2
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    spaced = [b" ".join(tokens(text)[:-1]).decode() for text in texts]
+    code_length = plain_code_length([text for n, text in enumerate(spaced) if zlib.crc32(b"%d" % n) % 10], depth=4)
+    found = sorted(language_model_scores(spark, str(tmp_path)).collect())
+    assert any(row.held_out for row in found)
+    assert [row.score for row in found] == pytest.approx([-code_length(text) * math.log10(2) for text in spaced])
+
+
 def test_unseen_prose_costs_far_less_than_the_same_bytes_reversed(spark):
     trees = train_context_trees(documents(spark, [(seed, prose(seed, 500)) for seed in range(30)]), depth=2)
     unseen = prose(99, 500)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, run
 from hoofprint.scratch import materialize
 from tests.llm.corpora import assert_documents_intact, bag, documents, prose
 from tests.llm.test_byte_bpe import library_encoder
@@ -36,3 +36,6 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     expected = Counter((row.doc_id, tuple(library_encoder()(row.text or ""))) for row in kept)
     assert Counter((row.doc_id, tuple(row.token_ids)) for row in encoded) == expected
     assert all(row.n_tokens == len(row.token_ids) for row in encoded)
+
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    assert Counter((row.doc_id, tuple(row.token_ids)) for row in run(spark, str(tmp_path)).collect()) == expected

@@ -6,17 +6,22 @@ import zlib
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from hoofprint.llm import queries
 from tests.comparison import assert_same_rows, computed_together, defined
+from tests.llm.corpora import documents
+from tests.llm.test_alignment import plain_alignment, plain_statistics
 from tests.llm.test_byte_bpe import library_encoder
 from tests.llm.test_language_models import plain_unigrams, tokens
+from tests.llm.test_mixing import cycled, plain_targets
 from tests.llm.test_personal_data import plain_identifiers
-from tests.llm.test_secret_scan import plain_secrets
+from tests.llm.test_secret_scan import made_up_key, plain_secrets
 from tests.llm.test_simhash import plain_groups
+from tests.llm.test_whitening import plain_whitening
 
 TABLES = ("documents", "embeddings", "pages", "benchmark", "labels")
 QUERIES = {
@@ -90,6 +95,17 @@ def test_span_summaries_agree_with_the_plain_patterns(results, texts, name, plai
         assert counts == Counter(kind for kind, _, _ in spans)
 
 
+def test_span_summaries_list_added_spans_without_counting_them(spark, tmp_path):
+    # The addresses and keys are made up for the test.
+    text = f"bo@example.org; ann [at] example [dot] com; token=abcdef; {made_up_key(4)}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    personal, secret = (QUERIES[name](spark, str(tmp_path)).first() for name in ("personal_data_spans", "secret_spans"))
+    assert (personal.n_email, personal.base_sha256) == (1, sha256("email:0:14"))
+    assert personal.spans == "email:0:14,email:16:42"
+    assert (secret.n_assign, secret.base_sha256) == (1, sha256("assign:44:56"))
+    assert secret.spans == "assign:44:56,entropy_base64:58:98"
+
+
 def test_quality_predicts_the_labels_held_back(results, samples):
     judged = {row["doc_id"]: row for row in results("document_quality")}
     unseen = [row for row in pq.read_table(samples / "sf0.01" / "labels.parquet").to_pylist() if row["doc_id"] % 2]
@@ -113,6 +129,40 @@ def test_documents_that_quote_the_benchmark_are_contaminated(results, texts, fol
     assert quoting and quoting <= flagged and len(flagged) < 1.5 * len(quoting)
 
 
+def test_the_mixture_meets_every_target_to_the_word(results, texts):
+    found, sizes, taken = results("source_mixture"), Counter(), Counter()
+    assert {row["doc_id"]: row["size"] for row in found} == {n: len(text.encode().split()) for n, text in texts.items()}
+    for row in found:
+        sizes[row["source"]] += row["size"]
+        taken[row["source"]] += row["taken"]
+    targets = plain_targets(sizes, cycled(sizes), sizes.total())
+    assert all(row["target"] == pytest.approx(targets[row["source"]]) for row in found)
+    assert all(row["taken"] <= 3 * row["size"] for row in found)
+    assert taken == {source: round(target) for source, target in targets.items()}
+
+
+def test_the_alignment_agrees_with_the_libraries(results, texts):
+    aligned = [plain_alignment(text) for text in texts.values()]
+    _, statistics = plain_statistics([links for *_, links in aligned])
+    expected = [
+        (doc_id, len(a_ids), len(b_ids), groups.count("|"), *own, groups and sha256(groups))
+        for doc_id, (a_ids, b_ids, groups, _), own in zip(texts, aligned, statistics)
+    ]
+    assert sorted(tuple(row.values()) for row in results("tokenizer_alignment")) == sorted(expected)
+
+
+def test_whitening_agrees_with_a_dense_solver(results, folder):
+    table = pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")
+    vectors = np.floor(1024 * np.array(table["embedding"].to_pylist())).astype(int) + 100_000
+    coordinates, shares = plain_whitening(vectors, 8)
+    deviations = ((len(vectors) * vectors - vectors.sum(axis=0)) ** 2).sum(axis=1)
+    found = sorted(tuple(row.values()) for row in results("whitened_embeddings"))
+    exact = zip(table["vec_id"].to_pylist(), deviations)
+    assert [row[:4] for row in found] == [(n, k, len(vectors), total) for n, total in exact for k in range(1, 9)]
+    expected = np.column_stack([coordinates.ravel(), np.tile(shares, len(vectors)), np.zeros(len(found))])
+    assert np.array([row[4:] for row in found]) == pytest.approx(expected, abs=1e-11)
+
+
 def test_empty_tables_give_empty_results(spark, folder, tmp_path):
     for name in TABLES:
         pq.write_table(pq.read_schema(folder / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
