@@ -24,30 +24,49 @@ from hoofprint.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely than not junk or toxic. A fault that the labels do not teach drops nothing."""
+    """Drop what is more likely than not junk or toxic. A fault that the labels do not teach drops nothing.
+
+    A null text is judged as an empty one, and a text of any length as a whole. Even chances keep a document, and
+    tied labels of one id count as faulty. Repeated rows share their fate. Other columns pass through whatever their
+    names, nulls included, and an empty table stays empty.
+    """
     return drop_low_quality(docs, train_classifier(docs, read_table(spark, sf_dir, "labels"), FAULTS))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of lines that many sources share, and count `n_chars` anew.
 
-    A document that loses all its lines goes. A null text stays, with a null `n_chars`.
+    A document that loses all its lines goes. A null text stays, with a null `n_chars`. Texts of any length are
+    read whole, and repeated rows are rewritten alike. Other columns pass through whatever their names, nulls
+    included, and an empty table stays empty.
     """
     return remove_boilerplate(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates. Blank texts are one group."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Null and blank texts are one group, and of repeated rows one stays. A text of any length is fingerprinted whole.
+    Other columns pass through whatever their names, nulls included, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none.
+
+    A text of any length is searched whole, and repeated rows share their fate. Other columns pass through whatever
+    their names, nulls included. An empty table stays empty, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`. A null or empty text has no tokens."""
+    """Each row's `doc_id`, `token_ids` and `n_tokens`. A null or empty text has no tokens.
+
+    A text of any length is encoded whole. Null and repeated ids keep their rows, other columns are left out whatever
+    their names, and an empty table gives no rows.
+    """
     return encode(docs, Vocabulary.load()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
