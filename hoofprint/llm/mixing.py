@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoofprint.functions.sql import Expr, columns, literal, literals, named
-from hoofprint.llm.documents import TEXT
+from hoofprint.llm.batches import SMALL_BATCHES, flat_bytes
+from hoofprint.llm.documents import text
 from hoofprint.llm.knapsack import RESERVE, fit_budget
 from hoofprint.operators.rows import number_rows
 from hoofprint.scratch import materialize, with_totals
-from hoofprint.session import shuffle_tasks
-
-WORDS = rf"regexp_count({TEXT}, '[^\\x20\\x09-\\x0D]+')"
+from hoofprint.session import defaults, shuffle_tasks
 
 # Inside a struct, a null source joins like any other.
 _POOL = "struct(string(source) AS source)"
@@ -38,7 +37,7 @@ class Recipe:
     budget_share: float = 1.0
     max_repeats: int = 3
     seed: int = 0
-    size: Expr = WORDS
+    size: Expr | None = None
     tolerance: float = 0.001
     reserve: int = RESERVE
 
@@ -101,10 +100,19 @@ def _fit_source(recipe: Recipe, lengths: pa.Table) -> pa.Table:
     return described.append_column("epochs", [epochs.astype(np.int32)]).append_column("quota", [quotas])
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    """The runs of other characters than ASCII white space in each text."""
+    data, offsets = flat_bytes(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    after_word = np.concatenate([[False], in_word])
+    after_word[offsets] = False
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(in_word > after_word[:-1]), offsets)))
+
+
 def _lot(recipe: Recipe) -> list[Column]:
     """A document's `pool`, `size` and seeded `draw`."""
-    draw = f"xxhash64({recipe.seed}L, doc_id, text)"
-    return named(pool=_POOL, size=f"greatest(bigint({recipe.size}), 0)", draw=draw)
+    size = F.expr(f"greatest(bigint({recipe.size}), 0)") if recipe.size else F.arrow_udf(_count_words, "bigint")(text())
+    return [size.alias("size"), *named(pool=_POOL, draw=f"xxhash64({recipe.seed}L, doc_id, text)")]
 
 
 def _with_band(lots: DataFrame) -> DataFrame:
@@ -145,7 +153,8 @@ def mixture_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(
     A null or negative size is zero, and such a document goes along with whole passes only. Repeated rows are
     separate documents. The choice depends on the seed, the ids and the texts, not on order or partitioning.
     """
-    lots = materialize(docs.select("doc_id", *_lot(recipe)))
+    with defaults(docs.sparkSession, SMALL_BATCHES):
+        lots = materialize(docs.select("doc_id", *_lot(recipe)))
     return _with_copies(lots, _plan(lots, weights, recipe)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "pool.source"
     )
