@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,10 +18,13 @@ log = logging.getLogger(__name__)
 RIDGE = 1e-3
 CONVERGED = 1e-4
 
+Bounds = Mapping[str, tuple[float, float]]
+
 
 def within(value: Expr, bounds: tuple[float, float]) -> Expr:
-    """`value`, or null if it lies outside the bounds."""
-    return f"if({value} >= {literal(bounds[0])} AND {value} <= {literal(bounds[1])}, {value}, NULL)"
+    """`value`, or null if it lies outside the bounds, which may be infinite."""
+    lowest, highest = (f"double('{bound}')" for bound in bounds)
+    return f"if({value} >= {lowest} AND {value} <= {highest}, {value}, NULL)"
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,14 @@ class LinearModel:
     family: str
     label: Expr
     features: Mapping[str, Expr]
-    plausible: Mapping[str, tuple[float, float]]
+    plausible: Bounds
     categories: Sequence[str] = ()
 
+    def bounded(self, plausible: Bounds | None) -> "LinearModel":
+        """This model with other bounds for some of its columns or its label."""
+        given = plausible or {}
+        return replace(self, plausible={name: given.get(name, usual) for name, usual in self.plausible.items()})
+
     def examples(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         """The `kept` columns as they are, the label and features, and the names of the `implausible` values."""
         screened = {name: within(name, bounds) for name, bounds in self.plausible.items()}

@@ -1,4 +1,8 @@
-"""Four predictions about races from a given day on, each learnt only from the days before it."""
+"""Four predictions about races from a given day on, each learnt only from the days before it.
+
+Each takes `plausible`: bounds for its columns or its `label` in place of the usual ones. Values beyond them count as
+missing and are listed beside the model; with infinite bounds every value counts.
+"""
 
 from datetime import date
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame
 from hoofprint.archive.captures import RUN_KEY
 from hoofprint.functions.race_cells import CODE_BY_TYPE, GOINGS_BY_SURFACE
 from hoofprint.functions.sql import Expr, columns, literal, named
-from hoofprint.models.linear import LinearModel, within
+from hoofprint.models.linear import Bounds, LinearModel, within
 from hoofprint.operators.history import totals_before
 from hoofprint.scratch import materialize
 
@@ -126,7 +130,7 @@ EXCHANGE_PRICE_MODEL = LinearModel(
 )
 
 
-def _with_records(runs: DataFrame) -> DataFrame:
+def _with_records(runs: DataFrame, ratings: tuple[float, float]) -> DataFrame:
     """Add the totals of horse, jockey and trainer over earlier days.
 
     A run's merit is the share of its field that it beat, less a half; not finishing counts as coming last.
@@ -142,37 +146,46 @@ def _with_records(runs: DataFrame) -> DataFrame:
     for who in PADDING_RUNS:
         amounts = {f"{who}_runs": "count(*)", f"{who}_merit": "sum(merit)"}
         if who == "horse":
-            rating = within("rpr", PLAUSIBLE["rpr"])
+            rating = within("rpr", ratings)
             amounts |= {"rating_sum": f"sum({rating})", "ratings": f"count({rating})"}
         enriched = enriched.join(totals_before(known, [f"{who}_id"], **amounts), [f"{who}_id", "race_date"], "left")
     return enriched
 
 
-def win_chances(runs: DataFrame, from_day: date, model_path: str) -> DataFrame:
+def win_chances(runs: DataFrame, from_day: date, model_path: str, plausible: Bounds | None = None) -> DataFrame:
     """Each runner's chance of winning, from what is known before the race except the odds. A race's add up to 1."""
-    scored = WIN_MODEL.predictions(_with_records(runs), [*RUN_KEY, "won"], from_day, model_path)
+    model = WIN_MODEL.bounded(plausible)
+    scored = model.predictions(_with_records(runs, model.plausible["rpr"]), [*RUN_KEY, "won"], from_day, model_path)
     chance = f"greatest(prediction, {literal(FAINTEST_CHANCE)})"
     return scored.select(*RUN_KEY, "won", *named(win_chance=f"{chance} / sum({chance}) {RACE}"))
 
 
-def non_completion_risks(runs: DataFrame, from_day: date, model_path: str) -> DataFrame:
+def non_completion_risks(
+    runs: DataFrame, from_day: date, model_path: str, plausible: Bounds | None = None
+) -> DataFrame:
     """The risk that each runner over hurdles or fences fails to finish."""
     jumpers = runs.where("race_type IN ('Hurdle', 'Chase')")
-    scored = NON_COMPLETION_MODEL.predictions(jumpers, [*RUN_KEY, "non_finisher"], from_day, model_path)
+    model = NON_COMPLETION_MODEL.bounded(plausible)
+    scored = model.predictions(jumpers, [*RUN_KEY, "non_finisher"], from_day, model_path)
     return scored.withColumnRenamed("prediction", "risk")
 
 
-def expected_winning_times(races: DataFrame, from_day: date, model_path: str) -> DataFrame:
+def expected_winning_times(
+    races: DataFrame, from_day: date, model_path: str, plausible: Bounds | None = None
+) -> DataFrame:
     """The winning time to expect of each race with a distance, whether or not it was timed."""
     kept = ["race_id", "winning_secs", "dist_y"]
-    scored = WINNING_TIME_MODEL.predictions(races.where("dist_y > 0"), kept, from_day, model_path)
+    scored = WINNING_TIME_MODEL.bounded(plausible).predictions(races.where("dist_y > 0"), kept, from_day, model_path)
     predicted = f"exp(prediction) * dist_y / {USUAL_YARDS_PER_SECOND}"
     return scored.select("race_id", "winning_secs", *named(predicted_secs=predicted))
 
 
-def expected_exchange_prices(priced_runs: DataFrame, from_day: date, model_path: str) -> DataFrame:
+def expected_exchange_prices(
+    priced_runs: DataFrame, from_day: date, model_path: str, plausible: Bounds | None = None
+) -> DataFrame:
     """The exchange starting price to expect of each run with odds, whether or not it has a record."""
     kept = [*RUN_KEY, "dec_odds", "bsp"]
-    scored = EXCHANGE_PRICE_MODEL.predictions(priced_runs.where("dec_odds IS NOT NULL"), kept, from_day, model_path)
+    model = EXCHANGE_PRICE_MODEL.bounded(plausible)
+    scored = model.predictions(priced_runs.where("dec_odds IS NOT NULL"), kept, from_day, model_path)
     predicted = _clipped("dec_odds * exp(prediction)", LOWEST_PRICE, HIGHEST_PRICE)
     return scored.withColumns(columns(predicted_bsp=predicted)).drop("prediction")
