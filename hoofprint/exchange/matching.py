@@ -4,6 +4,8 @@ Records carry no ids, so a run's *candidates* are the records of its block with
 have the block columns and a `horse`, cleaned or raw; named runs have been through `with_match_name`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hoofprint.archive.captures import RUN_KEY
@@ -11,7 +13,7 @@ from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS, normalised_prices
 from hoofprint.functions.dates import minute_of_day
 from hoofprint.functions.runner_cells import match_name
 from hoofprint.functions.sql import columns, literal, literals, named
-from hoofprint.operators.fuzzy_join import similar_names
+from hoofprint.operators.fuzzy_join import first_similar, similar_names
 from hoofprint.operators.rows import first_per_key
 from hoofprint.scratch import materialize, materialize_all
 from hoofprint.sources.tables import Tables
@@ -52,10 +54,11 @@ def choices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def chosen_prices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each matched run name of a block with the `price_line_id` and the price columns of its first candidate."""
-    records = prices.selectExpr("line_id AS price_line_id", *(name for name in PRICE_COLUMNS if name in prices.columns))
-    return choices(named_runs, prices).select(*NAME_IN_BLOCK, "price_line_id").join(records, "price_line_id")
+def chosen_prices(named_runs: DataFrame, prices: DataFrame, block: Sequence[str] = BLOCK) -> DataFrame:
+    """Each matched run name of a block with the `price_line_id` and the other columns of its first candidate."""
+    records = prices.selectExpr(*block, "horse AS name", "line_id AS id")
+    first = first_similar(named_runs, records, block, MIN_SIMILARITY).withColumnRenamed("other_id", "price_line_id")
+    return first.join(prices.drop(*block, "horse").withColumnRenamed("line_id", "price_line_id"), "price_line_id")
 
 
 def with_prices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
@@ -66,6 +69,13 @@ def with_prices(named_runs: DataFrame, prices: DataFrame) -> DataFrame:
     return named_runs.join(chosen_prices(named_runs, prices), NAME_IN_BLOCK, "left").drop("name")
 
 
+def stored_prices_of(named_runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like `with_prices` for the rows of a price table, with `block_records`: how many the run's block has."""
+    prices = materialize(stored)
+    sizes = prices.groupBy(*BLOCK).agg(*named(block_records="count(*)"))
+    return with_prices(named_runs, prices).join(sizes, BLOCK, "left").fillna(0, ["block_records"])
+
+
 def priced(runs: DataFrame, tables: Tables, *wanted: str) -> DataFrame:
     """The key and block of some runs, with the `wanted` columns of theirs and of a data folder's prices."""
     of_price = [name for name in wanted if name in PRICE_COLUMNS]

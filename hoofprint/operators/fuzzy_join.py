@@ -1,7 +1,8 @@
 """Exact Jaro-Winkler similarity join of names that share a block.
 
 Repeated names are collapsed first. A block with many distinct names is cut into tiles that go to different
-tasks, each tile is scored in one vectorised step, and only the pairs that reach the threshold become rows.
+tasks, each tile is scored in one vectorised step, and only the pairs that reach the threshold become rows. Where
+only a name's first match is wanted, the others are tried in order and the search stops there.
 """
 
 import sys
@@ -24,6 +25,9 @@ BONUS_ABOVE = 0.7
 
 NAMES_PER_TILE = 256
 PAIRS_PER_STEP = 200_000
+# The names and others in a tile that is probed in order. Wide tiles let more of a search be cut short.
+PROBED_TILE = (1024, 16_384)
+FIRST_PROBES = 4
 
 
 class _Names:
@@ -80,7 +84,10 @@ def jaro_winkler(
 
     Pairs that cannot reach `cutoff`, which is most of them, are given 0 without being scored.
     """
-    a, b = _Names(left), _Names(right)
+    return _similarities(_Names(left), _Names(right), left_at, right_at, cutoff)
+
+
+def _similarities(a: _Names, b: _Names, left_at: np.ndarray, right_at: np.ndarray, cutoff: float) -> np.ndarray:
     hopeful = np.flatnonzero(_ceiling(a, b, left_at, right_at) >= cutoff - 1e-12)
     widths = np.maximum(a.lengths[left_at[hopeful]], b.lengths[right_at[hopeful]])
     scores = np.zeros(len(left_at))
@@ -110,8 +117,45 @@ def _similar_in_tiles(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch
     )
 
 
-def _tiles(left: DataFrame, right: DataFrame, block: Sequence[str], names_per_tile: int) -> DataFrame:
-    """Lists of about `names_per_tile` `names` and `others` at most, in which each pair of a block meets once."""
+def first_matches(
+    left: Sequence[str], right: Sequence[str], starts: np.ndarray, ends: np.ndarray, threshold: float
+) -> tuple[np.ndarray, int]:
+    """For each left name the first place in its stretch of `right` that is similar enough, or -1; and the pairs tried.
+
+    All names go on side by side in steps that double, so a name tries at most about twice the pairs that it must.
+    """
+    a, b = _Names(left), _Names(right)
+    found, starts, step, tried = np.full(len(left), -1), starts.copy(), FIRST_PROBES, 0
+    while len(waiting := np.flatnonzero((found < 0) & (starts < ends))):
+        step = min(step, max(PAIRS_PER_STEP // len(waiting), 1))
+        counts = np.minimum(ends[waiting] - starts[waiting], step)
+        left_at = np.repeat(waiting, counts)
+        right_at = starts[left_at] + np.arange(len(left_at)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hits = np.flatnonzero(_similarities(a, b, left_at, right_at, threshold) >= threshold)
+        matched, first_hits = np.unique(left_at[hits], return_index=True)
+        found[matched] = right_at[hits[first_hits]]
+        starts[waiting] += counts
+        step, tried = 2 * step, tried + len(left_at)
+    return found, tried
+
+
+def _first_in_tiles(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    heights, widths = (tiles[side].value_lengths().to_numpy().astype(np.int64) for side in ("names", "others"))
+    tile, ends = np.repeat(np.arange(len(tiles)), heights), np.cumsum(widths)
+    names, others = tiles["names"].flatten(), tiles["others"].flatten()
+    stretches = (ends - widths)[tile], ends[tile]
+    found, _ = first_matches(names.to_pylist(), others.field("name").to_pylist(), *stretches, threshold)
+    kept = np.flatnonzero(found >= 0)
+    return (
+        tiles.drop_columns(["names", "others"])
+        .take(tile[kept])
+        .append_column("name", names.take(kept))
+        .append_column("other_id", others.field("id").take(found[kept]))
+    )
+
+
+def _tiles(left: DataFrame, right: DataFrame, block: Sequence[str], height: int, width: int) -> DataFrame:
+    """Lists of about so many `names` and `others`, the latter by id, in which each pair of a block meets once."""
     names = (
         left.selectExpr(*block, "name", "true AS is_left", "bigint(NULL) AS id")
         .union(right.selectExpr(*block, "name", "false", "id"))
@@ -121,7 +165,7 @@ def _tiles(left: DataFrame, right: DataFrame, block: Sequence[str], names_per_ti
     )
     crowded = (
         names.groupBy(*block)
-        .agg(*named(down=f"ceil(count_if(is_left) / {names_per_tile})", across=f"ceil(count(id) / {names_per_tile})"))
+        .agg(*named(down=f"ceil(count_if(is_left) / {height})", across=f"ceil(count(id) / {width})"))
         .where("down > 1 OR across > 1")
     )
     own_band = "pmod(xxhash64(name), greatest(if(is_left, down, across), 1))"
@@ -134,7 +178,7 @@ def _tiles(left: DataFrame, right: DataFrame, block: Sequence[str], names_per_ti
         .agg(
             *named(
                 names="collect_list(name) FILTER (WHERE is_left)",
-                others="collect_list(struct(name, id)) FILTER (WHERE NOT is_left)",
+                others="sort_array(collect_list(struct(id, name)) FILTER (WHERE NOT is_left))",
             )
         )
         .where("size(names) > 0 AND size(others) > 0")
@@ -142,6 +186,18 @@ def _tiles(left: DataFrame, right: DataFrame, block: Sequence[str], names_per_ti
     )
 
 
+def _steps(batches: Iterator[pa.RecordBatch], load: np.ufunc) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the `load` of their tiles' heights and widths is about `PAIRS_PER_STEP` in each."""
+    for batch in batches:
+        sizes = load(batch["names"].value_lengths().to_numpy(), batch["others"].value_lengths().to_numpy())
+        _, starts, counts = np.unique(np.cumsum(sizes) // PAIRS_PER_STEP, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, counts)
+
+
+def _keys(tiles: DataFrame, block: Sequence[str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in tiles.dtypes if name in block)
+
+
 def similar_names(
     left: DataFrame, right: DataFrame, block: Sequence[str], threshold: float, names_per_tile: int = NAMES_PER_TILE
 ) -> DataFrame:
@@ -152,12 +208,21 @@ def similar_names(
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["names"].value_lengths().to_numpy() * batch["others"].value_lengths().to_numpy()
-            _, starts, counts = np.unique(np.cumsum(sizes) // PAIRS_PER_STEP, return_index=True, return_counts=True)
-            for start, count in zip(starts, counts):
-                yield _similar_in_tiles(batch.slice(start, count), threshold)
-
-    tiles = _tiles(left, right, block, names_per_tile)
-    keys = ", ".join(f"{name} {kind}" for name, kind in tiles.dtypes if name in block)
-    return tiles.mapInArrow(score, f"{keys}, name string, other_name string, other_id bigint, similarity double")
+        return (_similar_in_tiles(step, threshold) for step in _steps(batches, np.multiply))
+
+    tiles = _tiles(left, right, block, names_per_tile, names_per_tile)
+    found = "name string, other_name string, other_id bigint, similarity double"
+    return tiles.mapInArrow(score, f"{_keys(tiles, block)}, {found}")
+
+
+def first_similar(
+    left: DataFrame, right: DataFrame, block: Sequence[str], threshold: float, tile: tuple[int, int] = PROBED_TILE
+) -> DataFrame:
+    """The block, `name` and lowest `other_id` of each name among the `similar_names`, without scoring later ones."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_first_in_tiles(step, threshold) for step in _steps(batches, np.add))
+
+    tiles = _tiles(left, right, block, *tile)
+    per_tile = tiles.mapInArrow(probe, f"{_keys(tiles, block)}, name string, other_id bigint")
+    return per_tile.groupBy(*block, "name").agg(*named(other_id="min(other_id)"))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoofprint.operators.fuzzy_join import jaro_winkler, similar_names
+from hoofprint.operators.fuzzy_join import first_matches, first_similar, jaro_winkler, similar_names
 from hoofprint.operators.trigram_join import similar_by_trigrams
 from tests.builders import frame
 from tests.comparison import tuples
@@ -43,6 +43,18 @@ def test_tiling_a_crowded_block_neither_loses_nor_repeats_a_pair(spark, names_pe
     }
     sides = frame(spark, "block string, name string", left), frame(spark, "block string, name string, id bigint", right)
     assert tuples(similar_names(*sides, ["block"], 0.77, names_per_tile)) == sorted(expected)
+    first = {(block, name): number for block, name, _, number, _ in sorted(expected, key=lambda pair: -pair[3])}
+    probed = first_similar(*sides, ["block"], 0.77, (names_per_tile, names_per_tile))
+    assert tuples(probed) == sorted((*key, number) for key, number in first.items())
+
+
+def test_probing_ten_thousand_names_stops_at_each_first_match():
+    words = "amber bold copper dancing eager frosty golden hidden iron jolly kind lucky misty noble".split()
+    names = random.Random(5).sample([" ".join(parts) for parts in itertools.permutations(words, 4)], 10_000)
+    found, tried = first_matches(names[::-1], names, np.zeros(10_000, int), np.full(10_000, 10_000), 0.77)
+    assert tried < 0.03 * 10_000**2
+    for name, place in list(zip(names[::-1], found))[::200]:
+        assert place == next(at for at, other in enumerate(names) if textbook_jaro_winkler(name, other) >= 0.77)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
