@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from hoofprint.analysis.betting import BettingPlan, backtest
+from hoofprint.analysis.queries import betting_system_backtest
 from hoofprint.errors import InvalidSettings
-from tests.builders import frame
+from tests.builders import frame, header, line, price, write_tables
 from tests.comparison import tuples
 
 MON, TUE, WED = (date(2024, 5, day) for day in (6, 7, 8))
@@ -38,3 +39,27 @@ def test_a_plan_of_ones_own(spark):
     assert tuples(backtest(frame(spark, SCHEMA, RUNS), plan)) == [("outsider's day", WED, 1, 1, 4, 195, 195, 0)]
     with pytest.raises(InvalidSettings):
         BettingPlan(commission_rate=5)
+
+
+def test_systems_select_joint_favourites_and_only_last_time_winners(spark, tmp_path):
+    fields = {
+        MON: [(1, "Alpha", "2/1J", "3"), (2, "Bravo", "2/1J", "3.5"), (3, "Comet", "9/1", "12")],
+        TUE: [(3, "Comet", "EvensF", "2.2"), (1, "Alpha", "3/1", "4")],
+        WED: [(3, "Comet", "4/1", "6"), (1, "Alpha", "5/1", "7"), (2, "Bravo", "1/2F", None)],
+    }
+    runs = [(day, place, *run) for day, field in fields.items() for place, run in enumerate(field, start=1)]
+    data = write_tables(
+        tmp_path,
+        race_headers=[header(day.day, day.day, race_date=day) for day in fields],
+        runner_lines=[line(day.day, n, horse_id=horse, horse=name, sp=sp) for day, n, horse, name, sp, _ in runs],
+        exchange_prices=[
+            price(number, name, event_dt=f"{day:%d-%m-%Y} 14:35", bsp=bsp)
+            for number, (day, _, _, name, _, bsp) in enumerate(runs)
+        ],
+    )
+    assert tuples(betting_system_backtest(spark, data)) == [
+        ("favourite", MON, 2, 1, 5, 95, 95, 0),
+        ("favourite", TUE, 1, 1, 6, 114, 209, 0),
+        ("last_time_winner", TUE, 1, 0, 0, -100, -100, 100),
+        ("last_time_winner", WED, 1, 1, 25, 475, 375, 0),
+    ]
