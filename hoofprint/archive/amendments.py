@@ -7,7 +7,7 @@ from hoofprint.archive.runners import with_details, with_position
 from hoofprint.functions.sql import columns, named
 from hoofprint.operators.rows import with_previous
 from hoofprint.scratch import materialize
-from hoofprint.sinks.batches import KeyedTable
+from hoofprint.sinks.keyed_table import KeyedTable
 
 STORED_SCHEMA = "race_id bigint, line_no int, capture_id bigint, horse_id bigint, pos string, rpr int, amended boolean"
 

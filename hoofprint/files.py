@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,11 +27,27 @@ class Files:
         status = self._system.getFileStatus(self._path(path))
         return status.getLen() if status.isFile() else None
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def qualified(self, path: str) -> str:
+        """A path with its scheme, and from the root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri_path(self, path: str) -> str:
+        """A path from the root, escaped as in the URIs that Spark gives for files."""
+        return self._system.makeQualified(self._path(path)).toUri().getRawPath()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that fit a pattern; none if the folder is missing."""
         found = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def partitions(self, folder: str, column: str, values: Collection) -> list[str]:
+        """The existing partitions of a table for some plain values of its partition column."""
+        return self.glob(folder, f"{column}={{{','.join(map(str, values))}}}") if values else []
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -1,24 +1,18 @@
-"""Folders and tables that grow by numbered batches. Each expects one writer at a time."""
+"""Folders that grow by numbered batches. Each expects one writer at a time."""
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoofprint.files import Files, publishing
-from hoofprint.functions.sql import columns
-from hoofprint.operators.ranges import covering_ranges
-
-BATCHES_PER_SNAPSHOT = 50
 
 
 def read_parquet(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    """The rows of some folders, possibly of none."""
+    """The rows of some folders, possibly of none. The names of their subfolders give no columns."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class Batches:
@@ -31,7 +25,11 @@ class Batches:
         self._files = Files(spark, path)
 
     def numbers(self) -> list[int]:
-        return sorted(int(name.rpartition("-")[2]) for name in self._files.glob(self.path, f"{self.label}-[0-9]*"))
+        return sorted(map(self.number_of, self._files.glob(self.path, f"{self.label}-[0-9]*")))
+
+    def number_of(self, path: str) -> int:
+        """The batch that a path lies in."""
+        return int(path.rpartition(f"/{self.label}-")[2].partition("/")[0])
 
     def next_number(self) -> int:
         return max(self.numbers(), default=0) + 1
@@ -58,66 +56,3 @@ class Batches:
 
     def read(self, part: str, schema: str) -> DataFrame:
         return read_parquet(self.spark, schema, self.parts(part))
-
-
-class KeyedTable:
-    """A Parquet table in which all rows of a key are replaced together.
-
-    An upsert appends only the keys it changes, and a reader takes each key from the newest batch that
-    has it. Now and then the batches so far are folded into a snapshot in key order, and are then no longer read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
-        self.spark = spark
-        self.keys = list(keys)
-        self.schema = schema
-        self.batches = Batches(spark, path)
-        self.snapshots = Batches(spark, path, "snapshot")
-
-    def history(self) -> DataFrame:
-        """Current and replaced rows since the last snapshot, with their `batch_no`. Needs no shuffle."""
-        snapshot = self.snapshots.numbers()[-1:]
-        later = [number for number in self.batches.numbers() if not snapshot or number > snapshot[0]]
-        folders = [*map(self.snapshots.folder, snapshot), *map(self.batches.folder, later)]
-        return read_parquet(self.spark, f"{self.schema}, batch_no bigint", folders)
-
-    def batch(self, number: int) -> DataFrame:
-        """The rows that one upsert brought."""
-        return read_parquet(self.spark, self.schema, [self.batches.folder(number)])
-
-    def history_of(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The history of the values that `wanted` has in a `column`. Their ranges let Parquet skip other files."""
-        history = self.history()
-        if not self.batches.numbers():
-            return history
-        covered, _ = covering_ranges(wanted, column)
-        values = wanted.selectExpr(f"{column} AS _wanted").distinct()
-        return history.where(covered).join(values, F.expr(f"{column} <=> _wanted"), "left_semi")
-
-    def read(self) -> DataFrame:
-        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch_no DESC)"
-        return self.history().withColumns(columns(_age=age)).where("_age = 1").drop("_age", "batch_no")
-
-    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Replace the keys that occur in `rows`. A `batch_no` that is stored already is not applied again."""
-        number = max(self.batches.next_number(), self.snapshots.next_number()) if batch_no is None else batch_no
-        self._write(self.batches, number, rows)
-        if number and number % BATCHES_PER_SNAPSHOT == 0:
-            self.compact()
-
-    def newer(self, rows: DataFrame, version: str) -> DataFrame:
-        """The `rows` whose `version` is above the stored one of their key, with that as `stored_version`."""
-        known = self.history_of(rows, self.keys[0])
-        stored = known.groupBy(*self.keys).max(version).toDF(*self.keys, "stored_version")
-        return rows.join(stored, self.keys, "left").where(f"stored_version IS NULL OR {version} > stored_version")
-
-    def compact(self) -> None:
-        for newest in self.batches.numbers()[-1:]:
-            self._write(self.snapshots, newest, self.read().orderBy(*self.keys))
-
-    def _write(self, target: Batches, number: int, rows: DataFrame) -> None:
-        if target.has(number):
-            return
-        declared = rows.to(StructType.fromDDL(self.schema))
-        with target.publishing(number) as folder:
-            declared.withColumns(columns(batch_no=f"{number}L")).write.parquet(folder)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.sinks.batches import Batches
+from hoofprint.sources.bucketed import BucketedCopy
+from hoofprint.sources.listings import list_files
 
 # One landed HTTP response. A higher fetch_id is newer.
 FETCH = "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string"
@@ -46,20 +48,38 @@ class Tables(dict[str, DataFrame]):
     """The tables of a data folder by name, each opened on first use.
 
     A DataFrame given by keyword stands in for the table of that name, so that any job can be fed from
-    a catalogue table or a filtered view: `Tables(spark, folder, courses=spark.table("courses"))`.
+    a catalogue table or a filtered view: `Tables(spark, folder, courses=spark.table("courses"))`. Jobs use
+    whatever has been built in `indexes`, by default a subfolder of that name, and give the same rows without it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, indexes: str | None = None, **given: DataFrame):
         super().__init__(given)
         self.spark = spark
         self.folder = folder
+        self.indexes = indexes or f"{folder}/indexes"
         self._given = given
 
     def __missing__(self, name: str) -> DataFrame:
-        added = self.added_captures().parts(f"{name}.parquet") if name in ARCHIVE_TABLES else []
-        self[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet", *added)
+        copy = self.bucketed_lines().current() if name == "runner_lines" else None
+        self[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name)) if copy is None else copy
         return self[name]
 
+    def _paths(self, name: str) -> list[str]:
+        added = self.added_captures().parts(f"{name}.parquet") if name in ARCHIVE_TABLES else []
+        return [f"{self.folder}/{name}.parquet", *added]
+
+    def is_given(self, name: str) -> bool:
+        return name in self._given
+
+    def files(self, name: str) -> DataFrame:
+        """The files that a table of the folder has now."""
+        return list_files(self.spark, self._paths(name))
+
+    def bucketed_lines(self) -> BucketedCopy:
+        """The copy of `runner_lines` by capture. While it is current it is read instead, and needs no shuffle."""
+        name, order = "runner_lines", ["capture_id", "line_no"]
+        return BucketedCopy(self.spark, f"{self.indexes}/{name}", self._paths(name), SCHEMAS[name], order)
+
     def added_captures(self) -> Batches:
         return Batches(self.spark, f"{self.folder}/captures")
 

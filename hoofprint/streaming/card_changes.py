@@ -62,6 +62,6 @@ class CardChanges(UpsertJob):
         return {"runners": self.upserting(self.stream("card_runners"), self._touched_races)}
 
     def _touched_races(self, batch: DataFrame, number: int) -> DataFrame:
-        versions = self.facts("versions", ["fetch_id"], ENTRY_SCHEMA)
+        versions = self.facts("versions", ["fetch_id"], ENTRY_SCHEMA, lookup="race_id")
         versions.upsert(version_entries(batch), number)
-        return runner_states(versions.history_of(versions.batch(number), "race_id"))
+        return runner_states(versions.history_of(versions.batch(number)))

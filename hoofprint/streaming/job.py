@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hoofprint.sinks.batches import KeyedTable
+from hoofprint.sinks.keyed_table import KeyedTable
 from hoofprint.sources.tables import SCHEMAS, Tables
 
 # A backlog is worked off in batches of this size rather than in one.
@@ -76,9 +76,9 @@ class UpsertJob(StreamJob):
         self.table = self.facts("table", self.KEYS, self.SCHEMA)
         self._held: list[DataFrame] = []
 
-    def facts(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
+    def facts(self, name: str, keys: Sequence[str], schema: str, lookup: str | None = None) -> KeyedTable:
         """A table of the job's own, below its output."""
-        return KeyedTable(self.spark, f"{self.output}/{name}", keys, schema)
+        return KeyedTable(self.spark, f"{self.output}/{name}", keys, schema, lookup)
 
     def held(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once for the current batch. They leave no file, and lost parts are computed again."""

@@ -7,13 +7,14 @@ a table of the few facts it needs, and a batch works out afresh just the totals
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoofprint.archive.captures import LINE_KEY, current_headers, distinct_lines
+from hoofprint.archive.captures import LINE_KEY, distinct_lines
 from hoofprint.archive.races import with_region
 from hoofprint.archive.runners import with_details
 from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS, normalised_prices, rejected_records
 from hoofprint.functions.runner_cells import is_void
 from hoofprint.functions.sql import named
 from hoofprint.operators.rows import first_per_key
+from hoofprint.streaming.capture_feed import CaptureFeed
 from hoofprint.streaming.job import UpsertJob
 
 ON_TIME_DAYS = 2
@@ -44,7 +45,7 @@ class CourseDayCounts(UpsertJob):
             late_captures="sum(late)",
             max_delay_days="max(delay)",
         )
-        counts = arrivals.history_of(arrivals.batch(number), "race_date").groupBy(*self.KEYS).agg(*totals)
+        counts = arrivals.history_of(arrivals.batch(number)).groupBy(*self.KEYS).agg(*totals)
         return with_region(counts, self.tables["courses"])
 
 
@@ -75,15 +76,16 @@ class HourlyTurnover(UpsertJob):
         totals = named(
             selections="count(*)", pre_vol="sum(nvl(pre_vol, 0))", ip_vol="sum(nvl(ip_vol, 0))", min_bsp="min(bsp)"
         )
-        of_those_days = selections.history_of(selections.batch(number), "race_date").drop("batch_no")
+        of_those_days = selections.history_of(selections.batch(number)).drop("batch_no")
         return of_those_days.distinct().groupBy(*self.KEYS).agg(*totals)
 
 
 class HorseRecords(UpsertJob):
     """Each horse's career record and latest result, from the lines of the current captures.
 
-    The lines of all captures are kept, and every batch reads the headers anew. So an amended race counts once,
-    and a line that came before its header counts from the first batch after that has arrived.
+    The lines of all captures are kept by horse, and the field of each capture by capture. A batch takes in the headers
+    that have landed since the last, and reads only the careers of the horses that it or those headers touch. So an
+    amended race counts once, and a line that came before its header counts from the first batch after that.
     """
 
     STREAMED = ("runner_lines",)
@@ -91,7 +93,7 @@ class HorseRecords(UpsertJob):
     SCHEMA = """horse_id bigint, runs bigint, wins bigint, best_rpr int, last_date date, last_race_id bigint,
                 last_pos string"""
     LINES = "capture_id bigint, line_no int, horse_id bigint, pos string, won boolean, rpr int"
-    RACES = "race_id bigint, capture_id bigint, race_date date, stored_version bigint"
+    FIELDS = "capture_id bigint, line_no int, horse_id bigint"
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"records": self.upserting(self.stream("runner_lines"), self._touched_horses)}
@@ -101,18 +103,19 @@ class HorseRecords(UpsertJob):
         return self.table.read().where("runs IS NOT NULL")
 
     def _touched_horses(self, batch: DataFrame, number: int) -> DataFrame:
-        lines, races = self.facts("lines", LINE_KEY, self.LINES), self.facts("races", ["race_id"], self.RACES)
+        lines = self.facts("lines", LINE_KEY, self.LINES, lookup="horse_id")
+        fields = self.facts("fields", LINE_KEY, self.FIELDS)
+        feed = CaptureFeed(self.tables, f"{self.output}/captures")
         counted = batch.where(f"horse_id IS NOT NULL AND NOT {is_void('pos')}")
         lines.upsert(with_details(distinct_lines(counted)), number)
-        races.upsert(races.newer(current_headers(self.tables.reopened("race_headers")), "capture_id"), number)
+        fields.upsert(lines.batch(number), number)
 
-        swapped = races.batch(number).selectExpr("explode(array(capture_id, stored_version)) AS capture_id").dropna()
-        touched = lines.batch(number).unionByName(lines.history_of(swapped, "capture_id").drop("batch_no"))
-        horses = self.held(touched.select("horse_id").distinct())
+        swapped = fields.history_of(feed.advance(number))
+        horses = self.held(lines.batch(number).select("horse_id").union(swapped.select("horse_id")).distinct())
+        careers = self.held(first_per_key(lines.history_of(horses), LINE_KEY, ["batch_no"]))
         last = "max(struct(race_date, race_id, line_no, pos))"
         records = (
-            first_per_key(lines.history_of(horses, "horse_id"), LINE_KEY, ["batch_no"])
-            .join(races.read(), "capture_id")
+            careers.join(feed.current(careers), "capture_id")
             .groupBy("horse_id")
             .agg(
                 *named(

@@ -1,6 +1,5 @@
 """What the plans read and shuffle when nothing is small enough to broadcast."""
 
-import re
 import time
 
 import pyarrow.parquet as pq
@@ -15,27 +14,12 @@ from hoofprint.results.rows import parts_for, result_rows
 from hoofprint.sources.fetches import RESULT_URL, narrowed
 from hoofprint.sources.tables import FETCH, Tables
 from tests.builders import arrow_table, fetch, frame, result_path
+from tests.scans import carrying, without_adaptation
 
 
 @pytest.fixture(scope="module")
 def large(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
-def nodes(rows, name: str) -> list:
-    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
-    while waiting:
-        node = waiting.pop()
-        waiting += [node.children().apply(child) for child in range(node.children().size())]
-        found += [node] * node.nodeName().startswith(name)
-    return found
-
-
-def carrying(rows, name: str, column: str) -> list:
-    return [node for node in nodes(rows, name) if re.search(rf"\b{column}#", node.output().toString())]
+    return without_adaptation(spark)
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoofprint.errors import InvalidRequest
-from hoofprint.sinks.batches import KeyedTable
+from hoofprint.sinks.keyed_table import KeyedTable
 from hoofprint.sources.tables import SCHEMAS, Tables
 from hoofprint.streaming.card_changes import CardChanges
 from hoofprint.streaming.price_pairs import ResultsMeetPrices
@@ -90,7 +90,7 @@ def test_a_stop_after_storing_a_batch_counts_nothing_twice(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(KeyedTable, "upsert", store_then_stop)
         site.deliver(race_headers=[header(1, 10), header(2, 11, course_id="404")])
-    monkeypatch.setattr("hoofprint.sinks.batches.BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr("hoofprint.sinks.keyed_table.BATCHES_PER_SNAPSHOT", 1)
     job = site.deliver(race_headers=[header(3, 10, landed_at=NOON + timedelta(days=900)), header(4, 12)])
     assert tuples(job.result()) == [("255", DAY, "GB", 3, 2, 1, 900), ("404", DAY, None, 1, 1, 0, 0)]
     assert job.table.snapshots.numbers() == [1]
