@@ -12,8 +12,11 @@ from hoofprint.sources.tables import Tables
 
 
 def exchange_price_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the raw exchange records into a normalised price table, and return that table."""
-    table = PriceTable(spark, output or scratch_folder(spark, "prices"))
+    """Load the raw exchange records into a normalised price table, and return that table.
+
+    This is a backfill of the whole history, so it is partitioned by year and sorted by day.
+    """
+    table = PriceTable(spark, output or scratch_folder(spark, "prices"), period="year")
     table.load_records(Tables(spark, data_dir)["exchange_prices"])
     return table.prices()
 
