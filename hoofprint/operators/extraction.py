@@ -8,7 +8,7 @@ import re
 import sys
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
 
@@ -57,6 +57,7 @@ class Rule:
 
     - TEXT, all text inside; LEAD, the text before any child element; TEXT_NODES, the texts directly inside
     - "@name", the value of an attribute
+    - a function from all text inside to a list of texts, which spares that text a second trip to Python
     - another Rule, applied inside the element
     - a mapping from field names to any of these, which gives a struct
 
@@ -82,7 +83,7 @@ class Rule:
         return value is not None and self.contains in value and self.equals in (None, value)
 
 
-Take = str | Rule | Mapping[str, "Take"]
+Take = str | Rule | Callable[[str], list[str]] | Mapping[str, "Take"]
 
 
 def _rules_in(take: Take) -> Iterator[Rule]:
@@ -101,6 +102,8 @@ def _arrow_type(take: Take) -> pa.DataType:
         if take not in (TEXT, LEAD, TEXT_NODES) and not take.startswith("@"):
             raise ValueError(f"A rule cannot take {take!r}.")
         return pa.list_(pa.string()) if take == TEXT_NODES else pa.string()
+    if callable(take):
+        return pa.list_(pa.string())
     return pa.struct({name: _arrow_type(field) for name, field in take.items()})
 
 
@@ -199,6 +202,8 @@ class _Page:
             return self._matches(what, element, end)
         if type(what) is str:
             return self._read(what, element, end)
+        if callable(what):
+            return what(self._read(TEXT, element, end))
         return tuple([self.take(field, element, end) for field in what.values()])
 
     def _matches(self, rule: Rule, element: int, end: int):

@@ -14,6 +14,7 @@ from hoofprint.plans.courses import SCOPE, search
 from hoofprint.plans.requests import RACE_CODES, expanded, selection_counts, validated
 from hoofprint.scratch import scratch_folder
 from hoofprint.session import concurrently
+from hoofprint.sources.fetch_index import INDEXED, FetchIndex
 from hoofprint.sources.tables import Tables
 
 # The standing backfill: daily indexes go back to 2012, year indexes to 2010.
@@ -107,3 +108,11 @@ def price_file_plan(spark: SparkSession, data_dir: str, days: Sequence[date] = B
     tables = Tables(spark, data_dir)
     files = coverage.needed_price_files(worklists.LISTED_URL.fitting(_urls_by_date(tables, days)))
     return coverage.with_record_counts(files, tables["exchange_prices"])
+
+
+def fetch_inventory(spark: SparkSession, data_dir: str, indexes: str | None = None) -> DataFrame:
+    """Bring the indexes of all landed fetches up to date, and tell from them how each race or horse was fetched."""
+    tables = Tables(spark, data_dir, indexes or scratch_folder(spark, "indexes"))
+    kept = [FetchIndex(tables, name) for name in INDEXED]
+    concurrently(spark, *(index.refresh for index in kept))
+    return reduce(DataFrame.union, (index.inventory() for index in kept))

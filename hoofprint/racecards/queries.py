@@ -61,7 +61,8 @@ def meeting_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_page_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start time, venue, distance and prizes on every sound racecard page."""
-    return page_details(Tables(spark, data_dir)["card_pages"]).where("page_ok").drop("page_ok", "course_info")
+    pages = page_details(Tables(spark, data_dir)["card_pages"]).where("page_ok")
+    return pages.drop("fetch_id", "page_ok", "course_info", "rejects")
 
 
 def card_runner_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,19 +82,24 @@ def successful(fetches: DataFrame, form: UrlForm) -> DataFrame:
     return form.fitting(fetches.where("http_status = 200"))
 
 
+def with_ids(fetches: DataFrame, ids: DataFrame) -> DataFrame:
+    """Fetches cut down towards those with some stored `fetch_id`s, whose tight ranges let Parquet skip the rest.
+
+    Bodies are never shuffled: if the ids are too many to broadcast, the other fetches inside those ranges stay.
+    """
+    covered, count = covering_ranges(ids, "fetch_id")
+    in_range = fetches.where(covered)
+    return in_range.join(F.broadcast(ids), "fetch_id", "left_semi") if count <= BROADCAST_ROWS else in_range
+
+
 def narrowed(fetches: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """Fetches, with parsed urls, cut down towards those whose key is in the one column of `wanted`.
 
-    Bodies are nearly all of a table's bytes, so the urls are searched first, and tight ranges of the fetch ids
-    found let Parquet skip other files. Bodies are never shuffled: if the ids are too many to broadcast, the other
-    fetches inside those ranges stay.
+    Bodies are nearly all of a table's bytes, so the urls are searched first.
     """
     if wanted is None:
         return fetches
-    ids = checkpoint(fetches.join(wanted, wanted.columns, "left_semi").select("fetch_id"))
-    covered, count = covering_ranges(ids, "fetch_id")
-    in_range = fetches.where(covered)
-    return in_range.join(F.broadcast(ids), "fetch_id", "left_semi") if count <= BROADCAST_ROWS else in_range
+    return with_ids(fetches, checkpoint(fetches.join(wanted, wanted.columns, "left_semi").select("fetch_id")))
 
 
 def current_race_fetches(
@@ -106,19 +111,3 @@ def current_race_fetches(
     not in `races`, if given, may be left out.
     """
     return latest(read(narrowed(successful(fetches, form), races)), ["race_id"], ["fetch_id"])
-
-
-def with_json(rows: DataFrame, text: Expr, schema: str) -> DataFrame:
-    """Add `json`: `text` read as an object of the given struct type, null unless it is valid throughout.
-
-    from_json() alone stops at the end of the first value and salvages what it can of broken text.
-    Inside an envelope, the closing `complete` key is reached only if the text was one whole value.
-    """
-    envelope = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({envelope}, {literal(f'value {schema}, complete boolean')}, {options})"
-    return (
-        evaluated_once(rows, _envelope=parsed)
-        .withColumns(columns(json="if(_envelope.complete, _envelope.value, NULL)"))
-        .drop("_envelope")
-    )

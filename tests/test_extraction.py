@@ -7,7 +7,8 @@ import pytest
 
 from hoofprint.operators.extraction import LEAD, TEXT_NODES, Rule, apply_rules, extract
 from hoofprint.results import pages
-from hoofprint.sources.fetches import RESULT_URL, narrowed, with_json
+from hoofprint.sources.feed_json import with_json
+from hoofprint.sources.fetches import RESULT_URL, narrowed
 from hoofprint.sources.tables import FETCH, Tables
 from tests.builders import fetch, frame, result_page, result_path, runner_rows, write_tables
 from tests.comparison import records, tuples
