@@ -13,6 +13,7 @@ from hoofprint.archive.captures import (
     with_line_count,
 )
 from hoofprint.archive.integrity import capture_faults
+from hoofprint.archive.register import NameRegister
 from hoofprint.archive.typed_tables import build_typed_tables, unreadable_distances
 from hoofprint.functions.sql import named
 from hoofprint.operators.rows import first_per_key
@@ -156,3 +157,9 @@ def archive_amendment_upsert(spark: SparkSession, data_dir: str, deliveries: int
     for _ in range(deliveries):
         stored.merge(headers.join(first_landed, "capture_id", "left_anti"), lines)
     return stored.read()
+
+
+def standard_name_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the register with one standard name for every horse, jockey, trainer and owner, and return it."""
+    runs = runners.with_pedigree(runners.with_names(archived_runs(Tables(spark, data_dir))))
+    return NameRegister.build(runs, output or scratch_folder(spark, "register")).entries()
