@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hoofprint.archive.captures import RUN_KEY, with_line_count
 from hoofprint.exchange.records import PRICE_COLUMNS
 from hoofprint.files import publishing
-from hoofprint.functions.sql import columns, literal
+from hoofprint.functions.sql import columns, literal, named
 from hoofprint.operators.extraction import Rule, Take, apply_rules
 from hoofprint.plans.queries import BACKFILL_YEARS, FIRST_DAY, LAST_DAY
 from hoofprint.plans.requests import ResultsRequest
 from hoofprint.results import pages
 from hoofprint.results.captures import new_captures, write_captures
+from hoofprint.results.catalogue import BOOKKEEPING
 from hoofprint.results.fields import FIELDS, PRICE_FIELDS, ResultsSettings
 from hoofprint.results.job import DEFAULT_SETTINGS, run_results
 from hoofprint.results.output import ResultsOutput
@@ -116,7 +117,29 @@ def results_request_batch(spark: SparkSession, data_dir: str, output: str | None
     """Run all submitted requests together, and return what the catalogue says about each output."""
     tables = Tables(spark, data_dir)
     catalogue = run_queue(tables, tables["job_requests"], output or scratch_folder(spark, "results"))
-    return catalogue.outputs().drop("folder", "files")
+    return catalogue.outputs().drop(*BOOKKEEPING)
+
+
+def results_queue_catch_up(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_run_on: date = CUT_OFF
+) -> DataFrame:
+    """Run all submitted requests with prices on the pages fetched before a day, and again on all.
+
+    Returns how far each output has come with each of its races, and what its files hold of them.
+    """
+    tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "results")
+    settings = ResultsSettings(("race_id", "horse", "pos", "bsp"), gzip_output=True, exchange_prices=True)
+    run_queue(_fetched_before(tables, first_run_on), tables["job_requests"], root, settings)
+    catalogue = run_queue(tables, tables["job_requests"], root, settings)
+    race = ["output_path", "race_id"]
+    held = (
+        catalogue.all_csv("race_id", "bsp")
+        .groupBy("output_path", *named(race_id="bigint(race_id)"))
+        .agg(*named(runs="count(*)", priced="count(bsp)", bsp_total="sum(double(bsp))"))
+    )
+    pending = catalogue.pending().selectExpr(*race, "'pending' AS state")
+    states = catalogue.finished().drop("started_in").unionByName(pending, allowMissingColumns=True)
+    return states.join(held, race, "left").fillna(0, ["runs", "priced"])
 
 
 def result_page_triage(spark: SparkSession, data_dir: str, refetch_list: str | None = None) -> DataFrame:

@@ -1,34 +1,12 @@
 -- Each output that the valid requests name, with the races that its defining request lists and the rows it holds.
-WITH outputs AS (
-    SELECT output_path, coalesce(max(request_id) FILTER (WHERE clean_flag), min(request_id)) AS request_id,
-           count(*) AS requests
-    FROM request_output_plan JOIN job_requests USING (request_id) GROUP BY output_path
-), anchors AS (
-    SELECT as_date(replace(url, 'https://turf.example/results/', '')) AS day,
-           unnest(regexp_extract_all(body, '<a [^>]*data-test-selector="link-listCourseNameLink"[^>]*>')) AS tag
-    FROM index_pages WHERE http_status = 200
-), by_day AS (
-    SELECT day, string_split(decoded(regexp_extract(tag, 'href="([^"]*)"', 1)), '/') AS parts, parts[3] AS course_id,
-           as_id(parts[6]) AS race_id
-    FROM anchors WHERE len(parts) = 6 AND parts[1:2] = ['', 'results'] AND as_date(parts[5]) IS NOT NULL
-), by_year AS (
-    SELECT year, race_code, course_id, (entry ->> 'raceInstanceUid')::BIGINT AS race_id
-    FROM (SELECT *, unnest(entries) AS entry FROM year_index_fetches)
-    WHERE as_date((entry ->> 'raceDatetime')[1:10]) IS NOT NULL
-), wanted AS (
-    SELECT request_id, type_arg, race_id FROM request_courses JOIN by_day USING (course_id)
-    WHERE CASE WHEN date_arg IS NULL THEN list_contains(dates, day) ELSE day BETWEEN dates[1] AND dates[-1] END
-    UNION
-    SELECT request_id, type_arg, race_id FROM request_courses JOIN by_year USING (course_id)
-    WHERE type_arg = race_code AND year BETWEEN years[1] AND years[-1]
-), races AS (
-    SELECT request_id, count(race_id) AS listed, count(race_id) - count(fetch_id) AS pending
-    FROM wanted LEFT JOIN current_pages USING (race_id) GROUP BY ALL
+WITH races AS (
+    SELECT output_path, count(race_id) AS listed, count(race_id) - count(fetch_id) AS pending
+    FROM queue_races LEFT JOIN current_pages USING (race_id) GROUP BY ALL
 ), written AS (
-    SELECT request_id, count(*) AS lines, count(*) FILTER (WHERE won) AS wins, min(race_date) AS first_date,
+    SELECT output_path, count(*) AS lines, count(*) FILTER (WHERE won) AS wins, min(race_date) AS first_date,
            max(race_date) AS last_date, sum(prize) AS prize_total
-    FROM wanted JOIN typed_page_rows USING (race_id) WHERE type_arg IS NULL OR type_arg = race_code GROUP BY ALL
+    FROM queue_races JOIN typed_page_rows USING (race_id) WHERE type_arg IS NULL OR type_arg = race_code GROUP BY ALL
 )
 SELECT output_path, request_id, requests, coalesce(listed, 0) AS listed, coalesce(pending, 0) AS pending,
        coalesce(lines, 0) AS runs, coalesce(wins, 0) AS wins, first_date, last_date, prize_total
-FROM outputs LEFT JOIN races USING (request_id) LEFT JOIN written USING (request_id)
+FROM queue_outputs LEFT JOIN races USING (output_path) LEFT JOIN written USING (output_path)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str, gzip: bool = False, partition_by: str | None = None) -> None:
-    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+def write_csv(rows: DataFrame, path: str, gzip: bool = False, partition_by: Sequence[str] = ()) -> None:
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer.csv(path, emptyValue="", compression="gzip" if gzip else "none", **DIALECT)
 
 
