@@ -1,15 +1,17 @@
 """The command line: `python -m hoofprint <command> ...`, or the same arguments after spark-submit."""
 
 import argparse
+import posixpath
 import sys
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoofprint.archive.queries import standard_name_register
 from hoofprint.archive.typed_tables import TypedArchive, build_typed_tables
 from hoofprint.errors import InvalidDictionary, InvalidRequest, InvalidSettings
-from hoofprint.exchange.store import PriceTable
+from hoofprint.exchange.store import PERIODS, PriceTable
 from hoofprint.plans.courses import search
 from hoofprint.plans.requests import ResultsRequest
 from hoofprint.racecards.job import run_racecards
@@ -17,11 +19,13 @@ from hoofprint.racecards.settings import CardSettings
 from hoofprint.reports import ON_TYPED_RUNS, available_queries
 from hoofprint.results.captures import archive_new_pages
 from hoofprint.results.fields import ResultsSettings
+from hoofprint.results.imports import import_exports
 from hoofprint.results.job import run_results
 from hoofprint.results.queue import run_queue
-from hoofprint.session import build_session
+from hoofprint.session import build_session, shuffle_tasks
 from hoofprint.settings import user_settings
 from hoofprint.sources.dictionaries import read_courses
+from hoofprint.sources.fetch_index import INDEXED, FetchIndex
 from hoofprint.sources.origin import configure_origin
 from hoofprint.sources.tables import Tables
 from hoofprint.streaming.card_changes import CardChanges
@@ -48,7 +52,7 @@ def _results(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _queue(tables: Tables, args: argparse.Namespace) -> None:
-    catalogue = run_queue(tables, tables["job_requests"], args.output)
+    catalogue = run_queue(tables, tables["job_requests"], args.output, ResultsSettings.load(args.settings))
     print(f"{catalogue.outputs().count()} outputs in the catalogue, {catalogue.rejected().count()} requests refused")
 
 
@@ -60,12 +64,29 @@ def _racecards(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _prices(tables: Tables, args: argparse.Namespace) -> None:
-    table = PriceTable(tables.spark, args.output)
+    table = PriceTable(tables.spark, args.output, args.period)
     if args.csv_folder:
         table.load_folder(args.csv_folder)
     else:
         table.load_records(tables["exchange_prices"])
-    print(f"{table.prices().count()} prices stored, {table.quarantine().count()} records in quarantine")
+    print(f"{table.versions().count()} files stored, {table.quarantine().count()} records in quarantine")
+
+
+def _import(tables: Tables, args: argparse.Namespace) -> None:
+    imported = import_exports(tables.spark, [posixpath.join(args.data, name) for name in args.exports], args.output)
+    print(f"{imported.rows().count()} runners, {imported.quarantine().count()} rows rejected; see {imported.folder}")
+
+
+def _index(tables: Tables, args: argparse.Namespace) -> None:
+    for name in args.tables:
+        if name in INDEXED:
+            FetchIndex(tables, name).refresh()
+        else:
+            tables.bucketed_lines().refresh(args.buckets or shuffle_tasks(tables.spark))
+
+
+def _register(tables: Tables, args: argparse.Namespace) -> None:
+    print(f"{standard_name_register(tables.spark, tables.folder, args.output).count()} ids in the register")
 
 
 def _capture(tables: Tables, args: argparse.Namespace) -> None:
@@ -120,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--data", required=True, help="the folder with the source tables")
         options.add_argument("--origin", default=user_settings("origin"), help="a TOML file with the host and the like")
-        if name != "query":
+        if name not in ("query", "register", "import"):
+            options.add_argument("--indexes", help="where the index command keeps its work; DATA/indexes")
             options.add_argument("--dictionaries", help="a folder with courses.json and regions.json to use instead")
         if writes:
             options.add_argument("--output", required=True, help="the folder to write below")
@@ -137,7 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--settings", default=user_settings("results"), help="a TOML file that chooses the fields")
     results.add_argument("--price-table", help="take prices from this output of the prices command")
 
-    command("queue", _queue, "Run all requests of the table job_requests together, and publish a catalogue.")
+    queue = command("queue", _queue, "Bring all requests of the table job_requests up to date, with a catalogue.")
+    queue.add_argument("--settings", default=user_settings("results"), help="a TOML file that chooses the fields")
+
+    merge = command("import", _import, "Merge earlier results CSV exports into one typed table.")
+    merge.add_argument("exports", nargs="+", help="files or folders below DATA, oldest first")
 
     racecards = command("racecards", _racecards, "Write one JSON document of racecards per day.")
     when = racecards.add_mutually_exclusive_group(required=True)
@@ -148,11 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     racecards.add_argument("--region", help="a region code")
     racecards.add_argument("--settings", default=user_settings("racecards"), help="a TOML file of sources and fields")
 
-    prices = command("prices", _prices, "Load new exchange records into the normalised price table.")
+    prices = command("prices", _prices, "Load new and reissued exchange files into the normalised price table.")
     prices.add_argument("--csv-folder", help="load the daily CSV files in this folder instead of the raw table")
+    prices.add_argument("--period", choices=PERIODS, default="day", help="what this load is partitioned by")
+
+    index = command("index", _index, "Index landed fetches, or bucket the archive's lines by capture.", writes=False)
+    index.add_argument("tables", nargs="+", choices=[*INDEXED, "runner_lines"])
+    index.add_argument("--buckets", type=int, help="for runner_lines; by default one per shuffle partition")
 
     command("capture", _capture, "Add newly landed result pages to the data folder's archive.", writes=False)
     command("archive", _archive, "Build the typed race and runner tables from the archive of raw cells.")
+    command("register", _register, "Build the register of standard names of horses, jockeys, trainers and owners.")
 
     stream = command("stream", _stream, "Keep a table current as files land.")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -173,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 0, or 2 if its arguments or settings were refused."""
     args = _parser().parse_args(argv)
-    tables = Tables(spark or build_session(), args.data)
+    tables = Tables(spark or build_session(), args.data, getattr(args, "indexes", None))
     try:
         configure_origin(tables.spark, args.origin)
         if getattr(args, "dictionaries", None):
