@@ -19,7 +19,9 @@ from hoofprint.llm.batches import flat_bytes, lists_of, offsets_of
 Encode = Callable[[list[str]], list[list[int]]]
 
 # The most bytes of words and their ids that a task remembers.
-MEMORY_BYTES = 1 << 24
+MEMORY_BYTES = 1 << 25
+# The libraries take longer to set up for a text than to encode a word, so words go to them in runs of this many.
+WORDS_PER_RUN = 64
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _IDS = pa.list_(pa.int32())
@@ -30,9 +32,9 @@ _MAY_END_A_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPA
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer that can be sent to tasks, which `start` it there. It is given texts that begin with a space.
+    """A tokenizer that can be sent to tasks, which `start` it there. Its texts begin with a space or line feed.
 
-    It is `wordwise` if no token reaches from a word into the space after it, so that words can be encoded alone.
+    It is `wordwise` if no token reaches from a word into one of those after it, so that words can be encoded alone.
     """
 
     start: Callable[[], Encode]
@@ -71,9 +73,14 @@ def _byte_level(definition: str) -> TokenizerFile:
 
 
 def _start_sentence_piece(model: bytes) -> Encode:
-    """The model puts a space before every text by itself."""
+    """The model puts a space before every text by itself. Before a line feed, that space is a token of its own."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return lambda texts: processor.encode([text[1:] for text in texts], num_threads=1) if texts else []
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        encoded = processor.encode([text.removeprefix(" ") for text in texts], num_threads=1) if texts else []
+        return [ids if text[0] == " " else ids[1:] for text, ids in zip(texts, encoded)]
+
+    return encode
 
 
 def _sentence_piece(model: bytes) -> TokenizerFile:
@@ -82,38 +89,55 @@ def _sentence_piece(model: bytes) -> TokenizerFile:
         bytes.fromhex(piece[3:5]) if processor.is_byte(number) else piece.replace(SPACE_MARK, " ").encode()
         for number, piece in enumerate(processor.id_to_piece(list(range(len(processor)))))
     ]
-    wordwise = not any(re.search(rb"[^ ] ", piece) for piece in pieces)
+    wordwise = not any(re.search(rb"(?s)[^ ] |.\n", piece) for piece in pieces)
     return TokenizerFile(partial(_start_sentence_piece, model), pa.array(pieces, pa.binary()), wordwise)
 
 
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Non-empty texts cut before each space that follows a word, and the offsets of each text's pieces."""
+    """Non-empty texts cut before each space or line feed that follows a word, and the offsets of their pieces."""
     data, text_offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_A_SPACE[data[:-1]]
+    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~_MAY_END_A_SPACE[data[:-1]]
     is_cut[text_offsets[1:] - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, text_offsets)
+    return _cut_at(data, cuts), np.searchsorted(cuts, text_offsets)
+
+
+def _encode_words(encode: Encode, token_bytes: pa.Array, words: pa.Array) -> pa.ListArray:
+    """The ids of each word, from encoding runs of them and cutting the ids where the words' bytes end.
+
+    A word that may end in white space ends its run. If the tokens do not spell the words, each is encoded alone.
+    """
+    data, offsets = flat_bytes(words)
+    ends_run = _MAY_END_A_SPACE[data[offsets[1:] - 1]] | (np.arange(len(words))[::-1] % WORDS_PER_RUN == 0)
+    cuts = np.concatenate([[0], offsets[1:][ends_run]])
+    ids = pa.array(encode(_cut_at(data, cuts).to_pylist()), _IDS).flatten()
+    spelt, token_offsets = flat_bytes(token_bytes.take(ids))
+    if not np.array_equal(spelt, data):
+        return pa.array(encode(words.to_pylist()), _IDS)
+    return lists_of(ids, np.searchsorted(token_offsets, offsets))
 
 
 class Encoders:
     """Some tokenizers at work in one task. If all are wordwise, a word is encoded once and then remembered."""
 
     def __init__(self, *files: TokenizerFile):
-        self._encoders = [file.start() for file in files]
+        self._encoders = [(file.start(), file.token_bytes) for file in files]
         self._wordwise = all(file.wordwise for file in files)
-        self._known = self._encoded(pa.array([], pa.large_string()))
+        self._known = [pa.array([], pa.large_string()), *(pa.array([], _IDS) for _ in files)]
 
-    def _encoded(self, texts: pa.Array) -> list[pa.Array]:
-        contents = texts.to_pylist()
-        return [texts, *(pa.array(encode(contents), _IDS) for encode in self._encoders)]
+    def _encoded(self, words: pa.Array) -> list[pa.Array]:
+        return [words, *(_encode_words(*encoder, words) for encoder in self._encoders)]
 
     def __call__(self, texts: pa.Array) -> list[pa.ListArray]:
         """For each tokenizer, the ids of some texts that begin with a space."""
         if not self._wordwise:
-            return self._encoded(texts)[1:]
+            return [pa.array(encode(texts.to_pylist()), _IDS) for encode, _ in self._encoders]
         words, word_offsets = _words(texts)
         coded = words.dictionary_encode()
         places = pc.index_in(coded.dictionary, self._known[0]).fill_null(-1).to_numpy().copy()
