@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.functions.sql import Expr, literal, literals, named
 from hoofprint.llm import byte_bpe, personal_data, secret_scan
 from hoofprint.llm.alignment import align, with_link_statistics
-from hoofprint.llm.batches import SMALL_BATCHES
+from hoofprint.llm.batches import SMALL_BATCHES, lists_of, map_column, offsets_of
 from hoofprint.llm.boilerplate import boilerplate_report
 from hoofprint.llm.context_trees import code_lengths, train_context_trees
 from hoofprint.llm.decontamination import contamination_report
@@ -22,7 +24,7 @@ from hoofprint.llm.unigrams import single_spaced, train_unigrams
 from hoofprint.llm.vocabulary import Vocabulary
 from hoofprint.llm.warc_reader import catalogue
 from hoofprint.llm.warc_writer import ArchiveLayout, write_archives
-from hoofprint.llm.whitening import finite_vectors, fit_whitening, identity_error, whiten
+from hoofprint.llm.whitening import as_matrix, finite_vectors, fit_whitening, identity_error, whiten
 from hoofprint.scratch import materialize, scratch_folder
 from hoofprint.session import defaults
 
@@ -142,14 +144,26 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
-def _deviation(vectors: DataFrame, count: int) -> Expr:
-    """The squared length of `count` times a whole-numbered `embedding` less the sum of all, null beyond 64 bits."""
+def _quantise(vectors: pa.ListArray) -> list[pa.ListArray]:
+    entries = np.floor(1024 * vectors.flatten().to_numpy().astype(float)) + 100_000
+    return [lists_of(entries, offsets_of(vectors.value_lengths().to_numpy()))]
+
+
+def _with_deviation(vectors: DataFrame, count: int) -> DataFrame:
+    """Add the squared length of `count` times each whole `embedding` less the sum of all; null beyond 64 bits."""
     entries = vectors.selectExpr("posexplode(embedding) AS (place, x)")
-    totals = entries.groupBy("place").agg(*named(total="if(max(abs(x)) < 9e15, try_sum(try_cast(x AS bigint)), NULL)"))
-    sums = ", ".join("NULL" if total is None else f"{total}L" for _, total in sorted(totals.collect()))
-    offset = f"try_subtract(try_multiply({count}L, try_cast(x AS bigint)), total)"
-    offsets = f"zip_with(embedding, CAST(array({sums}) AS array<bigint>), (x, total) -> {offset})"
-    return f"aggregate({offsets}, 0L, (so_far, offset) -> try_add(so_far, try_multiply(offset, offset)))"
+    totals = entries.groupBy("place").agg(*named(total="try_sum(try_cast(x AS bigint))", largest="max(abs(x))"))
+    totals = sorted(totals.collect())
+    if any(row.largest >= min(2**53, 2**62 / count) for row in totals):
+        return vectors.selectExpr("*", "bigint(NULL) AS deviation")
+    sums = np.array([row.total for row in totals], np.int64)
+
+    def deviations(embeddings: pa.ListArray) -> list[pa.Array]:
+        offsets = count * as_matrix(embeddings, len(sums)).astype(np.int64) - sums
+        overflows = (offsets.astype(float) ** 2).sum(axis=1) >= 2**63
+        return [embeddings, pa.array((offsets**2).sum(axis=1), mask=overflows)]
+
+    return map_column(vectors, "embedding", deviations, "embedding array<double>, deviation bigint")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +172,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries are quantised to 1024ths and moved far from zero first. `deviation` is n squared times the squared
     distance from the mean, exact, and null if that needs more than 64 bits.
     """
-    quantised = "transform(embedding, c -> if(abs(c) < 1e15, floor(1024 * double(c)), 1024 * double(c)) + 100000)"
-    finite = finite_vectors(read_table(spark, data_dir, "embeddings"))
-    vectors = materialize(finite.select("vec_id", *named(embedding=quantised)))
+    finite = finite_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    vectors = materialize(map_column(finite, "embedding", _quantise, "embedding array<double>"))
     whitening = fit_whitening(vectors, components=8)
     count, fitted = whitening.moments.count, finite_vectors(vectors, len(whitening.moments.mean))
-    whitened = materialize(whiten(fitted.select("*", *named(deviation=_deviation(fitted, count))), whitening))
+    whitened = materialize(whiten(_with_deviation(fitted, count), whitening))
     return whitened.selectExpr("*", "posexplode(embedding) AS (place, whitened)").select(
         "vec_id",
         *named(component="place + 1", n=f"{count}L", deviation="deviation", whitened="whitened"),

@@ -45,10 +45,12 @@ class Whitening:
 def finite_vectors(rows: DataFrame, dimension: int | None = None) -> DataFrame:
     """The rows whose `embedding` has entries, all of them finite, and `dimension` of them if that is given."""
     sized = "size(embedding) > 0" + ("" if dimension is None else f" AND size(embedding) = {dimension}")
-    return rows.where(f"{sized} AND forall(embedding, x -> abs(double(x)) < double('Infinity'))")
+    bounded = "array_min(embedding) > double('-Infinity') AND array_max(embedding) < double('Infinity')"
+    # Looking in vain for NaN gives null in a list that has a null. All this is compiled, unlike a lambda.
+    return rows.where(f"{sized} AND {bounded} AND NOT array_contains(embedding, double('NaN'))")
 
 
-def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
+def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), dimension)
 
 
@@ -56,7 +58,7 @@ def _summed(vectors: DataFrame, dimension: int, terms: Callable[[np.ndarray], np
     """The sum of what `terms` makes of each block of vectors. A task sends one row for each of its entries."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(terms(_matrix(batch["embedding"], dimension)) for batch in sliced(batches, "embedding"))
+        total = sum(terms(as_matrix(batch["embedding"], dimension)) for batch in sliced(batches, "embedding"))
         if np.ndim(total):
             yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
 
@@ -108,7 +110,7 @@ def whiten(rows: DataFrame, whitening: Whitening) -> DataFrame:
     mean, scaled = whitening.moments.mean, whitening.components / np.sqrt(whitening.variances)
 
     def project(vectors: pa.ListArray) -> list[pa.ListArray]:
-        coordinates = (_matrix(vectors, len(mean)) - mean) @ scaled
+        coordinates = (as_matrix(vectors, len(mean)) - mean) @ scaled
         return [lists_of(coordinates.ravel(), np.arange(len(vectors) + 1) * scaled.shape[1])]
 
     packed = finite_vectors(rows, len(mean)).selectExpr("struct(* EXCEPT (embedding)) AS others", "embedding")

@@ -80,6 +80,7 @@ def test_odd_rows_take_no_part_and_a_far_mean_costs_no_precision(spark):
     [
         ([[0.1, 0.7, 0.3]] * 3, 0, set()),
         ([[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], None], 1, {1024**2}),
+        ([[1e7, 0.0], [0.0, 0.0]], 1, {None}),
         ([[3e38, 0.0], [0.0, 3e38], [0.0, 0.0]], 2, {None}),
     ],
 )
