@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoofprint.errors import InvalidRequest
-from hoofprint.functions.sql import literal, named
+from hoofprint.functions.sql import columns, literal, named
 from hoofprint.operators.skew import salted_join
 from hoofprint.scratch import materialize
 from hoofprint.sinks.batches import Batches
@@ -45,7 +45,8 @@ def standard_names(runs: DataFrame) -> DataFrame:
             *named(spellings=f"sort_array({ranked})", mentions="sum(mentions)"),
             *named(first_date="min(first_date)", last_date="max(last_date)"),
         )
-        .selectExpr("* EXCEPT (spellings)", "get(spellings, 0).spelling AS name", f"sort_array({others}) AS other_names")
+        .withColumns(columns(name="get(spellings, 0).spelling", other_names=f"sort_array({others})"))
+        .drop("spellings")
     )
     shared = entities.dropna(subset="name").groupBy("role", "name").count().where("count > 1")
     return salted_join(entities, shared, ["role", "name"], ["entity_id"], "left").selectExpr(

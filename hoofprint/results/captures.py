@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from hoofprint.functions.sql import columns, named
 from hoofprint.results.pages import HEADER, RUNNERS, current_pages, header_cells, runner_cells, screened_fetches
 from hoofprint.scratch import materialize
+from hoofprint.sources.fetch_index import landed
 from hoofprint.sources.fetches import RESULT_URL, successful
 from hoofprint.sources.tables import ARCHIVE_TABLES, SCHEMAS, Tables
 
@@ -25,7 +26,8 @@ def new_captures(tables: Tables) -> tuple[DataFrame, DataFrame]:
         return fetches.join(archived_until, "race_id", "left").where("archived_at IS NULL OR fetched_at > archived_at")
 
     last_fetched = successful(result_pages, RESULT_URL).groupBy("race_id").agg(*named(fetched_at="max(fetched_at)"))
-    fetches = screened_fetches(result_pages, HEADER | RUNNERS, unarchived(last_fetched).select("race_id"))
+    races = unarchived(last_fetched).select("race_id")
+    fetches = screened_fetches(landed(tables, "result_pages", races), HEADER | RUNNERS, races)
     new_cells = columns(capture_id=f"{highest}L + 1 + fetch_id", landed_at="fetched_at")
     pages = materialize(unarchived(current_pages(fetches)).withColumns(new_cells))
     return (

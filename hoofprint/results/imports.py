@@ -105,13 +105,13 @@ def import_exports(spark: SparkSession, exports: Sequence[str], path: str) -> Im
     if not exports:
         raise InvalidRequest("Give at least one export.")
     builds, files = Batches(spark, path, "build"), Files(spark, path)
-    totals = {"sources": "string(bit_xor(xxhash64(export, path, size, modified)))", "found": "size(collect_set(export))"}
-    listed, seen = with_totals(materialize, _files_of(spark, exports), **totals)
+    sources, found = "string(bit_xor(xxhash64(export, path, size, modified)))", "size(collect_set(export))"
+    listed, seen = with_totals(materialize, _files_of(spark, exports), sources=sources, found=found)
     if seen["found"] < len(exports):
         raise InvalidRequest("Every export must be or hold a file named *.csv or *.csv.gz.")
     if seen["sources"] not in map(files.read_text, builds.parts("SOURCES")[-1:]):
         judged = _judged(read_by_header(exports, listed, len(FIELDS)))
-        rejected = judged.where("reason IS NOT NULL").selectExpr("path AS file", "record_no", "reason", "header", "cells")
+        rejected = judged.selectExpr("path AS file", "record_no", "reason", "header", "cells").dropna(subset="reason")
         with builds.publishing() as folder:
             files.write_text(f"{folder}/SOURCES", seen["sources"])
             parts = {"rows": _merged(judged.where("reason IS NULL")), "quarantine": rejected}

@@ -103,7 +103,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold the recent batches, and each newest snapshot that is at most twice as large as all after it.
 
-        So sizes at least double along the snapshots that are read, and a row is rewritten a logarithmic number of times.
+        So sizes at least double along the snapshots that are read, and a row is rewritten about log(n) times.
         """
         snapshots, recent = self._layers()
         if not recent:

@@ -39,9 +39,8 @@ def test_an_unreadable_value_spoils_only_itself_and_is_reported(spark):
 
 
 def test_mistyped_containers_keep_their_neighbours_and_their_order(spark):
-    nested, repeated, broken = read(
-        spark, '{"by": {"z": {"ns": [1, {}, "3"]}, "m": 5, "a": {"ns": "x"}}}', '{"n": "9", "id": 1, "id": 2}', '{"n": "'
-    )
+    body = '{"by": {"z": {"ns": [1, {}, "3"]}, "m": 5, "a": {"ns": "x"}}}'
+    nested, repeated, broken = read(spark, body, '{"n": "9", "id": 1, "id": 2}', '{"n": "')
     assert nested["json"]["by"] == [("z", {"ns": [1, None, 3]}), ("m", None), ("a", {"ns": None})]
     paths = {reject["path"]: reject["expected"] for reject in nested["rejects"]}
     assert paths == {"$.by.z.ns[1]": "integer", "$.by.m": "struct", "$.by.a.ns": "array"}

@@ -14,7 +14,8 @@ SCHEMA = "key bigint, value string"
 
 
 def rows(spark, first: int, after: int, salt: int = 0):
-    return spark.range(first, after, numPartitions=1).selectExpr("id AS key", f"sha2(string(id + {salt}), 256) AS value")
+    keys = spark.range(first, after, numPartitions=1)
+    return keys.selectExpr("id AS key", f"sha2(string(id + {salt}), 256) AS value")
 
 
 def bytes_below(folder) -> int:
