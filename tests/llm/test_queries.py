@@ -129,7 +129,7 @@ def test_documents_that_quote_the_benchmark_are_contaminated(results, texts, fol
     assert quoting and quoting <= flagged and len(flagged) < 1.5 * len(quoting)
 
 
-def test_the_mixture_meets_every_target_to_the_word(results, texts):
+def test_the_mixture_comes_as_near_to_every_target_as_its_documents_allow(results, texts):
     found, sizes, taken = results("source_mixture"), Counter(), Counter()
     assert {row["doc_id"]: row["size"] for row in found} == {n: len(text.encode().split()) for n, text in texts.items()}
     for row in found:
@@ -138,7 +138,11 @@ def test_the_mixture_meets_every_target_to_the_word(results, texts):
     targets = plain_targets(sizes, cycled(sizes), sizes.total())
     assert all(row["target"] == pytest.approx(targets[row["source"]]) for row in found)
     assert all(row["taken"] <= 3 * row["size"] for row in found)
-    assert taken == {source: round(target) for source, target in targets.items()}
+    for source, target in targets.items():
+        reachable = {round(target) // sizes[source] * sizes[source]}
+        for size in (row["size"] for row in found if row["source"] == source):
+            reachable |= {total + size for total in reachable}
+        assert taken[source] == min(reachable, key=lambda total: (abs(total - round(target)), total))
 
 
 def test_the_alignment_agrees_with_the_libraries(results, texts):

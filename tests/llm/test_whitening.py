@@ -73,6 +73,7 @@ def test_odd_rows_take_no_part_and_a_far_mean_costs_no_precision(spark):
     assert whitening.explained == pytest.approx(shares, rel=1e-12)
     assert identity_error(whitened) < 1e-12 < 1 < identity_error(table)
     assert_documents_intact(whitened, table)
+    assert whiten(table.select("embedding"), whitening).collect() == [(row.embedding,) for row in found]
 
 
 @pytest.mark.parametrize(
