@@ -1,6 +1,6 @@
 """Which fields the racecard feeds really send, and as which JSON types.
 
-The jobs read feeds by fixed schemas, so a new field goes unseen and a mistyped one becomes null. This shows both.
+The jobs read feeds by fixed schemas, and notice neither a new field nor a new spelling of a number. This shows both.
 """
 
 import json

@@ -15,13 +15,13 @@ from hoofprint.errors import InvalidRequest
 from hoofprint.files import Files
 from hoofprint.functions.dates import iso_date
 from hoofprint.functions.numbers import identifier, number, whole_number
-from hoofprint.functions.sql import Expr, columns, each, literal, literals, named, schema_of
-from hoofprint.functions.text import substitute, trim
+from hoofprint.functions.sql import Expr, columns, each, named, schema_of
+from hoofprint.functions.text import non_empty, substitute, trim
 from hoofprint.results.fields import FIELDS
 from hoofprint.scratch import materialize, with_totals
 from hoofprint.session import concurrently
 from hoofprint.sinks.batches import Batches
-from hoofprint.sources.csv_headers import cell_named, read_by_header
+from hoofprint.sources.csv_headers import cells_by_name, read_by_header
 from hoofprint.sources.listings import list_files
 
 RUNNER_FIELDS = ("date", "course", "off", "horse")
@@ -34,6 +34,7 @@ IMPORTED_TYPES = {
 }
 QUARANTINE_SCHEMA = "file string, record_no bigint, reason string, header array<string>, cells array<string>"
 
+_CELLS = cells_by_name(list(FIELDS))
 _READERS = {"date": iso_date, "int": whole_number, "bigint": lambda text: identifier(trim(text)), "double": number}
 
 
@@ -53,9 +54,8 @@ class ImportedResults:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.folder}/quarantine")
 
 
-def _typed(name: str) -> Expr:
-    """A field's value. A dash is no number, and so reads as null."""
-    text = cell_named(literal(name))
+def _typed(name: str, text: Expr) -> Expr:
+    """A field's value from its text. A dash is no number, and so reads as null."""
     return _READERS.get(FIELDS[name].type, str)(substitute(text, r"f\z") if name == "dist_f" else text)
 
 
@@ -73,8 +73,8 @@ def _files_of(spark: SparkSession, exports: Sequence[str]) -> DataFrame:
 
 def _judged(records: DataFrame) -> DataFrame:
     """Add the `RUNNER` columns, and the `reason` for which a record is rejected, if any."""
-    unnamed = " OR ".join(f"{cell_named(literal(name))} IS NULL" for name in RUNNER_FIELDS)
-    keyed = records.withColumns(columns(**{FIELDS[name].column: _typed(name) for name in RUNNER_FIELDS}))
+    unnamed = " OR ".join(f"{_CELLS[name]} IS NULL" for name in RUNNER_FIELDS)
+    keyed = records.withColumns(columns(**{FIELDS[name].column: _typed(name, _CELLS[name]) for name in RUNNER_FIELDS}))
     repeated = materialize(keyed.dropna(subset=RUNNER).groupBy("export", *RUNNER).count().where("count > 1"))
     reason = f"""CASE WHEN {unnamed} THEN 'no_key' WHEN race_date IS NULL THEN 'bad_date'
                       WHEN count > 1 THEN 'repeated_runner' END"""
@@ -82,20 +82,27 @@ def _judged(records: DataFrame) -> DataFrame:
 
 
 def _merged(accepted: DataFrame) -> DataFrame:
-    """Lay a runner's records end to end, newest first, so that the first cell of each name is the one that counts."""
-    newest_first = "sort_array(collect_list(struct(export, header, cells)), false)"
-    others = each(f"array_except(header, array({literals(['', *FIELDS])}))", f"struct(item, {cell_named('item')})")
+    """Lay a runner's records over each other, newest on top. A field that a record lacks is null and shows through."""
+    texts = ", ".join(f"if(places[{at}] < 0, NULL, nvl({cell}, ''))" for at, cell in enumerate(_CELLS.values()))
+    others = each("other_places", "struct(header[item] AS name, cells[item] AS text)")
+    newest_first = "sort_array(collect_list(struct(export, texts, others)), false)"
+    on_top = "aggregate(records.texts, records[0].texts, (newer, older) -> zip_with(newer, older, (a, b) -> nvl(a, b)))"
+    values = {field.column: _typed(name, non_empty(f"texts[{at}]")) for at, (name, field) in enumerate(FIELDS.items())}
+    first_of_each = "filter(others, (other, at) -> array_position(others.name, other.name) = at + 1)"
     return (
-        accepted.groupBy(*RUNNER)
+        accepted.select("export", *RUNNER, *named(texts=f"array({texts})", others=others))
+        .groupBy(*RUNNER)
         .agg(*named(records=newest_first))
-        .select(*named(exports="size(records)", header="flatten(records.header)", cells="flatten(records.cells)"))
-        .select(
-            *named(**{field.column: _typed(name) for name, field in FIELDS.items()}),
-            *named(other_fields=f"map_from_entries({others})", exports="exports"),
-        )
+        .select(*named(exports="size(records)", texts=on_top, others="flatten(records.others)"))
+        .select(*named(**values, other_fields=f"map_from_entries({first_of_each})", exports="exports"))
     )
 
 
+def _rejected(judged: DataFrame) -> DataFrame:
+    cells = "slice(cells, 1, size(header)) AS cells"
+    return judged.where("reason IS NOT NULL").selectExpr("path AS file", "record_no", "reason", "header", cells)
+
+
 def import_exports(spark: SparkSession, exports: Sequence[str], path: str) -> ImportedResults:
     """Publish the runners of some `exports`, given oldest first, as a new build below `path`.
 
@@ -110,10 +117,9 @@ def import_exports(spark: SparkSession, exports: Sequence[str], path: str) -> Im
     if seen["found"] < len(exports):
         raise InvalidRequest("Every export must be or hold a file named *.csv or *.csv.gz.")
     if seen["sources"] not in map(files.read_text, builds.parts("SOURCES")[-1:]):
-        judged = _judged(read_by_header(exports, listed, len(FIELDS)))
-        rejected = judged.selectExpr("path AS file", "record_no", "reason", "header", "cells").dropna(subset="reason")
+        judged = _judged(read_by_header(exports, listed, list(FIELDS), len(FIELDS)))
         with builds.publishing() as folder:
             files.write_text(f"{folder}/SOURCES", seen["sources"])
-            parts = {"rows": _merged(judged.where("reason IS NULL")), "quarantine": rejected}
+            parts = {"rows": _merged(judged.where("reason IS NULL")), "quarantine": _rejected(judged)}
             concurrently(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts.items()))
     return ImportedResults(spark, builds.folder(builds.next_number() - 1))

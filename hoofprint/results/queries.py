@@ -23,6 +23,7 @@ from hoofprint.results.output import ResultsOutput
 from hoofprint.results.queue import run_queue
 from hoofprint.scratch import scratch_folder
 from hoofprint.session import concurrently
+from hoofprint.sources.fetch_index import FetchIndex
 from hoofprint.sources.tables import Tables
 
 BACKFILL = ResultsRequest(dates=f"{FIRST_DAY:%Y/%m/%d}-{LAST_DAY:%Y/%m/%d}", submitted_on=LAST_DAY)
@@ -125,11 +126,14 @@ def results_queue_catch_up(
 ) -> DataFrame:
     """Run all submitted requests with prices on the pages fetched before a day, and again on all.
 
-    Returns how far each output has come with each of its races, and what its files hold of them.
+    The second run finds its pages by an index. Returns how far each output has come with each of its races, and what
+    its files hold of them.
     """
-    tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "results")
+    root = output or scratch_folder(spark, "results")
+    tables = Tables(spark, data_dir, f"{root}/indexes")
     settings = ResultsSettings(("race_id", "horse", "pos", "bsp"), gzip_output=True, exchange_prices=True)
     run_queue(_fetched_before(tables, first_run_on), tables["job_requests"], root, settings)
+    FetchIndex(tables, "result_pages").refresh()
     catalogue = run_queue(tables, tables["job_requests"], root, settings)
     race = ["output_path", "race_id"]
     held = (

@@ -28,16 +28,12 @@ class BucketedCopy:
 
     def current(self) -> DataFrame | None:
         """The newest build, or None if there is none or the sources have changed since."""
-        for number in self._builds.numbers()[-1:]:
-            folder = self._builds.folder(number)
-            layout = json.loads(self._files.read_text(f"{folder}/layout.json"))
-            if layout["sources"] == self._fingerprint():
-                return self.spark.table(self._declared(f"{folder}/rows", layout["buckets"]))
-        return None
+        folder, buckets = self._current_build()
+        return self.spark.table(self._declared(folder, buckets)) if folder else None
 
     def refresh(self, buckets: int) -> None:
-        """Write a build with one sorted file per bucket, unless the newest is still current."""
-        if self.current() is not None:
+        """Write a build with one sorted file per bucket, unless the newest is still current and has as many."""
+        if self._current_build()[1] == buckets:
             return
         with self._builds.publishing() as folder:
             layout = {"buckets": buckets, "sources": self._fingerprint()}
@@ -48,6 +44,14 @@ class BucketedCopy:
             rows.repartition(buckets, self.order[0]).write.insertInto(draft)
             self.spark.sql(f"DROP TABLE {draft}")
 
+    def _current_build(self) -> tuple[str | None, int]:
+        """The rows' folder and the buckets of the newest build, if that is current."""
+        for folder in map(self._builds.folder, self._builds.numbers()[-1:]):
+            layout = json.loads(self._files.read_text(f"{folder}/layout.json"))
+            if layout["sources"] == self._fingerprint():
+                return f"{folder}/rows", layout["buckets"]
+        return None, 0
+
     def _fingerprint(self) -> int:
         return list_files(self.spark, self.sources).selectExpr(FINGERPRINT).first()[0]
 

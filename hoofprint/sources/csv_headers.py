@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hoofprint.functions.sql import Expr, each, named, schema_of
+from hoofprint.functions.sql import Expr, columns, each, literals, named, schema_of
 from hoofprint.functions.text import replace, trim
 from hoofprint.scratch import materialize, with_totals
 from hoofprint.sinks.csv_files import DIALECT
@@ -36,30 +36,32 @@ def _stored_cells(paths: Sequence[str], files: DataFrame, width: int) -> DataFra
     return _stored_cells(paths, files, 4 * width) if seen["wider"] else stored
 
 
-def read_by_header(paths: Sequence[str], files: DataFrame, width: int) -> DataFrame:
+def read_by_header(paths: Sequence[str], files: DataFrame, names: Sequence[str], width: int) -> DataFrame:
     """The records of some listed `files` below `paths`, plain or compressed, beside the columns of that list.
 
-    Each has its `record_no` in the file, the file's `header` in lower case, and as many `cells`, null where empty.
+    Each has its `record_no` in the file, its `cells`, null where empty, and the file's `header` in lower case. In that,
+    the wanted `names` have the `places`, -1 if absent, and all other names the `other_places`.
+
     Blank lines are skipped. A quoted cell may hold line breaks, so each file is read by one task. Files are expected
     to have at most `width` columns; a wider one costs another pass, and loses none.
     """
-    rows = _stored_cells(paths, files, width)
-    names = each("min_by(cells, position)", trim(replace("lower(nvl(item, ''))", BYTE_ORDER_MARK)))
-    last_named = "array_max(transform(names, (name, at) -> if(name = '', 0, at + 1)))"
+    rows, wanted = _stored_cells(paths, files, width), f"array({literals(names)})"
+    header = each("min_by(cells, position)", trim(replace("lower(nvl(item, ''))", BYTE_ORDER_MARK)))
+    last_named = "array_max(transform(header, (name, at) -> if(name = '', 0, at + 1)))"
+    place = "int(array_position(header, item)) - 1"
+    others = f"array_except(array_remove(header, ''), {wanted})"
     headers = (
         rows.groupBy("path")
-        .agg(*named(names=names, top="min(position)"))
-        .selectExpr("path", "top", f"slice(names, 1, {last_named}) AS header")
+        .agg(*named(header=header, top="min(position)"))
+        .withColumns(columns(header=f"slice(header, 1, {last_named})"))
+        .withColumns(columns(places=each(wanted, place), other_places=each(others, place)))
     )
     # Catalyst may test a caller's condition on a header's row before dropping it, so that row gets no cells.
-    cells = "if(position = top, NULL, slice(cells, 1, size(header)))"
-    return (
-        rows.join(materialize(headers.join(files, "path")), "path")
-        .where("position != top")
-        .select(*files.columns, "header", *named(record_no="position - top", cells=cells))
-    )
+    own = named(record_no="position - top", cells="if(position = top, NULL, cells)")
+    records = rows.join(materialize(headers.join(files, "path")), "path").where("position != top")
+    return records.select(*files.columns, "header", "places", "other_places", *own)
 
 
-def cell_named(name: Expr) -> Expr:
-    """The first of the `cells` that has this name in the `header`, null if none has."""
-    return f"get(cells, int(array_position(header, {name})) - 1)"
+def cells_by_name(names: Sequence[str]) -> dict[str, Expr]:
+    """The cell of each of the `names` that records were read for, null if it is empty or the file lacks it."""
+    return {name: f"get(cells, places[{number}])" for number, name in enumerate(names)}
