@@ -24,12 +24,12 @@ def _stored_cells(paths: Sequence[str], files: DataFrame, width: int) -> DataFra
     # With a column left unread, the parser pads short records instead of raising an error for each.
     schema = schema_of(dict.fromkeys([*slots, "unread"], "string"))
     options = DIALECT | {"header": False, "multiLine": True, "recursiveFileLookup": True}
+    placed = named(path="_metadata.file_path", position="monotonically_increasing_id()")
     rows = (
         files.sparkSession.read.csv(list(paths), schema, **options)
         .where(among(files))
-        .select(*named(path="_metadata.file_path", position="monotonically_increasing_id()"), *slots)
-        .selectExpr("path", "position", f"array({', '.join(slots)}) AS cells")
-        .where(trim("array_join(cells, '')") + " != ''")
+        .select(*placed, *named(cells=f"array({', '.join(slots)})"))
+        .where(f"exists(cells, cell -> {trim('cell')} != '')")
     )
     beyond = f"array_join(slice(cells, {width + 1}, {SPARE_COLUMNS}), '')"
     stored, seen = with_totals(materialize, rows, wider=f"count_if({beyond} != '')")
