@@ -26,4 +26,4 @@ class Arrivals:
     def batch(self, number: int) -> DataFrame:
         """The rows of the files that were new when this batch was first asked for. No other file is opened."""
         self._dealt.upsert(self.files_after(number - 1), number)
-        return rows_in(self.tables.reopened(self.name), self._dealt.batch(number))
+        return rows_in(self.tables.scan(self.name), self._dealt.batch(number))

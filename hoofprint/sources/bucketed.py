@@ -1,21 +1,39 @@
-"""Copies of a table that are stored bucketed and sorted, so that joins and windows by their key shuffle nothing."""
+"""Copies of a table that are stored bucketed and sorted, so that joins and windows by their key shuffle nothing.
+
+    <copy>/build-000001/
+        rows/         one sorted file per bucket
+        files/        the source files that those rows come from
+        layout.json   the builds that make up the whole copy, this one last
+"""
 
 import hashlib
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoofprint.files import Files
 from hoofprint.functions.sql import literal
-from hoofprint.sinks.batches import Batches
-from hoofprint.sources.listings import FINGERPRINT, list_files
+from hoofprint.scratch import materialize, stored_at, with_totals
+from hoofprint.sinks.batches import Batches, read_parquet
+from hoofprint.sources.listings import FILE_KEY, FILE_SCHEMA, FINGERPRINT, list_files, rows_in
+
+
+class Layout(NamedTuple):
+    """The `builds` that together hold the source files with the fingerprint `sources`, and the bytes of theirs."""
+
+    buckets: int
+    sources: int | None
+    builds: list[int]
+    sizes: list[int]
 
 
 class BucketedCopy:
     """Builds below `path` of the Parquet files at `sources`, bucketed by the first column of `order`.
 
-    Spark knows buckets only through a catalogue, so a build is declared there, as an external table, when it is opened.
+    Spark knows buckets only through a catalogue, so the builds are declared there when they are opened, as the
+    partitions of one external table. A task then reads the same bucket of each.
     """
 
     def __init__(self, spark: SparkSession, path: str, sources: Sequence[str], schema: str, order: Sequence[str]):
@@ -27,38 +45,69 @@ class BucketedCopy:
         self._builds = Batches(spark, self._files.qualified(path), "build")
 
     def current(self) -> DataFrame | None:
-        """The newest build, or None if there is none or the sources have changed since."""
-        folder, buckets = self._current_build()
-        return self.spark.table(self._declared(folder, buckets)) if folder else None
+        """The copy, or None if there is none or the sources have changed since its last refresh."""
+        layout = self._layout()
+        if not layout.builds or layout.sources != self._fingerprint():
+            return None
+        table = self._declared(self._builds.folder(layout.builds[-1]), layout.buckets, "PARTITIONED BY (_build int)")
+        places = (f"PARTITION (_build = {n}) LOCATION {literal(self._part(n, 'rows'))}" for n in layout.builds)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
+        return self.spark.table(table).drop("_build")
+
+    def folders(self) -> list[str]:
+        """The builds that are still read. All others can be expired."""
+        return [self._builds.folder(number) for number in self._layout().builds]
 
     def refresh(self, buckets: int) -> None:
-        """Write a build with one sorted file per bucket, unless the newest is still current and has as many."""
-        if self._current_build()[1] == buckets:
+        """Add a build of the source files that no other holds, unless the copy is current and has as many buckets.
+
+        A build is done again if one of its files has changed or gone, or if it is at most twice as large as all after
+        it. So n additions leave about log(n) files in a bucket, and rewrite a row about log(n) times.
+        """
+        layout, listed = self._layout(), list_files(self.spark, self.sources).select(*FILE_KEY)
+        files, seen = with_totals(materialize, listed, sources=FINGERPRINT, bytes="nvl(sum(size), 0)")
+        if (layout.buckets, layout.sources) == (buckets, seen["sources"]):
             return
-        with self._builds.publishing() as folder:
-            layout = {"buckets": buckets, "sources": self._fingerprint()}
-            self._files.write_text(f"{folder}/layout.json", json.dumps(layout))
-            self._files.make_folder(f"{folder}/rows")
-            draft = self._declared(f"{folder}/rows", buckets)
-            rows = self.spark.read.schema(self.schema).parquet(*self.sources)
-            rows.repartition(buckets, self.order[0]).write.insertInto(draft)
-            self.spark.sql(f"DROP TABLE {draft}")
-
-    def _current_build(self) -> tuple[str | None, int]:
-        """The rows' folder and the buckets of the newest build, if that is current."""
-        for folder in map(self._builds.folder, self._builds.numbers()[-1:]):
-            layout = json.loads(self._files.read_text(f"{folder}/layout.json"))
-            if layout["sources"] == self._fingerprint():
-                return f"{folder}/rows", layout["buckets"]
-        return None, 0
+        kept = {
+            number: size
+            for number, size in zip(layout.builds, layout.sizes)
+            if layout.buckets == buckets and self._files_in([number]).join(files, FILE_KEY, "anti").isEmpty()
+        }
+        while kept and kept[max(kept)] <= 2 * (seen["bytes"] - sum(kept.values())):
+            del kept[max(kept)]
+
+        number = self._builds.next_number()
+        sizes = kept | {number: seen["bytes"] - sum(kept.values())}
+        with self._builds.publishing(number) as folder:
+            missing = stored_at(f"{folder}/files", files.join(self._files_in(list(kept)), FILE_KEY, "anti"))
+            self._write(f"{folder}/rows", missing, buckets)
+            layout = Layout(buckets, seen["sources"], list(sizes), list(sizes.values()))
+            self._files.write_text(f"{folder}/layout.json", json.dumps(layout._asdict()))
+
+    def _write(self, folder: str, files: DataFrame, buckets: int) -> None:
+        self._files.make_folder(folder)
+        draft, scan = self._declared(folder, buckets), self.spark.read.schema(self.schema).parquet(*self.sources)
+        rows_in(scan, files).select(scan.columns).repartition(buckets, self.order[0]).write.insertInto(draft)
+        self.spark.sql(f"DROP TABLE {draft}")
+
+    def _layout(self) -> Layout:
+        for number in self._builds.numbers()[-1:]:
+            return Layout(**json.loads(self._files.read_text(self._part(number, "layout.json"))))
+        return Layout(0, None, [], [])
+
+    def _part(self, number: int, name: str) -> str:
+        return f"{self._builds.folder(number)}/{name}"
+
+    def _files_in(self, builds: Sequence[int]) -> DataFrame:
+        return read_parquet(self.spark, FILE_SCHEMA, [self._part(number, "files") for number in builds])
 
     def _fingerprint(self) -> int:
         return list_files(self.spark, self.sources).selectExpr(FINGERPRINT).first()[0]
 
-    def _declared(self, folder: str, buckets: int) -> str:
+    def _declared(self, folder: str, buckets: int, partitioning: str = "") -> str:
         name = f"hoofprint_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet {partitioning}
                 CLUSTERED BY ({self.order[0]}) SORTED BY ({', '.join(self.order)}) INTO {buckets} BUCKETS
                 LOCATION {literal(folder)}"""
         )

@@ -61,7 +61,7 @@ class Tables(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         copy = self.bucketed_lines().current() if name == "runner_lines" else None
-        self[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name)) if copy is None else copy
+        self[name] = self.scan(name) if copy is None else copy
         return self[name]
 
     def _paths(self, name: str) -> list[str]:
@@ -75,6 +75,12 @@ class Tables(dict[str, DataFrame]):
         """The files that a table of the folder has now."""
         return list_files(self.spark, self._paths(name))
 
+    def scan(self, name: str) -> DataFrame:
+        """A table straight from those `files`, even if it has a bucketed copy."""
+        if name in self._given:
+            return self._given[name]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
+
     def bucketed_lines(self) -> BucketedCopy:
         """The copy of `runner_lines` by capture. While it is current it is read instead, and needs no shuffle."""
         name, order = "runner_lines", ["capture_id", "line_no"]

@@ -14,7 +14,7 @@ from hoofprint.sources.fetch_index import FetchIndex, landed
 from hoofprint.sources.tables import FETCH, Tables
 from tests import builders
 from tests.awkward_archive import awkward_tables
-from tests.builders import DAY, arrow_table, fetch, frame, line, result_page, runner_rows, write_tables
+from tests.builders import DAY, arrow_table, fetch, frame, header, line, result_page, runner_rows, write_tables
 from tests.comparison import tuples
 from tests.scans import carrying, scanned, without_adaptation
 
@@ -75,3 +75,30 @@ def test_bucketed_lines_are_not_shuffled_and_never_stale(large, tmp_path):
     newest = max(header["capture_id"] for header in archive["race_headers"])
     write_tables(tmp_path, runner_lines=[line(newest, 1)])
     assert finishing_times(large, data).count() == 1
+
+
+def test_new_captures_are_bucketed_without_rewriting_the_archive(large, tmp_path):
+    def captures(ids: range, runners: int = 2) -> dict:
+        lines = [line(n, place, horse=f"Horse {n * place}") for n in ids for place in range(1, runners + 1)]
+        return {"race_headers": [header(n, n) for n in ids], "runner_lines": lines}
+
+    def refreshed(buckets: int = 4) -> list[int]:
+        copy = Tables(large, data).bucketed_lines()
+        copy.refresh(buckets)
+        assert tuples(copy.current()) == tuples(Tables(large, data).scan("runner_lines"))
+        return [large.read.parquet(f"{folder}/rows").count() for folder in copy.folders()]
+
+    data = write_tables(tmp_path, **captures(range(5000)))
+    assert refreshed() == [10_000]
+    write_tables(tmp_path / "captures/batch-000001", **captures(range(5000, 5001)))
+    assert Tables(large, data).bucketed_lines().current() is None
+    assert refreshed() == [10_000, 2]
+    write_tables(tmp_path / "captures/batch-000002", **captures(range(5001, 5003)))
+    assert refreshed() == [10_000, 6]
+    assert not carrying(finishing_times(large, data), "Exchange", "line_no")
+    assert finishing_times(large, data).count() == 10_006
+
+    write_tables(tmp_path / "captures/batch-000001", **captures(range(5000, 5001), runners=1))
+    assert refreshed() == [10_000, 5]
+    assert Tables(large, data).bucketed_lines().folders()[0].endswith("build-000001")
+    assert refreshed(buckets=2) == [10_005]
