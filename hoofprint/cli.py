@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoofprint.archive.queries import standard_name_register
 from hoofprint.archive.typed_tables import TypedArchive, build_typed_tables
 from hoofprint.errors import InvalidDictionary, InvalidRequest, InvalidSettings
+from hoofprint.exchange.runner_prices import RunnerPrices
 from hoofprint.exchange.store import PERIODS, PriceTable
 from hoofprint.plans.courses import search
 from hoofprint.plans.requests import ResultsRequest
@@ -69,9 +70,18 @@ def _prices(tables: Tables, args: argparse.Namespace) -> None:
         table.load_folder(args.csv_folder)
     else:
         table.load_records(tables["exchange_prices"])
+    if args.compact:
+        table.compact(whole=args.compact == "all")
     print(f"{table.versions().count()} files stored, {table.quarantine().count()} records in quarantine")
 
 
+def _match(tables: Tables, args: argparse.Namespace) -> None:
+    prices = PriceTable(tables.spark, args.price_table)
+    if not prices.folders():
+        raise InvalidRequest(f"No prices have been loaded into {args.price_table}.")
+    print(f"{RunnerPrices(tables, prices, args.output).refresh()} races matched")
+
+
 def _import(tables: Tables, args: argparse.Namespace) -> None:
     imported = import_exports(tables.spark, [posixpath.join(args.data, name) for name in args.exports], args.output)
     print(f"{imported.rows().count()} runners, {imported.quarantine().count()} rows rejected; see {imported.folder}")
@@ -177,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     prices = command("prices", _prices, "Load new and reissued exchange files into the normalised price table.")
     prices.add_argument("--csv-folder", help="load the daily CSV files in this folder instead of the raw table")
     prices.add_argument("--period", choices=PERIODS, default="day", help="what this load is partitioned by")
+    prices.add_argument("--compact", choices=["recent", "all"], help="then fold these loads into one, by that period")
+
+    match = command("match", _match, "Bring the prices of all archived runs up to date, matching only what changed.")
+    match.add_argument("--price-table", required=True, help="an output of the prices command")
 
     index = command("index", _index, "Index landed fetches, or bucket the archive's lines by capture.", writes=False)
     index.add_argument("tables", nargs="+", choices=[*INDEXED, "runner_lines"])
