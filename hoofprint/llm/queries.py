@@ -28,6 +28,8 @@ from hoofprint.llm.whitening import as_matrix, finite_vectors, fit_whitening, id
 from hoofprint.scratch import materialize, scratch_folder
 from hoofprint.session import defaults
 
+_WIDE = "decimal(38, 0)"
+
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that stand on five or more sources."""
@@ -150,27 +152,41 @@ def _quantise(vectors: pa.ListArray) -> list[pa.ListArray]:
 
 
 def _with_deviation(vectors: DataFrame, count: int) -> DataFrame:
-    """Add the squared length of `count` times each whole `embedding` less the sum of all; null beyond 64 bits."""
+    """Add `wide_deviation`, the squared length of `count` times each whole `embedding` less the sum of all.
+
+    With that sum as count * q + r, it is count^2 * |x - q|^2 - 2 * count * (x - q).r + |r|^2. The two products of a row
+    fit 64 bits long after the whole has ceased to; if even they do not, it is null.
+    """
     entries = vectors.selectExpr("posexplode(embedding) AS (place, x)")
     totals = entries.groupBy("place").agg(*named(total="try_sum(try_cast(x AS bigint))", largest="max(abs(x))"))
     totals = sorted(totals.collect())
     if any(row.largest >= min(2**53, 2**62 / count) for row in totals):
-        return vectors.selectExpr("*", "bigint(NULL) AS deviation")
-    sums = np.array([row.total for row in totals], np.int64)
+        return vectors.selectExpr("*", f"CAST(NULL AS {_WIDE}) AS wide_deviation")
+    return _deviations(vectors, count, [row.total for row in totals])
+
+
+def _deviations(vectors: DataFrame, count: int, sums: Sequence[int]) -> DataFrame:
+    quotients, remainders = np.divmod(np.array(sums, np.int64), count)
 
-    def deviations(embeddings: pa.ListArray) -> list[pa.Array]:
-        offsets = count * as_matrix(embeddings, len(sums)).astype(np.int64) - sums
-        overflows = (offsets.astype(float) ** 2).sum(axis=1) >= 2**63
-        return [embeddings, pa.array((offsets**2).sum(axis=1), mask=overflows)]
+    def products(embeddings: pa.ListArray) -> list[pa.Array]:
+        gaps = as_matrix(embeddings, len(sums)).astype(np.int64) - quotients
+        sizes = np.abs(gaps.astype(float))
+        overflows = np.maximum((sizes**2).sum(axis=1), sizes @ remainders) >= 2**63 * (1 - 1e-9)
+        return [embeddings, *(pa.array(found, mask=overflows) for found in ((gaps**2).sum(axis=1), gaps @ remainders))]
 
-    return map_column(vectors, "embedding", deviations, "embedding array<double>, deviation bigint")
+    squared, crossed = (f"CAST({name} AS {_WIDE})" for name in ("squared", "crossed"))
+    constant = sum(remainder**2 for remainder in remainders.tolist())
+    wide = f"try_add(try_multiply({squared}, {count**2}BD), {constant}BD - {crossed} * {2 * count}BD)"
+    multiplied = map_column(vectors, "embedding", products, "embedding array<double>, squared bigint, crossed bigint")
+    return multiplied.selectExpr(*vectors.columns, f"{wide} AS wide_deviation")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite embedding's coordinates on the eight leading components, one row each.
 
     Entries are quantised to 1024ths and moved far from zero first. `deviation` is n squared times the squared
-    distance from the mean, exact, and null if that needs more than 64 bits.
+    distance from the mean, exact. From some millions of rows on that needs more than 64 bits; it is then null, and
+    only `wide_deviation` has it, in up to 38 digits.
     """
     finite = finite_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     vectors = materialize(map_column(finite, "embedding", _quantise, "embedding array<double>"))
@@ -179,7 +195,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     whitened = materialize(whiten(_with_deviation(fitted, count), whitening))
     return whitened.selectExpr("*", "posexplode(embedding) AS (place, whitened)").select(
         "vec_id",
-        *named(component="place + 1", n=f"{count}L", deviation="deviation", whitened="whitened"),
+        *named(component="place + 1", n=f"{count}L", deviation="try_cast(wide_deviation AS bigint)"),
+        "whitened",
         *named(explained=f"double(array({literals(whitening.explained.tolist())})[place])"),
         *named(identity_error=literal(identity_error(whitened))),
+        "wide_deviation",
     )

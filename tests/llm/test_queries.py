@@ -164,7 +164,8 @@ def test_whitening_agrees_with_a_dense_solver(results, folder):
     exact = zip(table["vec_id"].to_pylist(), deviations)
     assert [row[:4] for row in found] == [(n, k, len(vectors), total) for n, total in exact for k in range(1, 9)]
     expected = np.column_stack([coordinates.ravel(), np.tile(shares, len(vectors)), np.zeros(len(found))])
-    assert np.array([row[4:] for row in found]) == pytest.approx(expected, abs=1e-11)
+    assert np.array([row[4:7] for row in found]) == pytest.approx(expected, abs=1e-11)
+    assert [row[7:] for row in found] == [row[3:4] for row in found]
 
 
 def test_empty_tables_give_empty_results(spark, folder, tmp_path):

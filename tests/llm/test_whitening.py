@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from hoofprint.llm.queries import whitened_embeddings
+from hoofprint.llm.queries import _deviations, whitened_embeddings
 from hoofprint.llm.spectrum import Tridiagonal, leading_eigenpairs
 from hoofprint.llm.whitening import LEAST_SHARE, fit_whitening, identity_error, whiten
 from tests.llm.corpora import assert_documents_intact, with_clashing_columns
@@ -91,3 +91,22 @@ def test_few_equal_or_huge_vectors_have_only_the_components_they_span(spark, tmp
     assert len(found) == components * sum(vector is not None for vector in vectors)
     assert {row.deviation for row in found} == deviations
     assert all(row.identity_error < 1e-12 for row in found)
+
+
+def test_a_deviation_beyond_64_bits_is_still_exact(spark, tmp_path):
+    vectors = np.random.default_rng(8).integers(-(10**4), 10**4, size=(300, 3)).tolist()
+    rows = [(number, [float(entry) for entry in vector]) for number, vector in enumerate(vectors)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    sums = list(map(sum, zip(*vectors)))
+    exact = [sum((1024 * (300 * x - total)) ** 2 for x, total in zip(vector, sums)) for vector in vectors]
+    assert min(exact) < 2**63 < max(exact)
+    found = sorted(whitened_embeddings(spark, str(tmp_path)).where("component = 1").collect())
+    assert [(row.deviation, row.wide_deviation) for row in found] == [(n if n < 2**63 else None, n) for n in exact]
+
+
+def test_deviations_are_exact_among_a_trillion_vectors(spark):
+    count, chance = 10**12, np.random.default_rng(9)
+    sums = chance.integers(99_900 * count, 100_100 * count, size=768).tolist()
+    vector = chance.integers(99_000, 101_000, size=768).tolist()
+    found = _deviations(spark.createDataFrame([(1, [float(x) for x in vector])], SCHEMA), count, sums)
+    assert found.first().wide_deviation == sum((count * x - total) ** 2 for x, total in zip(vector, sums)) > 10**32
