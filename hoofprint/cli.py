@@ -44,16 +44,26 @@ STREAM_JOBS = {
 }
 
 
+def _price_table(tables: Tables, args: argparse.Namespace) -> PriceTable | None:
+    """A mistyped path would read as a table without prices, and races would be finished without any."""
+    if args.price_table is None:
+        return None
+    table = PriceTable(tables.spark, args.price_table)
+    if not table.folders():
+        raise InvalidRequest(f"No prices have been loaded into {args.price_table}.")
+    return table
+
+
 def _results(tables: Tables, args: argparse.Namespace) -> None:
     request = ResultsRequest(args.date, args.year, args.date_file, args.region, args.course, args.type, args.clean)
-    prices = PriceTable(tables.spark, args.price_table) if args.price_table else None
-    output = run_results(tables, request, args.output, ResultsSettings.load(args.settings), prices)
+    output = run_results(tables, request, args.output, ResultsSettings.load(args.settings), _price_table(tables, args))
     print(f"{output.finished().count()} races finished, {output.quarantine().count()} still open")
     print(f"{output.folder}/run-*/csv")
 
 
 def _queue(tables: Tables, args: argparse.Namespace) -> None:
-    catalogue = run_queue(tables, tables["job_requests"], args.output, ResultsSettings.load(args.settings))
+    settings = ResultsSettings.load(args.settings)
+    catalogue = run_queue(tables, tables["job_requests"], args.output, settings, _price_table(tables, args))
     print(f"{catalogue.outputs().count()} outputs in the catalogue, {catalogue.rejected().count()} requests refused")
 
 
@@ -76,10 +86,7 @@ def _prices(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _match(tables: Tables, args: argparse.Namespace) -> None:
-    prices = PriceTable(tables.spark, args.price_table)
-    if not prices.folders():
-        raise InvalidRequest(f"No prices have been loaded into {args.price_table}.")
-    print(f"{RunnerPrices(tables, prices, args.output).refresh()} races matched")
+    print(f"{RunnerPrices(tables, _price_table(tables, args), args.output).refresh()} races matched")
 
 
 def _import(tables: Tables, args: argparse.Namespace) -> None:
@@ -171,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     queue = command("queue", _queue, "Bring all requests of the table job_requests up to date, with a catalogue.")
     queue.add_argument("--settings", default=user_settings("results"), help="a TOML file that chooses the fields")
+    queue.add_argument("--price-table", help="take prices from this output of the prices command")
 
     merge = command("import", _import, "Merge earlier results CSV exports into one typed table.")
     merge.add_argument("exports", nargs="+", help="files or folders below DATA, oldest first")

@@ -111,3 +111,24 @@ def test_a_report_shows_a_freshly_captured_page(spark, tmp_path, capsys):
         assert main(["capture", "--data", data], spark) == 0
         assert capsys.readouterr().out.startswith(f"{added} captures")
     assert tuples(horse_form_history(spark, data), "race_id", "horse_id") == [(10, 9_000_000_001)]
+
+
+def test_a_queue_takes_reissued_prices_from_a_price_table_and_refuses_a_missing_one(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        job_requests=[{"request_id": 1, "submitted_on": DAY, "date_arg": "2024/05/03", "clean_flag": False}],
+        index_pages=[builders.daily_index(builders.result_path(10))],
+        result_pages=[builders.result_page(1, 10, builders.runner_rows("1", "Fast One"))],
+    )
+    (tmp_path / "settings.toml").write_text("exchange_prices = true\n[fields.mine]\nbsp = true\npre_min = true\n")
+    options = f"--settings {tmp_path}/settings.toml --price-table {tmp_path}/prices --output {tmp_path}/out"
+    for command in ("queue", "results -d 2024/05/03"):
+        assert main(f"{command} --data {data} {options}".split(), spark) == 2
+    assert not (tmp_path / "out").exists()
+
+    for bsp in ("3.5", "3.75"):
+        write_tables(tmp_path / "data", exchange_prices=[builders.price(1, "Fast One", bsp=bsp, ppmin="2.50")])
+        assert main(f"prices --data {data} --output {tmp_path}/prices --compact recent".split(), spark) == 0
+    assert main(f"queue --data {data} {options}".split(), spark) == 0
+    (part,) = (tmp_path / "out").glob("batch-*/csv/*/*/*/*/part-*")
+    assert part.read_text() == "bsp,pre_min\n3.75,2.5\n"
