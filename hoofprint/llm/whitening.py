@@ -4,6 +4,7 @@ The mean and then the covariance are summed over all vectors on the cluster. Onl
 dimension alone, reach the driver, where `spectrum` finds the components.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -54,37 +55,45 @@ def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), dimension)
 
 
-def _summed(vectors: DataFrame, dimension: int, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of what `terms` makes of each block of vectors. A task sends one row for each of its entries."""
+def _summed(vectors: DataFrame, terms: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """For each `dimension`, the `total` of every `entry` that `terms` makes of a block of such vectors."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(terms(as_matrix(batch["embedding"], dimension)) for batch in sliced(batches, "embedding"))
-        if np.ndim(total):
-            yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
+        totals = defaultdict(int)
+        for batch in sliced(batches, "embedding"):
+            dimensions = batch["embedding"].value_lengths().to_numpy()
+            for dimension in np.unique(dimensions).tolist():
+                totals[dimension] += terms(as_matrix(batch["embedding"].filter(dimensions == dimension), dimension))
+        for dimension, total in totals.items():
+            entries = np.arange(len(total))
+            yield pa.record_batch({"dimension": np.full_like(entries, dimension), "entry": entries, "value": total})
 
-    partial_sums = vectors.select("embedding").mapInArrow(add_up, "entry bigint, value double")
-    return partial_sums.groupBy("entry").agg(*named(total="sum(value)")).toArrow().sort_by("entry")["total"].to_numpy()
+    partial_sums = vectors.select("embedding").mapInArrow(add_up, "dimension bigint, entry bigint, value double")
+    return partial_sums.groupBy("dimension", "entry").agg(*named(total="sum(value)"))
 
 
 def moments(rows: DataFrame) -> Moments:
     """Of the `finite_vectors` that have the commonest dimension, the highest if several tie. Repeated rows all count.
 
     Vectors are centred before they are multiplied, so a mean far from zero costs no precision. The rows are read
-    three times; store them first if they are costly.
+    twice; store them first if they are costly.
     """
-    sizes = finite_vectors(rows).groupBy(*named(dimension="size(embedding)")).count()
-    count, dimension = sizes.selectExpr("max(struct(count, dimension))").first()[0] or (0, 0)
-    if not count:
+    counts_and_sums = _summed(finite_vectors(rows), lambda block: np.append(len(block), block.sum(axis=0)))
+    in_order = named(totals="sort_array(collect_list(struct(entry, total))).total")
+    commonest = "max_by(totals, struct(totals[0], dimension))"
+    totals = counts_and_sums.groupBy("dimension").agg(*in_order).selectExpr(commonest).first()[0]
+    if not totals:
         return Moments(0, np.empty(0), np.empty((0, 0)))
-    vectors, upper = finite_vectors(rows, dimension), np.triu(np.ones((dimension, dimension), bool))
-    mean = _summed(vectors, dimension, lambda block: block.sum(axis=0)) / count
+    count, dimension, mean = int(totals[0]), len(totals) - 1, np.array(totals[1:]) / totals[0]
+    upper = np.triu(np.ones((dimension, dimension), bool))
 
     def centred_terms(block: np.ndarray) -> np.ndarray:
         centred = block - mean
         return np.concatenate([centred.sum(axis=0), (centred.T @ centred)[upper]])
 
+    centred_sums = _summed(finite_vectors(rows, dimension), centred_terms).drop("dimension").toArrow().sort_by("entry")
     # The centred vectors' own mean is the rounding error of the first.
-    drift, products = np.split(_summed(vectors, dimension, centred_terms) / count, [dimension])
+    drift, products = np.split(centred_sums["total"].to_numpy() / count, [dimension])
     covariance = np.zeros(upper.shape)
     covariance[upper] = covariance.T[upper] = products
     return Moments(count, mean + drift, covariance - np.outer(drift, drift))
