@@ -3,6 +3,9 @@
 A source is taken whole as often as its target allows. For the rest of the target, its documents are counted by
 exact length, `knapsack.fit_budget` says how many of each length to take, and a seeded hash says which. Only the
 counts of a source meet in one task: n tokens have at most sqrt(2n) different lengths.
+
+The choice comes down to one hash value for each source and length, its *cut*. Documents are only compared with
+theirs, so a text is shuffled only if its cut cannot be broadcast or goes through copies of its row.
 """
 
 from dataclasses import dataclass
@@ -16,10 +19,15 @@ from hoofprint.functions.sql import Expr, columns, literal, literals, named
 from hoofprint.llm.batches import SMALL_BATCHES, flat_bytes
 from hoofprint.llm.documents import text
 from hoofprint.llm.knapsack import RESERVE, fit_budget
-from hoofprint.operators.rows import number_rows
-from hoofprint.scratch import materialize, with_totals
+from hoofprint.operators.rows import number_rows, number_within
+from hoofprint.scratch import checkpoint, materialize, with_totals
 from hoofprint.session import defaults, shuffle_tasks
 
+# The most bytes of cuts that are broadcast, at `CUT_BYTES` and a source's name each. All others are joined.
+BROADCAST_BYTES = 1 << 25
+CUT_BYTES = 128
+
+_LENGTH = ["pool", "size"]
 # Inside a struct, a null source joins like any other.
 _POOL = "struct(string(source) AS source)"
 _QUOTAS = "pool struct<source: string>, size bigint, source_size bigint, target double, epochs int, quota bigint"
@@ -121,26 +129,61 @@ def _with_band(lots: DataFrame) -> DataFrame:
     return lots.withColumns(columns(band=f"shiftright(draw, {64 - bits})"))
 
 
-def _plan(lots: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each pool, size and band: the source's figures, and what is left of the `quota` after the bands before."""
-    cells = materialize(
-        _with_band(lots).groupBy("pool", "size", "band").agg(*named(documents="count(*)", first_draw="min(draw)"))
-    )
-    lengths = cells.groupBy("pool", "size").agg(*named(documents="sum(documents)", first_draw="min(first_draw)"))
+def _end_of_quota(steps: DataFrame, order: str) -> DataFrame:
+    """Of each length's counts of `documents`, the first in `order` that its `quota` does not cover, with the rest."""
+    before = f"sum(documents) OVER (PARTITION BY pool, size ORDER BY {order}) - documents"
+    left_over = steps.withColumns(columns(quota=f"quota - ({before})"))
+    return left_over.where("quota >= 0 AND quota < documents").drop("documents")
+
+
+def _cuts(lots: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each pool and size: the source's figures, how many documents are `alike` in both, and their `cut`.
+
+    Those that drew less than the cut are taken once more than the `epochs`, and so is a `quota` of those that drew
+    exactly it. That quota is zero unless the cut goes through repeated rows.
+    """
+    banded = _with_band(lots)
+    cells = materialize(banded.groupBy(*_LENGTH, "band").agg(*named(documents="count(*)", first_draw="min(draw)")))
+    lengths = cells.groupBy(*_LENGTH).agg(*named(documents="sum(documents)", first_draw="min(first_draw)"))
 
     def fit(source: pa.Table) -> pa.Table:
         return _fit_source(recipe, source)
 
     quotas = lengths.join(_targets(lengths, weights, recipe), "pool").groupBy("pool").applyInArrow(fit, _QUOTAS)
-    before = "sum(documents) OVER (PARTITION BY pool, size ORDER BY band) - documents"
-    planned = cells.join(quotas, ["pool", "size"]).withColumns(columns(quota=f"quota - ({before})"))
-    return planned.drop("documents", "first_draw")
+    alike = columns(alike="sum(documents) OVER (PARTITION BY pool, size)")
+    bands = _end_of_quota(cells.drop("first_draw").join(quotas, _LENGTH).withColumns(alike), "band")
+    draws = banded.groupBy(*_LENGTH, "band", "draw").agg(*named(documents="count(*)"))
+    return _end_of_quota(draws.join(bands, [*_LENGTH, "band"]), "draw").drop("band").withColumnRenamed("draw", "cut")
 
 
-def _with_copies(lots: DataFrame, plan: DataFrame) -> DataFrame:
-    place = "row_number() OVER (PARTITION BY pool, size, band ORDER BY draw)"
-    planned = _with_band(lots).join(plan, ["pool", "size", "band"])
-    return planned.withColumns(columns(copies=f"epochs + int({place} <= quota)"))
+def _with_copies(lots: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add each document's `_cuts` and its `copies`.
+
+    If not all cuts can be broadcast, those of the commonest lengths are, so the join of the others has no hot key.
+    """
+    widest = f"{CUT_BYTES} + nvl(max(octet_length(pool.source)), 0)"
+    totals = {"cuts": "count(*)", "bytes": widest, "documents": "sum(alike)", "tied": "sum(quota)"}
+    cuts, seen = with_totals(materialize, cuts, **totals)
+    room = BROADCAST_BYTES // seen["bytes"]
+    rarest = 0 if seen["cuts"] <= room else seen["documents"] // max(room, 1)
+    met = lots.join(F.broadcast(cuts.where(f"alike > {rarest}")), _LENGTH, "left")
+    if rarest:
+        rare = met.where("cut IS NULL").select(lots.columns).join(cuts, _LENGTH)
+        met = met.where("cut IS NOT NULL").unionByName(rare)
+    decided = met.withColumns(columns(copies="epochs + int(draw < cut)"))
+    if not seen["tied"]:
+        return decided
+
+    is_tied = "draw = cut AND quota > 0"
+    tied = checkpoint(met.where(is_tied).selectExpr("*", "monotonically_increasing_id() AS serial"))
+    numbered = number_within(tied, "place", _LENGTH, ["serial"])
+    settled = numbered.withColumns(columns(copies="epochs + int(place <= quota)")).select(decided.columns)
+    return decided.where(f"NOT ({is_tied})").union(settled)
+
+
+def _stored_lots(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    with defaults(docs.sparkSession, SMALL_BATCHES):
+        return materialize(docs.select("doc_id", *_lot(recipe)))
 
 
 def mixture_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -153,9 +196,8 @@ def mixture_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(
     A null or negative size is zero, and such a document goes along with whole passes only. Repeated rows are
     separate documents. The choice depends on the seed, the ids and the texts, not on order or partitioning.
     """
-    with defaults(docs.sparkSession, SMALL_BATCHES):
-        lots = materialize(docs.select("doc_id", *_lot(recipe)))
-    return _with_copies(lots, _plan(lots, weights, recipe)).selectExpr(
+    lots = _stored_lots(docs, recipe)
+    return _with_copies(lots, _cuts(lots, weights, recipe)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "pool.source"
     )
 
@@ -163,5 +205,5 @@ def mixture_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: every document as often as `mixture_report` gives it `copies`."""
     lots = docs.select(F.struct("*").alias("document"), *_lot(recipe))
-    chosen = _with_copies(lots, _plan(lots, weights, recipe))
+    chosen = _with_copies(lots, _cuts(_stored_lots(docs, recipe), weights, recipe))
     return chosen.selectExpr("explode(array_repeat(document, copies)) AS document").select("document.*")

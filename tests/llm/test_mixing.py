@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from hoofprint.llm.knapsack import fit_budget
 from hoofprint.llm.mixing import Recipe, cycled_weights, mix_sources, mixture_report
 from tests.llm.corpora import assert_documents_intact, bag, documents, prose, with_clashing_columns
+from tests.scans import carrying, nodes, without_adaptation
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 5), min_size=1, max_size=4)
 
@@ -115,3 +116,35 @@ def test_a_budget_beyond_all_caps_takes_everything_as_often_as_allowed(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", "y")])
     report = mixture_report(docs, cycled_weights(docs, [1]), Recipe(budget_share=10))
     assert bag(report, "doc_id", "target", "taken") == {(1, 6.0, 6): 1, (2, 3.0, 3): 1}
+
+
+def test_the_mix_neither_shuffles_nor_sorts_its_texts(spark):
+    rows = [(number, prose(number, 1 + number % 5), "ab"[number % 2]) for number in range(100)]
+    docs = documents(without_adaptation(spark), rows)
+    mixed = mix_sources(docs, cycled_weights(docs, [2, 1]))
+    assert not carrying(mixed, "Exchange", "document") and not nodes(mixed, "Sort")
+    assert sum(len(row.text.split()) for row in mixed.collect()) == 300
+
+
+@pytest.mark.parametrize("broadcast_bytes", [300, 1 << 20])
+def test_the_lowest_draws_are_taken_though_the_cut_goes_through_a_crowd_of_copies(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("hoofprint.llm.mixing.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("hoofprint.operators.rows.WINDOW_ROWS", 100)
+    rows = [(number, prose(number, 1 + number % 6), "ab"[number // 60]) for number in range(120)]
+    docs = documents(spark, rows + [(None, "all the same", "a")] * 900 + [(7, "a few more", None)] * 8)
+    weights = spark.createDataFrame([("a", 90.0), ("b", 9.0), (None, 1.0)], "source string, weight double")
+    recipe = Recipe(budget_share=1500 / 3144)
+
+    report = mixture_report(docs, weights, recipe).collect()
+    drawn = dict(docs.selectExpr("struct(doc_id, source)", "xxhash64(0L, doc_id, text)").collect())
+    taken, by_length = Counter(), defaultdict(list)
+    for row in sorted(report, key=lambda row: (drawn[row.doc_id, row.source], -row.copies)):
+        taken[row.source] += row.taken
+        by_length[row.source, row.size].append(row.copies)
+    assert (len(report), taken) == (1028, {"a": 1350, "b": 135, None: 15})
+    assert all(copies == sorted(copies, reverse=True) for copies in by_length.values())
+    assert {row.copies for row in report if row.doc_id is None} == {0, 1}
+
+    mixed = mix_sources(docs, weights, recipe)
+    assert bag(mixed, "doc_id") == Counter((row.doc_id,) for row in report for _ in range(row.copies))
+    assert_documents_intact(mixed, docs)
