@@ -31,6 +31,7 @@ PARTIAL_PAIRS = 1 << 19
 
 ALIGNED = """a_ids array<int>, b_ids array<int>, groups string, n_groups bigint,
              pairs array<bigint>, occurrences array<int>"""
+_GROUPS = "groups array<struct<start: int, end: int, content: binary, a_ids: array<int>, b_ids: array<int>>>"
 # What follows an id in `groups`: inside a side, after A's side, after B's, and at the end of the text.
 _SEPARATORS = (",", "|", ";", "")
 
@@ -100,7 +101,8 @@ class _Aligner:
         codes[~from_b], codes[from_b] = a_codes, b_codes
         return pc.binary_join(lists_of(self.spellings.take(codes), a_offsets + b_offsets), "")
 
-    def __call__(self, texts: pa.Array) -> list:
+    def linked(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray, pa.Table]:
+        """The ids of both sides for each text, and their `_overlay`."""
         spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
         a_ids, b_ids = self.encode(spaced)
         faithful = pc.and_(_spells(a_ids, self.a.token_bytes, spaced), _spells(b_ids, self.b.token_bytes, spaced))
@@ -108,6 +110,27 @@ class _Aligner:
         a_ids, b_ids = (pc.if_else(usable, ids, pa.scalar([], ids.type)) for ids in (a_ids, b_ids))
 
         links = _overlay(_token_ends(a_ids, self.a.token_bytes, "a"), _token_ends(b_ids, self.b.token_bytes, "b"))
+        return a_ids, b_ids, links
+
+    def listed_groups(self, texts: pa.Array) -> list[pa.ListArray]:
+        """Each text's `_GROUPS`. Cutting the batch's ids after every closing link gives the lists of all groups."""
+        a_ids, b_ids, links = self.linked(texts)
+        groups = links.filter(links["closes"])
+        a_cuts, b_cuts = (np.append(0, groups[side].to_numpy() + 1) for side in "ab")
+        content = pc.binary_join(lists_of(self.a.token_bytes.take(a_ids.flatten()), a_cuts), b"")
+        offsets, running = _offsets(groups["doc"], len(texts)), offsets_of(pc.binary_length(content).to_numpy())
+        before_document = running[offsets][groups["doc"].to_numpy()]
+        fields = {
+            "start": pa.array(running[:-1] - before_document, pa.int32()),
+            "end": pa.array(running[1:] - before_document, pa.int32()),
+            "content": content,
+            "a_ids": lists_of(a_ids.flatten(), a_cuts),
+            "b_ids": lists_of(b_ids.flatten(), b_cuts),
+        }
+        return [lists_of(pa.StructArray.from_arrays(list(fields.values()), list(fields)), offsets)]
+
+    def __call__(self, texts: pa.Array) -> list:
+        a_ids, b_ids, links = self.linked(texts)
         groups = links.filter(links["closes"])
         linked_a, linked_b = pc.list_flatten(a_ids).take(links["a"]), pc.list_flatten(b_ids).take(links["b"])
         pairs = (
@@ -139,6 +162,16 @@ def align(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
     return map_column(docs.select("doc_id", text()), "text", _Aligner(a, b), ALIGNED)
 
 
+def aligned_groups(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
+    """The groups of `align` as rows: `doc_id`, `group_no` from 1, the bytes covered, and the ids of both sides.
+
+    `content` is the UTF-8 of a space and the text from `start` up to `end`, and may end inside a character. A text
+    without tokens has no rows, and a repeated document has its rows again. Other columns are left out.
+    """
+    listed = map_column(docs.select("doc_id", text()), "text", _Aligner(a, b).listed_groups, _GROUPS)
+    return listed.selectExpr("doc_id", "posexplode(groups)").selectExpr("doc_id", "pos + 1 AS group_no", "col.*")
+
+
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(parts: list[pa.Table]) -> pa.Table:
         counts = pa.concat_tables(parts, promote_options="default")

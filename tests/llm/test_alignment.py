@@ -11,7 +11,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoofprint.llm.alignment import align, pair_counts, with_link_statistics
+from hoofprint.llm.alignment import align, aligned_groups, pair_counts, with_link_statistics
 from hoofprint.llm.tokenizer_files import Encoders, TokenizerFile
 from hoofprint.llm.vocabulary import Vocabulary
 from tests.llm.corpora import bag, documents, prose
@@ -118,3 +118,22 @@ def test_a_batch_without_any_tokens_gives_zeros(spark):
 def test_a_tokenizer_without_bytes_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenizerFile.load("word_bpe_49k.json")
+
+
+def test_the_rows_of_groups_tile_each_text_with_the_ids_of_both_sides(spark):
+    texts = [prose(1, 40), None, "語😀\n\n<s>", "", "mark ▁ here", "  a  b ", prose(2, 3000)]
+    docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")])
+    found = defaultdict(list)
+    for row in aligned_groups(docs, *files()).collect():
+        found[row.doc_id].append(row)
+    assert [(row.group_no, row.content) for row in found.pop(None)] == [(1, b" twice")] * 2
+    assert sorted(found) == [0, 2, 5, 6]
+    for doc_id, groups in found.items():
+        spaced = f" {texts[doc_id]}".encode()
+        spelt = ("|".join(",".join(map(str, ids)) for ids in (row.a_ids, row.b_ids)) for row in groups)
+        assert ";".join(spelt) == plain_alignment(texts[doc_id])[2]
+        assert [row.group_no for row in groups] == list(range(1, len(groups) + 1))
+        assert b"".join(row.content for row in groups) == spaced
+        assert all(row.content == spaced[row.start : row.end] for row in groups)
+    for without_tokens in (docs.where("doc_id IN (1, 3)"), docs.limit(0)):
+        assert not aligned_groups(without_tokens, *files()).collect()
