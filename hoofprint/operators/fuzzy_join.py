@@ -2,11 +2,12 @@
 
 Repeated names are collapsed first. A block with many distinct names is cut into tiles that go to different
 tasks, each tile is scored in one vectorised step, and only the pairs that reach the threshold become rows. Where
-only a name's first match is wanted, the others are tried in order and the search stops there.
+only a name's first match is wanted, the others are tried in order and the search stops there, across tiles too.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from hoofprint.functions.sql import columns, named
+from hoofprint.operators.rows import number_within
+from hoofprint.scratch import materialize, with_totals
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +31,8 @@ PAIRS_PER_STEP = 200_000
 # The names and others in a tile that is probed in order. Wide tiles let more of a search be cut short.
 PROBED_TILE = (1024, 16_384)
 FIRST_PROBES = 4
+# Each wave over a block wider than a tile reaches this many times as far as the one before.
+WAVE_GROWTH = 8
 
 
 class _Names:
@@ -154,15 +159,16 @@ def _first_in_tiles(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     )
 
 
+def _matchable(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(["name != ''", *(f"{key} IS NOT NULL" for key in block)]))
+
+
 def _tiles(left: DataFrame, right: DataFrame, block: Sequence[str], height: int, width: int) -> DataFrame:
     """Lists of about so many `names` and `others`, the latter by id, in which each pair of a block meets once."""
-    names = (
-        left.selectExpr(*block, "name", "true AS is_left", "bigint(NULL) AS id")
-        .union(right.selectExpr(*block, "name", "false", "id"))
-        .where(" AND ".join(["name != ''", *(f"{key} IS NOT NULL" for key in block)]))
-        .groupBy(*block, "is_left", "name")
-        .agg(*named(id="min(id)"))
+    sides = left.selectExpr(*block, "name", "true AS is_left", "bigint(NULL) AS id").union(
+        right.selectExpr(*block, "name", "false", "id")
     )
+    names = _matchable(sides, block).groupBy(*block, "is_left", "name").agg(*named(id="min(id)"))
     crowded = (
         names.groupBy(*block)
         .agg(*named(down=f"ceil(count_if(is_left) / {height})", across=f"ceil(count(id) / {width})"))
@@ -215,14 +221,37 @@ def similar_names(
     return tiles.mapInArrow(score, f"{_keys(tiles, block)}, {found}")
 
 
-def first_similar(
-    left: DataFrame, right: DataFrame, block: Sequence[str], threshold: float, tile: tuple[int, int] = PROBED_TILE
+def _probed(
+    left: DataFrame, right: DataFrame, block: Sequence[str], threshold: float, tile: tuple[int, int]
 ) -> DataFrame:
-    """The block, `name` and lowest `other_id` of each name among the `similar_names`, without scoring later ones."""
-
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_first_in_tiles(step, threshold) for step in _steps(batches, np.add))
 
     tiles = _tiles(left, right, block, *tile)
     per_tile = tiles.mapInArrow(probe, f"{_keys(tiles, block)}, name string, other_id bigint")
     return per_tile.groupBy(*block, "name").agg(*named(other_id="min(other_id)"))
+
+
+def first_similar(
+    left: DataFrame, right: DataFrame, block: Sequence[str], threshold: float, tile: tuple[int, int] = PROBED_TILE
+) -> DataFrame:
+    """The block, `name` and lowest `other_id` of each name among the `similar_names`, without scoring later ones.
+
+    Tiles side by side cannot tell each other to stop. So if a block is wider than a tile, its others are taken in
+    waves by id, and only the names that are still unmatched are sent to the next. `right` is counted first.
+    """
+    keys, (_, width) = [*block, "name"], tile
+    if _matchable(right, block).groupBy(*block).count().where(f"count > {width}").isEmpty():
+        return _probed(left, right, block, threshold, tile)
+
+    distinct = materialize(_matchable(right, block).groupBy(*keys).agg(*named(id="min(id)")))
+    others, seen = with_totals(materialize, number_within(distinct, "place", block, ["id", "name"]), last="max(place)")
+    waiting, found, tried = _matchable(left, block).select(*keys).distinct(), [], 0
+    while True:
+        reach = max(width, tried * WAVE_GROWTH)
+        wave = others.where(f"place > {tried} AND place <= {reach}")
+        found.append(materialize(_probed(waiting, wave, block, threshold, tile)))
+        waiting, left_over = with_totals(materialize, waiting.join(found[-1], keys, "anti"), names="count(*)")
+        if reach >= seen["last"] or not left_over["names"]:
+            return reduce(DataFrame.union, found)
+        tried = reach

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hoofprint.operators import fuzzy_join
 from hoofprint.operators.fuzzy_join import first_matches, first_similar, jaro_winkler, similar_names
 from hoofprint.operators.trigram_join import similar_by_trigrams
 from tests.builders import frame
@@ -57,6 +58,27 @@ def test_probing_ten_thousand_names_stops_at_each_first_match():
         assert place == next(at for at, other in enumerate(names) if textbook_jaro_winkler(name, other) >= 0.77)
 
 
+def test_a_name_matched_in_an_early_tile_is_sent_to_no_later_one(spark, monkeypatch):
+    def counted(*arguments, tiles=fuzzy_join._tiles):
+        made = tiles(*arguments)
+        pairs.append(made.selectExpr("nvl(sum(size(names) * size(others)), 0)").first()[0])
+        return made
+
+    names, pairs = list(dict.fromkeys(random_names(3000, "abcde", 8, 6))), []
+    wanted, others = [*names, "slow pony", "xyz"], [*names, "slow pony"]
+    left = frame(spark, "block int, name string", [(1, name) for name in wanted])
+    right = frame(spark, "block int, id bigint, name string", [(1, *other) for other in enumerate(others)][::-1])
+    monkeypatch.setattr(fuzzy_join, "_tiles", counted)
+    found = tuples(first_similar(left, right, ["block"], 0.77, (500, 64)), "name", "other_id")
+
+    def first_place(name: str) -> int | None:
+        return next((at for at, other in enumerate(others) if textbook_jaro_winkler(name, other) >= 0.77), None)
+
+    assert dict(found) | {"xyz": None} == {name: first_place(name) for name in wanted}
+    assert len(found) == len(others) and ("slow pony", len(names)) in found
+    assert len(pairs) == 3 and sum(pairs) < 0.1 * len(wanted) * len(others)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
 def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold):
     long_text = "".join(random.Random(3).choices("abcdefghijklmnop", k=130))
