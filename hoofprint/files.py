@@ -41,8 +41,12 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that fit a pattern; none if the folder is missing."""
-        found = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in found)
+        found = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        if not found:
+            return []
+        # One text leaves the JVM. Asking for each path would slow a stream down with every batch it has ever stored.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0"))
 
     def partitions(self, folder: str, column: str, values: Collection) -> list[str]:
         """The existing partitions of a table for some plain values of its partition column."""
