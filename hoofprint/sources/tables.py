@@ -68,6 +68,10 @@ class Tables(dict[str, DataFrame]):
         added = self.added_captures().parts(f"{name}.parquet") if name in ARCHIVE_TABLES else []
         return [f"{self.folder}/{name}.parquet", *added]
 
+    def pattern(self, name: str) -> str:
+        """One path pattern for all files of a table, those of captures still to be added included."""
+        return f"{self.folder}/{{{name}.parquet,captures/batch-*/{name}.parquet}}"
+
     def is_given(self, name: str) -> bool:
         return name in self._given
 

@@ -55,10 +55,18 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, path: str | None = None) -> DataFrame:
+        path = path or f"{self.landing}/{table}"
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # By default Spark would skip a file that is a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.landing}/{table}", recursiveFileLookup=True)
+        return reader.option("maxFileAge", "36500d").parquet(path, recursiveFileLookup=True)
+
+    def woken_by(self, table: str, rows: DataFrame) -> DataFrame:
+        """The same streamed `rows`, but a new file of a table in `tables` starts a batch too, even an empty one."""
+        if self.tables.is_given(table):
+            return rows
+        signal = self.stream(table, self.tables.pattern(table)).select().where("false")
+        return rows.unionByName(signal, allowMissingColumns=True)
 
     def appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append each row exactly once to the Parquet table `<output>/<name>`."""

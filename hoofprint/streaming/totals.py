@@ -85,7 +85,8 @@ class HorseRecords(UpsertJob):
 
     The lines of all captures are kept by horse, and the field of each capture by capture. A batch takes in the headers
     that have landed since the last, and reads only the careers of the horses that it or those headers touch. So an
-    amended race counts once, and a line that came before its header counts from the first batch after that.
+    amended race counts once, and a line that came before its header counts as soon as that lands. A file of headers
+    that is overwritten in place starts no batch, and counts from the next.
     """
 
     STREAMED = ("runner_lines",)
@@ -96,7 +97,8 @@ class HorseRecords(UpsertJob):
     FIELDS = "capture_id bigint, line_no int, horse_id bigint"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"records": self.upserting(self.stream("runner_lines"), self._touched_horses)}
+        lines = self.woken_by("race_headers", self.stream("runner_lines"))
+        return {"records": self.upserting(lines, self._touched_horses)}
 
     def result(self) -> DataFrame:
         """A horse whose runs were all amended away is stored without `runs`."""

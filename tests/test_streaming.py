@@ -124,6 +124,16 @@ def test_amended_races_count_once_and_lines_may_precede_their_header(spark, tmp_
     assert tuples(job.result(), "horse_id", "runs", "wins") == [(7, 1, 0), (9, 1, 1)]
 
 
+def test_a_header_that_lands_alone_takes_effect_without_waiting_for_more_lines(spark, tmp_path):
+    site = Site(spark, tmp_path, HorseRecords, race_headers=[header(1, 10)])
+    job = site.deliver(runner_lines=[line(1, 1, horse_id=7), line(2, 1, horse_id=8), line(2, 2, horse_id=7)])
+    assert tuples(job.result(), "horse_id", "runs", "wins") == [(7, 1, 1)]
+
+    builders.write_tables(tmp_path / "data/captures/batch-000001", race_headers=[header(2, 10)])
+    assert tuples(site.deliver().result(), "horse_id", "runs", "wins") == [(7, 1, 0), (8, 1, 1)]
+    assert site.deliver().table.batches.numbers() == [0, 1]
+
+
 def test_a_late_version_of_a_card_takes_its_place_in_fetch_order(spark, tmp_path):
     def ridden(horse, jockey, **more):
         return {"horseUid": horse, "jockeyUid": jockey, **more}
