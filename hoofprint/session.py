@@ -12,6 +12,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Read a feed that repeats a key field by field like any other; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterative jobs checkpoint every pass; let Spark drop the passes nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column slows plan building severalfold.

@@ -58,8 +58,9 @@ def _typed(value: Expr, kind: DataType, path: str | None, depth: int = 0) -> Exp
         return f"transform({value}, {item} -> {_typed(item, kind.elementType, None, depth + 1)})"
     if isinstance(kind, MapType):
         if path:
-            # A variant sorts its keys.
-            keys = f"json_object_keys(get_json_object(_parsed.misfit, {literal(path)}))"
+            # A variant sorts its keys. The text has their order, but also those that a repeated key has replaced.
+            written = or_empty(f"json_object_keys(get_json_object(_parsed.misfit, {literal(path)}))")
+            keys = f"array_union(array_intersect({written}, map_keys({value})), map_keys({value}))"
             value = f"map_from_entries(transform({keys}, key -> struct(key, try_element_at({value}, key))))"
         return f"transform_values({value}, (key{depth}, {item}) -> {_typed(item, kind.valueType, None, depth + 1)})"
     return _scalar(value, kind.typeName()) if kind.typeName() in _SCALARS else value
@@ -108,8 +109,9 @@ def with_json(rows: DataFrame, text: Expr, schema: str) -> DataFrame:
     """Add `json`: `text` read as an object of the given struct type, null unless it is valid JSON throughout.
 
     A value that is not of its type and cannot be read as such is null. Unless it is null or blank it is also among
-    the `rejects`, a list of its `path`, the `expected` type and its `value` as JSON. If a key is repeated in such a
-    document, the values that fit are kept and the document itself, at '$', is the reject.
+    the `rejects`, a list of its `path`, the `expected` type and its `value` as JSON. A key that is repeated in such a
+    document counts by its last value, given the `RECOMMENDED_CONFIG`. In a session that refuses such variants, the
+    values that fit are kept and the document itself, at '$', is the reject.
 
     Spark's parsers stop at the end of the first value and salvage what they can of broken text. Inside an envelope,
     the closing `complete` key is reached only if the text was one whole value.

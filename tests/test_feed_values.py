@@ -8,6 +8,7 @@ from hoofprint.racecards import queries
 from hoofprint.racecards.job import run_racecards
 from hoofprint.racecards.races import page_details
 from hoofprint.racecards.settings import CardSettings
+from hoofprint.session import RECOMMENDED_CONFIG
 from hoofprint.sources.feed_json import with_json
 from hoofprint.sources.tables import Tables
 from tests import builders
@@ -48,6 +49,21 @@ def test_mistyped_containers_keep_their_neighbours_and_their_order(spark):
     assert (broken["json"], broken["rejects"]) == (None, [])
 
 
+def test_with_the_recommended_settings_a_repeated_key_loses_no_quoted_number(spark):
+    session, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    session.conf.set(setting, RECOMMENDED_CONFIG[setting])
+    field, entry, whole_map = read(
+        session,
+        '{"n": "9", "id": 1, "id": "2", "x": "far"}',
+        '{"by": {"z": {"ns": [1]}, "a": {"ns": ["2"]}, "z": {"ns": ["3"]}}}',
+        '{"by": {"old": {"ns": [1]}}, "by": {"new": {"ns": ["2"]}}}',
+    )
+    assert (field["json"]["n"], field["json"]["id"]) == (9, 2)
+    assert field["rejects"] == [{"path": "$.x", "expected": "double", "value": '"far"'}]
+    assert (entry["json"]["by"], entry["rejects"]) == ([("z", {"ns": [3]}), ("a", {"ns": [2]})], [])
+    assert (whole_map["json"]["by"], whole_map["rejects"]) == ([("new", {"ns": [2]})], [])
+
+
 @pytest.fixture(scope="module")
 def drifted(tmp_path_factory) -> str:
     races = [{"raceId": 5.0, "numberOfRunners": "9", "isHandicap": "maybe"}, {"raceId": "TBC"}]
