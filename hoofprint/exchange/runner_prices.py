@@ -2,22 +2,27 @@
 
     <table>/runs/      the runs of every race with their prices; a race without runs has one empty row
     <table>/sources/   the version of each price file that was matched, and the blocks that the file has ever had
+    <table>/regions/   the region that each course was matched in
     <table>/race_headers/, runner_lines/   the files of the archive that were matched
 
 A run's price depends on its race and on the records of its block alone. So a race is matched again only if the
-archive has new rows of it, or if a new version of a price file has brought its block a record or taken one away.
+archive has new rows of it, if its course has another region now, or if a new version of a price file has brought
+its block a record or taken one away.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from hoofprint.archive.captures import RUN_KEY, current_headers, runs_of
-from hoofprint.archive.races import located
+from hoofprint.archive.races import located, with_venue
 from hoofprint.exchange.matching import NAME_IN_BLOCK, stored_prices_of, with_match_name
 from hoofprint.exchange.records import BLOCK, PRICE_COLUMNS
 from hoofprint.exchange.store import VERSION, VERSION_SCHEMA, PriceSnapshot, PriceTable
 from hoofprint.functions.sql import columns, named, schema_of
 from hoofprint.operators.ranges import covering_ranges
 from hoofprint.scratch import materialize, with_totals
+from hoofprint.session import concurrently
 from hoofprint.sinks.batches import read_parquet
 from hoofprint.sinks.keyed_table import KeyedTable
 from hoofprint.sources.arrivals import Arrivals
@@ -26,6 +31,7 @@ from hoofprint.sources.tables import ARCHIVE_TABLES, Tables
 RUN_PRICES = f"""race_id bigint, line_no int, horse_id bigint, price_line_id bigint, {VERSION_SCHEMA},
                  {schema_of(dict.fromkeys(PRICE_COLUMNS, "double"))}, block_records bigint"""
 _SOURCES = f"{VERSION_SCHEMA}, blocks array<struct<region: string, race_date: date, off: string>>"
+_REGIONS = "course_id string, region_code string, refresh_no int"
 
 
 def _having(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -36,7 +42,7 @@ def _having(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 class RunnerPrices:
     """Every run of a data folder's archive with its first similar record in `prices`, stored below `path`.
 
-    The archive is expected only to grow, and its courses to keep their regions.
+    The archive is expected only to grow. Courses may be added, dropped or moved to another region.
     """
 
     def __init__(self, tables: Tables, prices: PriceTable, path: str):
@@ -45,6 +51,7 @@ class RunnerPrices:
         self.runs = KeyedTable(tables.spark, f"{path}/runs", ["race_id"], RUN_PRICES)
         noted = f"{_SOURCES}, load_no int, refresh_no int"
         self._sources = KeyedTable(tables.spark, f"{path}/sources", ["file_name"], noted)
+        self._regions = KeyedTable(tables.spark, f"{path}/regions", ["course_id"], _REGIONS)
         self._arrivals = [Arrivals(tables, name, f"{path}/{name}") for name in ARCHIVE_TABLES]
 
     def read(self, races: DataFrame | None = None) -> DataFrame:
@@ -58,7 +65,10 @@ class RunnerPrices:
         in between wait for the one after.
         """
         number, prices = self.runs.next_number(), self.prices.snapshot()
-        touched = self._touched_races(self._changed_blocks(prices, number), number)
+        blocks, courses = concurrently(
+            self.tables.spark, partial(self._changed_blocks, prices, number), partial(self._moved_courses, number)
+        )
+        touched = self._touched_races(blocks, courses, number)
         headers = current_headers(_having(self.tables.reopened("race_headers"), touched, "race_id"))
         races = located(headers, self.tables["courses"]).select("capture_id", "race_id", *BLOCK)
         # The days that reach the driver are bounded by the calendar.
@@ -83,16 +93,24 @@ class RunnerPrices:
             self._sources.upsert(new.join(blocks, "file_name", "left").withColumns(noted))
         return materialize(self._sources.history().where(f"refresh_no = {number}").selectExpr("inline(blocks)"))
 
-    def _touched_races(self, blocks: DataFrame, number: int) -> DataFrame:
-        """The races with a new header, with a new line, or with any capture in one of the `blocks`."""
+    def _moved_courses(self, number: int) -> DataFrame:
+        """Note the courses whose region is not the noted one, and return all noted by any attempt at this refresh."""
+        noted = self._regions.read().selectExpr("course_id", "region_code AS noted")
+        moved = self.tables["courses"].join(noted, "course_id", "full").where("NOT region_code <=> noted")
+        if not moved.isEmpty():
+            self._regions.upsert(moved.withColumns(columns(refresh_no=str(number))))
+        return self._regions.history().where(f"refresh_no = {number}")
+
+    def _touched_races(self, blocks: DataFrame, courses: DataFrame, number: int) -> DataFrame:
+        """The races with a new header or line, or with any capture in one of the `blocks` or at the `courses`."""
         new_headers, new_lines = (arrivals.batch(number) for arrivals in self._arrivals)
         headers = self.tables.reopened("race_headers")
         with_new_lines = _having(headers, materialize(new_lines.select("capture_id").distinct()), "capture_id")
         in_blocks = located(_having(headers, blocks, "race_date"), self.tables["courses"]).join(blocks, BLOCK, "semi")
-        new_headers, with_new_lines, in_blocks = (
-            found.select("race_id") for found in (new_headers, with_new_lines, in_blocks)
-        )
-        return materialize(new_headers.union(with_new_lines).union(in_blocks).distinct())
+        found = [new_headers, with_new_lines, in_blocks]
+        if not self.runs.is_new() and not courses.isEmpty():
+            found.append(with_venue(headers).join(courses, "course_id", "semi"))
+        return materialize(reduce(DataFrame.union, (races.select("race_id") for races in found)).distinct())
 
     def _matched(self, races: DataFrame, prices: DataFrame) -> DataFrame:
         lines = _having(self.tables.reopened("runner_lines"), races, "capture_id")
