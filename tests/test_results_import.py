@@ -7,13 +7,17 @@ import pytest
 from hoofprint.cli import main
 from hoofprint.errors import InvalidRequest
 from hoofprint.plans.requests import ResultsRequest
+from hoofprint.results import imports
 from hoofprint.results.fields import FIELDS, ResultsSettings
 from hoofprint.results.imports import import_exports
 from hoofprint.results.job import run_results
+from hoofprint.sources import csv_headers
+from hoofprint.sources.listings import list_files
 from hoofprint.sources.tables import Tables
 from tests import builders
 from tests.builders import DAY, runner_rows
 from tests.comparison import records, tuples
+from tests.scans import carrying, without_adaptation
 
 RACE = "2024-05-03,Quillmere,14:35"
 OLD = f"""date,course,off,horse,pos,dist_f,rpr,comment,tip
@@ -75,3 +79,27 @@ def test_all_fields_of_a_results_file_come_back_typed(spark, tmp_path):
 def test_exports_without_files_are_refused(spark, tmp_path, names):
     with pytest.raises(InvalidRequest, match="export"):
         import_exports(spark, [str(tmp_path / name) for name in names], str(tmp_path / "table"))
+
+
+def test_headers_are_found_without_sorting_the_cells_of_all_records(spark, tmp_path, monkeypatch):
+    def materialize(rows, store=csv_headers.materialize):
+        sorts.extend(carrying(rows, "Sort", "cells"))
+        return store(rows)
+
+    sorts, folders = [], [str(tmp_path)]
+    monkeypatch.setattr(csv_headers, "materialize", materialize)
+    (tmp_path / "a.csv").write_text(",\nHorse,pos\nAlpha,1\nBeta,2\n")
+    (tmp_path / "b.csv").write_text("pos,horse\n3,Gamma\n")
+    read = csv_headers.read_by_header(folders, list_files(without_adaptation(spark), folders), ["horse"], 2)
+    assert tuples(read.selectExpr("record_no", "cells[places[0]]")) == [(1, "Alpha"), (1, "Gamma"), (2, "Beta")]
+    assert not sorts
+
+
+def test_tasks_multiply_with_the_records_and_any_number_of_repeats_is_rejected(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(imports, "RECORDS_PER_TASK", 5)
+    horses = [*range(40), *range(6)]
+    (tmp_path / "all.csv").write_text(NEW + "".join(f"{horse},{RACE},Horse {horse},1,0\n" for horse in horses))
+    imported = import_exports(spark, [str(tmp_path / "all.csv")], str(tmp_path / "table"))
+    assert sorted(row.rpr for row in imported.rows().select("rpr").collect()) == list(range(6, 40))
+    assert tuples(imported.quarantine(), "reason") == [("repeated_runner",)] * 12
+    assert len(imported.rows().inputFiles()) > 6
