@@ -1,8 +1,10 @@
 """Extraction from HTML and JSON. The broken markup and bodies are made up for the test."""
 
 import random
+import tracemalloc
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 
 from hoofprint.operators.extraction import LEAD, TEXT_NODES, Rule, apply_rules, extract
@@ -160,3 +162,28 @@ def test_only_whole_valid_json_objects_are_read(spark):
     expected = valid | dict.fromkeys(invalid)
     parsed = with_json(frame(spark, "body string", [(body,) for body in expected]), "body", "struct<a: int>")
     assert {row["body"]: row["json"] for row in records(parsed)} == expected
+
+
+def test_a_workers_memory_does_not_grow_with_its_pages(spark, monkeypatch):
+    table = frame(spark, "page int, html string", [])
+    monkeypatch.setattr(type(table), "mapInArrow", lambda rows, scan, schema: scan)
+    scan = extract(table, "html", "links", Rule("a", take="@href", every=True))
+    links = [f"{page}/{'x' * 20_000}" for page in range(3_000)]
+    batch = pa.record_batch({"page": range(len(links)), "html": [f'<a href="{link}">' for link in links]})
+    tracemalloc.start()
+    try:
+        found = (row for piece in scan([batch]) for row in piece.to_pylist())
+        right = [row["page"] for row in found if row["links"] == [links[row["page"]]]]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert right == list(range(len(links)))
+    assert peak < batch.nbytes / 2
+
+
+def test_pages_reach_python_in_small_batches_unless_the_session_has_chosen_a_size(spark):
+    setting, unset, chosen = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "5000000")
+    for session in (unset, chosen):
+        extract(frame(session, "html string", []), "html", "title", Rule("title"))
+    assert (unset.conf.get(setting), chosen.conf.get(setting)) == (str(2 << 20), "5000000")
