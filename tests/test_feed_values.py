@@ -109,3 +109,19 @@ def test_a_quoted_id_keeps_its_row_of_statistics(spark, drifted):
 def test_a_card_page_goes_to_python_once(spark, drifted):
     pages = page_details(Tables(without_adaptation(spark), drifted)["card_pages"])
     assert (len(nodes(pages, "MapInArrow")), nodes(pages, "ArrowEvalPython")) == (1, [])
+
+
+def test_no_place_in_a_mistyped_document_is_computed_value_by_value(spark):
+    parsed = with_json(frame(spark, "body string", [("{}",)]), "body", SCHEMA)
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert "try_variant_get" in plan and "concat($, lambda" not in plan
+    assert plan.count("try_parse_json") == 1
+
+
+def test_usual_and_unusual_spellings_agree_at_the_edges_of_their_types(spark):
+    values = ["999999999", "-2147483648", "2147483648", "999999999999999999", "007"]
+    found = read(spark, *(f'{{"n": "{value}", "id": "{value}", "x": "{value}"}}' for value in values))
+    for value, row in zip(map(int, values), found, strict=True):
+        fits = -(2**31) <= value < 2**31
+        assert [row["json"][name] for name in ("n", "id", "x")] == [value if fits else None, value, float(value)]
+        assert [reject["path"] for reject in row["rejects"]] == ([] if fits else ["$.n"])
