@@ -6,12 +6,13 @@ them within each race by a window, and sums per horse or jockey. Every pass ends
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hoofprint.functions.sql import columns, literal, named
-from hoofprint.operators.rows import broadcast_if_small
+from hoofprint.functions.sql import Expr, columns, literal, named
+from hoofprint.operators.rows import broadcast_if_small, never_broadcast
 from hoofprint.scratch import checkpoint, materialize, with_totals
 
 DAMPING = 0.85
@@ -31,20 +32,55 @@ RIVALS_PER_TILE = 256
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
+# Naming a race's block too tells Spark that its runs are together already.
+RACE_IN_BLOCK = "block, race_id"
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Entries that stay where they are from pass to pass, in a `count` of blocks of whole races.
+
+    A pass shuffles one number for each horse and block that it ran in, and one back. Blocks are stretches of the
+    calendar, so a career touches few of them, and a horse with very many runs reaches each only once.
+    """
+
+    entries: DataFrame
+    count: int
+
+    def with_values(self, horses: DataFrame, **values: Expr) -> DataFrame:
+        """The entries with some `values` of their horse. Each of the `horses` lists its `blocks`."""
+        sent = horses.select("horse_id", *named(**values, block="explode(blocks)"))
+        return self.entries.join(sent.repartitionById(self.count, "block").hint("shuffle_hash"), ["block", "horse_id"])
+
 
 @contextmanager
-def _cached_by_race(entries: DataFrame, *order: str) -> Iterator[DataFrame]:
-    """Store entries, and keep them in memory by race, so that a pass with broadcast ratings needs no sort."""
+def _cached_by_race(entries: DataFrame, *order: str) -> Iterator[_Blocks]:
+    """Store entries, and keep them in memory by block and race, so that a pass neither shuffles nor sorts them."""
     stored, seen = with_totals(materialize, entries, rows="count(*)")
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, seen["rows"] // FEWEST_ROWS_PER_TASK), seen["rows"] // MOST_ROWS_PER_TASK)
-    cached = stored.repartition(tasks, "race_id").sortWithinPartitions("race_id", *order).persist()
+    count = max(2, min(cores, seen["rows"] // FEWEST_ROWS_PER_TASK), seen["rows"] // MOST_ROWS_PER_TASK)
+    ranges = stored.repartitionByRange(count, "race_date", "race_id").drop("race_date")
+    numbered = materialize(ranges.withColumns(columns(block="spark_partition_id()")))
+    cached = numbered.repartitionById(count, "block").sortWithinPartitions("block", "race_id", *order).persist()
     try:
-        yield cached
+        yield _Blocks(cached, count)
     finally:
         cached.unpersist()
 
 
+def _horses(entries: DataFrame, **amounts: Expr) -> DataFrame:
+    """One row per horse, with the `blocks` that it ran in and the sums of some `amounts` over its entries."""
+    sums = named(**{name: f"sum({name})" for name in amounts})
+    in_blocks = entries.select("block", "horse_id", *named(**amounts)).groupBy("block", "horse_id").agg(*sums)
+    return in_blocks.groupBy("horse_id").agg(*named(blocks="collect_list(block)"), *sums)
+
+
+def _with_sum(horses: DataFrame, entries: DataFrame, name: str, amount: Expr) -> DataFrame:
+    """Give each horse, as the column `name`, the sum of an `amount` over its entries."""
+    sums = entries.select("horse_id", *named(amount=amount)).groupBy("horse_id").agg(*named(**{name: "sum(amount)"}))
+    return horses.drop(name).join(never_broadcast(sums), "horse_id")
+
+
 def form_pagerank(runs: DataFrame, passes: int = PAGERANK_PASSES) -> DataFrame:
     """PageRank over links from each placed horse to every horse that finished ahead of it.
 
@@ -62,20 +98,15 @@ def form_pagerank(runs: DataFrame, passes: int = PAGERANK_PASSES) -> DataFrame:
         all_behind=behind("1", "capture_id"),
         own_behind=behind("1", "capture_id, horse_id"),
     )
-    links = {"lost": "sum(ahead)", "beaten": "sum(all_behind - own_behind)"}
-    with _cached_by_race(placed.select("race_id", "horse_id", "height", *counts), "height") as entries:
-        first = entries.groupBy("horse_id").agg(*named(**links, received="0D"))
+    inflow = f"{behind('gift', RACE_IN_BLOCK)} - own_behind * gift"
+    with _cached_by_race(placed.select("race_id", "race_date", "horse_id", "height", *counts), "height") as blocks:
+        first = _horses(blocks.entries, lost="ahead", beaten="all_behind - own_behind")
         horses, seen = with_totals(checkpoint, first, horses="count(*)")
         count = max(seen["horses"], 1)
         score = literal(1 / count)
         for _ in range(passes):
-            gifts = horses.select("horse_id", *named(gift=f"nvl(try_divide({score}, lost), 0)"))
-            flows = (
-                entries.join(broadcast_if_small(gifts, count), "horse_id")
-                .withColumns(columns(inflow=f"{behind('gift', 'race_id')} - own_behind * gift"))
-                .groupBy("horse_id")
-                .agg(*named(**links, received="sum(inflow)"))
-            )
+            gifts = blocks.with_values(horses, gift=f"nvl(try_divide({score}, lost), 0)")
+            flows = _with_sum(horses, gifts, "received", inflow)
             horses, seen = with_totals(checkpoint, flows, received="nvl(sum(received), 0)")
             # Scores add up to 1, so whatever did not follow a link is shared evenly.
             score = f"({literal((1 - DAMPING * seen['received']) / count)} + {literal(DAMPING)} * received)"
@@ -91,29 +122,19 @@ def collateral_ratings(runs: DataFrame, tolerance: float = RATING_TOLERANCE) ->
     Chronopoulos and Gear (1989), which needs one pass and one set of totals per step.
     """
     counted = runs.dropna(subset=["horse_id", "place", "ovr_btn"]).select(
-        "race_id", "horse_id", *named(behind=f"least(ovr_btn, {LONGEST_MARGIN})")
+        "race_id", "race_date", "horse_id", *named(behind=f"least(ovr_btn, {LONGEST_MARGIN})")
     )
-    race = "OVER (PARTITION BY race_id)"
-    with _cached_by_race(counted) as entries:
-        start = (
-            entries.select("horse_id", *named(lead=f"avg(behind) {race} - behind", own_share=f"1 / count(*) {race}"))
-            .groupBy("horse_id")
-            .agg(*named(runs="count(*)", diagonal=f"{SHRINKAGE} + sum(1 - own_share)", residual="sum(lead)"))
-            .withColumns(columns(ability="0D", direction="0D", direction_image="0D"))
+    race = f"OVER (PARTITION BY {RACE_IN_BLOCK})"
+    with _cached_by_race(counted) as blocks:
+        sums = {"runs": "1", "diagonal": f"1 - 1 / count(*) {race}", "residual": f"avg(behind) {race} - behind"}
+        start = _horses(blocks.entries, **sums).withColumns(
+            columns(diagonal=f"{SHRINKAGE} + diagonal", ability="0D", direction="0D", direction_image="0D")
         )
-        state, seen = with_totals(checkpoint, start, horses="count(*)")
-        count, carried = seen["horses"], named(**{name: f"sum({name})" for name in state.columns[1:]})
+        state = checkpoint(start)
         guess, image = "(residual / diagonal)", f"((runs + {SHRINKAGE}) * residual / diagonal - field_means)"
         last_size = last_step = None
         while True:
-            guesses = broadcast_if_small(state.select("horse_id", *named(guess=guess)), count)
-            multiplied = (
-                entries.join(guesses, "horse_id")
-                .select("horse_id", *named(field_mean=f"avg(guess) {race}"))
-                .unionByName(state, allowMissingColumns=True)
-                .groupBy("horse_id")
-                .agg(*carried, *named(field_means="sum(field_mean)"))
-            )
+            multiplied = _with_sum(state, blocks.with_values(state, guess=guess), "field_means", f"avg(guess) {race}")
             state, seen = with_totals(
                 checkpoint,
                 multiplied,

@@ -14,6 +14,7 @@ from hoofprint.operators import rows
 from hoofprint.sources.tables import Tables
 from tests.builders import header, line, write_tables
 from tests.comparison import assert_same_rows, defined, records, tuples
+from tests.scans import carrying, without_adaptation
 
 
 def fields(awkward, *required):
@@ -97,3 +98,18 @@ def test_oversized_fields_are_tallied_exactly_without_being_paired_up(spark, awk
 def test_an_archive_without_placed_runs_has_no_ratings(spark, tmp_path, query):
     faller = line(1, 1, pos="F", horse_id=1, jockey_id=1)
     assert query(spark, write_tables(tmp_path, race_headers=[header(1, 1)], runner_lines=[faller])).collect() == []
+
+
+@pytest.mark.parametrize("query", [collateral_form_ratings, horse_form_pagerank])
+def test_no_pass_shuffles_or_sorts_the_runs_however_many_horses_there_are(spark, tmp_path, monkeypatch, query):
+    def checkpoint(state, store=ratings.checkpoint):
+        moved.append(len(carrying(state, "Exchange", "race_id") + carrying(state, "Sort", "race_id")))
+        return store(state)
+
+    moved = []
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ratings, "checkpoint", checkpoint)
+    lines = [line(race, n, horse_id=race + n, margin=str(n - 1)) for race in (1, 2) for n in (1, 2)]
+    data = write_tables(tmp_path, race_headers=[header(1, 1), header(2, 2)], runner_lines=lines)
+    assert query(without_adaptation(spark), data).count() == 3
+    assert len(moved) > 1 and not any(moved)
