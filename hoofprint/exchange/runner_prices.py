@@ -86,7 +86,7 @@ class RunnerPrices:
         new, seen = with_totals(materialize, unknown, files="count(*)")
         if seen["files"]:
             later = prices.after(known.selectExpr("nvl(max(load_no), 0)").first()[0])
-            brought = later.versioned_prices().join(new, VERSION, "semi").select("file_name", *BLOCK)
+            brought = later.versioned_prices().join(new, VERSION, "semi").select("file_name", *BLOCK).distinct()
             ever = brought.union(self._sources.history_of(new).selectExpr("file_name", "inline(blocks)"))
             blocks = ever.groupBy("file_name").agg(*named(blocks=f"collect_set(struct({', '.join(BLOCK)}))"))
             noted = columns(load_no=str(prices.numbers[-1]), refresh_no=str(number))
@@ -116,4 +116,6 @@ class RunnerPrices:
         lines = _having(self.tables.reopened("runner_lines"), races, "capture_id")
         runs = materialize(with_match_name(runs_of(races, lines)).select(*RUN_KEY, "horse_id", *NAME_IN_BLOCK))
         in_blocks = prices.join(races.select(*BLOCK).distinct(), BLOCK, "semi")
-        return races.select("race_id").join(stored_prices_of(runs, in_blocks), "race_id", "left")
+        without_runs = races.select("race_id").join(runs.select("race_id").distinct(), "race_id", "anti")
+        priced = stored_prices_of(runs.where("race_id IS NOT NULL"), in_blocks)
+        return priced.unionByName(without_runs, allowMissingColumns=True)
